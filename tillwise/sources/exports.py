@@ -1,0 +1,30 @@
+"""Raw CSV exports of the sales channels."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.schema import LINE
+from tillwise.sources.csv_lines import MONTH_FIRST_TIME, CsvLayout, ParsedFiles
+from tillwise.sources.csv_records import read_records, split_records
+
+EXPORT_SUFFIX = ".csv"
+RAW_EXPORT = CsvLayout(f"*{EXPORT_SUFFIX}", "ISO-8859-1", LINE, MONTH_FIRST_TIME)
+
+
+def read_exports(spark: SparkSession, source: str, layout: CsvLayout = RAW_EXPORT) -> ParsedFiles:
+    """Read one export, or all in a folder tree. Each file may order and spell its columns its own way."""
+    return ParsedFiles(read_records(spark, source, layout.encoding, layout.glob), layout)
+
+
+def parse_exports(files: DataFrame, layout: CsvLayout = RAW_EXPORT) -> ParsedFiles:
+    """Read exports held as rows of ``file_path`` and ``file_bytes``."""
+    return ParsedFiles(split_records(files, layout.encoding), layout)
+
+
+def export_file_report(files: DataFrame) -> DataFrame:
+    """The file report of archived exports. Files of another suffix are ``skipped`` without being read."""
+    is_export = F.col("file_path").endswith(EXPORT_SUFFIX)
+    skipped = files.where(~is_export).selectExpr(
+        "file_path", "'skipped' AS status", "0L AS records", "0L AS unreadable"
+    )
+    return parse_exports(files.where(is_export)).file_report().unionByName(skipped, allowMissingColumns=True)
