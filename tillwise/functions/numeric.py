@@ -58,10 +58,9 @@ def varies(name: str) -> Column:
 
 
 def pearson(a: str, b: str) -> Column:
-    """Aggregate: correlation over the rows that have both values; null for a constant column.
+    """Aggregate: correlation of two columns without nulls; null if one is constant.
 
     The built-in ``corr`` raises on a constant column under ANSI mode.
     """
-    pair = f"`{a}`, `{b}`"
-    r = F.expr(f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))")
+    r = F.expr(f"try_divide(covar_pop(`{a}`, `{b}`), sqrt(var_pop(`{a}`) * var_pop(`{b}`)))")
     return F.when(varies(a) & varies(b), F.lit(1.0) if a == b else r)

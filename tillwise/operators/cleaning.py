@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import time_parts
-from tillwise.operators.frames import rows_from
+from tillwise.operators.frames import across_cores, rows_from
 from tillwise.operators.outliers import Fence, iqr_filter
 from tillwise.schema import LINE_COLUMNS
 from tillwise.sources.storage import cached
@@ -42,7 +42,7 @@ def drop_cancellations(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> D
 
 def drop_duplicates(lines: DataFrame) -> DataFrame:
     """The distinct business values. Copies collapse before the shuffle, however many there are."""
-    return lines.select(*LINE_COLUMNS).distinct()
+    return across_cores(lines, "invoice_ts").select(*LINE_COLUMNS).distinct()
 
 
 def require_customer(lines: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def add_derived_columns(lines: DataFrame) -> DataFrame:
 
 def count_copies(raw: DataFrame) -> DataFrame:
     """One row per distinct line, with the number of raw rows equal to it as ``copies``."""
-    return raw.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    return across_cores(raw, "invoice_ts").groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def sales_lines(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from tillwise.functions.numeric import or_zero, pearson, ratio, stable_sum
 from tillwise.functions.text import normalize_id
-from tillwise.operators.frames import overall
+from tillwise.operators.frames import across_cores, overall
 
 BY_COUNTRY = ("country",)
 BY_PRODUCT = ("stock_code",)
@@ -53,7 +53,7 @@ def daily_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "unique_stockcodes": F.lit(1) if "stock_code" in keys else F.count_distinct("stock_code"),
         "avg_unit_price": ratio(stable_sum("price"), F.count("price")),
     }
-    days = dated_lines(lines, keys).groupBy(*keys, "date")
+    days = dated_lines(across_cores(lines, F.to_date("invoice_ts")), keys).groupBy(*keys, "date")
     return days.agg(*(value.cast("double").alias(name) for name, value in measures.items()))
 
 
@@ -79,7 +79,8 @@ def daily_series(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def series_spans(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the ``first_date``, ``last_date`` and number of days of its series (``history_days``)."""
-    spans = dated_lines(lines, keys).groupBy(*keys).agg(F.min("date").alias("first_date"))
+    first_sales = lines.groupBy(*dict.fromkeys([*keys, "stock_code"])).agg(F.min("invoice_ts").alias("invoice_ts"))
+    spans = dated_lines(first_sales, keys).groupBy(*keys).agg(F.min("date").alias("first_date"))
     spans = spans.withColumn("last_date", last_sale_date(lines))
     return spans.withColumn("history_days", F.datediff("last_date", "first_date").cast("long") + 1)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import MONEY_DECIMALS, ratio, stable_sum, tie_key
 from tillwise.operators.daily import daily_series, dated_lines, fill_calendar
+from tillwise.operators.frames import across_cores
 from tillwise.operators.markets import HOME_MARKET
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.ranking import top_n_per_group
@@ -24,7 +25,8 @@ def _revenue_if(condition: Column) -> Column:
 def _daily_revenue_by(lines: DataFrame, key: str) -> DataFrame:
     """Revenue per date and key. The null key keeps its date in the calendar but has no revenue."""
     revenue = F.when(F.isnotnull(key), stable_sum("revenue"))
-    return dated_lines(lines).groupBy("date", key).agg(revenue.alias("revenue"))
+    dated = dated_lines(across_cores(lines, F.to_date("invoice_ts")))
+    return dated.groupBy("date", key).agg(revenue.alias("revenue"))
 
 
 def daily_line_mix(lines: DataFrame) -> DataFrame:

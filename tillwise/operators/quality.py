@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import or_zero, percent, rounded_ratio, stable_sum
 from tillwise.operators import outliers
 from tillwise.operators.cleaning import count_copies, has_customer, is_cancelled, is_positive
-from tillwise.operators.frames import named, rows_from
+from tillwise.operators.frames import across_cores, named, rows_from
 from tillwise.sources.storage import checkpoint
 
 CLEANING_STEPS = (
@@ -59,7 +59,7 @@ def duplicate_count(frame: DataFrame) -> DataFrame:
 def validate_output(lines: DataFrame) -> DataFrame:
     """One row on a clean table. It has ``passed`` if no cell is null and all revenue is positive."""
     null_cells = " + ".join(f"int(`{name}` IS NULL)" for name in lines.columns)
-    distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    distinct = across_cores(lines, "customer_id").groupBy(*lines.columns).agg(F.count("*").alias("copies"))
     weighted = distinct.selectExpr("*", f"copies * ({null_cells}) AS nulls", "copies * revenue AS amount")
     figures = named(
         row_count=_total("copies"),

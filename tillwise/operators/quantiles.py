@@ -6,51 +6,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# So few distinct values are sorted outright, which takes less time than narrowing them down.
+SORTED_OUTRIGHT = 200_000
 
 # Order-preserving bands, each 0.1% wide. The offset keeps the logarithm of any double positive.
 _BAND = "CAST(signum(value) AS BIGINT) * coalesce(floor((ln(abs(value)) + 750) * 1000), 0)"
 
 
+def _holds(rank: str) -> str:
+    """SQL: the ``rows`` of a value or band, which end at ``through``, include ``rank``."""
+    return f"({rank} >= through - rows AND {rank} < through)"
+
+
+def _accumulate(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``through``, the rows up to and including each entry, and ``n``, all rows of its key."""
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    ends = {"through": Window.currentRow, "n": Window.unboundedFollowing}
+    return counts.withColumns(
+        {name: F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    )
+
+
+def _accumulate_around(counts: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """``_accumulate`` for only the values in the bands that hold one of ``ranks``."""
+    banded, band = counts.withColumn("band", F.expr(_BAND)), [*keys, "band"]
+    bands = _accumulate(banded.groupBy(band).agg(F.sum("rows").alias("rows")), keys, "band")
+    wanted = bands.where(" OR ".join(map(_holds, ranks))).selectExpr(*band, "through - rows AS before", "n AS total")
+    in_band = _accumulate(banded.join(wanted, band), band, "value")
+    return in_band.withColumns({"through": F.expr("before + through"), "n": F.col("total")})
+
+
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str] = (), probabilities: Mapping[str, float] = QUARTILES
+    counts: DataFrame,
+    keys: Sequence[str] = (),
+    probabilities: Mapping[str, float] = QUARTILES,
+    sorted_outright: int = SORTED_OUTRIGHT,
 ) -> DataFrame:
     """Per key, ``n`` and the named quantiles, interpolated linearly at position ``p * (n - 1)``.
 
-    ``counts`` has the keys, a non-null ``value`` and its number of ``rows``. It is read twice, so
-    pass a stored frame. The built-in ``percentile`` would gather all distinct values of a key in
-    one buffer. Here rows are first totalled per narrow band of values, and only the few bands
+    ``counts`` has the keys, a non-null ``value`` and its number of ``rows``. It is read more than
+    once, so pass a stored frame. The built-in ``percentile`` would gather all distinct values of a
+    key in one buffer. Here many values are first totalled per narrow band, and only the few bands
     that hold a wanted rank are sorted.
     """
-    banded = counts.select(*keys, "value", "rows", F.expr(_BAND).alias("band"))
     positions = {name: f"({p!r}D * (n - 1))" for name, p in probabilities.items()}
+    if counts.count() <= sorted_outright:
+        ranked = _accumulate(counts, keys, "value")
+    else:
+        ranked = _accumulate_around(counts, keys, [f + at for at in positions.values() for f in ("floor", "ceil")])
 
-    def holds(rank: str) -> str:
-        return f"({rank} >= through - rows AND {rank} < through)"
-
-    def value_at(rank: str) -> str:
-        return f"max(CASE WHEN {holds(rank)} THEN CAST(value AS DOUBLE) END)"
-
-    by_band = Window.partitionBy(*keys).orderBy("band")
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumns(
-            {
-                "through": F.sum("rows").over(by_band.rowsBetween(Window.unboundedPreceding, 0)),
-                "n": F.sum("rows").over(
-                    by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-            }
-        )
-        .where(" OR ".join(holds(side + at) for at in positions.values() for side in ("floor", "ceil")))
-        .select(*keys, "band", "n", F.expr("through - rows AS before_band"))
-    )
-    in_band = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = banded.join(wanted_bands, [*keys, "band"]).withColumn(
-        "through", F.col("before_band") + F.sum("rows").over(in_band)
-    )
-    quantiles = []
-    for name, at in positions.items():
-        below, above = value_at("floor" + at), value_at("ceil" + at)
-        quantiles.append(F.expr(f"{below} + ({above} - {below}) * max({at} - floor{at}) AS `{name}`"))
+    def interpolated(at: str) -> str:
+        below, above = (f"max(if({_holds(side + at)}, double(value), NULL))" for side in ("floor", "ceil"))
+        gap, part = f"({above} - {below})", f"max({at} - floor{at})"
+        # Measuring from the nearer neighbour, as NumPy does, keeps the result between the two.
+        return f"if({part} < 0.5, {below} + {gap} * {part}, {above} - {gap} * (1 - {part}))"
+
+    quantiles = [F.expr(interpolated(at)).alias(name) for name, at in positions.items()]
     return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *quantiles)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import whole_days
 from tillwise.functions.numeric import or_zero, stable_sum
 from tillwise.operators.cleaning import keep_positive
-from tillwise.operators.frames import overall
+from tillwise.operators.frames import across_cores, overall
 
 RFM = ("recency", "frequency", "monetary")
 
@@ -19,7 +19,8 @@ def recency(last_ts: Column, as_of: Column, offset_days: int) -> Column:
 def rfm(lines: DataFrame, key: str, offset_days: int = 0) -> DataFrame:
     """One row per non-null ``key``. Recency counts to the last time of all lines, keyed or not."""
     totals = (
-        lines.where(F.isnotnull(key))
+        across_cores(lines, key)
+        .where(F.isnotnull(key))
         .groupBy(key)
         .agg(
             F.max("invoice_ts").alias("last_ts"),

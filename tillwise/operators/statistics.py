@@ -127,11 +127,12 @@ class Distributions:
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every ordered pair of ``columns``, from one pass."""
+    """Pearson's ``r`` for every ordered pair of ``columns``, from one pass over the rows that have them all."""
     upper_triangle = [
         {"a": F.lit(a), "b": F.lit(b), "r": pearson(a, b)}
         for a, b in combinations_with_replacement(columns, 2)
     ]
     mirrored = F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a"))))
-    pairs = frame.agg(rows_from(*upper_triangle)).withColumn("pair", mirrored)
+    complete = frame.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns)).dropna()
+    pairs = complete.agg(rows_from(*upper_triangle)).withColumn("pair", mirrored)
     return pairs.selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "r")

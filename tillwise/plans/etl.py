@@ -8,7 +8,8 @@ from tillwise.operators.cleaning import add_derived_columns, cleaned, count_copi
 from tillwise.operators.outliers import inside
 from tillwise.operators.quality import CleaningAudit, missing_report, validate_output
 from tillwise.sources.clean_files import read_clean_csv, write_clean_csv
-from tillwise.sources.exports import read_exports
+from tillwise.sources.csv_layout import RAW_EXPORT
+from tillwise.sources.csv_lines import read_csv_files
 from tillwise.sources.storage import cached
 from tillwise.sources.tables import write_table, write_tables
 
@@ -22,7 +23,7 @@ def run_etl(spark: SparkSession, source: str, output: str) -> dict[str, DataFram
 
     A failed validation is logged and kept in the ``validation`` table; it does not stop the job.
     """
-    exports = read_exports(spark, source)
+    exports = read_csv_files(spark, source, RAW_EXPORT)
     with cached(exports.records):
         raw = exports.lines().drop("file_path")
         audit = CleaningAudit(raw)

@@ -1,33 +1,30 @@
 """Checking archived CSV files, and exporting clean lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import add_time_parts
 from tillwise.plans.etl import export_clean_lines
 from tillwise.queries import shared_sql as sql
-from tillwise.sources import clean_files, exports
-from tillwise.sources.csv_lines import MISSING_MARKS
-from tillwise.sources.csv_records import split_records
+from tillwise.sources import clean_files
+from tillwise.sources.csv_layout import MISSING_MARKS, RAW_EXPORT
+from tillwise.sources.csv_lines import parse_archive
 from tillwise.sources.storage import new_folder
 from tillwise.sources.tables import ledger_lines, read_table
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: whether it can be used, its header spellings and its unreadable records."""
-    return exports.export_file_report(read_table(spark, data_dir, "export_files"))
+    return parse_archive(read_table(spark, data_dir, "export_files"), RAW_EXPORT).file_report()
 
 
 def unreadable_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that cannot be read, as written and with the reason, to send back for repair."""
-    files = read_table(spark, data_dir, "export_files")
-    return exports.parse_exports(files.where(F.col("file_path").endswith(exports.EXPORT_SUFFIX))).unreadable()
+    return parse_archive(read_table(spark, data_dir, "export_files"), RAW_EXPORT).unreadable()
 
 
 def forecast_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch file: whether it meets the forecasting job's input requirements."""
-    files = read_table(spark, data_dir, "ledger_files")
-    return clean_files.forecast_input_check(split_records(files, clean_files.CLEAN_FILE.encoding))
+    return clean_files.forecast_input_check(read_table(spark, data_dir, "ledger_files"))
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:

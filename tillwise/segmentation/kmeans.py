@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.segmentation.summary import GridSummary, squared_distances
@@ -28,7 +28,7 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     for index, centre in enumerate(centres.tolist()):
         squares = " + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in zip(features, centre))
         options.append(f"struct({squares} AS squared_distance, {index} AS index)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    return F.array_min(F.expr(f"array({', '.join(options)})").cast("array<struct<squared_distance double, index int>>"))
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,9 @@ def fit_kmeans(
     points: DataFrame, summary: GridSummary, ks: Iterable[int], starts: int = STARTS, seed: int = SEED
 ) -> dict[int, KMeansFit]:
     """Fit every k on the stored ``points``. A fit has fewer centres if fewer points are distinct."""
-    moving = {k: _best_start(summary, min(k, len(summary)), starts, np.random.default_rng([seed, k])) for k in ks}
+    if not len(summary):
+        return {k: KMeansFit(summary.features, summary.means, summary.weights, summary.means, 0.0) for k in ks}
+    moving = _best_starts(points.sparkSession, summary, list(ks), starts, seed)
     fits: dict[int, KMeansFit] = {}
     for _ in range(MAX_PASSES):
         if not moving:
@@ -94,25 +96,35 @@ def _lloyd_pass(
     }
 
 
-def _best_start(summary: GridSummary, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-    """The centres of least squared distance among several converged runs on the summary."""
-    outcomes = []
-    for _ in range(starts if k > 1 else 1):
-        centres = _spread_out_seeds(summary, k, random)
+def _best_starts(
+    spark: SparkSession, summary: GridSummary, ks: Sequence[int], starts: int, seed: int
+) -> dict[int, np.ndarray]:
+    """Per k, the centres of least squared distance among ``starts`` runs on the summary, run as tasks."""
+    cells, weights = summary.means, summary.weights
+
+    def run(number: int) -> tuple:
+        k, start = ks[number % len(ks)], number // len(ks)
+        centres = _spread_out_seeds(cells, weights, min(k, len(cells)), np.random.default_rng([seed, k, start]))
         for _ in range(MAX_PASSES):
-            totals = _cluster_totals(summary.means, summary.weights, centres)
+            totals = _cluster_totals(cells, weights, centres)
             previous, centres = centres, _means(totals, centres)
             if np.array_equal(previous, centres):
                 break
-        outcomes.append((totals[:, 1].sum(), centres))
-    best = min(outcomes, key=lambda outcome: outcome[0])[1]
-    # Runs that find the same clusters list them in different orders; sorting fixes their numbers.
-    return best[np.lexsort(best.round(9).T)]
+        # Runs that find the same clusters list them in different orders; sorting fixes their numbers.
+        return totals[:, 1].sum(), k, centres[np.lexsort(centres.round(9).T)].tolist()
+
+    def run_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(map(run, batch["id"])) for batch in batches)
 
+    runs = spark.range(len(ks) * starts, numPartitions=max(len(ks), 1))
+    outcomes = runs.mapInPandas(run_all, "wcss double, k long, centres array<array<double>>").collect()
+    return {k: np.array(min(outcome for outcome in outcomes if outcome.k == k).centres) for k in ks}
 
-def _spread_out_seeds(summary: GridSummary, k: int, random: np.random.Generator, trials: int = 3) -> np.ndarray:
+
+def _spread_out_seeds(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, trials: int = 3
+) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over the weighted cells."""
-    cells, weights = summary.means, summary.weights
     chosen = [random.choice(len(cells), p=weights / weights.sum())]
     gaps = squared_distances(cells[chosen], cells)[0]
     while len(chosen) < k:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import collect_at_most, literal_table
@@ -53,9 +53,15 @@ class SegmentModel:
         scaling, z_scores = self.scaling, self.scaling.z_scores()
         unscaled = self.centres * scaling.deviations + scaling.means
         placed = entities.withColumns(z_scores).withColumn("nearest", nearest_centre(list(z_scores), self.centres))
-        per_cluster = {"segment": self.names} | {
-            f"centre_{name}": values for name, values in zip(scaling.features, unscaled.T.tolist())
-        }
-        segment, *centre = (F.get(F.lit(values), "nearest.index").alias(name) for name, values in per_cluster.items())
-        distance = F.sqrt("nearest.squared_distance").alias("distance")
-        return placed.select(*entities.columns, F.col("nearest.index").alias("cluster"), segment, distance, *centre)
+
+        def of_cluster(values: list, data_type: str) -> Column:
+            return F.get(F.lit(values), "nearest.index").cast(data_type)
+
+        centre = zip(scaling.features, unscaled.T.tolist())
+        return placed.select(
+            *entities.columns,
+            F.col("nearest.index").alias("cluster"),
+            of_cluster(self.names, "string").alias("segment"),
+            F.sqrt("nearest.squared_distance").alias("distance"),
+            *(of_cluster(values, "double").alias(f"centre_{name}") for name, values in centre),
+        )

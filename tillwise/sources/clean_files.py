@@ -1,26 +1,23 @@
-"""Clean lines as UTF-8 CSV: the library's own export, and the files that branches hand in."""
+"""Clean lines as UTF-8 CSV: the library's own export, and checks on files that branches hand in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import add_time_parts
-from tillwise.schema import CLEAN_LINE, LEDGER_LINE
-from tillwise.sources.csv_lines import (
+from tillwise.operators.frames import across_cores
+from tillwise.schema import CLEAN_LINE
+from tillwise.sources.csv_layout import (
+    CLEAN_FILE,
     DECIMAL_NUMBER,
     HEADER_NAMES,
     ISO_TIME,
-    CsvLayout,
-    ParsedFiles,
+    ValueFormat,
+    is_missing,
     null_if_missing,
-    with_texts,
 )
-from tillwise.sources.csv_records import escape_glob, read_records
-from tillwise.sources.storage import Location
+from tillwise.sources.csv_records import column_texts, split_records
+from tillwise.sources.storage import Location, escape_glob
 from tillwise.sources.tables import replacing_writer
 
-CLEAN_FILE = CsvLayout("*", "UTF-8", LEDGER_LINE, ISO_TIME)
-ANALYSIS_TIME_PARTS = ("month", "day_name", "hour", "iso_week")
-
 # The header names that forecasting needs, spelled exactly so.
 FORECAST_HEADER = ("Customer ID", "Invoice", "InvoiceDate", "Price", "Quantity", "StockCode", "Total_Revenue")
 
@@ -28,7 +25,7 @@ FORECAST_HEADER = ("Customer ID", "Invoice", "InvoiceDate", "Price", "Quantity",
 _RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
-    "encoding": "UTF-8",
+    "encoding": CLEAN_FILE.encoding,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -41,8 +38,8 @@ def write_clean_csv(lines: DataFrame, path: str) -> None:
 
     Times are written as ``yyyy-MM-dd HH:mm:ss``, with a fraction only if they have one.
     """
-    as_text = lines.withColumn("invoice_ts", F.col("invoice_ts").cast("string"))
-    headed = as_text.select(*CLEAN_LINE.names).toDF(*(HEADER_NAMES[name][0] for name in CLEAN_LINE.names))
+    as_text = across_cores(lines, "invoice_ts").withColumn("invoice_ts", F.col("invoice_ts").cast("string"))
+    headed = as_text.selectExpr(*(f"{name} AS `{HEADER_NAMES[name][0]}`" for name in CLEAN_LINE.names))
     replacing_writer(headed, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
@@ -52,36 +49,23 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"No complete clean files at {path}; run the cleaning job first")
     reader = spark.read.schema(CLEAN_LINE).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     lines = reader.csv(escape_glob(path))
-    return lines.withColumns(
-        {name: null_if_missing(F.col(name)) for name, kind in lines.dtypes if kind == "string"}
-    )
-
-
-def read_clean_files(spark: SparkSession, source: str) -> ParsedFiles:
-    """Read clean files of any origin, matching columns by name and setting bad records aside."""
-    return ParsedFiles(read_records(spark, source, CLEAN_FILE.encoding, CLEAN_FILE.glob), CLEAN_FILE)
-
-
-def analysis_lines(files: ParsedFiles) -> DataFrame:
-    """The lines of clean files, with calendar parts derived anew rather than taken on trust."""
-    return add_time_parts(files.lines(), ANALYSIS_TIME_PARTS)
+    return lines.withColumns({name: null_if_missing(F.col(name)) for name, kind in lines.dtypes if kind == "string"})
 
 
-def forecast_input_check(records: DataFrame) -> DataFrame:
-    """Per file: the first forecasting requirement it fails as ``verdict``, or ``ok``."""
+def forecast_input_check(files: DataFrame) -> DataFrame:
+    """Per row of ``file_path`` and ``file_bytes``: the first forecasting requirement it fails, or ``ok``."""
+    texts = column_texts(CLEAN_FILE)
 
-    def any_malformed(columns: list[str], form, data_type: str):
-        bad = [F.isnotnull(name) & F.isnull(form.parse(F.col(name), data_type)) for name in columns]
-        return F.bool_or(F.array_contains(F.array(*bad), True))
+    def malformed(column: str, form: ValueFormat = DECIMAL_NUMBER) -> Column:
+        return ~is_missing(texts[column]) & F.isnull(form.parse(texts[column]))
 
-    numbers = ["revenue", "quantity", "price"]
-    files = (
-        with_texts(records, ["invoice_ts", *numbers])
+    findings = (
+        split_records(files, CLEAN_FILE)
         .groupBy("file_path", "header")
         .agg(
             F.count("record").alias("records"),
-            any_malformed(["invoice_ts"], ISO_TIME, "timestamp_ntz").alias("bad_date"),
-            any_malformed(numbers, DECIMAL_NUMBER, "double").alias("bad_number"),
+            F.bool_or(malformed("invoice_ts", ISO_TIME)).alias("bad_date"),
+            F.bool_or(malformed("revenue") | malformed("quantity") | malformed("price")).alias("bad_number"),
         )
     )
     absent = F.array_except(F.lit(list(FORECAST_HEADER)), "header")
@@ -94,4 +78,4 @@ def forecast_input_check(records: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     missing = F.when(verdict == "missing_columns", F.array_join(absent, ", "))
-    return files.select("file_path", verdict.alias("verdict"), "records", missing.alias("missing_columns"))
+    return findings.select("file_path", verdict.alias("verdict"), "records", missing.alias("missing_columns"))

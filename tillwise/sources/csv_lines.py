@@ -1,144 +1,94 @@
-"""Turn CSV records into typed invoice lines by the names in each file's header."""
+"""Typed invoice lines from CSV files, with an account of every file and record left out."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillwise.operators.frames import computed_once
-from tillwise.sources.csv_records import unquote
-
-# The header names of each column. The first spelling wins, and is the one written.
-HEADER_NAMES = {
-    "invoice": ("Invoice", "InvoiceNo"),
-    "stock_code": ("StockCode",),
-    "description": ("Description",),
-    "quantity": ("Quantity",),
-    "invoice_ts": ("InvoiceDate",),
-    "price": ("Price",),
-    "customer_id": ("Customer ID", "CustomerID"),
-    "country": ("Country",),
-    "year": ("Year",),
-    "month": ("Month",),
-    "day_name": ("DayOfWeek",),
-    "hour": ("Hour",),
-    "revenue": ("Total_Revenue",),
-}
-
-# Field values that stand for a missing value.
-MISSING_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
-
-@dataclass(frozen=True)
-class ValueFormat:
-    """A pattern that well-formed text matches whole, and how to rewrite the match for a cast."""
-
-    pattern: str
-    rewrite: str | None = None
-
-    def parse(self, text: Column, data_type: str) -> Column:
-        """The typed value, or null if the text is malformed or, like 30 February, impossible."""
-        whole = rf"\A(?:{self.pattern})\z"
-        castable = text if self.rewrite is None else F.regexp_replace(text, whole, self.rewrite)
-        return F.when(text.rlike(whole), castable.try_cast(data_type))
-
-
-WHOLE_NUMBER = ValueFormat(r"[+-]?\d+")
-DECIMAL_NUMBER = ValueFormat(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE](-\d+|\+?\d{1,2}))?")
-ACCOUNT_NUMBER = ValueFormat(r"(-?\d+)(\.0+)?", "$1")
-MONTH_FIRST_TIME = ValueFormat(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2})", "$3-$1-$2 $4")
-ISO_TIME = ValueFormat(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
+from tillwise.functions.text import strip
+from tillwise.operators.frames import across_cores, computed_once
+from tillwise.sources.csv_layout import CsvLayout, is_missing, null_if_missing
+from tillwise.sources.csv_records import column_texts, listed_paths, scan_folder, scan_records, split_records
+from tillwise.sources.storage import Location
 
 
 @dataclass(frozen=True)
-class CsvLayout:
-    """A kind of file: which names to pick up, how they are encoded and what they must hold."""
+class ParsedFiles:
+    """Some files and their records. Cache ``records`` to get lines and reports from one read."""
 
-    glob: str
-    encoding: str
-    schema: StructType
-    time_format: ValueFormat
+    layout: CsvLayout
+    paths: DataFrame
+    records: DataFrame
 
-    def formats(self) -> dict[str, ValueFormat]:
-        known = {
-            "quantity": WHOLE_NUMBER,
-            "invoice_ts": self.time_format,
-            "price": DECIMAL_NUMBER,
-            "customer_id": ACCOUNT_NUMBER,
-            "revenue": DECIMAL_NUMBER,
-        }
-        return {name: known[name] for name in self.schema.names if name in known}
+    def lines(self) -> DataFrame:
+        """One typed row per readable record, with its ``file_path``."""
+        return self.records.where("is_record AND reason IS NULL").selectExpr("file_path", *self.layout.schema.names)
 
+    def unreadable(self) -> DataFrame:
+        """The other records as they were written, with their ``file_path`` and a ``reason``."""
+        return self.records.where("is_record AND reason IS NOT NULL").select("file_path", "reason", "record")
 
-def spelling(column: str) -> Column:
-    """The name under which a record's file has ``column``; null if it lacks it."""
-    return F.coalesce(*(F.when(F.array_contains("columns", name), name) for name in HEADER_NAMES[column]))
+    def file_report(self) -> DataFrame:
+        """Per file: its ``status``, header spellings, and counts of records and unreadable ones."""
+        spellings = "invoice_header", "customer_header"
+        headed = (
+            self.records.where("has_header")
+            .groupBy("file_path", *spellings)
+            .agg(
+                F.expr("bool_or(reason <=> 'missing_columns') AS lacks_columns"),
+                F.count_if("is_record").alias("records"),
+                F.expr("count_if(is_record AND reason IS NOT NULL) AS unreadable"),
+            )
+        )
+        status = (
+            F.when(~F.col("file_path").endswith(self.layout.suffix), "skipped")
+            .when(F.isnull("records"), "empty")
+            .when(F.col("lacks_columns"), "missing_columns")
+            .otherwise("ok")
+        )
+        files = self.paths.join(headed, "file_path", "left")
+        trimmed = [strip(name).alias(name) for name in spellings]
+        return files.select("file_path", status.alias("status"), *trimmed, "records", "unreadable").fillna(0)
 
 
-def field_position(column: str) -> Column:
-    """Where a record's file has ``column``, counted from 1; null if it lacks it."""
-    found = [f"nullif(int(array_position(columns, '{name}')), 0)" for name in HEADER_NAMES[column]]
-    return F.expr(f"coalesce({', '.join(found)})")
+def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Each record with its typed values and, if it is unreadable, the first ``reason`` why."""
+    texts, formats = column_texts(layout), layout.formats()
+    reason = F.when(F.array_contains("positions", -1), "missing_columns")
+    reason = reason.when(F.expr("size(fields) != size(header)"), "field_count")
+    for name in formats:
+        reason = reason.when(F.isnull(name) & ~is_missing(texts[name]), f"malformed_{name}")
 
+    def spelling(column: str) -> Column:
+        return F.expr(f"get(header, get(positions, {layout.schema.names.index(column)}))")
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    parsed = records.select("*", computed_once(**{name: form.parse(texts[name]) for name, form in formats.items()}))
+    return parsed.select("*", computed_once(reason=reason)).select(
+        "file_path",
+        *(name if name in formats else null_if_missing(text).alias(name) for name, text in texts.items()),
+        "reason",
+        F.expr("header IS NOT NULL AS has_header"),
+        F.expr("record IS NOT NULL AS is_record"),
+        F.expr("if(reason IS NULL, NULL, record) AS record"),
+        spelling("invoice").alias("invoice_header"),
+        spelling("customer_id").alias("customer_header"),
+    )
 
 
-def with_texts(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Add each of ``columns`` as text; null where it is marked missing or the record lacks it."""
-    quoted = {name: F.try_element_at("fields", field_position(name)) for name in columns}
-    plain = {name: null_if_missing(unquote(F.col(name))) for name in columns}
-    return records.select("*", computed_once(**quoted)).select(*records.columns, computed_once(**plain))
+def parse_archive(files: DataFrame, layout: CsvLayout) -> ParsedFiles:
+    """Files held as rows of ``file_path`` and ``file_bytes``. Those of another suffix are skipped."""
+    records = split_records(across_cores(files, "file_path").where(F.col("file_path").endswith(layout.suffix)), layout)
+    return ParsedFiles(layout, files.select("file_path"), _typed(records, layout))
 
 
-class ParsedFiles:
-    """The records of some files, divided into typed lines and the ones that cannot be read."""
-
-    def __init__(self, records: DataFrame, layout: CsvLayout):
-        self._columns = layout.schema.names
-        values = {
-            f"typed_{name}": form.parse(F.col(name), layout.schema[name].dataType.simpleString())
-            for name, form in layout.formats().items()
-        }
-        typed = with_texts(records, self._columns).select("*", computed_once(**values))
-
-        lacks_column = F.greatest(*(F.isnull(field_position(name)) for name in self._columns))
-        reason = F.when(lacks_column, "missing_columns")
-        reason = reason.when(F.size("fields") != F.size("columns"), "field_count")
-        for name in layout.formats():
-            reason = reason.when(F.expr(f"{name} IS NOT NULL AND typed_{name} IS NULL"), f"malformed_{name}")
-        judged = typed.select("*", computed_once(reason=reason))
-        # One row per record. Cache it to write the lines and the reports from one read of the files.
-        self.records = judged.select(
-            "file_path",
-            *(F.col(f"typed_{name}").alias(name) if f"typed_{name}" in values else name for name in self._columns),
-            "reason",
-            F.isnotnull("header").alias("has_header"),
-            F.isnotnull("record").alias("is_record"),
-            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
-            spelling("invoice").alias("invoice_header"),
-            spelling("customer_id").alias("customer_header"),
-        )
+def parse_scan(scan: DataFrame, folder: Location, layout: CsvLayout) -> ParsedFiles:
+    """The files of a ``binaryFile`` scan, named by their paths below ``folder``."""
+    return ParsedFiles(layout, listed_paths(scan, folder), _typed(scan_records(scan, folder, layout), layout))
 
-    def lines(self) -> DataFrame:
-        """One typed row per readable record, with its ``file_path``."""
-        return self.records.where("is_record AND reason IS NULL").select("file_path", *self._columns)
 
-    def unreadable(self) -> DataFrame:
-        """The other records as they were written, with their ``file_path`` and a ``reason``."""
-        return self.records.where("is_record AND reason IS NOT NULL").select("file_path", "reason", "record")
+def read_csv_files(spark: SparkSession, source: str, layout: CsvLayout) -> ParsedFiles:
+    """One file or a folder tree, in which each file may order and spell its columns its own way.
 
-    def file_report(self) -> DataFrame:
-        """Per file: its ``status``, header spellings, and counts of records and unreadable ones."""
-        status = (
-            F.when(~F.col("has_header"), "empty")
-            .when(F.col("reason") == "missing_columns", "missing_columns")
-            .otherwise("ok")
-        )
-        files = self.records.groupBy("file_path", status.alias("status"), "invoice_header", "customer_header")
-        return files.agg(
-            F.count_if("is_record").alias("records"),
-            F.expr("count_if(is_record AND reason IS NOT NULL) AS unreadable"),
-        )
+    Raises ``FileNotFoundError`` if there is no file with the layout's suffix.
+    """
+    return parse_scan(scan_folder(spark, source, layout), Location(spark, source).folder(), layout)

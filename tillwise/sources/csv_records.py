@@ -1,11 +1,11 @@
-"""Split CSV files into records, each paired with the header of its own file.
+"""Split CSV files into records, and pick out a layout's columns by the header of each file.
 
 Spark's CSV reader gives all files one column order and cannot tell a short record from one that
 ends in empty fields. Hand-delivered files need both, so they are split with SQL functions.
 
-A *records* frame has ``file_path``, ``header`` (the names as spelled), ``columns`` (the names
-trimmed), ``record`` and its still quoted ``fields``. A file without records has one row with a null
-record, and a file without a header a null header too.
+A *records* frame has ``file_path``, the file's ``header`` as spelled, the ``record`` and its
+``fields``. ``positions`` has the place of each of the layout's columns in the header, -1 if it is
+absent. A file without records has one row with a null record.
 """
 
 import re
@@ -13,45 +13,55 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.numeric import or_zero
 from tillwise.functions.text import strip
 from tillwise.operators.frames import computed_once, literal_table
-from tillwise.sources.storage import Location
+from tillwise.sources.csv_layout import HEADER_NAMES, CsvLayout
+from tillwise.sources.storage import Location, escape_glob
 
-# Files up to this size are split inside one task, without a shuffle. Larger ones are read in blocks.
-WHOLE_FILE_BYTES = 32 * 2**20
+_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+# A line without quotes is a record as it stands; otherwise line breaks inside quoted fields belong to it.
+_RECORD = rf'(?!\r?\n|\z)(?:[^"\n]++(?!")|{_FIELD}(?:,{_FIELD})*+)'
+# The group holds a field without its surrounding quotes.
+_FIELD_AND_COMMA = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 
-_QUOTED_RUNS = r'(?:"[^"]*+")*+'
-_FIELD_IN_FILE = _QUOTED_RUNS + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_FIELD_AND_COMMA = rf"({_QUOTED_RUNS}[^,]*+),"
 
+def _fields(line: Column) -> Column:
+    """The fields of a line, in which quotes are still doubled."""
+    record = F.rtrim(line, F.lit("\r"))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(record, ","))
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
 
+def column_texts(layout: CsvLayout) -> dict[str, Column]:
+    """In a records frame, the text of each of the layout's columns; null if the record lacks it."""
+    return {
+        name: F.expr(f"""replace(get(fields, get(positions, {index})), '""', '"')""")
+        for index, name in enumerate(layout.schema.names)
+    }
 
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
+def _with_header(rows: DataFrame, header_line: Column, layout: CsvLayout) -> DataFrame:
+    def position(spellings: Column) -> Column:
+        names = F.transform("header", strip)
+        return or_zero(F.array_position(names, F.get(F.array_intersect(spellings, names), 0))).cast("int") - 1
 
-def _header(first_record: Column) -> list[Column]:
-    names = F.transform(_fields(F.ltrim(first_record, F.lit("\N{BYTE ORDER MARK}"))), unquote)
-    return [names.alias("header"), F.transform(names, strip).alias("columns")]
+    header = _fields(F.ltrim(header_line, F.lit("\N{BYTE ORDER MARK}")))
+    wanted = F.lit([list(HEADER_NAMES[name]) for name in layout.schema.names])
+    return rows.select("*", computed_once(header=header)).withColumn("positions", F.transform(wanted, position))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.select("file_path", "header", "columns", "record", computed_once(fields=_fields(F.col("record"))))
+def _with_fields(rows: DataFrame, line: str) -> DataFrame:
+    record = F.rtrim(line, F.lit("\r")).alias("record")
+    return rows.select("file_path", "header", "positions", record, computed_once(fields=_fields(F.col(line))))
 
 
-def split_records(files: DataFrame, encoding: str) -> DataFrame:
+def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """The records of files held as rows of ``file_path`` and ``file_bytes``."""
-    found = F.regexp_extract_all(F.decode("file_bytes", encoding), F.lit(_RECORD), 0)
-    headed = files.select("file_path", computed_once(found=found)).select(
-        "file_path", *_header(F.get("found", 0)), F.slice("found", 2, F.size("found")).alias("body")
-    )
-    return _with_fields(headed.withColumn("record", F.explode_outer("body")))
+    found = F.regexp_extract_all(F.decode("file_bytes", layout.encoding), F.lit(_RECORD), 0)
+    headed = _with_header(files.select("file_path", computed_once(found=found)), F.get("found", 0), layout)
+    lines = headed.withColumn("line", F.explode_outer(F.slice("found", 2, F.size("found"))))
+    return _with_fields(lines, "line")
 
 
 def _in_order(order: str) -> Column:
@@ -59,7 +69,7 @@ def _in_order(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
 
 
-def _split_in_blocks(lines: DataFrame) -> DataFrame:
+def _split_in_blocks(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The records of files read as text lines, many tasks to a file.
 
     A line starts a record when an even number of quotes precede it, which holds if quotes occur
@@ -90,22 +100,17 @@ def _split_in_blocks(lines: DataFrame) -> DataFrame:
         .groupBy("file_path", "block", "piece", "header_line")
         .agg(_in_order("line"), F.expr("piece > 0 AND sum(quotes) % 2 = 0 AS whole"))
     )
+    cut_records = F.count_if(F.col("piece") > 0).over(Window.partitionBy("file_path").orderBy("order"))
     rejoined = (
         pieces.where("NOT whole")
         .withColumn("order", F.struct("block", "piece"))
-        .withColumn("number", F.count_if(F.col("piece") > 0).over(Window.partitionBy("file_path").orderBy("order")))
+        .withColumn("number", cut_records)
         .groupBy("file_path", "header_line", "number")
         .agg(_in_order("order"))
     )
     kept = ["file_path", "header_line", "text"]
     records = pieces.where("whole").select(*kept).union(rejoined.select(*kept))
-    header, record = (F.regexp_replace(name, r"\r\z", "") for name in ("header_line", "text"))
-    return _with_fields(records.select("file_path", *_header(header), record.alias("record")))
-
-
-def escape_glob(path: str) -> str:
-    """``path`` as a pattern that matches only itself; Spark's readers expand wildcards."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return _with_fields(_with_header(records, F.col("header_line"), layout), "text")
 
 
 def _below(folder: Location, path: Column) -> Column:
@@ -119,45 +124,38 @@ def _from_uri(uri: str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def records_of_files(
-    files: DataFrame, folder: Location, encoding: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of a ``binaryFile`` scan, with paths relative to ``folder``."""
-    spark, listed = files.sparkSession, files.inputFiles()
-    is_large = F.col("length") > whole_file_bytes
-    # Only the listing is read here, and no more comes back than the file index already holds.
-    filled, large = files.agg(F.count("*"), F.collect_list(F.when(is_large, F.col("path")))).first()
-
-    files = files.select(_below(folder, F.col("path")), "length", F.col("content").alias("file_bytes"))
-    records = split_records(files.where(~is_large), encoding)
-    if large:
-        lines = spark.read.text([escape_glob(path) for path in large], lineSep="\n").select(
-            _below(folder, _from_uri("_metadata.file_path")),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.decode(F.col("value").cast("binary"), encoding).alias("text"),
-        )
-        records = records.union(_split_in_blocks(lines))
-    if filled < len(listed):
-        # Scans pass over files of zero bytes, but reports must still name them.
-        names = literal_table(spark, zip(listed), "uri string").select(_below(folder, _from_uri("uri")))
-        records = records.unionByName(names.join(files, "file_path", "left_anti"), allowMissingColumns=True)
-    return records
-
-
-def read_records(
-    spark: SparkSession, source: str, encoding: str, glob: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of every file under ``source``, at any depth, whose name matches ``glob``.
+def scan_folder(spark: SparkSession, source: str, layout: CsvLayout) -> DataFrame:
+    """A ``binaryFile`` scan of one file, or of the layout's files at any depth under a folder.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden. Raises
-    ``FileNotFoundError`` if no file matches.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
-    root = Location(spark, source)
-    if not root.exists():
+    if not Location(spark, source).exists():
         raise FileNotFoundError(f"Input not found: {source}")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    files = reader.load(escape_glob(str(root)))
-    if not files.inputFiles():
-        raise FileNotFoundError(f"No file matches {glob} under {source}")
-    return records_of_files(files, root.folder(), encoding, whole_file_bytes)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{layout.suffix}")
+    return reader.load(escape_glob(source))
+
+
+def listed_paths(scan: DataFrame, folder: Location) -> DataFrame:
+    """The ``file_path`` of every file of a scan, even those of zero bytes, for which it has no row."""
+    listed = scan.inputFiles()
+    if not listed:
+        raise FileNotFoundError(f"No input file under {folder}")
+    return literal_table(scan.sparkSession, zip(listed), "uri string").select(_below(folder, _from_uri("uri")))
+
+
+def scan_records(scan: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame:
+    """The records of a ``binaryFile`` scan, with paths relative to ``folder``."""
+    is_large = F.col("length") > layout.whole_file_bytes
+    small = scan.where(~is_large).select(_below(folder, F.col("path")), F.col("content").alias("file_bytes"))
+    records = split_records(small, layout)
+    # This reads only the listing, and returns no more paths than the scan's file index already holds.
+    large = [escape_glob(row.path) for row in scan.where(is_large).select("path").collect()]
+    if not large:
+        return records
+    lines = scan.sparkSession.read.text(large, lineSep="\n").select(
+        _below(folder, _from_uri("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.decode(F.col("value").cast("binary"), layout.encoding).alias("text"),
+    )
+    return records.union(_split_in_blocks(lines, layout))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise import schema
 from tillwise.session import concurrently
-from tillwise.sources.storage import Location
+from tillwise.sources.storage import Location, escape_glob
 
 TABLES = {
     "invoice_lines": schema.RECEIVED_LINE,
@@ -51,7 +51,7 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``frame`` as the table ``<folder>/<name>`` and return the stored table."""
     path = f"{folder}/{name}"
     replacing_writer(frame, path).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

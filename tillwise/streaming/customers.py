@@ -33,7 +33,9 @@ class CustomerRfm(IncrementalTable):
         self._merge(batch, add_revenue(new))
 
     def _merge(self, batch: Batch, lines: DataFrame) -> None:
-        known = batch.before.read("orders", _ORDER).selectExpr(*_ORDER.names, "true AS known")
+        in_batch = lines.select(*_ORDER.names).distinct()
+        continued = batch.before.read("orders", _ORDER).join(in_batch, _ORDER.names, "left_semi")
+        known = continued.selectExpr(*_ORDER.names, "true AS known")
         orders = (
             lines.selectExpr(*_ORDER.names, "false AS known", "invoice_ts", "revenue")
             .unionByName(known, allowMissingColumns=True)

@@ -8,10 +8,9 @@ from tillwise.functions.numeric import money_total
 from tillwise.operators.cleaning import add_revenue, has_customer
 from tillwise.schema import LINE, extend
 from tillwise.session import concurrently
-from tillwise.sources.csv_lines import ParsedFiles
-from tillwise.sources.csv_records import escape_glob, records_of_files
-from tillwise.sources.exports import RAW_EXPORT
-from tillwise.sources.storage import Location, cached
+from tillwise.sources.csv_layout import RAW_EXPORT
+from tillwise.sources.csv_lines import parse_scan
+from tillwise.sources.storage import Location, cached, escape_glob
 from tillwise.streaming.store import Batch, IncrementalTable
 
 _LOADED_LINE = StructType([*extend(file_path=StringType()), *LINE])
@@ -27,8 +26,11 @@ class ExportIntake(IncrementalTable):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         # The feed limits the paths per batch. Reading them here lets a large file be split among tasks.
-        files = self.spark.read.format("binaryFile").load([escape_glob(row.path) for row in rows.collect()])
-        exports = ParsedFiles(records_of_files(files, self.inbox, RAW_EXPORT.encoding), RAW_EXPORT)
+        paths = [escape_glob(row.path) for row in rows.collect()]
+        if not paths:
+            return
+        files = self.spark.read.format("binaryFile").load(paths)
+        exports = parse_scan(files, self.inbox, RAW_EXPORT)
         with cached(exports.records):
             concurrently(
                 self.spark,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.schema import RECEIVED_LINE
-from tillwise.sources.exports import RAW_EXPORT
+from tillwise.sources.csv_layout import RAW_EXPORT
 
 FILES_PER_BATCH = 10_000
 
@@ -24,4 +24,4 @@ def line_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_
 def export_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``path`` of each raw CSV export as it arrives under ``inbox``."""
     reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(inbox, pathGlobFilter=RAW_EXPORT.glob).select("path")
+    return reader.load(inbox, pathGlobFilter=f"*{RAW_EXPORT.suffix}").select("path")
