@@ -10,18 +10,20 @@ from tests import brute_force
 from tests.builders import ledger, line, rows_of, trading_days
 from tests.comparison import assert_same_table, run_sql
 from tillwise.forecasting import evaluation, features
-from tillwise.forecasting.baseline import seasonal_naive
+from tillwise.forecasting.baseline import seasonal_naive, seasonal_naive_holdout
 from tillwise.forecasting.boosting import fit_boosting
 from tillwise.forecasting.features import EXTENDED_FEATURES, STANDARD_FEATURES
 from tillwise.forecasting.recursion import history_features
 from tillwise.forecasting.trees import TreeGrower, TreeSettings
-from tillwise.operators.daily import BY_PRODUCT, SERIES, TARGETS, daily_series
+from tillwise.operators.daily import BY_PRODUCT, SERIES, TARGETS, daily_series, target_values
 from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import literal_table
 from tillwise.plans import forecast, product_forecast
 from tillwise.queries import forecasts as queries
 from tillwise.queries import shared_sql
+from tillwise.schema import TooLittleDataError
 from tillwise.sources.storage import checkpoint
+from tillwise.sources.tables import ledger_lines
 
 # Enough trees for tests of how rows are routed; accuracy is tested with the default settings.
 FEW_TREES = TreeSettings(trees=15, learning_rate=0.3)
@@ -185,6 +187,15 @@ def test_product_forecasts_add_up_to_a_plausible_week(spark, small_tables):
     assert 1 / 3 < first_week / (daily.query("age < 28").daily_revenue.sum() / 4) < 3
 
 
+def test_slow_sellers_do_not_run_away_and_beat_the_baseline_on_the_holdout(spark, small_tables):
+    daily = checkpoint(daily_series(ledger_lines(spark, small_tables), BY_PRODUCT))
+    boosted = target_values(fit_boosting(daily, BY_PRODUCT, [30]).forecast(daily), BY_PRODUCT, "boosted")
+    days = seasonal_naive_holdout(daily, BY_PRODUCT).join(boosted, [*BY_PRODUCT, "target", "date"]).toPandas()
+    for _, rows in days.groupby("target"):
+        assert rmse(rows.boosted - rows.actual) < rmse(rows.forecast - rows.actual)
+        assert rows.boosted.sum() < 3 * rows.actual.sum()
+
+
 def test_the_extended_forecast_stays_in_bounds_and_sees_closed_saturdays(spark, tables):
     future = queries.extended_recursive_forecast(spark, tables).toPandas().set_index("date")
     assert future.shape == (30, 23)
@@ -201,7 +212,7 @@ def test_the_extended_job_learns_a_weekly_pattern_on_held_out_days(spark, tmp_pa
 
 
 def test_fifty_nine_days_are_the_shortest_history(spark, tmp_path):
-    with pytest.raises(forecast.ShortHistoryError):
+    with pytest.raises(TooLittleDataError, match="59 days"):
         forecast.run_forecast(ledger(spark, [line(0), line(57)]), str(tmp_path))
     lines = ledger(spark, [line(0, country="59 days"), line(1, country="58 days"), line(58, country=None)])
     tables = forecast.run_forecast(lines, str(tmp_path), ["country"], FEW_TREES)

@@ -38,13 +38,19 @@ def forecast_metrics(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     If nothing was sold, WAPE is 0 for a forecast of nothing and infinite for any other.
     """
-    errors = paired.withColumns({"error": F.expr("abs(actual - forecast)"), "volume": F.abs("actual")})
-    unsold = F.when(F.sum("error") == 0, 0.0).otherwise(float("inf"))
-    return errors.groupBy(*keys).agg(
-        F.count("error").alias("days"),
-        F.avg("error").alias("mae"),
-        F.expr("sqrt(avg(error * error)) AS rmse"),
-        F.coalesce(percent(F.sum("error"), F.sum("volume")), unsold).alias("wape"),
+    errors = paired.selectExpr(*keys, "abs(actual - forecast) AS error", "abs(actual) AS volume")
+    # Stable sums give equal forecasts exactly equal scores, so they tie however their rows are ordered.
+    days, error = F.count("error"), stable_sum("error")
+    unsold = F.when(error == 0, 0.0).otherwise(float("inf"))
+    return (
+        errors.withColumn("squared", F.expr("error * error"))
+        .groupBy(*keys)
+        .agg(
+            days.alias("days"),
+            F.try_divide(error, days).alias("mae"),
+            F.sqrt(F.try_divide(stable_sum("squared"), days)).alias("rmse"),
+            F.coalesce(percent(error, stable_sum("volume")), unsold).alias("wape"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from tillwise.functions.numeric import or_zero, pearson, ratio, stable_sum
 from tillwise.functions.text import normalize_id
-from tillwise.operators.frames import across_cores, overall
+from tillwise.operators.frames import across_cores, computed_once, overall
 
 BY_COUNTRY = ("country",)
 BY_PRODUCT = ("stock_code",)
@@ -38,7 +38,9 @@ def last_sale_date(lines: DataFrame) -> Column:
 
 def dated_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The lines that have a time and all ``keys``, with their ``date`` and a normalized stock code."""
-    dated = lines.withColumns({"date": F.to_date("invoice_ts"), "stock_code": normalize_id("stock_code")})
+    code = normalize_id("stock_code")
+    coded = lines.select("*", computed_once(code=code) if "stock_code" in keys else code.alias("code"))
+    dated = coded.withColumns({"date": F.to_date("invoice_ts"), "stock_code": F.col("code")}).drop("code")
     return dated.where(" AND ".join(f"`{name}` IS NOT NULL" for name in ("invoice_ts", *keys)))
 
 

@@ -30,8 +30,8 @@ def with_running_total(frame: DataFrame, amount: str, order: Sequence[Column]) -
     """Add ``position``, ``running_total``, ``row_count`` and ``grand_total`` along a total order.
 
     Rows are split into ranges of the order and each range accumulates its own rows on top of the
-    totals of the ranges before it. The checkpoint pins the sampled range bounds, which could
-    otherwise move when a lost task is run again.
+    totals of the ranges before it. The range bounds are sampled, so the checkpoint makes sure that
+    both steps see the same ranges, even after an executor is lost.
     """
     ranged = checkpoint(frame.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
     # One row per shuffle partition, so these windows and the broadcast are bounded.

@@ -12,8 +12,9 @@ from tillwise.operators.daily import daily_series
 from tillwise.operators.frames import literal_table
 from tillwise.plans.etl import CLEAN_LINES, run_etl
 from tillwise.plans.exploration import run_exploration
-from tillwise.plans.forecast import ShortHistoryError, run_forecast
+from tillwise.plans.forecast import run_forecast
 from tillwise.plans.segmentation import run_segmentation
+from tillwise.schema import TooLittleDataError
 from tillwise.sources.clean_files import read_clean_csv
 from tillwise.sources.storage import Location, cached
 from tillwise.sources.tables import write_tables
@@ -32,7 +33,7 @@ class Stage(NamedTuple):
 def _forecast_if_possible(lines: DataFrame, output: str) -> None:
     try:
         run_forecast(lines, output)
-    except ShortHistoryError as shortfall:
+    except TooLittleDataError as shortfall:
         log.warning("%s; the forecast is empty", shortfall)
         empty = literal_table(lines.sparkSession, [], "target string, date date, model string, forecast double")
         write_tables({"daily_series": daily_series(lines), "forecast": empty}, output)

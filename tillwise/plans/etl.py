@@ -37,6 +37,7 @@ def run_etl(spark: SparkSession, source: str, output: str) -> dict[str, DataFram
             "quality_scorecard": audit.scorecard(),
             "cleaning_funnel": audit.funnel(),
             "fences": audit.fence_report(),
+            "outlier_box_stats": audit.box_stats(),
         }
         stored = write_tables(reports, output)
     verdict = stored["validation"].first()

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.calendar import month_label
 from tillwise.functions.numeric import or_zero, pearson, stable_sum
 from tillwise.operators import customers, markets, outliers, periods, products
 from tillwise.operators.frames import named, single_row
@@ -67,7 +68,7 @@ def headline_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     counts = "lines", "invoices", "customers", "stock_codes", "countries"
     sections = [
         section("overview", reports["overview"].selectExpr(*counts, "total_revenue AS revenue")),
-        reports["monthly_revenue"].select(F.lit("month"), F.date_format("month_start", "yyyy-MM"), "revenue"),
+        reports["monthly_revenue"].select(F.lit("month"), month_label("month_start"), "revenue"),
         reports["revenue_by_day_and_hour"].select("period", "label", "revenue").dropna(),
         reports["top_products"].where("ranking = 'revenue'").select(F.lit("top_product"), "description", "revenue"),
         section("rfm_mean", reports["customer_rfm"].agg(*(F.avg(name).alias(name) for name in RFM))),

@@ -14,7 +14,7 @@ from tillwise.forecasting.trees import TreeSettings
 from tillwise.operators.daily import daily_series, recent_history, target_values, with_history_days
 from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import rows_from
-from tillwise.schema import LEDGER_LINE, require_schema
+from tillwise.schema import LEDGER_LINE, TooLittleDataError, require_schema
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import write_table, write_tables
 
@@ -24,10 +24,6 @@ BASELINE = "Seasonal Naive"
 MODEL_COLUMNS = {BASELINE: "seasonal_naive", "Gradient Boosting": "gradient_boosting"}
 
 
-class ShortHistoryError(ValueError):
-    """The lines span too few days to both fit a model and test it."""
-
-
 def checked_input(lines: DataFrame) -> DataFrame:
     """``lines`` with the declared types. No rows, a missing column or an unreadable value is an error."""
     require_schema(lines, REQUIRED_COLUMNS)
@@ -47,7 +43,7 @@ def testable_history(daily: DataFrame) -> DataFrame:
     """Store the shop's one daily series, or raise if it is too short for a holdout."""
     stored = checkpoint(daily)
     if (days := stored.count()) < SHORTEST_TESTABLE_DAYS:
-        raise ShortHistoryError(f"Forecasting needs {SHORTEST_TESTABLE_DAYS} days of history, not {days}")
+        raise TooLittleDataError(f"Forecasting needs {SHORTEST_TESTABLE_DAYS} days of history, not {days}")
     return stored
 
 

@@ -58,6 +58,10 @@ DEMAND_PLAN = extend(
 )
 
 
+class TooLittleDataError(ValueError):
+    """The input is well formed, but has too few rows or days for the job."""
+
+
 def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
     missing = sorted(set(required) - set(present))
     if missing:
@@ -68,5 +72,5 @@ def require_schema(frame: DataFrame, required: Iterable[str]) -> DataFrame:
     """Return ``frame`` if it has the ``required`` columns and at least one row; raise otherwise."""
     require_columns(frame.columns, required)
     if frame.isEmpty():
-        raise ValueError("The input has no rows")
+        raise TooLittleDataError("The input has no rows")
     return frame

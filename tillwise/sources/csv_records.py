@@ -19,6 +19,8 @@ from tillwise.operators.frames import computed_once, literal_table
 from tillwise.sources.csv_layout import HEADER_NAMES, CsvLayout
 from tillwise.sources.storage import Location, escape_glob
 
+_TASK_BYTES = 2**24
+
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 # A line without quotes is a record as it stands; otherwise line breaks inside quoted fields belong to it.
 _RECORD = rf'(?!\r?\n|\z)(?:[^"\n]++(?!")|{_FIELD}(?:,{_FIELD})*+)'
@@ -145,14 +147,16 @@ def listed_paths(scan: DataFrame, folder: Location) -> DataFrame:
 
 def scan_records(scan: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame:
     """The records of a ``binaryFile`` scan, with paths relative to ``folder``."""
-    is_large = F.col("length") > layout.whole_file_bytes
-    small = scan.where(~is_large).select(_below(folder, F.col("path")), F.col("content").alias("file_bytes"))
-    records = split_records(small, layout)
+    is_large, spark = F.col("length") > layout.whole_file_bytes, scan.sparkSession
     # This reads only the listing, and returns no more paths than the scan's file index already holds.
-    large = [escape_glob(row.path) for row in scan.where(is_large).select("path").collect()]
+    size, large = scan.agg(or_zero(F.sum("length")), F.collect_list(F.when(is_large, F.col("path")))).first()
+    # Spark starts a task per few dozen files however small they are, and each would write its own output.
+    tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    small = scan.where(~is_large).select(_below(folder, F.col("path")), F.col("content").alias("file_bytes"))
+    records = split_records(small, layout).coalesce(tasks)
     if not large:
         return records
-    lines = scan.sparkSession.read.text(large, lineSep="\n").select(
+    lines = spark.read.text(list(map(escape_glob, large)), lineSep="\n").select(
         _below(folder, _from_uri("_metadata.file_path")),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
