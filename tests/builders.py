@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.schema import LEDGER_LINE, LINE, RECEIVED_LINE
-from tillwise.sources.tables import TABLES
+from tillwise.sources.tables import INPUT_SCHEMAS
 
 MONDAY = datetime(2024, 1, 1, 10, 0)
 # A wall-clock time that daylight saving skips in the test session's zone.
@@ -55,7 +55,7 @@ def ledger(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def data_folder(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(_arrow(rows, TABLES[name]), folder / f"{name}.parquet")
+        pq.write_table(_arrow(rows, INPUT_SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -59,7 +59,8 @@ def test_the_clean_files_feed_the_reports(job):
     lines = job["clean_lines"]
     assert ('CAFÉ 7" MUG, BLUE', "Wednesday", 8, 8.0) in rows_of(lines, "description", "day_name", "hour", "revenue")
     assert rows_of(customer_rfm(lines, offset_days=0)) == [(11, 0, 2, 28.0), (12, 2, 1, 3.0), (13, 0, 1, 10.0)]
-    assert rows_of(price_bands(lines), "band_order", "lines", "revenue")[:3] == [(1, 2, 5.0), (2, 3, 36.0), (3, 0, None)]
+    bands = rows_of(price_bands(lines), "band_order", "lines", "revenue")
+    assert bands[:3] == [(1, 2, 5.0), (2, 3, 36.0), (3, 0, None)]
 
 
 def test_the_single_steps_in_order_give_the_clean_table(spark, source, job):

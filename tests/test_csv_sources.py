@@ -113,7 +113,8 @@ def test_a_large_file_is_split_among_tasks_without_breaking_records(spark, tmp_p
     setting("spark.sql.files.maxPartitionBytes", 600)
     in_blocks = read_csv_files(spark, source, replace(RAW_EXPORT, whole_file_bytes=1000))
     lines = rows_of(in_blocks.lines())
-    assert Counter(row[1:] for row in lines if row[0] == "big +[1].csv") == Counter(brute_force.readable_records(content))
+    from_big_file = Counter(row[1:] for row in lines if row[0] == "big +[1].csv")
+    assert from_big_file == Counter(brute_force.readable_records(content))
     assert len(lines) == 301
     assert lines == rows_of(read_exports(spark, source).lines())
     assert in_blocks.unreadable().isEmpty()
@@ -171,10 +172,10 @@ def test_forecast_input_check_gives_the_first_verdict_that_applies(spark, tmp_pa
 
 
 def test_clean_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path):
-    texts = [" é ", '"', '""', 'a,"b"', "\\", '\\"', "\t", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "#a", "none", "x" * 70_000]
+    texts = [" é ", '"', '""', 'a,"b"', "\\", '\\"', "\t", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "#a", "none"]
     rows = [line(invoice=text, description=text, country=text) for text in texts] + [
         line(invoice_ts=SKIPPED_TIME, price=1e-5, quantity=2**40, customer_id=2**60 + 1),
-        line(price=0.1 + 0.2, invoice=None, country=None),
+        line(price=0.1 + 0.2, description="x" * 70_000, invoice=None, country=None),
     ]
     lines, path = add_time_parts(ledger(spark, rows)).select(*CLEAN_LINE.names), str(tmp_path / "clean")
     write_clean_csv(lines.union(lines), path)
@@ -187,6 +188,14 @@ def test_clean_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_p
     assert {row[4] for rows in written for row in rows[1:]} == {"2024-01-01 10:00:00", "2024-03-31 01:30:00"}
 
 
+def test_parquet_input_may_bear_the_header_names(spark, tmp_path):
+    lines = ledger(spark, [line(), line(country=None)])
+    header = CLEAN_HEADER.replace("Invoice,", " InvoiceNo ,").split(",")
+    lines.withColumn("customer_id", lines.customer_id.cast("double")).toDF(*header).write.parquet(f"{tmp_path}/t")
+    loaded = load_for_analysis(spark, f"{tmp_path}/t", "parquet")
+    assert (loaded.dtypes, rows_of(loaded)) == (lines.dtypes, rows_of(lines))
+
+
 def test_analysis_refuses_input_that_is_empty_or_partly_unreadable(spark, tmp_path):
     texts = {"none.csv": CLEAN_HEADER, "bad.csv": f"{CLEAN_HEADER}\n1,A,D,twelve,2024-01-01 08:00:00,1,7,X,1"}
     folder = file_tree(tmp_path, encoded(texts, "utf-8"))

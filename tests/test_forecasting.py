@@ -229,12 +229,12 @@ def test_only_short_series_give_an_empty_forecast(spark, tmp_path):
     assert forecast.run_forecast(lines, str(tmp_path / "markets"), ["country"])["forecast_details"].isEmpty()
 
 
-def test_unusable_input_is_rejected(spark):
+def test_unusable_input_is_rejected(spark, tmp_path):
     lines = ledger(spark, [line()])
     with pytest.raises(ValueError, match="no rows"):
-        forecast.checked_input(lines.limit(0))
+        forecast.run_forecast(lines.limit(0), str(tmp_path))
     with pytest.raises(ValueError, match="columns: invoice, price"):
-        forecast.checked_input(lines.drop("price", "invoice"))
+        forecast.run_forecast(lines.drop("price", "invoice"), str(tmp_path))
+    as_text = {"invoice_ts": F.lit("2024-02-30"), "price": F.lit("2.5"), "revenue": F.lit("ten")}
     with pytest.raises(ValueError, match="unreadable values in: invoice_ts, revenue"):
-        forecast.checked_input(lines.withColumns({"invoice_ts": F.lit("2024-02-30"), "revenue": F.lit("ten")}))
-    assert forecast.checked_input(lines.withColumn("price", F.lit("2.5"))).first().price == 2.5
+        forecast.run_forecast(lines.withColumns(as_text), str(tmp_path))

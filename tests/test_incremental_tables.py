@@ -24,7 +24,7 @@ RESENT = [line(0, quantity=9), line(0, description=None, country=None), line(inv
 DELIVERIES = [
     arriving(0, [*RESENT, RESENT[0], line(0, invoice="C1"), line(0, customer_id=None), line(0, price=0.0)]),
     arriving(9, [line(9, invoice="C2")]),
-    arriving(40, [*RESENT, line(0, stock_code="A1 "), line(0, invoice="late", customer_id=12), line(40, invoice="old")]),
+    arriving(40, [*RESENT, line(0, stock_code="A1 "), line(0, invoice="2", customer_id=12), line(40, invoice="old")]),
     arriving(70, [RESENT[2], line(40, invoice=None, customer_id=13), line(70, country="France", quantity=-1)]),
 ]
 

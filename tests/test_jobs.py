@@ -46,7 +46,7 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, tmp_path, mo
         write_table(lines.limit(1), folder, "customer_segments")
         raise InterruptedError
 
-    exploration, segmentation, forecasting = all_stages.ANALYSES
+    exploration, segmentation, _ = all_stages.ANALYSES
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(all_stages, "ANALYSES", (exploration, segmentation._replace(analyse=write_some_then_stop)))
         all_stages.run_all_stages(spark, source, str(output))
@@ -78,14 +78,20 @@ def test_commands_hand_over_through_the_clean_files(spark, tmp_path, capsys):
         assert shown in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "table", "shown"), [("follow", "alerts", "|90.0"), ("deliveries", "customers", "|93.0")])
-def test_commands_for_incremental_tables(spark, tmp_path, capsys, command, table, shown):
+@pytest.mark.parametrize(("command", "shown"), [("follow alerts", "|90.0"), ("deliveries customers", "|93.0")])
+def test_commands_for_incremental_tables(spark, tmp_path, capsys, command, shown):
     closed = data_folder(tmp_path / "closed", ledger_lines=[line(), line(price=2.0)])
     data_folder(tmp_path / "inbox" / "first", invoice_lines=[line(quantity=90)])
-    cli.main([command, table, "--input", str(tmp_path / "inbox"), "--output", str(tmp_path / "out"), "--ledger", closed])
+    places = "--input", str(tmp_path / "inbox"), "--output", str(tmp_path / "out"), "--ledger", closed
+    cli.main([*command.split(), *places])
     assert shown in capsys.readouterr().out
 
 
+def test_a_ready_made_query_runs_by_name(spark, small_tables, tmp_path):
+    cli.main(["query", "price_bands", "--input", small_tables, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "price_bands")).count() == 5
+
+
 def test_absent_input_ends_a_command_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["segment", "--input", str(tmp_path / "absent"), "--output", str(tmp_path)])

@@ -1,26 +1,21 @@
 """Every query that has a SQL statement returns what DuckDB returns for it."""
 
-import importlib
 import inspect
-import pkgutil
 from datetime import date, timedelta
 
 import pytest
 
 from tests.builders import SKIPPED_TIME, data_folder, line, trading_days
 from tests.comparison import assert_same_table, run_sql
-from tillwise import queries
+from tillwise.cli import ready_made_queries
 
-OTHERWISE_NAMED = {"HEADLINE_FIGURES_SQL": "run_exploration", "SELECTED_FORECAST_SQL": "select_forecast"}
+OTHERWISE_NAMED = {"run_exploration": "HEADLINE_FIGURES_SQL", "select_forecast": "SELECTED_FORECAST_SQL"}
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for constant, statement in vars(module).items():
-            query = getattr(module, OTHERWISE_NAMED.get(constant, constant.removesuffix("_SQL").lower()), None)
-            if constant.endswith("_SQL") and inspect.isfunction(query) and query.__module__ == module.__name__:
-                yield pytest.param(query, statement, id=query.__name__)
+    for name, query in ready_made_queries().items():
+        if statement := getattr(inspect.getmodule(query), OTHERWISE_NAMED.get(name, f"{name.upper()}_SQL"), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.fixture(scope="module")

@@ -69,7 +69,7 @@ def test_a_constant_column_has_one_filled_bin_and_no_density_correlation_or_anom
     assert rows_of(distributions.histograms().where("rows > 0"), "bin", "rows") == [(25, 9)]
     assert distributions.densities().isEmpty()
     assert [r for *_, r in rows_of(correlation_matrix(frame, ["x", "y"]))] == [None, None, None, 1.0]
-    assert outliers.sigma_anomalies(frame, "x").isEmpty()
+    assert rows_of(outliers.anomaly_summary(frame, "x")) == [(0.1, 0, 0)]
 
 
 def test_the_pareto_curve_runs_across_partitions_and_through_ties(spark, setting):

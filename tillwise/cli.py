@@ -1,13 +1,18 @@
 """The command line: ``python -m tillwise <job> --input <location> --output <folder>``."""
 
 import argparse
+import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import queries
 from tillwise.plans import all_stages, etl, exploration, forecast, intake, product_forecast, segmentation
-from tillwise.schema import LEDGER_LINE
+from tillwise.schema import LEDGER_COLUMNS
 from tillwise.session import session_builder
+from tillwise.sources.tables import write_table
 from tillwise.streaming.customers import CustomerRfm
 from tillwise.streaming.exports import ExportIntake
 from tillwise.streaming.feeds import export_feed, line_feed
@@ -23,7 +28,7 @@ Job = Callable[[SparkSession, Options], DataFrame]
 _SELF_CONTAINED_TABLES = {"sales": SalesLines, "daily": DailySales, "markets": DailyMarketSales, "quality": FeedQuality}
 
 
-def _clean_lines(spark: SparkSession, options: Options, columns: Sequence[str] = LEDGER_LINE.names) -> DataFrame:
+def _clean_lines(spark: SparkSession, options: Options, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
     lines = intake.load_for_analysis(spark, options.input, options.format, columns)
     return lines.where("invoice_ts IS NOT NULL")
 
@@ -76,6 +81,23 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
     return load(spark, options.input, options.output)["file_report"].groupBy("status").sum()
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the modules in ``tillwise.queries``, by name."""
+    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.name
+    }
+
+
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a ready-made query on a folder of the shop's tables and store its result."""
+    return write_table(ready_made_queries()[options.name](spark, options.input), options.output, options.name)
+
+
 def _incremental_table(spark: SparkSession, options: Options) -> IncrementalTable:
     if options.table in _SELF_CONTAINED_TABLES:
         return _SELF_CONTAINED_TABLES[options.table](spark, options.output)
@@ -130,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--by", choices=["country", "stock_code"], help="forecast each value of this column")
     scope.add_argument("--extended", action="store_true", help="model 23 daily series instead of 7")
     add("all", _all).add_argument("--from-start", action="store_true", help="also redo finished stages")
+    add("query", _query).add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
     add("load", _load).add_argument("kind", choices=["exports", "clean-files"])
 
     follow, follow_exports = add("follow", _follow), add("follow-exports", _follow_exports)

@@ -102,7 +102,13 @@ def recent_series(lines: DataFrame, keys: Sequence[str], days: int) -> DataFrame
 
 
 def with_avg_order_value(daily: DataFrame) -> DataFrame:
-    return daily.withColumn("avg_order_value", ratio("daily_revenue", "daily_order_volume"))
+    """Add revenue per order, or 0 without orders.
+
+    A predicted tenth of an order counts as one. It stands for a day that is mostly empty, and giving
+    that a full order's value would let slow sellers pass for daily ones until their forecasts run away.
+    """
+    per_order = F.expr("if(daily_order_volume > 0, daily_revenue / greatest(daily_order_volume, 1), 0D)")
+    return daily.withColumn("avg_order_value", per_order)
 
 
 def target_values(daily: DataFrame, keys: Sequence[str] = (), value: str = "value") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import or_zero, percent, tie_key, varies
-from tillwise.operators.frames import named, overall, rows_from
+from tillwise.operators.frames import named, overall, rows_from, single_row
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.ranking import top_n
 from tillwise.sources.storage import checkpoint
@@ -134,17 +134,13 @@ def anomaly_threshold(column: str = "revenue", deviations: float = ANOMALY_DEVIA
     return F.when(varies(column), spread_out).when(F.count(column) > 1, F.max(column))
 
 
-def flag_anomalies(
-    lines: DataFrame, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS
-) -> DataFrame:
+def flag_anomalies(lines: DataFrame, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Add the table's ``threshold`` and ``is_anomaly``, which is true strictly above it."""
     measured = lines.withColumn("threshold", overall(lines, anomaly_threshold(column, deviations)))
     return measured.withColumn("is_anomaly", F.coalesce(F.col(column) > F.col("threshold"), F.lit(False)))
 
 
-def anomaly_summary(
-    lines: DataFrame, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS
-) -> DataFrame:
+def anomaly_summary(lines: DataFrame, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """One row: ``threshold``, the number of ``anomalies`` and ``anomaly_pct`` of all lines."""
     return flag_anomalies(lines, column, deviations).agg(
         F.max("threshold").alias("threshold"),
@@ -153,13 +149,11 @@ def anomaly_summary(
     )
 
 
-def sigma_anomalies(
-    lines: DataFrame, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS
-) -> DataFrame:
-    """The anomalous lines, each with the ``threshold`` and ``anomaly_pct`` of the whole table."""
-    share = anomaly_summary(lines, column, deviations).select("anomaly_pct").scalar()
-    anomalies = flag_anomalies(lines, column, deviations).where("is_anomaly").drop("is_anomaly")
-    return anomalies.withColumn("anomaly_pct", share)
+def anomalous_lines(lines: DataFrame, summary: DataFrame, column: str = "revenue") -> DataFrame:
+    """The lines above the threshold of an ``anomaly_summary``, with ``threshold`` and ``anomaly_pct``."""
+    figures = single_row(summary)
+    measured = lines.withColumns({name: figures[name] for name in ("threshold", "anomaly_pct")})
+    return measured.where(F.col(column) > F.col("threshold"))
 
 
 def top_anomalies(lines: DataFrame, n: int = 10) -> DataFrame:

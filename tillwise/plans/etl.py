@@ -11,14 +11,14 @@ from tillwise.sources.clean_files import read_clean_csv, write_clean_csv
 from tillwise.sources.csv_layout import RAW_EXPORT
 from tillwise.sources.csv_lines import read_csv_files
 from tillwise.sources.storage import cached
-from tillwise.sources.tables import write_table, write_tables
+from tillwise.sources.tables import Tables, write_table, write_tables
 
 CLEAN_LINES = "clean_lines"
 
 log = logging.getLogger(__name__)
 
 
-def run_etl(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_etl(spark: SparkSession, source: str, output: str) -> Tables:
     """Audit and clean the exports under ``source``, write them as CSV, reload and validate them.
 
     A failed validation is logged and kept in the ``validation`` table; it does not stop the job.

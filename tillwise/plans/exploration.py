@@ -1,6 +1,5 @@
 """The exploration job: the report tables of a set of clean lines, and their headline figures."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,30 +13,32 @@ from tillwise.operators.overview import dataset_overview
 from tillwise.operators.quality import missing_report
 from tillwise.operators.rfm import RFM, customer_rfm
 from tillwise.operators.statistics import Distributions
-from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint
-from tillwise.sources.tables import write_table, write_tables
+from tillwise.sources.tables import Tables, side_by_side, write_table, write_tables
 
 
-def run_exploration(lines: DataFrame, output: str) -> dict[str, DataFrame]:
+def run_exploration(lines: DataFrame, output: str) -> Tables:
     """Write every report on ``lines``. Reports on customers and on periods share one pass each."""
 
-    def on_lines() -> dict[str, DataFrame]:
+    def on_lines() -> Tables:
         reports = {
             "overview": dataset_overview(lines),
             "missing_values": missing_report(lines),
             "monthly_revenue": periods.monthly_trend(lines),
             "top_products": products.best_sellers(lines),
             "price_bands": products.price_bands(lines),
-            "anomaly_summary": outliers.anomaly_summary(lines),
-            "anomalies": outliers.sigma_anomalies(lines),
         }
         return write_tables(reports, output)
 
-    def on_amounts() -> dict[str, DataFrame]:
+    def on_amounts() -> Tables:
         return write_tables({"descriptive_stats": Distributions(lines).descriptive_stats()}, output)
 
-    def on_periods() -> dict[str, DataFrame]:
+    def on_anomalies() -> Tables:
+        summary = write_table(outliers.anomaly_summary(lines), output, "anomaly_summary")
+        anomalies = write_table(outliers.anomalous_lines(lines, summary), output, "anomalies")
+        return {"anomaly_summary": summary, "anomalies": anomalies}
+
+    def on_periods() -> Tables:
         totals = checkpoint(periods.period_totals(lines))
         reports = {
             "revenue_by_day_and_hour": periods.revenue_by_day_and_hour(totals),
@@ -45,20 +46,19 @@ def run_exploration(lines: DataFrame, output: str) -> dict[str, DataFrame]:
         }
         return write_tables(reports, output)
 
-    def on_customers() -> dict[str, DataFrame]:
+    def on_customers() -> Tables:
         rfm = write_table(customer_rfm(lines), output, "customer_rfm")
         reports = {"rfm_summary": rfm_summary(rfm), "pareto_curve": customers.pareto_curve(rfm)}
         return {"customer_rfm": rfm} | write_tables(reports, output)
 
-    parts = concurrently(lines.sparkSession, on_customers, on_amounts, on_periods, on_lines)
-    return {name: table for part in parts for name, table in part.items()}
+    return side_by_side(lines.sparkSession, on_customers, on_amounts, on_anomalies, on_periods, on_lines)
 
 
 def rfm_summary(rfm: DataFrame) -> DataFrame:
     return Distributions(rfm, RFM).describe().withColumnRenamed("column_name", "feature")
 
 
-def headline_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+def headline_figures(reports: Tables) -> DataFrame:
     """The main figures of the stored reports as rows of ``section``, ``item`` and ``value``."""
 
     def section(name: str, row: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from tillwise.forecasting.trees import TreeSettings
 from tillwise.operators.daily import daily_series, recent_history, target_values, with_history_days
 from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import rows_from
-from tillwise.schema import LEDGER_LINE, TooLittleDataError, require_schema
+from tillwise.schema import TooLittleDataError, require_schema
 from tillwise.sources.storage import checkpoint
-from tillwise.sources.tables import write_table, write_tables
+from tillwise.sources.tables import Tables, write_table, write_tables
 
 REQUIRED_COLUMNS = ("invoice", "stock_code", "quantity", "invoice_ts", "price", "customer_id", "revenue")
 BASELINE = "Seasonal Naive"
@@ -24,22 +24,7 @@ BASELINE = "Seasonal Naive"
 MODEL_COLUMNS = {BASELINE: "seasonal_naive", "Gradient Boosting": "gradient_boosting"}
 
 
-def checked_input(lines: DataFrame) -> DataFrame:
-    """``lines`` with the declared types. No rows, a missing column or an unreadable value is an error."""
-    require_schema(lines, REQUIRED_COLUMNS)
-    typed = {
-        name: F.col(name).try_cast(LEDGER_LINE[name].dataType)
-        for name in ("invoice_ts", "quantity", "price", "revenue")
-        if lines.schema[name].dataType != LEDGER_LINE[name].dataType
-    }
-    if typed:
-        losses = lines.agg(*(F.count(name) - F.count(value) for name, value in typed.items())).first()
-        if unreadable := [name for name, lost in zip(typed, losses) if lost]:
-            raise ValueError(f"The input has unreadable values in: {', '.join(unreadable)}")
-    return lines.withColumns(typed)
-
-
-def testable_history(daily: DataFrame) -> DataFrame:
+def require_history(daily: DataFrame) -> DataFrame:
     """Store the shop's one daily series, or raise if it is too short for a holdout."""
     stored = checkpoint(daily)
     if (days := stored.count()) < SHORTEST_TESTABLE_DAYS:
@@ -49,14 +34,14 @@ def testable_history(daily: DataFrame) -> DataFrame:
 
 def run_forecast(
     lines: DataFrame, output: str, keys: Sequence[str] = (), settings: TreeSettings = TreeSettings()
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Forecast daily revenue and orders for the shop, or for every value of ``keys``.
 
     A short history is an error for the shop. With keys, short series are listed in ``short_history``.
     """
-    daily = daily_series(checked_input(lines), keys)
+    daily = daily_series(require_schema(lines, [*REQUIRED_COLUMNS, *keys]), keys)
     if not keys:
-        return _test_and_publish(testable_history(daily), output, keys, STANDARD_FEATURES, settings)
+        return _test_and_publish(require_history(daily), output, keys, STANDARD_FEATURES, settings)
     daily = checkpoint(with_history_days(daily, keys))
     is_short = F.col("history_days") < SHORTEST_TESTABLE_DAYS
     left_out = write_tables({"short_history": daily.where(is_short).select(*keys, "history_days").distinct()}, output)
@@ -66,9 +51,9 @@ def run_forecast(
 
 def run_extended_forecast(
     lines: DataFrame, output: str, settings: TreeSettings = TreeSettings()
-) -> dict[str, DataFrame]:
+) -> Tables:
     """``run_forecast`` for the shop with 23 modelled series and cyclic and volatility features."""
-    daily = testable_history(extended_daily_series(checked_input(lines)))
+    daily = require_history(extended_daily_series(require_schema(lines, [*REQUIRED_COLUMNS, "country"])))
     return _test_and_publish(daily, output, (), EXTENDED_FEATURES, settings)
 
 
@@ -86,7 +71,7 @@ def _predictions(daily: DataFrame, keys: Sequence[str], features: FeatureSet, se
 
 def _test_and_publish(
     daily: DataFrame, output: str, keys: Sequence[str], features: FeatureSet, settings: TreeSettings
-) -> dict[str, DataFrame]:
+) -> Tables:
     predictions = checkpoint(_predictions(daily, keys, features, settings))
     per_model = rows_from(*({"model": F.lit(name), "forecast": F.col(at)} for name, at in MODEL_COLUMNS.items()))
     forecasts = predictions.select(*keys, "target", "date", "phase", "actual", per_model)

@@ -6,46 +6,45 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import add_time_parts
-from tillwise.schema import LEDGER_LINE, extend, require_columns, require_schema
-from tillwise.sources.csv_layout import CLEAN_FILE, RAW_EXPORT
+from tillwise.schema import LEDGER_COLUMNS, LEDGER_LINE, extend, require_schema
+from tillwise.sources.csv_layout import CLEAN_FILE, RAW_EXPORT, normalize_columns
 from tillwise.sources.csv_lines import ParsedFiles, read_csv_files
-from tillwise.sources.storage import cached, new_folder
-from tillwise.sources.tables import write_table, write_tables
+from tillwise.sources.storage import cached, existing, new_folder
+from tillwise.sources.tables import Tables, write_table, write_tables
 
 ANALYSIS_TIME_PARTS = ("month", "day_name", "hour", "iso_week")
 
 
-def _store(files: ParsedFiles, lines: DataFrame, output: str) -> dict[str, DataFrame]:
+def _store(files: ParsedFiles, lines: DataFrame, output: str) -> Tables:
     with cached(files.records):
         tables = {"lines": lines, "unreadable_records": files.unreadable(), "file_report": files.file_report()}
         return write_tables(tables, output)
 
 
-def load_exports(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def load_exports(spark: SparkSession, source: str, output: str) -> Tables:
     """Store the raw exports under ``source`` as uncleaned ``lines``."""
     files = read_csv_files(spark, source, RAW_EXPORT)
     return _store(files, files.lines(), output)
 
 
-def load_clean_files(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def load_clean_files(spark: SparkSession, source: str, output: str) -> Tables:
     """Store the clean files under ``source`` as ``lines``, with calendar parts derived anew from their times."""
     files = read_csv_files(spark, source, CLEAN_FILE)
     return _store(files, add_time_parts(files.lines(), ANALYSIS_TIME_PARTS), output)
 
 
 def load_for_analysis(
-    spark: SparkSession, source: str, file_format: str = "csv", columns: Sequence[str] = LEDGER_LINE.names
+    spark: SparkSession, source: str, file_format: str = "csv", columns: Sequence[str] = LEDGER_COLUMNS
 ) -> DataFrame:
     """The ``columns`` of clean lines in CSV or Parquet. Input that is empty or partly unreadable is an error.
 
     CSV is parsed once into the shared folder, so that each later pass reads only the columns it needs.
     """
-    schema = extend(field for field in LEDGER_LINE if field.name in columns)
     if file_format == "parquet":
-        require_columns(spark.read.parquet(source).columns, columns)
-        return require_schema(spark.read.schema(schema).parquet(source), columns)
+        return require_schema(normalize_columns(spark.read.parquet(existing(spark, source))), columns)
+    schema = extend(field for field in LEDGER_LINE if field.name in columns)
     files = read_csv_files(spark, source, replace(CLEAN_FILE, schema=schema))
     files = replace(files, records=write_table(files.records, new_folder(spark, "input"), "records"))
     if (bad := files.unreadable().first()) is not None:
         raise ValueError(f"{bad.file_path} has an unreadable record ({bad.reason})")
-    return require_schema(files.lines().drop("file_path"), columns)
+    return require_schema(files.lines(), columns)

@@ -9,55 +9,59 @@ from pyspark.sql import functions as F
 from tillwise.operators.daily import last_sale_date
 from tillwise.operators.products import group_keywords
 from tillwise.operators.quality import validate_output
-from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, PRODUCTS, FeatureSpace
+from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, PRODUCTS, Entity, FeatureSpace
 from tillwise.segmentation.kmeans import fit_kmeans
 from tillwise.segmentation.labelings import adjusted_rand, cluster_profile, member_list
 from tillwise.segmentation.model import SegmentModel
 from tillwise.segmentation.pca import principal_components
 from tillwise.segmentation.sweep import k_sweep, swept_ks
 from tillwise.segmentation.ward import WardTree
-from tillwise.session import concurrently
-from tillwise.sources.tables import write_table, write_tables
+from tillwise.sources.tables import Tables, side_by_side, write_table, write_tables
 
 DENDROGRAM_LEAVES = 40
 SEGMENT = ("cluster", "segment")
 
-Tables = dict[str, DataFrame]
+
+def _write(entity: Entity, tables: Tables, output: str) -> Tables:
+    return write_tables({f"{entity.name}_{name}": table for name, table in tables.items()}, output)
+
+
+def _ward_reports(space: FeatureSpace, tree: WardTree, segments: DataFrame) -> Tables:
+    entity, agreement = space.entity, adjusted_rand(segments, "cluster", "ward_cluster")
+    return {
+        "ward_agreement": agreement.withColumn("is_exact_tree", F.lit(space.summary.is_exact)),
+        "ward_profiles": cluster_profile(segments, ["ward_cluster"], entity.features),
+        "dendrogram": tree.dendrogram(segments.sparkSession, entity.features, DENDROGRAM_LEAVES, entity.k),
+    }
 
 
 def _segment(
     space: FeatureSpace, output: str, cross_check: bool, further_reports: Callable[[DataFrame], Tables]
 ) -> Tables:
     """Fit, assign and profile one kind of entity. Table names start with the entity's name."""
-    entity, spark = space.entity, space.points.sparkSession
-    ks = swept_ks(space.summary)
+    entity, spark, ks = space.entity, space.points.sparkSession, swept_ks(space.summary)
     fits = fit_kmeans(space.points, space.summary, sorted({*ks, entity.k}))
     model = SegmentModel.from_clusters(space, fits[entity.k])
 
-    def write(tables: Tables) -> Tables:
-        return write_tables({f"{entity.name}_{name}": table for name, table in tables.items()}, output)
-
     def judge_k() -> Tables:
         sweep = k_sweep(space.points, {k: fits[k] for k in ks}, entity.features, entity.largest_scored_k)
-        return write({"k_sweep": sweep, "model": model.to_frame(spark)})
+        return _write(entity, {"k_sweep": sweep, "model": model.to_frame(spark)}, output)
 
     def assign() -> Tables:
         labeled = model.score(space.points).select(*space.points.columns, *SEGMENT)
         labeled = labeled.withColumns(principal_components(space.points, space.axes))
-        if cross_check:
-            labeled = WardTree(space.summary).label(labeled, ward_cluster=entity.k)
+        tree = WardTree(space.summary) if cross_check else None
+        if tree:
+            labeled = tree.label(labeled, ward_cluster=entity.k)
         everyone = labeled.unionByName(space.table.where("is_outlier"), allowMissingColumns=True)
-        stored = write({"segments": everyone})
-        (segments,) = stored.values()
-        reports = {"profiles": cluster_profile(segments, SEGMENT, entity.features)}
-        if cross_check:
-            agreement = adjusted_rand(segments, "cluster", "ward_cluster")
-            reports["ward_agreement"] = agreement.withColumn("is_exact_tree", F.lit(space.summary.is_exact))
-            reports["ward_profiles"] = cluster_profile(segments, ["ward_cluster"], entity.features)
-        return stored | write(reports | further_reports(segments))
+        segments = write_table(everyone, output, f"{entity.name}_segments")
+
+        reports = {"profiles": cluster_profile(segments, SEGMENT, entity.features)} | further_reports(segments)
+        if tree:
+            reports |= _ward_reports(space, tree, segments)
+        return {f"{entity.name}_segments": segments} | _write(entity, reports, output)
 
-    assigned, judged = concurrently(spark, assign, judge_k)
-    return assigned | judged
+    return side_by_side(spark, assign, judge_k)
 
 
 def segment_customers(lines: DataFrame, output: str) -> Tables:
@@ -66,12 +70,11 @@ def segment_customers(lines: DataFrame, output: str) -> Tables:
     def set_aside(segments: DataFrame) -> Tables:
         return {"outliers": segments.where("is_outlier").select(CUSTOMERS.key, *CUSTOMERS.features)}
 
-    tables, quality = concurrently(
+    return side_by_side(
         lines.sparkSession,
         lambda: _segment(FeatureSpace(lines, CUSTOMERS), output, cross_check=True, further_reports=set_aside),
         lambda: write_tables({"input_quality": validate_output(lines)}, output),
     )
-    return tables | quality
 
 
 def segment_products(lines: DataFrame, output: str) -> Tables:
@@ -96,7 +99,7 @@ def segment_countries(lines: DataFrame, output: str) -> Tables:
 def run_segmentation(lines: DataFrame, output: str) -> Tables:
     """All three segmentations side by side, and their profiles together as ``segment_profiles``."""
     jobs = [partial(job, lines, output) for job in (segment_customers, segment_products, segment_countries)]
-    tables = {name: table for part in concurrently(lines.sparkSession, *jobs) for name, table in part.items()}
+    tables = side_by_side(lines.sparkSession, *jobs)
     orders_and_revenue = {
         "customer": ("frequency", "monetary"),
         "product": ("frequency", "monetary"),

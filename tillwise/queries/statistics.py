@@ -105,7 +105,8 @@ CORRELATION_MATRIX_SQL = f"WITH lines AS (SELECT *, {sql.TIME_PARTS} FROM ledger
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose revenue lies more than three standard deviations above the mean."""
-    return outliers.sigma_anomalies(ledger_lines(spark, data_dir))
+    lines = ledger_lines(spark, data_dir)
+    return outliers.anomalous_lines(lines, outliers.anomaly_summary(lines))
 
 
 REVENUE_ANOMALIES_SQL = f"""

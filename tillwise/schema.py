@@ -1,8 +1,9 @@
 """Declared schemas of the tables the library reads and writes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -37,6 +38,7 @@ LINE_COLUMNS = tuple(LINE.names)
 
 RECEIVED_LINE = extend(LINE, received_at=TimestampNTZType())
 LEDGER_LINE = extend(LINE, revenue=DoubleType())
+LEDGER_COLUMNS = tuple(LEDGER_LINE.names)
 CLEAN_LINE = extend(
     LINE,
     year=IntegerType(),
@@ -62,15 +64,19 @@ class TooLittleDataError(ValueError):
     """The input is well formed, but has too few rows or days for the job."""
 
 
-def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
-    missing = sorted(set(required) - set(present))
-    if missing:
-        raise ValueError(f"The input lacks required columns: {', '.join(missing)}")
-
+def require_schema(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+    """The ``columns`` of clean lines in their declared types.
 
-def require_schema(frame: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Return ``frame`` if it has the ``required`` columns and at least one row; raise otherwise."""
-    require_columns(frame.columns, required)
-    if frame.isEmpty():
+    A missing column, a table without rows and a value that cannot be read as its type are errors.
+    """
+    if missing := sorted(set(columns) - set(lines.columns)):
+        raise ValueError(f"The input lacks required columns: {', '.join(missing)}")
+    if lines.isEmpty():
         raise TooLittleDataError("The input has no rows")
-    return frame
+    declared = {field.name: field.dataType for field in LEDGER_LINE if field.name in columns}
+    casts = {name: F.col(name).try_cast(kind) for name, kind in declared.items() if lines.schema[name].dataType != kind}
+    if casts:
+        losses = lines.agg(*(F.count(name) - F.count(value) for name, value in casts.items())).first()
+        if unreadable := [name for name, lost in zip(casts, losses) if lost]:
+            raise ValueError(f"The input has unreadable values in: {', '.join(unreadable)}")
+    return lines.withColumns(casts).selectExpr(*declared)

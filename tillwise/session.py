@@ -16,6 +16,7 @@ def session_builder(app_name: str = "tillwise") -> SparkSession.Builder:
         map={
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         }
     )

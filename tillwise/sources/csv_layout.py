@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,12 @@ HEADER_NAMES = {
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 
+def normalize_columns(frame: DataFrame) -> DataFrame:
+    """Give columns that bear a header name, in any spelling or padding, the library's own name."""
+    own_names = {name: column for column, names in HEADER_NAMES.items() for name in names}
+    return frame.toDF(*(own_names.get(name.strip(), name) for name in frame.columns))
+
+
 def is_missing(text: Column) -> Column:
     return F.array_contains(F.expr(f"array{MISSING_MARKS}"), text)
 

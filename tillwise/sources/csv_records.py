@@ -17,7 +17,7 @@ from tillwise.functions.numeric import or_zero
 from tillwise.functions.text import strip
 from tillwise.operators.frames import computed_once, literal_table
 from tillwise.sources.csv_layout import HEADER_NAMES, CsvLayout
-from tillwise.sources.storage import Location, escape_glob
+from tillwise.sources.storage import Location, escape_glob, existing
 
 _TASK_BYTES = 2**24
 
@@ -131,10 +131,8 @@ def scan_folder(spark: SparkSession, source: str, layout: CsvLayout) -> DataFram
 
     As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
-    if not Location(spark, source).exists():
-        raise FileNotFoundError(f"Input not found: {source}")
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{layout.suffix}")
-    return reader.load(escape_glob(source))
+    return reader.load(existing(spark, source))
 
 
 def listed_paths(scan: DataFrame, folder: Location) -> DataFrame:

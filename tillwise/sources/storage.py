@@ -53,6 +53,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path`` ready for a reader; raises ``FileNotFoundError`` if nothing is there."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"Input not found: {path}")
+    return escape_glob(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

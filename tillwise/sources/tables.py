@@ -1,6 +1,6 @@
 """Parquet tables: the shop's named inputs, and the outputs of jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,9 @@ from tillwise import schema
 from tillwise.session import concurrently
 from tillwise.sources.storage import Location, escape_glob
 
-TABLES = {
+Tables = dict[str, DataFrame]
+
+INPUT_SCHEMAS = {
     "invoice_lines": schema.RECEIVED_LINE,
     "ledger_lines": schema.LEDGER_LINE,
     "export_files": schema.ARCHIVED_FILE,
@@ -22,7 +24,7 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,13 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
-def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write several tables side by side, so that small reports do not leave the cluster idle."""
+def write_tables(frames: Tables, folder: str) -> Tables:
+    """Write several tables at the same time, so that small reports do not leave the cluster idle."""
     spark = next(iter(frames.values())).sparkSession
     writes = [partial(write_table, frame, folder, name) for name, frame in frames.items()]
     return dict(zip(frames, concurrently(spark, *writes)))
+
+
+def side_by_side(spark: SparkSession, *parts: Callable[[], Tables]) -> Tables:
+    """Run independent parts of a job at the same time, and gather the tables that they write."""
+    return {name: table for tables in concurrently(spark, *parts) for name, table in tables.items()}

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tillwise.operators.frames import literal_table
 from tillwise.schema import RECEIVED_LINE, extend
-from tillwise.sources.storage import Location
+from tillwise.sources.storage import Location, escape_glob, existing
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Snapshot:
         if not self.batch_ids or not Location(self.spark, path).exists():
             return literal_table(self.spark, [], stored.toDDL())
         finished = ", ".join(f"'{batch_id}'" for batch_id in self.batch_ids)
-        return self.spark.read.schema(stored).parquet(path).where(f"batch IN ({finished})")
+        return self.spark.read.schema(stored).parquet(escape_glob(path)).where(f"batch IN ({finished})")
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Batch:
         """Add ``rows`` to ``table`` and return them as stored."""
         path = f"{self.before.root}/{table}/batch={self.id}"
         rows.write.partitionBy(*partition_by).parquet(path)
-        return self.before.spark.read.schema(rows.schema).parquet(path)
+        return self.before.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def latest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,11 +98,11 @@ class IncrementalTable(ABC):
 
     def apply_deliveries(self, folder: str) -> None:
         """Take in each subfolder of raw lines in Parquet, in name order, skipping finished ones."""
-        deliveries = Location(self.spark, folder)
-        if not deliveries.exists():
-            raise FileNotFoundError(f"Input not found: {folder}")
-        for name in deliveries.names("[!_.]*"):
-            self.apply(name, self.spark.read.schema(RECEIVED_LINE).parquet(f"{folder}/{name}"))
+        deliveries, reader = existing(self.spark, folder), self.spark.read.schema(RECEIVED_LINE)
+        finished = self._applied()
+        for name in Location(self.spark, folder).names("[!_.]*"):
+            if name not in finished:
+                self.apply(name, reader.parquet(f"{deliveries}/{escape_glob(name)}"))
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in a stream every ``interval``, or without one until it has caught up."""
