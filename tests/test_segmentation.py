@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from tests.builders import data_folder, ledger, line, rows_of
 from tests.comparison import run_sql
 from tillwise.operators.frames import literal_table
 from tillwise.operators.markets import COUNTRY_FEATURES
+from tillwise.operators.products import STOP_WORDS
 from tillwise.plans import segmentation
 from tillwise.queries import segments as queries
 from tillwise.queries import shared_sql
@@ -188,6 +191,15 @@ def test_the_single_jobs_agree_with_the_joint_one(spark, tables, job, query, tab
     assert rows_of(alone) == rows_of(job[table], *alone.columns)
 
 
+def test_keywords_are_the_commonest_words_of_each_segment(spark, tables, job):
+    expected = []
+    for segment, products in job["product_segments"].toPandas().groupby("segment"):
+        words = Counter(word for word in " ".join(products.description).upper().split() if word not in STOP_WORDS)
+        ranked = sorted(words.items(), key=lambda entry: (-entry[1], entry[0]))[:15]
+        expected += [(segment, position, *entry) for position, entry in enumerate(ranked, start=1)]
+    assert rows_of(queries.product_segment_keywords(spark, tables)) == rows_of(job["product_keywords"]) == expected
+
+
 def test_fewer_distinct_points_give_fewer_segments(spark, tmp_path):
     rows = [line(customer_id=1), line(customer_id=2), line(9, customer_id=3, description=None, country=None)]
     profiles = queries.run_segmentation(spark, data_folder(tmp_path, ledger_lines=rows))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillwise.forecasting import evaluation
 from tillwise.functions.numeric import stable_sum
 from tillwise.functions.text import strip
-from tillwise.operators.daily import BY_PRODUCT, last_sale_date, target_values
+from tillwise.operators.daily import BY_PRODUCT, RECENT_DAYS, last_sale_date, target_values
 from tillwise.operators.frames import overall
 
 BASELINE_PLAN = "baseline"
 
 _PLAN_NAMES = {"target": "target_name", "model": "model_name"}
+_DATED_PLAN_NAMES = _PLAN_NAMES | {"date": "plan_date"}
 
 
 class PlanReview:
@@ -53,15 +54,18 @@ class PlanReview:
         """The future of the best model of each product and target."""
         winners = evaluation.select_model(self._metrics(), BY_PRODUCT, BASELINE_PLAN)
         chosen = evaluation.selected_forecast(self._future, winners)
-        return chosen.withColumnsRenamed(_PLAN_NAMES | {"date": "plan_date"})
+        return chosen.withColumnsRenamed(_DATED_PLAN_NAMES)
 
     def summary(self) -> DataFrame:
         return evaluation.forecast_summary(self._future, BY_PRODUCT).withColumnsRenamed(_PLAN_NAMES)
 
+    def preview(self) -> DataFrame:
+        return evaluation.forecast_preview(self._future, BY_PRODUCT).withColumnsRenamed(_DATED_PLAN_NAMES)
+
     def highlights(self) -> DataFrame:
         return evaluation.forecast_highlights(self._future, BY_PRODUCT).withColumnsRenamed(_PLAN_NAMES)
 
-    def comparison(self, history_days: int = evaluation.COMPARED_HISTORY_DAYS) -> DataFrame:
+    def comparison(self, history_days: int = RECENT_DAYS) -> DataFrame:
         """Every plan beside the last ``history_days`` days of sales of its product and target."""
         since = F.date_sub(self._last_date, history_days - 1)
         planned = self._plans.select("stock_code", "target").distinct().withColumn("since", since)

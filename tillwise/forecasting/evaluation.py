@@ -16,7 +16,6 @@ from tillwise.operators.ranking import top_n_per_group
 HOLDOUT_DAYS = 30
 HORIZON_DAYS = 30
 PREVIEW_DAYS = 7
-COMPARED_HISTORY_DAYS = 60
 PUBLISHED_DECIMALS = 2
 # The holdout fit needs at least one training day between the warm-up and the holdout.
 SHORTEST_TESTABLE_DAYS = WARM_UP_DAYS + HOLDOUT_DAYS + 1

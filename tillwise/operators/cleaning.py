@@ -1,16 +1,15 @@
 """The rules that turn raw invoice lines into clean sales lines."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import time_parts
 from tillwise.operators.frames import across_cores, rows_from
-from tillwise.operators.outliers import Fence, iqr_filter
+from tillwise.operators.outliers import iqr_fences, iqr_filter, joint_counts
 from tillwise.schema import LINE_COLUMNS
-from tillwise.sources.storage import cached
+from tillwise.sources.storage import checkpoint
 
 CANCELLATION_PREFIX = "C"
 AMOUNT_COLUMNS = ("quantity", "price")
@@ -80,28 +79,25 @@ def sales_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """The clean table: sales lines inside the quantity and price fences, with derived columns."""
-    return add_derived_columns(iqr_filter(sales_lines(raw)))
+    """The clean table: sales lines inside the quantity and price fences, with derived columns.
 
-
-@contextmanager
-def cleaned(raw: DataFrame) -> Iterator[DataFrame]:
-    """``clean_transactions`` for a ``with`` block, in which the fences and the rows share one shuffle."""
-    with cached(sales_lines(raw)):
-        yield clean_transactions(raw)
+    The sales lines are stored, so that measuring the fences and applying them share one shuffle.
+    """
+    return add_derived_columns(iqr_filter(checkpoint(sales_lines(raw))))
 
 
-def rejected_lines(distinct_lines: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    """What cleaning removes from ``count_copies(raw)``: each line with a ``reason`` and ``copies``.
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """What cleaning removes: each distinct line with a ``reason`` and its number of ``copies``.
 
     A line has up to two reasons: one for its extra copies and one for the copy that remains.
     """
+    distinct_lines = checkpoint(count_copies(raw))
     reason = (
         F.when(is_cancelled(), "cancelled")
         .when(~has_customer(), "no_customer")
         .when(~is_positive(), "not_positive")
     )
-    for fence in fences:
+    for fence in iqr_fences(joint_counts(distinct_lines.where(is_sale()))):
         reason = reason.when(~fence.holds(), f"{fence.column}_outlier")
     extra_copies = F.when(is_cancelled(), 0).otherwise(F.col("copies") - 1)
     verdicts = rows_from(

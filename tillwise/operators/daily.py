@@ -14,6 +14,9 @@ from tillwise.functions.numeric import or_zero, pearson, ratio, stable_sum
 from tillwise.functions.text import normalize_id
 from tillwise.operators.frames import across_cores, computed_once, overall
 
+# Days of actuals shown before a forecast.
+RECENT_DAYS = 60
+
 BY_COUNTRY = ("country",)
 BY_PRODUCT = ("stock_code",)
 
@@ -127,7 +130,7 @@ def with_history_days(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return daily.withColumn("history_days", F.count("*").over(Window.partitionBy(*keys)))
 
 
-def recent_history(daily: DataFrame, keys: Sequence[str] = (), days: int = 60) -> DataFrame:
+def recent_history(daily: DataFrame, keys: Sequence[str] = (), days: int = RECENT_DAYS) -> DataFrame:
     """The last ``days`` days of each series."""
     return with_days_to_end(daily, keys).where(F.col("days_to_end") < days).drop("days_to_end")
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.cleaning import add_derived_columns, cleaned, count_copies, rejected_lines, sales_lines
+from tillwise.operators.cleaning import add_derived_columns, clean_transactions, rejected_lines, sales_lines
 from tillwise.operators.outliers import inside
 from tillwise.operators.quality import CleaningAudit, missing_report, validate_output
 from tillwise.sources.clean_files import read_clean_csv, write_clean_csv
@@ -56,11 +56,9 @@ def export_clean_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def store_clean_lines(raw: DataFrame, output: str) -> DataFrame:
     """Clean typed raw lines into a Parquet table for later jobs, and return that table."""
-    with cleaned(raw) as clean:
-        return write_table(clean, output, CLEAN_LINES)
+    return write_table(clean_transactions(raw), output, CLEAN_LINES)
 
 
 def quarantine_rejected_lines(raw: DataFrame, output: str) -> DataFrame:
     """Store the lines that cleaning removes, each with its reason, and return that table."""
-    with cached(count_copies(raw)) as distinct:
-        return write_table(rejected_lines(distinct, CleaningAudit(raw).fences), output, "rejected_lines")
+    return write_table(rejected_lines(raw), output, "rejected_lines")

@@ -84,7 +84,7 @@ def _test_and_publish(
     chosen = write_table(evaluation.selected_forecast(future, selection), output, "forecast")
 
     details = predictions.join(selection.withColumnRenamed("model", "selected_model"), series)
-    history = target_values(recent_history(daily, keys, evaluation.COMPARED_HISTORY_DAYS), keys, "actual")
+    history = target_values(recent_history(daily, keys), keys, "actual")
     reports = {
         "forecast_details": details.join(chosen.drop("model"), [*series, "date"], "left"),
         "daily_series": daily,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.text import normalize_id
 from tillwise.operators import outliers, quality
@@ -46,15 +47,26 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_report(invoice_lines(spark, data_dir).select(*LINE_COLUMNS))
 
 
-_COLUMN_COUNTS = " UNION ALL ".join(
-    f"""SELECT '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
-        count({field.name}) AS non_null, count(*) - count({field.name}) AS missing FROM invoice_lines"""
-    for field in LINE
-)
+def _column_counts(table: str, schema: StructType) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
+            count({field.name}) AS non_null, count(*) - count({field.name}) AS missing FROM {table}"""
+        for field in schema
+    )
+
+
 MISSING_VALUE_REPORT_SQL = f"""
     SELECT *, {sql.half_even("100 * missing", "missing + non_null", 2)} AS missing_pct,
         row_number() OVER (ORDER BY missing DESC, column_name)::INT AS position
-    FROM ({_COLUMN_COUNTS})"""
+    FROM ({_column_counts("invoice_lines", LINE)})"""
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, filled and missing values of each ledger column, to see what cleaning has left."""
+    return quality.table_profile(ledger_lines(spark, data_dir))
+
+
+TABLE_PROFILE_SQL = _column_counts("ledger_lines", LEDGER_LINE)
 
 
 def raw_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customers, rfm
-from tillwise.operators.cleaning import cleaned
+from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.statistics import Distributions
 from tillwise.plans import exploration
 from tillwise.queries import shared_sql as sql
-from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import invoice_lines, ledger_lines
 
 RFM_BINS = 40
@@ -24,8 +23,7 @@ _RFM_VALUES = sql.stacked(f"({CUSTOMER_RFM_SQL})", *rfm.RFM)
 
 def raw_to_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines through cleaning to the customer table that segmentation uses."""
-    with cleaned(invoice_lines(spark, data_dir)) as clean:
-        return checkpoint(rfm.customer_rfm(clean, offset_days=0))
+    return rfm.customer_rfm(clean_transactions(invoice_lines(spark, data_dir)), offset_days=0)
 
 
 RAW_TO_CUSTOMER_RFM_SQL = f"WITH {sql.CLEAN} {sql.rfm(source='clean')}"
@@ -47,6 +45,15 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RFM_SUMMARY_SQL = f"SELECT column_name AS feature, {sql.SUMMARY_OF_X} FROM {_RFM_VALUES} GROUP BY 1"
 
 
+def product_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recency, order frequency and revenue are distributed over products."""
+    return exploration.rfm_summary(product_rfm(spark, data_dir))
+
+
+PRODUCT_RFM_SUMMARY_SQL = f"""
+    SELECT column_name AS feature, {sql.SUMMARY_OF_X} FROM {sql.stacked(f"({PRODUCT_RFM_SQL})", *rfm.RFM)} GROUP BY 1"""
+
+
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty-bin histograms of the customers' recency, frequency and spend."""
     histograms = Distributions(customer_rfm(spark, data_dir), rfm.RFM).histograms(RFM_BINS)

@@ -60,6 +60,15 @@ def zero_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
 ZERO_ACTIVITY_DAYS_SQL = f"WITH {sql.daily()} SELECT target, date FROM targets WHERE value = 0"
 
 
+def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 60 days of both targets in each market, as the lead-in to its forecast."""
+    recent = daily.recent_series(ledger_lines(spark, data_dir), BY_COUNTRY, daily.RECENT_DAYS)
+    return daily.target_values(recent, BY_COUNTRY)
+
+
+RECENT_HISTORY_SQL = f"WITH {sql.daily('country')} SELECT k AS country, target, date, value FROM targets WHERE age < 60"
+
+
 def smoothed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely smoothed revenue follows smoothed order volume in each market."""
     return daily.smoothed_correlation(daily_series(ledger_lines(spark, data_dir), BY_COUNTRY), BY_COUNTRY)

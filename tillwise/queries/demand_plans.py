@@ -64,20 +64,27 @@ FORECAST_SUMMARY_SQL = f"""
     FROM future GROUP BY ALL"""
 
 
+def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first seven future days of each stored forecast, as published."""
+    return _review(spark, data_dir).preview()
+
+
+FORECAST_PREVIEW_SQL = f"""
+    WITH {_PLANS}
+    SELECT stock_code, target_name, plan_date, model_name, forecast FROM future
+    QUALIFY row_number() OVER (PARTITION BY stock_code, target_name, model_name ORDER BY plan_date) <= 7"""
+
+
 def forecast_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming week of each stored forecast: its peak day and its zero days."""
     return _review(spark, data_dir).highlights()
 
 
 FORECAST_HIGHLIGHTS_SQL = f"""
-    WITH {_PLANS}
     SELECT stock_code, target_name, model_name, count(*) AS preview_days, max(plan_date) AS preview_end,
         first(plan_date ORDER BY forecast DESC, plan_date) AS peak_date, max(forecast) AS peak_forecast,
         coalesce(string_agg(plan_date::TEXT, ', ' ORDER BY plan_date) FILTER (forecast = 0), '') AS zero_dates
-    FROM (
-        SELECT * FROM future
-        QUALIFY row_number() OVER (PARTITION BY stock_code, target_name, model_name ORDER BY plan_date) <= 7)
-    GROUP BY 1, 2, 3"""
+    FROM ({FORECAST_PREVIEW_SQL}) GROUP BY 1, 2, 3"""
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

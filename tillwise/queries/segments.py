@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.products import group_keywords
 from tillwise.operators.rfm import RFM
 from tillwise.plans import segmentation
 from tillwise.plans.segmentation import DENDROGRAM_LEAVES, SEGMENT
@@ -11,6 +12,7 @@ from tillwise.queries.customers import raw_to_customer_rfm
 from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, PRODUCTS, Entity, FeatureSpace, customer_features
 from tillwise.segmentation.kmeans import fit_kmeans
 from tillwise.segmentation.labelings import adjusted_rand, cluster_profile, member_list
+from tillwise.segmentation.model import SegmentModel
 from tillwise.segmentation.pca import principal_components
 from tillwise.segmentation.silhouette import silhouette_by_label
 from tillwise.segmentation.summary import summarize
@@ -49,6 +51,12 @@ def run_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["segment_profiles"]
 
 
+def product_segment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent description words in each demand segment."""
+    space = _space(spark, data_dir, PRODUCTS)
+    return group_keywords(SegmentModel.fit(space).score(space.points), "segment")
+
+
 def scaled_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's RFM features, flagged as outlying or standardized among the rest."""
     return _space(spark, data_dir, CUSTOMERS).table

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import collect_at_most, literal_table
+from tillwise.schema import TooLittleDataError
 from tillwise.segmentation.entities import FeatureSpace
 from tillwise.segmentation.kmeans import KMeansFit, fit_kmeans, nearest_centre
 from tillwise.segmentation.scaling import Scaling
@@ -45,6 +46,8 @@ class SegmentModel:
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "SegmentModel":
         rows = sorted(collect_at_most(stored, _MAX_SEGMENTS, "segments"), key=lambda row: row.cluster)
+        if not rows:
+            raise TooLittleDataError("The stored model has no segments; it was fitted on no entities")
         scaling = Scaling(tuple(rows[0].features), tuple(rows[0].means), tuple(rows[0].deviations))
         return cls(scaling, np.array([row.centre for row in rows]), [row.segment for row in rows])
 
