@@ -3,15 +3,17 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import MONDAY, SKIPPED_TIME, as_export, data_folder, file_tree, ledger, line, received, rows_of
+from tests.builders import MONDAY, SKIPPED_TIME, as_export, data_folder, file_tree, ledger, line, raw, received, rows_of
 from tillwise.operators.cleaning import add_derived_columns, add_revenue, sales_lines
 from tillwise.operators.daily import daily_totals
 from tillwise.operators.rfm import customer_rfm
 from tillwise.streaming.customers import CustomerRfm
 from tillwise.streaming.exports import ExportIntake
 from tillwise.streaming.feeds import export_feed, line_feed
+from tillwise.streaming.line_log import look_up
 from tillwise.streaming.quality import FeedQuality
-from tillwise.streaming.sales import DailyMarketSales, DailySales, RevenueAlerts, SalesLines
+from tillwise.streaming.sales import SALES_LOG, DailyMarketSales, DailySales, RevenueAlerts, SalesLines
+from tillwise.streaming.store import Batch
 
 CLOSED = [line(-400, invoice="old", price=price) for price in (1.0, 1.0, 2.0)] + [line(-300, customer_id=5)]
 
@@ -108,6 +110,17 @@ def test_a_delivery_corrects_only_the_days_it_touches(spark, tmp_path):
     assert rows_of(revisions.where("count > 1")) == [(date(2024, 1, 4), 2)]
 
 
+def test_a_thin_batch_over_many_days_meets_only_its_possible_copies(spark, tmp_path):
+    table = SalesLines(spark, str(tmp_path))
+    month = [line(day, invoice=str(n), country=None) for day in range(30) for n in range(9)]
+    table.apply("first", received(spark, month))
+    thin = [line(day, country=None) for day in range(30)] + [line(30, invoice=str(n)) for n in range(50)]
+    found = look_up(Batch(table.snapshot(), "trial"), SALES_LOG, raw(spark, thin))
+    assert (found.same_days.count(), found.possible_copies.count()) == (270, 30)
+    table.apply("thin", received(spark, thin))
+    assert table.current().count() == 320
+
+
 def test_lateness_is_measured_on_the_wall_clock(spark, tmp_path):
     sold = SKIPPED_TIME - timedelta(hours=2)
     delays = timedelta(hours=24), timedelta(hours=24, seconds=1)

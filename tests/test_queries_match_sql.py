@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB returns for it."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -12,10 +13,12 @@ from tillwise.cli import ready_made_queries
 OTHERWISE_NAMED = {"run_exploration": "HEADLINE_FIGURES_SQL", "select_forecast": "SELECTED_FORECAST_SQL"}
 
 
-def stated_queries():
-    for name, query in ready_made_queries().items():
-        if statement := getattr(inspect.getmodule(query), OTHERWISE_NAMED.get(name, f"{name.upper()}_SQL"), None):
-            yield pytest.param(query, statement, id=name)
+def statement_of(query) -> str | None:
+    constant = OTHERWISE_NAMED.get(query.__name__, f"{query.__name__.upper()}_SQL")
+    return getattr(inspect.getmodule(query), constant, None)
+
+
+STATED = {name: query for name, query in ready_made_queries().items() if statement_of(query)}
 
 
 @pytest.fixture(scope="module")
@@ -70,12 +73,26 @@ def awkward_tables(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-@pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
-def test_query_matches_its_sql(spark, request, folder, query, statement):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+@pytest.fixture(scope="module", params=["tables", "awkward_tables"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, data_dir) -> dict[str, Future]:
+    """The rows and executed plan of each selected query. They run together, as each leaves most cores idle."""
+
+    def run(name: str) -> tuple:
+        result = STATED[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_without_cross_joins_or_python(outcomes, data_dir, name):
+    rows, plan = outcomes[name].result()
+    assert_same_table(rows, run_sql(statement_of(STATED[name]), data_dir))
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))

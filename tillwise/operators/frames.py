@@ -9,8 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Compressed bytes: the least that is worth a task, and the most that counts as a small input.
-_TASK_BYTES = 2**18
-_SMALL_INPUT_BYTES = 2**25
+TASK_BYTES = 2**18
+SMALL_INPUT_BYTES = 2**25
 
 
 def named(**columns: Column) -> list[Column]:
@@ -63,8 +63,8 @@ def across_cores(frame: DataFrame, key: Column | str) -> DataFrame:
     check bounds what a hot key can bring to a task; beyond it, rows are combined before any shuffle.
     """
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(size // _TASK_BYTES, frame.sparkSession.sparkContext.defaultParallelism)
-    if size <= _SMALL_INPUT_BYTES and 0 < 3 * len(frame.inputFiles()) <= tasks:
+    tasks = min(size // TASK_BYTES, frame.sparkSession.sparkContext.defaultParallelism)
+    if size <= SMALL_INPUT_BYTES and 0 < 3 * len(frame.inputFiles()) <= tasks:
         return frame.repartition(tasks, key)
     return frame
 

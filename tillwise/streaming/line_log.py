@@ -4,6 +4,8 @@ Copies share their time of sale. A log is partitioned by month and sorted by day
 lookup prunes to the days in the batch by folder name and Parquet statistics.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ from tillwise.functions.calendar import month_start
 from tillwise.schema import LINE_COLUMNS
 from tillwise.streaming.store import Batch
 
+# The most lines whose eight-byte hashes are broadcast.
+BROADCAST_LINES = 2_000_000
+# A batch is thin if it fills less than this share of its days, taking its fullest day as the measure.
+_THIN_SHARE = 0.125
+
+
+class Lookup(NamedTuple):
+    """The logged rows from a batch's days of sale, and a part of them that holds all its copies."""
+
+    same_days: DataFrame
+    possible_copies: DataFrame
+
 
 def _with_sale_day(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"sale_date": F.to_date("invoice_ts"), "sale_month": month_start("invoice_ts")})
@@ -21,24 +35,29 @@ def _among(column: str, dates: set) -> Column:
     return F.expr(f"{column} IN ({literals}) OR ({column} IS NULL AND {None in dates})")
 
 
-def logged_on_same_days(batch: Batch, log: str, lines: DataFrame) -> DataFrame:
-    """The rows of ``log``, which has the columns of ``lines``, from the days of sale of ``lines``."""
+def look_up(batch: Batch, log: str, lines: DataFrame) -> Lookup:
+    """What ``log``, which has the columns of ``lines``, already holds for them."""
     dated = _with_sale_day(lines)
-    logged = batch.before.read(log, dated.schema)
-    if batch.before.batch_ids:
-        days = {row.sale_date for row in dated.select("sale_date").distinct().collect()}
-        months = {day and day.replace(day=1) for day in days}
-        logged = logged.where(_among("sale_month", months) & _among("sale_date", days))
-    return logged.select(*lines.columns)
+    per_day = dict(dated.groupBy("sale_date").count().collect()) if batch.before.batch_ids else {}
+    touched = _among("sale_month", {day and day.replace(day=1) for day in per_day}) & _among("sale_date", set(per_day))
+    same_days = batch.before.read(log, dated.schema).where(touched).selectExpr(*lines.columns)
+
+    # A few late rows touch many whole days. Matching hashes in the scan spares shuffling those days.
+    size, filled_size = sum(per_day.values()), len(per_day) * max(per_day.values(), default=0)
+    if size >= min(BROADCAST_LINES, _THIN_SHARE * filled_size):
+        return Lookup(same_days, same_days)
+    line_hash = F.xxhash64(*LINE_COLUMNS)
+    hashes = F.broadcast(lines.select(line_hash.alias("line_hash")))
+    return Lookup(same_days, same_days.join(hashes, line_hash == F.col("line_hash"), "left_semi"))
 
 
 def append_to_log(batch: Batch, log: str, lines: DataFrame) -> DataFrame:
     """Add ``lines`` to ``log`` and return them as stored."""
     ordered = _with_sale_day(lines).sortWithinPartitions("sale_month", "sale_date")
-    return batch.append(log, ordered, "sale_month").select(*lines.columns)
+    return batch.append(log, ordered, "sale_month").selectExpr(*lines.columns)
 
 
-def unseen(lines: DataFrame, logged: DataFrame) -> DataFrame:
+def _unseen(lines: DataFrame, logged: DataFrame) -> DataFrame:
     """One of each line that is not ``logged``. Unlike an anti join this collapses copies before the shuffle."""
     both = lines.withColumn("seen", F.lit(False)).unionByName(logged.withColumn("seen", F.lit(True)))
     others = [F.max(name).alias(name) for name in both.columns if name not in LINE_COLUMNS]
@@ -47,5 +66,5 @@ def unseen(lines: DataFrame, logged: DataFrame) -> DataFrame:
 
 def admit(batch: Batch, log: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log the unseen ``lines``. Returns them, and the lines already logged for the same days."""
-    logged = logged_on_same_days(batch, log, lines)
-    return append_to_log(batch, log, unseen(lines, logged)), logged
+    logged = look_up(batch, log, lines)
+    return append_to_log(batch, log, _unseen(lines, logged.possible_copies)), logged.same_days

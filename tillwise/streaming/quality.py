@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, LongType
 
 from tillwise.operators.cleaning import has_customer, is_cancelled
 from tillwise.schema import LINE_COLUMNS, extend
-from tillwise.streaming.line_log import append_to_log, logged_on_same_days
+from tillwise.streaming.line_log import append_to_log, look_up
 from tillwise.streaming.store import Batch, IncrementalTable
 
 LATE_AFTER_HOURS = 24
@@ -33,7 +33,7 @@ class FeedQuality(IncrementalTable):
     def update(self, batch: Batch, rows: DataFrame) -> None:
         arrivals = rows.withColumn("received_date", F.to_date("received_at"))
         sightings = arrivals.selectExpr(*LINE_COLUMNS, "received_date", "CAST(NULL AS DATE) AS displaced_date")
-        logged = logged_on_same_days(batch, "originals", sightings)
+        logged = look_up(batch, "originals", sightings).possible_copies
         originals = (
             sightings.union(logged.withColumn("displaced_date", F.col("received_date")))
             .groupBy(*LINE_COLUMNS)
