@@ -111,6 +111,7 @@ def test_a_large_file_is_split_among_tasks_without_breaking_records(spark, tmp_p
     source = file_tree(tmp_path, {"big +[1].csv": content, "small.csv": ODD_EXPORTS["reordered.csv"].encode()})
 
     setting("spark.sql.files.maxPartitionBytes", 600)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     in_blocks = read_csv_files(spark, source, replace(RAW_EXPORT, whole_file_bytes=1000))
     lines = rows_of(in_blocks.lines())
     from_big_file = Counter(row[1:] for row in lines if row[0] == "big +[1].csv")

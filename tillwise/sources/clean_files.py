@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import across_cores
-from tillwise.schema import CLEAN_LINE
+from tillwise.schema import CLEAN_LINE, extend
 from tillwise.sources.csv_layout import (
     CLEAN_FILE,
     DECIMAL_NUMBER,
@@ -21,6 +21,7 @@ from tillwise.sources.tables import replacing_writer
 # The header names that forecasting needs, spelled exactly so.
 FORECAST_HEADER = ("Customer ID", "Invoice", "InvoiceDate", "Price", "Quantity", "StockCode", "Total_Revenue")
 
+_AS_WRITTEN = extend(**{HEADER_NAMES[field.name][0]: field.dataType for field in CLEAN_LINE})
 # A file with quoted line breaks is read back by one task, so each is kept to about 100 MB.
 _RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
@@ -39,16 +40,16 @@ def write_clean_csv(lines: DataFrame, path: str) -> None:
     Times are written as ``yyyy-MM-dd HH:mm:ss``, with a fraction only if they have one.
     """
     as_text = across_cores(lines, "invoice_ts").withColumn("invoice_ts", F.col("invoice_ts").cast("string"))
-    headed = as_text.selectExpr(*(f"{name} AS `{HEADER_NAMES[name][0]}`" for name in CLEAN_LINE.names))
+    headed = as_text.selectExpr(*CLEAN_LINE.names).toDF(*_AS_WRITTEN.names)
     replacing_writer(headed, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reload what ``write_clean_csv`` wrote. A damaged record fails the job that reads it."""
+    """Reload what ``write_clean_csv`` wrote. A wrong header or damaged record fails the job that reads it."""
     if not (Location(spark, path) / "_SUCCESS").exists():
         raise FileNotFoundError(f"No complete clean files at {path}; run the cleaning job first")
-    reader = spark.read.schema(CLEAN_LINE).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    lines = reader.csv(escape_glob(path))
+    reader = spark.read.schema(_AS_WRITTEN).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    lines = reader.csv(escape_glob(path)).toDF(*CLEAN_LINE.names)
     return lines.withColumns({name: null_if_missing(F.col(name)) for name, kind in lines.dtypes if kind == "string"})
 
 

@@ -1,0 +1,87 @@
+"""Find the records of large CSV files in many tasks, even with line breaks inside quoted fields.
+
+Spark's text reader divides a file into blocks of whole lines. A line starts a record when an even
+number of quotes precede it in its file, which holds if quotes occur only in quoted fields. Only the
+lines of multi-line records are shuffled.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from tillwise.schema import extend
+from tillwise.sources.storage import checkpoint
+
+BLOCK = ["file_path", "block"]
+# Blocks whose few hundred bytes each are broadcast: some 25 TB of files. More are joined by a shuffle.
+BROADCAST_BLOCKS = 200_000
+
+
+def with_quote_counts(lines: DataFrame) -> DataFrame:
+    """To rows of ``file_path``, ``block``, ``line`` and ``text``, add ``quotes`` and ``filled`` (0 or 1)."""
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    return lines.withColumns({"quotes": quotes.cast("long"), "filled": (~F.col("text").isin("", "\r")).cast("long")})
+
+
+def block_openings(lines: DataFrame) -> DataFrame:
+    """Per block: the quotes and filled lines that precede it in its file, and the file's ``header_line``."""
+    opening = F.min_by("text", F.when(F.col("filled") == 1, F.col("line")))
+    blocks = lines.groupBy(BLOCK).agg(*(F.sum(n).alias(n) for n in ("quotes", "filled")), opening.alias("opening"))
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    return blocks.select(
+        *BLOCK,
+        *((F.sum(name).over(in_file) - F.col(name)).alias(f"earlier_{name}") for name in ("quotes", "filled")),
+        F.first("opening", ignorenulls=True).over(in_file).alias("header_line"),
+    )
+
+
+def _with_running_counts(lines: DataFrame) -> DataFrame:
+    """Add the running ``quotes`` and ``filled`` of each block, in scan order. A window would shuffle all lines."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_block, carried = None, 0
+        for batch in batches:
+            counts = batch.select(["block_id", "quotes", "filled"]).to_pandas()
+            block = counts["block_id"].to_numpy()
+            totals = counts.groupby("block_id").cumsum().to_numpy() + (block == open_block)[:, None] * carried
+            open_block, carried = block[-1], totals[-1]
+            quotes, filled = map(pa.array, totals.T)
+            yield batch.append_column("quotes_so_far", quotes).append_column("filled_so_far", filled)
+
+    keyed = lines.withColumn("block_id", F.xxhash64(*BLOCK))
+    return keyed.mapInArrow(accumulate, extend(keyed.schema, quotes_so_far=LongType(), filled_so_far=LongType()))
+
+
+def _joined_in_order(order: str) -> Column:
+    """Aggregate: the ``text`` of one record's parts, joined by the line breaks that divided them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
+
+
+def _rejoin(fragments: DataFrame) -> DataFrame:
+    """Records from the lines of multi-line records. Only those cut by a block's edge meet by file."""
+    numbered = fragments.withColumn("piece", F.count_if("starts").over(Window.partitionBy(BLOCK).orderBy("line")))
+    is_whole = F.expr("piece > 0 AND sum(quotes) % 2 = 0 AS whole")
+    pieces = checkpoint(numbered.groupBy(*BLOCK, "piece").agg(_joined_in_order("line"), is_whole))
+    cut = pieces.where("NOT whole").withColumn("place", F.struct("block", "piece"))
+    cut = cut.withColumn("record", F.expr("count_if(piece > 0) OVER (PARTITION BY file_path ORDER BY place)"))
+    mended = cut.groupBy("file_path", "record").agg(F.min("block").alias("block"), _joined_in_order("place"))
+    return pieces.where("whole").select(*BLOCK, "text").union(mended.drop("record"))
+
+
+def block_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``text`` of each record after the header, with its block's row of ``blocks``.
+
+    ``blocks`` is ``block_openings(lines)`` with any further columns.
+    """
+    blocks = checkpoint(blocks)
+    if blocks.count() <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    starts = F.expr("(earlier_quotes + quotes_so_far - quotes) % 2 = 0")
+    placed = _with_running_counts(lines).join(blocks, BLOCK).withColumn("starts", starts)
+    stands_alone = F.expr("starts AND quotes % 2 = 0")
+    single_lines = placed.where(stands_alone).where("filled = 1 AND earlier_filled + filled_so_far > 1")
+    multi_lines = _rejoin(placed.where(~stands_alone)).join(blocks, BLOCK)
+    return single_lines.select(*multi_lines.columns).union(multi_lines)

@@ -10,12 +10,13 @@ absent. A file without records has one row with a null record.
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import or_zero
 from tillwise.functions.text import strip
 from tillwise.operators.frames import computed_once, literal_table
+from tillwise.sources.csv_blocks import block_openings, block_records, with_quote_counts
 from tillwise.sources.csv_layout import HEADER_NAMES, CsvLayout
 from tillwise.sources.storage import Location, escape_glob, existing
 
@@ -28,9 +29,13 @@ _RECORD = rf'(?!\r?\n|\z)(?:[^"\n]++(?!")|{_FIELD}(?:,{_FIELD})*+)'
 _FIELD_AND_COMMA = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 
 
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+
+
 def _fields(line: Column) -> Column:
     """The fields of a line, in which quotes are still doubled."""
-    record = F.rtrim(line, F.lit("\r"))
+    record = _without_line_end(line)
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(record, ","))
 
@@ -54,7 +59,7 @@ def _with_header(rows: DataFrame, header_line: Column, layout: CsvLayout) -> Dat
 
 
 def _with_fields(rows: DataFrame, line: str) -> DataFrame:
-    record = F.rtrim(line, F.lit("\r")).alias("record")
+    record = _without_line_end(F.col(line)).alias("record")
     return rows.select("file_path", "header", "positions", record, computed_once(fields=_fields(F.col(line))))
 
 
@@ -66,53 +71,10 @@ def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     return _with_fields(lines, "line")
 
 
-def _in_order(order: str) -> Column:
-    """Aggregate: the ``text`` of one record's parts, joined by the line breaks that divided them."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
-
-
 def _split_in_blocks(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The records of files read as text lines, many tasks to a file.
-
-    A line starts a record when an even number of quotes precede it, which holds if quotes occur
-    only in quoted fields. Blocks join their own lines; only records cut by a block's edge meet by file.
-    """
-    lines = lines.withColumn("quotes", F.regexp_count("text", F.lit('"')))
-    filled = ~F.col("text").isin("", "\r")
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    in_block = Window.partitionBy("file_path", "block").orderBy("line")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.min_by("text", F.when(filled, F.col("line"))).alias("opening"))
-        .select(
-            "file_path",
-            "block",
-            (F.sum("quotes").over(in_file) - F.col("quotes")).alias("earlier_quotes"),
-            F.first("opening", ignorenulls=True).over(in_file).alias("header_line"),
-            (F.isnotnull("opening") & (F.count("opening").over(in_file) == 1)).alias("holds_header"),
-        )
-    )
-    starts = (F.col("earlier_quotes") + F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 0
-    pieces = (
-        lines.join(blocks, ["file_path", "block"])
-        .withColumn("starts", starts)
-        .where(filled | ~F.col("starts"))
-        .withColumn("piece", F.count_if("starts").over(in_block))
-        .where("NOT (holds_header AND piece = 1)")
-        .groupBy("file_path", "block", "piece", "header_line")
-        .agg(_in_order("line"), F.expr("piece > 0 AND sum(quotes) % 2 = 0 AS whole"))
-    )
-    cut_records = F.count_if(F.col("piece") > 0).over(Window.partitionBy("file_path").orderBy("order"))
-    rejoined = (
-        pieces.where("NOT whole")
-        .withColumn("order", F.struct("block", "piece"))
-        .withColumn("number", cut_records)
-        .groupBy("file_path", "header_line", "number")
-        .agg(_in_order("order"))
-    )
-    kept = ["file_path", "header_line", "text"]
-    records = pieces.where("whole").select(*kept).union(rejoined.select(*kept))
-    return _with_fields(_with_header(records, F.col("header_line"), layout), "text")
+    lines = with_quote_counts(lines)
+    blocks = _with_header(block_openings(lines), F.col("header_line"), layout)
+    return _with_fields(block_records(lines, blocks), "text")
 
 
 def _below(folder: Location, path: Column) -> Column:
