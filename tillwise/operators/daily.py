@@ -20,6 +20,7 @@ RECENT_DAYS = 60
 BY_COUNTRY = ("country",)
 BY_PRODUCT = ("stock_code",)
 
+# The two series that are forecast, and all seven that are measured and modelled.
 TARGETS = ("daily_revenue", "daily_order_volume")
 SERIES = (
     *TARGETS,

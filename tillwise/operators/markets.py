@@ -15,6 +15,7 @@ from tillwise.operators.ranking import greatest_first
 HOME_MARKET = "United Kingdom"
 OTHER_MARKETS = "All Others"
 
+# The service figures by which markets are segmented.
 COUNTRY_FEATURES = (
     "revenue",
     "num_orders",

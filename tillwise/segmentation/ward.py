@@ -57,6 +57,8 @@ def ward_merges(means: np.ndarray, weights: np.ndarray) -> list[Merge]:
 
 
 class WardTree:
+    """The merges of a summary's cells, which can be cut at any number of clusters."""
+
     def __init__(self, summary: GridSummary):
         self.summary = summary
         self.merges = ward_merges(summary.means, summary.weights)
