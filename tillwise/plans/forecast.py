@@ -16,7 +16,7 @@ from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import rows_from
 from tillwise.schema import TooLittleDataError, require_schema
 from tillwise.sources.storage import checkpoint
-from tillwise.sources.tables import Tables, write_table, write_tables
+from tillwise.sources.tables import Tables, write_tables
 
 REQUIRED_COLUMNS = ("invoice", "stock_code", "quantity", "invoice_ts", "price", "customer_id", "revenue")
 BASELINE = "Seasonal Naive"
@@ -78,14 +78,15 @@ def _test_and_publish(
     series = [*keys, "target"]
 
     metrics = evaluation.forecast_metrics(forecasts.where("phase = 'holdout'"), [*series, "model"])
-    metrics = write_table(metrics, output, "forecast_metrics")
-    selection = evaluation.select_model(metrics, keys, BASELINE)
+    selection = checkpoint(evaluation.select_model(metrics, keys, BASELINE))
     future = forecasts.where("phase = 'future'").drop("phase", "actual")
-    chosen = write_table(evaluation.selected_forecast(future, selection), output, "forecast")
+    chosen = evaluation.selected_forecast(future, selection)
 
     details = predictions.join(selection.withColumnRenamed("model", "selected_model"), series)
     history = target_values(recent_history(daily, keys), keys, "actual")
     reports = {
+        "forecast": chosen,
+        "forecast_metrics": metrics,
         "forecast_details": details.join(chosen.drop("model"), [*series, "date"], "left"),
         "daily_series": daily,
         "forecast_summary": evaluation.forecast_summary(chosen, keys),
@@ -93,4 +94,4 @@ def _test_and_publish(
         "forecast_highlights": evaluation.forecast_highlights(chosen, keys),
         "forecast_comparison": evaluation.forecast_comparison(history, forecasts, keys),
     }
-    return {"forecast_metrics": metrics, "forecast": chosen} | write_tables(reports, output)
+    return write_tables(reports, output)
