@@ -1,6 +1,6 @@
 """Column expressions on texts and arrays that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +56,9 @@ def add_fields(frame: DataFrame, record: Column) -> DataFrame:
     computed = frame.withColumn(name, F.explode(F.array(record)))
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def keeping_columns(frame: DataFrame, added: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` gives, without the columns ``added`` by it but with any of that name in ``frame``."""
+    spared = {name: unused_name(frame, f"own_{name.lower()}") for name in frame.columns if name.lower() in added}
+    return step(frame.withColumnsRenamed(spared)).drop(*added).withColumnsRenamed({v: k for k, v in spared.items()})

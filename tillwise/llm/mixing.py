@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.expressions import unused_name, words
+from tillwise.llm.expressions import keeping_columns, unused_name, words
 from tillwise.sources.storage import stored
 
 # Expected copies are counted in units of 2**-FRACTION_BITS, so that prefix sums are exact in any order.
@@ -123,5 +123,6 @@ def plan_copies(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: every row of ``documents``, unchanged, as often as ``plan_copies`` says."""
-    planned = plan_copies(documents.select("doc_id", "source", F.struct("*").alias("row"), "text"), mixture)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    repeat = F.explode(F.array_repeat(F.lit(0), "copies"))
+    added = ["size", "source_size", "target", "copies"]
+    return keeping_columns(documents, added, lambda rows: plan_copies(rows, mixture).withColumn("copies", repeat))

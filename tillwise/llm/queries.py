@@ -1,12 +1,21 @@
 """The corpus operators with their production settings, as functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.embedding_dedup import embedding_classes
 from tillwise.llm.html_extraction import extract_main_text
+from tillwise.llm.jaccard_join import jaccard_classes
 from tillwise.llm.mixing import Mixture, cycling_weights, plan_copies
+from tillwise.llm.pieces import PieceModel, encode_pieces, load_piece_model
+from tillwise.llm.pii import SpanModel, find_personal_data, fit_span_model, synthetic_examples
 from tillwise.llm.quality import judge_quality
 from tillwise.llm.tables import read_corpus_table
+from tillwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def production_mixture() -> Mixture:
@@ -14,6 +23,68 @@ def production_mixture() -> Mixture:
     return Mixture(cycling_weights(3, 1, 2), budget=1.5, max_repeats=2)
 
 
+def production_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The 32,000-piece model in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return load_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def production_span_model(spark: SparkSession) -> SpanModel:
+    """The tables mark no personal data, so the trees learn from made-up sentences."""
+    return fit_span_model(synthetic_examples(spark))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def production_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fitted on the labelled documents, but for the quarter that is held out to measure it."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(documents, labels.where(~_held_out()))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a similarity of 0.8 over five-word shingles."""
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's component and number of links, at a cosine of 0.98 within its label."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), production_piece_model())
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), production_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the certain spans counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), production_span_model(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
