@@ -91,7 +91,7 @@ def test_only_a_leading_capital_c_cancels(spark):
 
 def test_nulls_are_equal_and_text_is_exact_in_duplicates(spark):
     lines = ledger(spark, [line(description=text) for text in (None, None, None, "a", "A", "a ")])
-    assert rows_of(quality.duplicate_count(lines)) == [(2,)]
+    assert rows_of(quality.validate_output(lines), "duplicate_rows") == [(2,)]
 
 
 def test_percentages_take_exact_halves_to_the_even_digit(spark):

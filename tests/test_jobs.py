@@ -113,5 +113,6 @@ def test_a_cluster_must_name_its_shared_folder():
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(cluster({"spark.sql.warehouse.dir": "hdfs:///tables"})).startswith("hdfs:///tables/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(cluster({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}))

@@ -2,11 +2,12 @@
 
 import re
 
+import pytest
+
 from tillwise.forecasting.features import training_frame
-from tillwise.operators import frames
 from tillwise.operators.cleaning import sales_lines
 from tillwise.operators.daily import BY_PRODUCT, daily_totals, fill_calendar
-from tillwise.queries import customers, sales
+from tillwise.queries import cleaning, customers, daily, sales
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import invoice_lines, ledger_lines
 
@@ -26,17 +27,18 @@ def test_both_product_rankings_share_one_scan(spark, tables):
     assert plan_of(rankings).count("FileScan") == 1
 
 
-def test_a_large_input_is_filtered_and_combined_before_its_one_shuffle(spark, large_tables, setting, monkeypatch):
+def test_lines_are_filtered_and_combined_before_their_one_shuffle(spark, large_tables, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
-    shared_out = sales_lines(invoice_lines(spark, large_tables))
-    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
-    combined = sales_lines(invoice_lines(spark, large_tables))
-
-    plan = plan_of(combined)
+    plan = plan_of(sales_lines(invoice_lines(spark, large_tables)))
     steps = re.findall(r"HashAggregate|Exchange|FileScan", plan)
     assert steps == ["HashAggregate", "Exchange", "HashAggregate", "FileScan"]
     assert "IsNotNull(customer_id)" in plan and "GreaterThan(price,0.0)" in plan
-    assert combined.count() == shared_out.count()
+
+
+@pytest.mark.parametrize("query", [customers.customer_rfm, cleaning.validate_clean_output, daily.daily_metrics])
+def test_no_raw_line_is_shuffled(spark, large_tables, query):
+    steps = re.findall(r"Aggregate|Exchange|FileScan", plan_of(query(spark, large_tables)))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Aggregate"}
 
 
 def test_the_calendar_and_all_features_share_one_shuffle_of_the_observed_days(spark, tables):

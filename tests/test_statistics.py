@@ -21,8 +21,7 @@ def column_of(spark, values):
     return literal_table(spark, zip(values), "x double")
 
 
-@pytest.mark.parametrize("sorted_outright", [0, 10_000], ids=["in bands", "outright"])
-def test_quantiles_are_exact_for_any_shape_of_data(spark, sorted_outright):
+def test_quantiles_are_exact_for_any_shape_of_data(spark):
     random = np.random.default_rng(0)
     samples = {
         "one": [5.0],
@@ -35,7 +34,7 @@ def test_quantiles_are_exact_for_any_shape_of_data(spark, sorted_outright):
     rows = [(key, float(value), n) for key, values in samples.items() for value, n in Counter(values).items()]
     counts = literal_table(spark, rows, "key string, value double, rows long").repartition(5)
     probabilities = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "most": 1.0}
-    result = exact_quantiles(counts, ["key"], probabilities, sorted_outright).collect()
+    result = exact_quantiles(counts, ["key"], probabilities).collect()
     assert len(result) == len(samples)
     for key, n, *quantiles in result:
         assert n == len(samples[key])

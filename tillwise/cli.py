@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import queries
 from tillwise.plans import all_stages, etl, exploration, forecast, intake, product_forecast, segmentation
 from tillwise.schema import LEDGER_COLUMNS
-from tillwise.session import session_builder
+from tillwise.session import is_local, session_builder
 from tillwise.sources.tables import write_table
 from tillwise.streaming.customers import CustomerRfm
 from tillwise.streaming.exports import ExportIntake
@@ -164,11 +165,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """On a single machine that names no shared folder, intermediate results go to a temporary one."""
+    spark = session_builder().getOrCreate()
+    if is_local(spark) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its main report."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        options.job(session_builder().getOrCreate(), options).show(SHOWN_ROWS, truncate=False)
+        options.job(_session(), options).show(SHOWN_ROWS, truncate=False)
     except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.exit(1, f"tillwise: {problem}\n")

@@ -12,7 +12,8 @@ def stable_sum(name: str) -> Column:
 
     Each value is split into a multiple of 2**-16, which adds up without error, and a tiny rest
     (Demmel and Nguyen, 2013). Nothing is rounded away, it costs far less than decimal arithmetic,
-    and models fitted on such sums come out the same on every run.
+    and models fitted on such sums come out the same on every run. That holds while sums stay below
+    2**37, about 1.4e11; beyond it they are as good as plain sums of doubles.
     """
     coarse = f"rint(`{name}` * 65536D) / 65536D"
     return F.expr(f"sum({coarse}) + sum(`{name}` - {coarse})")

@@ -12,7 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from tillwise.functions.numeric import or_zero, pearson, ratio, stable_sum
 from tillwise.functions.text import normalize_id
-from tillwise.operators.frames import across_cores, computed_once, overall
+from tillwise.operators.frames import computed_once, overall
 
 # Days of actuals shown before a forecast.
 RECENT_DAYS = 60
@@ -59,7 +59,7 @@ def daily_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "unique_stockcodes": F.lit(1) if "stock_code" in keys else F.count_distinct("stock_code"),
         "avg_unit_price": ratio(stable_sum("price"), F.count("price")),
     }
-    days = dated_lines(across_cores(lines, F.to_date("invoice_ts")), keys).groupBy(*keys, "date")
+    days = dated_lines(lines, keys).groupBy(*keys, "date")
     return days.agg(*(value.cast("double").alias(name) for name, value in measures.items()))
 
 

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Compressed bytes: the least that is worth a task, and the most that counts as a small input.
-TASK_BYTES = 2**18
-SMALL_INPUT_BYTES = 2**25
-
 
 def named(**columns: Column) -> list[Column]:
     """Columns aliased by their keywords, for ``select`` and ``agg``."""
@@ -56,19 +52,6 @@ def complete_domain(report: DataFrame, members: Iterable[Sequence], ddl: str) ->
     return domain.join(report, domain.columns[0], "left")
 
 
-def across_cores(frame: DataFrame, key: Column | str) -> DataFrame:
-    """Share a small input out by ``key`` before costly work on its rows; leave a large one as it is.
-
-    A small file is read by a single task, so its rows would be hashed or parsed on one core. The size
-    check bounds what a hot key can bring to a task; beyond it, rows are combined before any shuffle.
-    """
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(size // TASK_BYTES, frame.sparkSession.sparkContext.defaultParallelism)
-    if size <= SMALL_INPUT_BYTES and 0 < 3 * len(frame.inputFiles()) <= tasks:
-        return frame.repartition(tasks, key)
-    return frame
-
-
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a model-sized frame. More than ``limit`` rows is an error, never a shorter result."""
     rows = frame.limit(limit + 1).collect()

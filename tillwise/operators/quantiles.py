@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# So few distinct values are sorted outright, which takes less time than narrowing them down.
-SORTED_OUTRIGHT = 200_000
 
 # Order-preserving bands, each 0.1% wide. The offset keeps the logarithm of any double positive.
 _BAND = "CAST(signum(value) AS BIGINT) * coalesce(floor((ln(abs(value)) + 750) * 1000), 0)"
@@ -37,23 +35,17 @@ def _accumulate_around(counts: DataFrame, keys: Sequence[str], ranks: Sequence[s
 
 
 def exact_quantiles(
-    counts: DataFrame,
-    keys: Sequence[str] = (),
-    probabilities: Mapping[str, float] = QUARTILES,
-    sorted_outright: int = SORTED_OUTRIGHT,
+    counts: DataFrame, keys: Sequence[str] = (), probabilities: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per key, ``n`` and the named quantiles, interpolated linearly at position ``p * (n - 1)``.
 
     ``counts`` has the keys, a non-null ``value`` and its number of ``rows``. It is read more than
     once, so pass a stored frame. The built-in ``percentile`` would gather all distinct values of a
-    key in one buffer. Here many values are first totalled per narrow band, and only the few bands
+    key in one buffer. Here the values are first totalled per narrow band, and only the few bands
     that hold a wanted rank are sorted.
     """
     positions = {name: f"({p!r}D * (n - 1))" for name, p in probabilities.items()}
-    if counts.count() <= sorted_outright:
-        ranked = _accumulate(counts, keys, "value")
-    else:
-        ranked = _accumulate_around(counts, keys, [f + at for at in positions.values() for f in ("floor", "ceil")])
+    ranked = _accumulate_around(counts, keys, [f + at for at in positions.values() for f in ("floor", "ceil")])
 
     def interpolated(at: str) -> str:
         below, above = (f"max(if({_holds(side + at)}, double(value), NULL))" for side in ("floor", "ceil"))

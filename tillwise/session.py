@@ -22,6 +22,11 @@ def session_builder(app_name: str = "tillwise") -> SparkSession.Builder:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import strip
-from tillwise.operators.frames import across_cores, computed_once
+from tillwise.operators.frames import computed_once
 from tillwise.sources.csv_layout import CsvLayout, is_missing, null_if_missing
 from tillwise.sources.csv_records import column_texts, listed_paths, scan_folder, scan_records, split_records
 from tillwise.sources.storage import Location
@@ -77,7 +77,7 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def parse_archive(files: DataFrame, layout: CsvLayout) -> ParsedFiles:
     """Files held as rows of ``file_path`` and ``file_bytes``. Those of another suffix are skipped."""
-    records = split_records(across_cores(files, "file_path").where(F.col("file_path").endswith(layout.suffix)), layout)
+    records = split_records(files.where(F.col("file_path").endswith(layout.suffix)), layout)
     return ParsedFiles(layout, files.select("file_path"), _typed(records, layout))
 
 

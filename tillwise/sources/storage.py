@@ -1,7 +1,6 @@
 """Folders on any file system Spark can reach, and the places for intermediate results."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import is_local
+
 
 class Location:
     """A path on the Hadoop file system that serves it: local, HDFS or an object store."""
@@ -63,14 +64,14 @@ def existing(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder; a cluster must set it.
+    Without the setting it lies in the session's warehouse, unless that is one machine's disk on a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwise-scratch"
+        if folder.startswith(("file:", "/")) and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tillwise-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
