@@ -2,7 +2,6 @@ import csv
 import io
 import random
 from collections import Counter
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -13,6 +12,7 @@ from tillwise.operators.cleaning import add_time_parts
 from tillwise.plans.intake import load_clean_files, load_exports, load_for_analysis
 from tillwise.queries import files
 from tillwise.schema import CLEAN_LINE, LEDGER_LINE
+from tillwise.sources import csv_records
 from tillwise.sources.clean_files import read_clean_csv, write_clean_csv
 from tillwise.sources.csv_layout import RAW_EXPORT
 from tillwise.sources.csv_lines import ParsedFiles, read_csv_files
@@ -99,26 +99,55 @@ def test_input_without_exports_is_an_error(spark, tmp_path, source):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_among_tasks_without_breaking_records(spark, tmp_path, setting, line_end):
+def test_a_large_file_is_read_in_pieces_without_breaking_records(spark, tmp_path, monkeypatch, line_end):
     chance, text = random.Random(1), io.StringIO(newline="")
     text.write(line_end * 700 + EXPORT_HEADER + line_end)
     for number in range(300):
-        # Made up for the test: random runs of the characters that matter to CSV, some longer than a block.
+        # Made up for the test: random runs of the characters that matter to CSV, some longer than a piece.
         note = "".join(chance.choices(["é", '"', ",", "\n", "\r\n", " "], k=chance.choice([0, 3, 40, 1500])))
         csv.writer(text, lineterminator=line_end).writerow([number, "A", note, 1, "1/2/2024 8:00", 1.5, 7, "X"])
         text.write(line_end * chance.randrange(2))
     content = text.getvalue().rstrip().encode("latin-1")
     source = file_tree(tmp_path, {"big +[1].csv": content, "small.csv": ODD_EXPORTS["reordered.csv"].encode()})
 
-    setting("spark.sql.files.maxPartitionBytes", 600)
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    in_blocks = read_csv_files(spark, source, replace(RAW_EXPORT, whole_file_bytes=1000))
-    lines = rows_of(in_blocks.lines())
+    at_once = rows_of(read_exports(spark, source).lines())
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", 600)
+    in_pieces = read_exports(spark, source)
+    lines = rows_of(in_pieces.lines())
     from_big_file = Counter(row[1:] for row in lines if row[0] == "big +[1].csv")
     assert from_big_file == Counter(brute_force.readable_records(content))
     assert len(lines) == 301
-    assert lines == rows_of(read_exports(spark, source).lines())
-    assert in_blocks.unreadable().isEmpty()
+    assert lines == at_once
+    assert in_pieces.unreadable().isEmpty()
+
+
+@pytest.mark.parametrize("records", [1000, 170_000], ids=["200 kB", "35 MB"])
+def test_a_stray_quote_costs_no_record_at_any_size(spark, tmp_path, records):
+    notes = ['7" MUG' if number == 10 else "x" * 175 for number in range(records)]
+    text = "\n".join([EXPORT_HEADER, *(f"{n},A,{note},1,1/2/2024 8:00,1.5,7,X" for n, note in enumerate(notes))])
+    lines = read_exports(spark, file_tree(tmp_path, {"a.csv": text.encode()})).lines()
+    assert lines.sort(lines.invoice.cast("int")).select("description").toArrow()[0].to_pylist() == notes
+
+
+def test_damaged_quoting_gives_the_same_records_whatever_the_size_of_a_piece(spark, tmp_path, monkeypatch):
+    chance = random.Random(2)
+    # Made up for the test: files of nothing but the characters that matter to CSV.
+    noise = {f"{n}.csv": "".join(chance.choices(['"', ",", "\n", "\r\n", "a"], k=300)).encode() for n in range(60)}
+    source = file_tree(tmp_path, noise)
+    at_once = rows_of(read_exports(spark, source).unreadable())
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", 7)
+    assert rows_of(read_exports(spark, source).unreadable()) == at_once
+
+
+def test_no_name_is_hidden_but_those_that_jobs_leave_beside_clean_files(spark, tmp_path):
+    names = [".c.csv", ".git/e.csv", "_b.csv", "_old/d.csv", "a.csv"]
+    exports = file_tree(tmp_path / "_raw", dict.fromkeys(names, ODD_EXPORTS["reordered.csv"].encode()))
+    clean_file = f"{CLEAN_HEADER}\n1,A,D,2,2024-01-01 08:00:00,1.5,7,X,3.0".encode()
+    artefacts = ["_SUCCESS", ".a.csv.crc", "_temporary/0/part-0.csv"]
+    clean_files = file_tree(tmp_path / "clean", dict.fromkeys(names + artefacts, clean_file))
+    for load, source in [(load_exports, exports), (load_clean_files, clean_files)]:
+        stored = load(spark, source, str(tmp_path / "out"))
+        assert rows_of(stored["lines"], "file_path") == rows_of(stored["file_report"], "file_path") == list(zip(names))
 
 
 def test_archived_exports_match_a_plain_csv_reader(spark, tables, tmp_path):

@@ -7,10 +7,11 @@ from tests.builders import MONDAY, SKIPPED_TIME, as_export, data_folder, file_tr
 from tillwise.operators.cleaning import add_derived_columns, add_revenue, sales_lines
 from tillwise.operators.daily import daily_totals
 from tillwise.operators.rfm import customer_rfm
-from tillwise.streaming.customers import CustomerRfm
+from tillwise.streaming import store
+from tillwise.streaming.customers import CustomerRfm, earlier_orders
 from tillwise.streaming.exports import ExportIntake
 from tillwise.streaming.feeds import export_feed, line_feed
-from tillwise.streaming.line_log import look_up
+from tillwise.streaming.line_log import possible_copies
 from tillwise.streaming.quality import FeedQuality
 from tillwise.streaming.sales import SALES_LOG, DailyMarketSales, DailySales, RevenueAlerts, SalesLines
 from tillwise.streaming.store import Batch
@@ -95,13 +96,50 @@ def test_batches_add_up_to_one_job_over_all_rows_despite_stops_and_repeats(spark
 
 
 @pytest.mark.parametrize("kind", ["daily", "customers", "quality"])
-def test_the_order_of_batches_does_not_matter(spark, tmp_path, kind):
+def test_neither_the_order_of_batches_nor_merging_their_folders_matters(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 2)
     table = open_table(spark, kind, str(tmp_path))
     for number in (3, 0, 2, 1):
         table.apply(str(number), received(spark, DELIVERIES[number]))
     assert rows_of(table.current().drop("last_ts")) == expected_table(spark, kind)
 
 
+def rows_scanned(frame) -> int:
+    """How many rows the Parquet reader hands to the frame's filters."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    while not plan.nodeName().startswith("Scan parquet"):
+        inner = {"AdaptiveSparkPlan": plan.executedPlan, "ResultQueryStage": plan.plan}
+        plan = inner.get(plan.nodeName(), plan.children().head)()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_the_folders_read_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 3)
+    table, folders = SalesLines(spark, str(tmp_path)), []
+    for day in range(12):
+        table.apply(str(day), received(spark, [line(0), line(5 * day)]))
+        folders.append(len({path.split("batch=")[1].split("/")[0] for path in table.current().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert table.current().count() == 12
+
+
+def test_a_small_delivery_skips_the_stored_orders_of_the_closed_years(spark, tmp_path):
+    table = CustomerRfm(spark, str(tmp_path))
+    table.start_from(ledger(spark, [line(-400, invoice=str(500_000 + n), customer_id=n % 50) for n in range(5000)]))
+    table.apply("first", received(spark, [line(0, invoice="600001")]))
+    orders = raw(spark, [line(invoice=invoice) for invoice in ("600001", "600002", " C600003", "A600004")])
+    assert rows_scanned(earlier_orders(Batch(table.snapshot()), orders)) == 1
+
+
+def test_a_stream_whose_position_is_lost_loses_no_rows(spark, tmp_path):
+    table, inbox = SalesLines(spark, str(tmp_path / "table")), tmp_path / "inbox"
+    for number, delivery in enumerate(DELIVERIES):
+        data_folder(inbox / str(number), invoice_lines=delivery)
+        table.follow(line_feed(spark, str(inbox)), progress=str(tmp_path / f"progress-{number}")).awaitTermination()
+    assert rows_of(table.current()) == expected_table(spark, "sales")
+
+
 def test_a_delivery_corrects_only_the_days_it_touches(spark, tmp_path):
     table = DailySales(spark, str(tmp_path))
     table.apply("first", received(spark, [line(day) for day in range(40)]))
@@ -114,9 +152,10 @@ def test_a_thin_batch_over_many_days_meets_only_its_possible_copies(spark, tmp_p
     table = SalesLines(spark, str(tmp_path))
     month = [line(day, invoice=str(n), country=None) for day in range(30) for n in range(9)]
     table.apply("first", received(spark, month))
+    table.apply("evenings", received(spark, [line(day + 0.4, invoice=str(n)) for day in range(30) for n in range(9)]))
     thin = [line(day, country=None) for day in range(30)] + [line(30, invoice=str(n)) for n in range(50)]
-    found = look_up(Batch(table.snapshot(), "trial"), SALES_LOG, raw(spark, thin))
-    assert (found.same_days.count(), found.possible_copies.count()) == (270, 30)
+    found = possible_copies(Batch(table.snapshot()), SALES_LOG, raw(spark, thin))
+    assert (rows_scanned(found), found.count()) == (270, 30)
     table.apply("thin", received(spark, thin))
     assert table.current().count() == 320
 
@@ -149,7 +188,7 @@ def test_each_arriving_export_is_loaded_once(spark, tmp_path):
         {"empty.csv": b""},
         {"a b/first.csv": as_export([line(price=2.5), line(1, customer_id=None)]), "skip.txt": as_export([line()])},
         # Made up for the test: the second file ends in a record that is cut short.
-        {"second.csv": as_export([line(invoice_ts=None, price=None)] * 2) + b"\n1,A1"},
+        {"_late/.second.csv": as_export([line(invoice_ts=None, price=None)] * 2) + b"\n1,A1"},
     ]
     for lot in lots:
         source = file_tree(inbox, lot)
@@ -160,7 +199,7 @@ def test_each_arriving_export_is_loaded_once(spark, tmp_path):
         table = ExportIntake(spark, str(tmp_path / "table"), source)
         table.follow(export_feed(spark, source)).awaitTermination()
     assert rows_of(table.file_totals()) == [
+        ("_late/.second.csv", 2, 0, 0.0, None, None),
         ("a b/first.csv", 2, 1, 3.5, MONDAY, MONDAY + timedelta(days=1)),
-        ("second.csv", 2, 0, 0.0, None, None),
     ]
-    assert rows_of(table.unreadable()) == [("second.csv", "field_count", "1,A1")]
+    assert rows_of(table.unreadable()) == [("_late/.second.csv", "field_count", "1,A1")]

@@ -28,6 +28,9 @@ HEADER_NAMES = {
 # Field values that stand for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
+# Markers, checksums and unfinished output of jobs that write folders.
+COMMIT_ARTEFACTS = r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/)"
+
 
 def normalize_columns(frame: DataFrame) -> DataFrame:
     """Give columns that bear a header name, in any spelling or padding, the library's own name."""
@@ -69,15 +72,18 @@ ISO_TIME = ValueFormat("timestamp_ntz", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
 class CsvLayout:
     """A kind of file: how its name ends, how it is encoded and which columns it must hold.
 
-    Files up to ``whole_file_bytes`` are split inside one task, without a shuffle. Larger ones are
-    read in blocks by many tasks.
+    With ``written_by_jobs``, what Spark and Hadoop leave beside their output is not taken for such a file.
     """
 
     suffix: str
     encoding: str
     schema: StructType
     time_format: ValueFormat
-    whole_file_bytes: int = 32 * 2**20
+    written_by_jobs: bool = False
+
+    def matches(self, file_path: str) -> Column:
+        named = F.col(file_path).endswith(self.suffix)
+        return named & ~F.col(file_path).rlike(COMMIT_ARTEFACTS) if self.written_by_jobs else named
 
     def formats(self) -> dict[str, ValueFormat]:
         """The format of each column that is not text."""
@@ -92,4 +98,4 @@ class CsvLayout:
 
 
 RAW_EXPORT = CsvLayout(".csv", "ISO-8859-1", LINE, MONTH_FIRST_TIME)
-CLEAN_FILE = CsvLayout("", "UTF-8", LEDGER_LINE, ISO_TIME)
+CLEAN_FILE = CsvLayout("", "UTF-8", LEDGER_LINE, ISO_TIME, written_by_jobs=True)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import strip
 from tillwise.operators.frames import computed_once
 from tillwise.sources.csv_layout import CsvLayout, is_missing, null_if_missing
-from tillwise.sources.csv_records import column_texts, listed_paths, scan_folder, scan_records, split_records
-from tillwise.sources.storage import Location
+from tillwise.sources.csv_records import column_texts, read_pieces, split_records
+from tillwise.sources.file_tree import FileTree
+from tillwise.sources.storage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class ParsedFiles:
             )
         )
         status = (
-            F.when(~F.col("file_path").endswith(self.layout.suffix), "skipped")
+            F.when(~self.layout.matches("file_path"), "skipped")
             .when(F.isnull("records"), "empty")
             .when(F.col("lacks_columns"), "missing_columns")
             .otherwise("ok")
@@ -77,18 +78,23 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def parse_archive(files: DataFrame, layout: CsvLayout) -> ParsedFiles:
     """Files held as rows of ``file_path`` and ``file_bytes``. Those of another suffix are skipped."""
-    records = split_records(files.where(F.col("file_path").endswith(layout.suffix)), layout)
+    records = split_records(files.where(layout.matches("file_path")), layout)
     return ParsedFiles(layout, files.select("file_path"), _typed(records, layout))
 
 
-def parse_scan(scan: DataFrame, folder: Location, layout: CsvLayout) -> ParsedFiles:
-    """The files of a ``binaryFile`` scan, named by their paths below ``folder``."""
-    return ParsedFiles(layout, listed_paths(scan, folder), _typed(scan_records(scan, folder, layout), layout))
+def parse_files(tree: FileTree, files: DataFrame, layout: CsvLayout) -> ParsedFiles:
+    """The ``files`` of a tree, given as a stored part of its listing."""
+    records = split_records(read_pieces(tree, files), layout)
+    return ParsedFiles(layout, files.select("file_path"), _typed(records, layout))
 
 
 def read_csv_files(spark: SparkSession, source: str, layout: CsvLayout) -> ParsedFiles:
     """One file or a folder tree, in which each file may order and spell its columns its own way.
 
-    Raises ``FileNotFoundError`` if there is no file with the layout's suffix.
+    No name is hidden. Raises ``FileNotFoundError`` if there is no file with the layout's suffix.
     """
-    return parse_scan(scan_folder(spark, source, layout), Location(spark, source).folder(), layout)
+    tree = FileTree.at(spark, source)
+    files = checkpoint(tree.listing(spark.range(1, numPartitions=1)).where(layout.matches("file_path")))
+    if files.isEmpty():
+        raise FileNotFoundError(f"No input file under {source}")
+    return parse_files(tree, files, layout)

@@ -1,7 +1,7 @@
 """Split CSV files into records, and pick out a layout's columns by the header of each file.
 
-Spark's CSV reader gives all files one column order and cannot tell a short record from one that
-ends in empty fields. Hand-delivered files need both, so they are split with SQL functions.
+Spark's CSV reader gives all files one column order and cannot read bytes held in a column, so files are
+split with SQL functions. Those in a folder and those in an archive table go through the same ones.
 
 A *records* frame has ``file_path``, the file's ``header`` as spelled, the ``record`` and its
 ``fields``. ``positions`` has the place of each of the layout's columns in the header, -1 if it is
@@ -9,20 +9,30 @@ absent. A file without records has one row with a null record.
 """
 
 import re
+from collections.abc import Iterator
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import or_zero
 from tillwise.functions.text import strip
-from tillwise.operators.frames import computed_once, literal_table
-from tillwise.sources.csv_blocks import block_openings, block_records, with_quote_counts
+from tillwise.operators.frames import computed_once
+from tillwise.schema import ARCHIVED_FILE
 from tillwise.sources.csv_layout import HEADER_NAMES, CsvLayout
-from tillwise.sources.storage import Location, escape_glob, existing
-
-_TASK_BYTES = 2**24
-
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+from tillwise.sources.file_tree import FileTree
+
+# A file is handed to Spark in pieces of about this size. That bounds memory and changes no record.
+PIECE_BYTES = 2**22
+_TASK_BYTES = 2**25
+
+# A quote that is not followed by another within sixteen million characters opens nothing; it is plain text.
+_QUOTED_TEXT = r'"[^"]{0,16000000}+'
+_FIELD = rf'(?:{_QUOTED_TEXT}")*+[^,\n]*+'
+# The same, but failing where only the bytes still to be read can tell whether a quote is closed.
+_SETTLED_FIELD = rf'(?:{_QUOTED_TEXT}")*+(?!{_QUOTED_TEXT}\Z)[^,\n]*+'
+_SETTLED_LINE = rf'(?:[^"\n]*+\n|{_SETTLED_FIELD}(?:,{_SETTLED_FIELD})*+\n)'
 # A line without quotes is a record as it stands; otherwise line breaks inside quoted fields belong to it.
 _RECORD = rf'(?!\r?\n|\z)(?:[^"\n]++(?!")|{_FIELD}(?:,{_FIELD})*+)'
 # The group holds a field without its surrounding quotes.
@@ -71,55 +81,31 @@ def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     return _with_fields(lines, "line")
 
 
-def _split_in_blocks(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    lines = with_quote_counts(lines)
-    blocks = _with_header(block_openings(lines), F.col("header_line"), layout)
-    return _with_fields(block_records(lines, blocks), "text")
-
-
-def _below(folder: Location, path: Column) -> Column:
-    """The part of a full path that lies below ``folder``."""
-    scheme = r"^[^/]*:/+"
-    prefix = re.sub(scheme, "", str(folder).rstrip("/") + "/")
-    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(prefix) + 1)).alias("file_path")
-
-
-def _from_uri(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def scan_folder(spark: SparkSession, source: str, layout: CsvLayout) -> DataFrame:
-    """A ``binaryFile`` scan of one file, or of the layout's files at any depth under a folder.
-
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{layout.suffix}")
-    return reader.load(existing(spark, source))
-
-
-def listed_paths(scan: DataFrame, folder: Location) -> DataFrame:
-    """The ``file_path`` of every file of a scan, even those of zero bytes, for which it has no row."""
-    listed = scan.inputFiles()
-    if not listed:
-        raise FileNotFoundError(f"No input file under {folder}")
-    return literal_table(scan.sparkSession, zip(listed), "uri string").select(_below(folder, _from_uri("uri")))
-
-
-def scan_records(scan: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame:
-    """The records of a ``binaryFile`` scan, with paths relative to ``folder``."""
-    is_large, spark = F.col("length") > layout.whole_file_bytes, scan.sparkSession
-    # This reads only the listing, and returns no more paths than the scan's file index already holds.
-    size, large = scan.agg(or_zero(F.sum("length")), F.collect_list(F.when(is_large, F.col("path")))).first()
-    # Spark starts a task per few dozen files however small they are, and each would write its own output.
-    tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    small = scan.where(~is_large).select(_below(folder, F.col("path")), F.col("content").alias("file_bytes"))
-    records = split_records(small, layout).coalesce(tasks)
-    if not large:
-        return records
-    lines = spark.read.text(list(map(escape_glob, large)), lineSep="\n").select(
-        _below(folder, _from_uri("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), layout.encoding).alias("text"),
-    )
-    return records.union(_split_in_blocks(lines, layout))
+def _pieces(file: BinaryIO, size: int) -> Iterator[bytes]:
+    """A file as one or more smaller files, each with the header and whole records."""
+    header, unsent = b"", file.read(size)
+    while more := file.read(size):
+        if not header and (first := re.match(rf"(?:\r?\n)*+{_SETTLED_LINE}".encode(), unsent)):
+            header, unsent = first[0], unsent[first.end() :]
+        if header and (whole := re.match(f"{_SETTLED_LINE}++".encode(), unsent)):
+            yield header + whole[0]
+            unsent = unsent[whole.end() :]
+        unsent += more
+    yield header + unsent
+
+
+def read_pieces(tree: FileTree, files: DataFrame) -> DataFrame:
+    """``file_path`` and ``file_bytes`` of the pieces of ``files``, a stored part of the tree's listing."""
+    piece_bytes = PIECE_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = tree.connect()
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                with system.open_input_stream(root + path, compression=None) as file:
+                    for piece in _pieces(file, piece_bytes):
+                        yield pa.record_batch({"file_path": [path], "file_bytes": [piece]})
+
+    total_bytes = files.agg(or_zero(F.sum("size"))).first()[0]
+    tasks = max(total_bytes // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+    return files.select("file_path").repartition(tasks, "file_path").mapInArrow(read, ARCHIVED_FILE)

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,21 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def publish_text(self, text: str) -> None:
+        """Write a new file so that readers see all of it or none."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._system.rename(draft._path, self._path):
+            raise FileExistsError(f"Another writer has made {self}")
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself; Spark's readers expand wildcards."""

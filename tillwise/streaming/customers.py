@@ -1,6 +1,9 @@
 """A customer RFM table that takes in new lines without going back to the closed years."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
@@ -9,16 +12,41 @@ from tillwise.operators.cleaning import add_revenue
 from tillwise.operators.frames import overall
 from tillwise.operators.rfm import recency
 from tillwise.schema import extend
-from tillwise.streaming.line_log import admit
+from tillwise.streaming.line_log import admit, unseen
 from tillwise.streaming.sales import SALES_LOG, sales_among
-from tillwise.streaming.store import Batch, IncrementalTable, latest_revisions
+from tillwise.streaming.store import Batch, IncrementalTable, Part
 
 _ORDER = extend(customer_id=LongType(), invoice=StringType())
 _CUSTOMER = extend(customer_id=LongType(), last_ts=TimestampNTZType(), frequency=LongType(), monetary=DoubleType())
 
 
+def _add_up(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.sum("frequency").alias("frequency"),
+        stable_sum("monetary").alias("monetary"),
+    )
+
+
+_ORDERS = Part("orders", order=["invoice"])
+_GAINS = Part("customers", order=["customer_id"], combine=_add_up)
+
+
+def _invoice_ranges(orders: DataFrame) -> Column:
+    """A filter that all invoices of ``orders`` pass: one range per first character, all beyond ASCII being one."""
+    series = F.least(F.ascii("invoice"), F.lit(128))
+    ranges = orders.groupBy(series).agg(F.min("invoice"), F.max("invoice")).collect()
+    return reduce(or_, (F.col("invoice").between(low, high) for _, low, high in ranges), F.lit(False))
+
+
+def earlier_orders(batch: Batch, orders: DataFrame) -> DataFrame:
+    """The stored orders that can be among ``orders``. Invoices are numbered in turn, so the scan skips old ones."""
+    stored = batch.before.read(_ORDERS, _ORDER)
+    return stored.where(_invoice_ranges(orders)) if batch.before.version else stored
+
+
 class CustomerRfm(IncrementalTable):
-    """A batch appends a revised row for each customer it touches.
+    """A batch appends what each customer gains by it, and never reads the customers' earlier rows.
 
     Each customer's invoice numbers are kept beside the table, so that an invoice spread over
     batches counts once. Recency is worked out on reading, as every new sale changes it for everyone.
@@ -29,38 +57,17 @@ class CustomerRfm(IncrementalTable):
         self._run_once("closed-years", lambda batch: self._merge(batch, closed_lines))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        new, _ = admit(batch, SALES_LOG, sales_among(rows).where("invoice_ts IS NOT NULL"))
+        new = admit(batch, SALES_LOG, sales_among(rows).where("invoice_ts IS NOT NULL"))
         self._merge(batch, add_revenue(new))
 
     def _merge(self, batch: Batch, lines: DataFrame) -> None:
-        in_batch = lines.select(*_ORDER.names).distinct()
-        continued = batch.before.read("orders", _ORDER).join(in_batch, _ORDER.names, "left_semi")
-        known = continued.selectExpr(*_ORDER.names, "true AS known")
-        orders = (
-            lines.selectExpr(*_ORDER.names, "false AS known", "invoice_ts", "revenue")
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy(*_ORDER.names)
-            .agg(
-                F.max("invoice_ts").alias("last_ts"),
-                F.expr("bigint(invoice IS NOT NULL AND NOT bool_or(known)) AS frequency"),
-                stable_sum("revenue").alias("monetary"),
-            )
-        )
-        gains = batch.append("orders", orders.where("last_ts IS NOT NULL")).select(*_CUSTOMER.names)
-        touched = gains.select("customer_id").distinct()
-        revisions = batch.before.read("customers", _CUSTOMER).join(touched, "customer_id", "left_semi")
-        merged = latest_revisions(revisions, ["customer_id"]).union(gains).groupBy("customer_id")
-        batch.append(
-            "customers",
-            merged.agg(
-                F.max("last_ts").alias("last_ts"),
-                F.sum("frequency").alias("frequency"),
-                stable_sum("monetary").alias("monetary"),
-            ),
-        )
+        orders = lines.select(*_ORDER.names).where("invoice IS NOT NULL")
+        opened = batch.append(_ORDERS, unseen(orders, earlier_orders(batch, orders)))
+        gains = lines.selectExpr("customer_id", "invoice_ts AS last_ts", "0L AS frequency", "revenue AS monetary")
+        counted = opened.selectExpr("customer_id", "1L AS frequency")
+        batch.append(_GAINS, _add_up(gains.unionByName(counted, allowMissingColumns=True)))
 
     def current(self) -> DataFrame:
-        revisions = self.snapshot().read("customers", _CUSTOMER)
-        days = recency(F.col("last_ts"), overall(revisions, F.max("last_ts")), offset_days=1)
-        customers = latest_revisions(revisions, ["customer_id"])
-        return customers.select("customer_id", "last_ts", days.alias("recency"), "frequency", "monetary")
+        gains = self.snapshot().read(_GAINS, _CUSTOMER)
+        days = recency(F.col("last_ts"), overall(gains, F.max("last_ts")), offset_days=1)
+        return _add_up(gains).select("customer_id", "last_ts", days.alias("recency"), "frequency", "monetary")

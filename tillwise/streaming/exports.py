@@ -9,12 +9,15 @@ from tillwise.operators.cleaning import add_revenue, has_customer
 from tillwise.schema import LINE, extend
 from tillwise.session import concurrently
 from tillwise.sources.csv_layout import RAW_EXPORT
-from tillwise.sources.csv_lines import parse_scan
-from tillwise.sources.storage import Location, cached, escape_glob
-from tillwise.streaming.store import Batch, IncrementalTable
+from tillwise.sources.csv_lines import parse_files
+from tillwise.sources.file_tree import FileTree
+from tillwise.sources.storage import cached, checkpoint
+from tillwise.streaming.store import Batch, IncrementalTable, Part
 
-_LOADED_LINE = StructType([*extend(file_path=StringType()), *LINE])
-_UNREADABLE_RECORD = extend(file_path=StringType(), reason=StringType(), record=StringType())
+_LOADED_FILE = extend(file_path=StringType())
+_LOADED_LINE = StructType([*_LOADED_FILE, *LINE])
+_UNREADABLE_RECORD = extend(_LOADED_FILE, reason=StringType(), record=StringType())
+_FILES, _LINES, _UNREADABLE = (Part(name, order=["file_path"]) for name in ("files", "lines", "unreadable_records"))
 
 
 class ExportIntake(IncrementalTable):
@@ -22,27 +25,26 @@ class ExportIntake(IncrementalTable):
 
     def __init__(self, spark: SparkSession, root: str, inbox: str):
         super().__init__(spark, root)
-        self.inbox = Location(spark, inbox)
+        self.inbox = inbox
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        # The feed limits the paths per batch. Reading them here lets a large file be split among tasks.
-        paths = [escape_glob(row.path) for row in rows.collect()]
-        if not paths:
+        arrived = checkpoint(rows.join(batch.before.read(_FILES, _LOADED_FILE), "file_path", "left_anti"))
+        if arrived.isEmpty():
             return
-        files = self.spark.read.format("binaryFile").load(paths)
-        exports = parse_scan(files, self.inbox, RAW_EXPORT)
+        exports = parse_files(FileTree.at(self.spark, self.inbox), arrived, RAW_EXPORT)
         with cached(exports.records):
             concurrently(
                 self.spark,
-                lambda: batch.append("lines", exports.lines()),
-                lambda: batch.append("unreadable_records", exports.unreadable()),
+                lambda: batch.append(_FILES, exports.paths),
+                lambda: batch.append(_LINES, exports.lines()),
+                lambda: batch.append(_UNREADABLE, exports.unreadable()),
             )
 
     def current(self) -> DataFrame:
-        return self.snapshot().read("lines", _LOADED_LINE).drop("batch")
+        return self.snapshot().read(_LINES, _LOADED_LINE)
 
     def unreadable(self) -> DataFrame:
-        return self.snapshot().read("unreadable_records", _UNREADABLE_RECORD).drop("batch")
+        return self.snapshot().read(_UNREADABLE, _UNREADABLE_RECORD)
 
     def file_totals(self) -> DataFrame:
         """Control totals of each file that has given a line."""

@@ -1,27 +1,30 @@
 """The streams that incremental tables follow."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.schema import RECEIVED_LINE
 from tillwise.sources.csv_layout import RAW_EXPORT
+from tillwise.sources.file_tree import FileTree
 
 FILES_PER_BATCH = 10_000
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+def line_feed(
+    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH, max_file_age: str = "36500d"
+) -> DataFrame:
+    """Raw lines with their ``received_at``, from Parquet files as they arrive under ``inbox``.
 
-def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark ignores files a week older than the newest, and a copied file keeps its age.
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    Spark remembers the paths of files up to ``max_file_age`` older than the newest, and ignores older files.
+    A copied file keeps its age, so by default none is too old; shorten it where files are written in place.
+    """
+    reader = spark.readStream.schema(RECEIVED_LINE).options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def line_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Raw lines with their ``received_at``, from Parquet files as they arrive under ``inbox``."""
-    return _file_stream(spark, files_per_batch).schema(RECEIVED_LINE).parquet(inbox)
+def export_feed(spark: SparkSession, inbox: str) -> DataFrame:
+    """At every trigger, the ``file_path`` and ``size`` of all raw CSV exports under ``inbox``.
 
-
-def export_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``path`` of each raw CSV export as it arrives under ``inbox``."""
-    reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(inbox, pathGlobFilter=f"*{RAW_EXPORT.suffix}").select("path")
+    The executors list them, and the table that follows the feed knows which it has, so the driver holds no paths.
+    """
+    triggers = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return FileTree.at(spark, inbox).listing(triggers).where(RAW_EXPORT.matches("file_path"))

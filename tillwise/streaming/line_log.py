@@ -1,70 +1,67 @@
 """Logs of distinct lines, laid out so that a batch finds its copies without reading all history.
 
-Copies share their time of sale. A log is partitioned by month and sorted by day of sale, so the
-lookup prunes to the days in the batch by folder name and Parquet statistics.
+Copies share their time of sale. A log is partitioned by month and sorted by hour of sale, so the
+lookup prunes to the hours in the batch by folder name and by Parquet's statistics and dictionaries.
 """
 
-from typing import NamedTuple
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
 from tillwise.schema import LINE_COLUMNS
-from tillwise.streaming.store import Batch
+from tillwise.streaming.store import Batch, Part
 
 # The most lines whose eight-byte hashes are broadcast.
 BROADCAST_LINES = 2_000_000
-# A batch is thin if it fills less than this share of its days, taking its fullest day as the measure.
+# A batch is thin if it fills less than this share of its hours, taking its fullest hour as the measure.
 _THIN_SHARE = 0.125
 
 
-class Lookup(NamedTuple):
-    """The logged rows from a batch's days of sale, and a part of them that holds all its copies."""
+def line_log(name: str) -> Part:
+    return Part(name, order=["sale_hour"], partition_by=["sale_month"])
 
-    same_days: DataFrame
-    possible_copies: DataFrame
 
+def among(column: str, values: Collection[int | date | None]) -> Column:
+    """``isin`` that also matches null, as one expression however many the values are."""
+    listed = [f"DATE'{value}'" if isinstance(value, date) else str(value) for value in values if value is not None]
+    return F.expr(f"{column} IN ({', '.join(sorted(listed)) or 'NULL'}) OR ({column} IS NULL AND {None in values})")
 
-def _with_sale_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"sale_date": F.to_date("invoice_ts"), "sale_month": month_start("invoice_ts")})
 
+def _with_sale_hour(lines: DataFrame) -> DataFrame:
+    hour = 24 * F.unix_date(F.to_date("invoice_ts")) + F.hour("invoice_ts")
+    return lines.withColumns({"sale_hour": hour, "sale_month": month_start("invoice_ts")})
 
-def _among(column: str, dates: set) -> Column:
-    literals = ", ".join(f"DATE'{date}'" for date in sorted(dates - {None})) or "NULL"
-    return F.expr(f"{column} IN ({literals}) OR ({column} IS NULL AND {None in dates})")
 
+def possible_copies(batch: Batch, log: Part, lines: DataFrame) -> DataFrame:
+    """A small part of ``log``, which has the columns of ``lines``, that holds all its copies of them."""
+    timed = _with_sale_hour(lines)
+    per_hour = timed.groupBy("sale_month", "sale_hour").count().collect() if log.name in batch.before.folders else []
+    months, hours, counts = ([row[field] for row in per_hour] for field in range(3))
+    touched = among("sale_month", set(months)) & among("sale_hour", hours)
+    same_hours = batch.before.read(log, timed.schema).where(touched).selectExpr(*lines.columns)
 
-def look_up(batch: Batch, log: str, lines: DataFrame) -> Lookup:
-    """What ``log``, which has the columns of ``lines``, already holds for them."""
-    dated = _with_sale_day(lines)
-    per_day = dict(dated.groupBy("sale_date").count().collect()) if batch.before.batch_ids else {}
-    touched = _among("sale_month", {day and day.replace(day=1) for day in per_day}) & _among("sale_date", set(per_day))
-    same_days = batch.before.read(log, dated.schema).where(touched).selectExpr(*lines.columns)
-
-    # A few late rows touch many whole days. Matching hashes in the scan spares shuffling those days.
-    size, filled_size = sum(per_day.values()), len(per_day) * max(per_day.values(), default=0)
-    if size >= min(BROADCAST_LINES, _THIN_SHARE * filled_size):
-        return Lookup(same_days, same_days)
+    # A few late rows touch many whole hours. Matching hashes in the scan spares shuffling those hours.
+    if sum(counts) >= min(BROADCAST_LINES, _THIN_SHARE * len(counts) * max(counts, default=0)):
+        return same_hours
     line_hash = F.xxhash64(*LINE_COLUMNS)
     hashes = F.broadcast(lines.select(line_hash.alias("line_hash")))
-    return Lookup(same_days, same_days.join(hashes, line_hash == F.col("line_hash"), "left_semi"))
+    return same_hours.join(hashes, line_hash == F.col("line_hash"), "left_semi")
 
 
-def append_to_log(batch: Batch, log: str, lines: DataFrame) -> DataFrame:
+def append_to_log(batch: Batch, log: Part, lines: DataFrame) -> DataFrame:
     """Add ``lines`` to ``log`` and return them as stored."""
-    ordered = _with_sale_day(lines).sortWithinPartitions("sale_month", "sale_date")
-    return batch.append(log, ordered, "sale_month").selectExpr(*lines.columns)
+    return batch.append(log, _with_sale_hour(lines)).selectExpr(*lines.columns)
 
 
-def _unseen(lines: DataFrame, logged: DataFrame) -> DataFrame:
-    """One of each line that is not ``logged``. Unlike an anti join this collapses copies before the shuffle."""
-    both = lines.withColumn("seen", F.lit(False)).unionByName(logged.withColumn("seen", F.lit(True)))
-    others = [F.max(name).alias(name) for name in both.columns if name not in LINE_COLUMNS]
-    return both.groupBy(*LINE_COLUMNS).agg(*others).where("NOT seen").drop("seen")
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """One of each row that is not ``known``. Unlike an anti join this collapses copies before the shuffle."""
+    both = rows.withColumn("seen", F.lit(False)).unionByName(known.withColumn("seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("seen").alias("seen")).where("NOT seen").drop("seen")
 
 
-def admit(batch: Batch, log: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log the unseen ``lines``. Returns them, and the lines already logged for the same days."""
-    logged = look_up(batch, log, lines)
-    return append_to_log(batch, log, _unseen(lines, logged.possible_copies)), logged.same_days
+def admit(batch: Batch, log: Part, lines: DataFrame) -> DataFrame:
+    """Log the unseen ``lines`` and return them."""
+    return append_to_log(batch, log, unseen(lines, possible_copies(batch, log, lines)))

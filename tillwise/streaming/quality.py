@@ -6,8 +6,8 @@ from pyspark.sql.types import DateType, LongType
 
 from tillwise.operators.cleaning import has_customer, is_cancelled
 from tillwise.schema import LINE_COLUMNS, extend
-from tillwise.streaming.line_log import append_to_log, look_up
-from tillwise.streaming.store import Batch, IncrementalTable
+from tillwise.streaming.line_log import append_to_log, line_log, possible_copies
+from tillwise.streaming.store import Batch, IncrementalTable, Part
 
 LATE_AFTER_HOURS = 24
 
@@ -23,6 +23,15 @@ def _row_rules() -> dict[str, Column]:
     }
 
 
+def _sum_by_day(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in counts.columns if name != "received_date"]
+    return counts.groupBy("received_date").agg(*sums)
+
+
+_ORIGINALS = line_log("originals")
+_CHANGES = Part("changes", order=["received_date"], combine=_sum_by_day)
+
+
 class FeedQuality(IncrementalTable):
     """Bad, late and resent rows per ``received_date``. Batches append changes to the counts.
 
@@ -33,26 +42,21 @@ class FeedQuality(IncrementalTable):
     def update(self, batch: Batch, rows: DataFrame) -> None:
         arrivals = rows.withColumn("received_date", F.to_date("received_at"))
         sightings = arrivals.selectExpr(*LINE_COLUMNS, "received_date", "CAST(NULL AS DATE) AS displaced_date")
-        logged = look_up(batch, "originals", sightings).possible_copies
+        logged = possible_copies(batch, _ORIGINALS, sightings)
         originals = (
             sightings.union(logged.withColumn("displaced_date", F.col("received_date")))
             .groupBy(*LINE_COLUMNS)
             .agg(F.min("received_date").alias("received_date"), F.min("displaced_date").alias("displaced_date"))
             .where("received_date IS DISTINCT FROM displaced_date")
         )
-        moves = append_to_log(batch, "originals", originals).selectExpr(
+        moves = append_to_log(batch, _ORIGINALS, originals).selectExpr(
             "stack(2, received_date, 1, displaced_date, -1) AS (received_date, originals)"
         )
         flags = arrivals.select("received_date", *(rule.cast("int").alias(name) for name, rule in _row_rules().items()))
         changes = flags.unionByName(moves.dropna(), allowMissingColumns=True).fillna(0)
-        batch.append("changes", _sum_by_day(changes))
+        batch.append(_CHANGES, _sum_by_day(changes))
 
     def current(self) -> DataFrame:
         schema = extend(received_date=DateType(), **dict.fromkeys([*_row_rules(), "originals"], LongType()))
-        totals = _sum_by_day(self.snapshot().read("changes", schema).drop("batch"))
+        totals = _sum_by_day(self.snapshot().read(_CHANGES, schema))
         return totals.withColumn("duplicates", F.expr("total_rows - originals")).drop("originals")
-
-
-def _sum_by_day(counts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in counts.columns if name != "received_date"]
-    return counts.groupBy("received_date").agg(*sums)

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType
 
+from tillwise.functions.numeric import or_zero, ratio, stable_sum
 from tillwise.operators.cleaning import add_derived_columns, add_revenue, is_sale
-from tillwise.operators.daily import SERIES, daily_totals
+from tillwise.operators.daily import SERIES, dated_lines
+from tillwise.operators.frames import rows_from
 from tillwise.operators.outliers import anomaly_threshold
 from tillwise.schema import LEDGER_LINE, LINE, LINE_COLUMNS, extend
-from tillwise.streaming.line_log import admit
-from tillwise.streaming.store import Batch, IncrementalTable, latest_revisions
+from tillwise.streaming.line_log import admit, among, line_log, unseen
+from tillwise.streaming.store import Batch, IncrementalTable, Part
 
-SALES_LOG = "sales_lines"
+SALES_LOG = line_log("sales_lines")
+_ALERT_LOG = line_log("alerts")
+
+# What a line adds to each daily sum, and the column whose distinct values each of the other series counts.
+_SUMMED = {"daily_revenue": "revenue", "line_count": "1", "daily_quantity": "quantity", "price_total": "price"}
+_COUNTED = {"daily_order_volume": "invoice", "unique_customers": "customer_id", "unique_stockcodes": "stock_code"}
 
 
 def sales_among(raw: DataFrame) -> DataFrame:
@@ -30,37 +37,56 @@ class SalesLines(IncrementalTable):
         admit(batch, SALES_LOG, sales_among(rows))
 
     def current(self) -> DataFrame:
-        return add_derived_columns(self.snapshot().read(SALES_LOG, LINE).select(*LINE_COLUMNS))
+        return add_derived_columns(self.snapshot().read(SALES_LOG, LINE))
 
 
 class DailySales(IncrementalTable):
     """The seven daily series, overall or per ``keys``, on the days that have sales.
 
-    Distinct counts cannot be added up, so a batch recomputes the days it touches and no others.
+    A batch appends what its new lines add to each day. For the distinct counts, the values that each day has
+    seen are kept, and only unseen ones add to it. No stored line is aggregated again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), series: Sequence[str] = SERIES):
         super().__init__(spark, root)
-        self.keys = keys
+        self.keys, self.series = keys, series
+        self._counted = {name: column for name, column in _COUNTED.items() if name in series}
+        self._members = Part("day_members", order=["date"])
+        self._days = Part("days", order=["date"], combine=self._add_up)
+
+    def _add_up(self, changes: DataFrame) -> DataFrame:
+        sums = [or_zero(stable_sum(name)).alias(name) for name in (*_SUMMED, *self._counted)]
+        return changes.groupBy(*self.keys, "date").agg(*sums)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        new, logged = admit(batch, SALES_LOG, sales_among(rows).where("invoice_ts IS NOT NULL"))
-        batch.append("days", daily_totals(add_revenue(new.union(logged)), self.keys))
+        new = admit(batch, SALES_LOG, sales_among(rows).where("invoice_ts IS NOT NULL"))
+        lines, day = dated_lines(add_revenue(new), self.keys), [*self.keys, "date"]
+        each = [{"series": F.lit(name), "member": F.col(at).cast("string")} for name, at in self._counted.items()]
+        members = lines.select(*day, rows_from(*each)).where("member IS NOT NULL")
+        dates = lines.agg(F.collect_set("date")).first()[0]
+        known = batch.before.read(self._members, members.schema).where(among("date", dates))
+        newcomers = batch.append(self._members, unseen(members, known))
+        counts = newcomers.selectExpr(*day, *(f"double(series = '{name}') AS {name}" for name in self._counted))
+        sums = lines.selectExpr(*day, *(f"double({value}) AS {name}" for name, value in _SUMMED.items()))
+        batch.append(self._days, self._add_up(sums.unionByName(counts, allowMissingColumns=True)))
 
     def current(self) -> DataFrame:
-        schema = extend((LINE[key] for key in self.keys), date=DateType(), **dict.fromkeys(SERIES, DoubleType()))
-        return latest_revisions(self.snapshot().read("days", schema), [*self.keys, "date"])
+        measures = dict.fromkeys([*_SUMMED, *self._counted], DoubleType())
+        changes = self.snapshot().read(self._days, extend((LINE[key] for key in self.keys), date=DateType(), **measures))
+        days = self._add_up(changes).withColumn("avg_unit_price", ratio("price_total", "line_count"))
+        return days.select(*self.keys, "date", *self.series)
 
 
 class DailyMarketSales(DailySales):
     """Revenue, units, lines, orders and customers per country and day."""
 
+    COUNTS = ("daily_quantity", "line_count", "daily_order_volume", "unique_customers")
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, ["country"])
+        super().__init__(spark, root, ["country"], ["daily_revenue", *self.COUNTS])
 
     def current(self) -> DataFrame:
-        counts = ("daily_quantity", "line_count", "daily_order_volume", "unique_customers")
-        return super().current().select("country", "date", "daily_revenue", *(F.col(n).cast("long") for n in counts))
+        return super().current().withColumns({name: F.col(name).cast("long") for name in self.COUNTS})
 
 
 class RevenueAlerts(IncrementalTable):
@@ -72,8 +98,7 @@ class RevenueAlerts(IncrementalTable):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         sales = add_revenue(sales_among(rows)).withColumn("threshold", F.lit(self.threshold).cast("double"))
-        admit(batch, "alerts", sales.where("revenue > threshold"))
+        admit(batch, _ALERT_LOG, sales.where("revenue > threshold"))
 
     def current(self) -> DataFrame:
-        schema = extend(LEDGER_LINE, threshold=DoubleType())
-        return self.snapshot().read("alerts", schema).select(*schema.names)
+        return self.snapshot().read(_ALERT_LOG, extend(LEDGER_LINE, threshold=DoubleType()))

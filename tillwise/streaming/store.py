@@ -4,69 +4,94 @@ Copies of a line can arrive weeks apart, so no watermark would ever let Spark dr
 of what has been seen therefore lives in Parquet, where a batch reads only the days it touches.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.operators.frames import literal_table
-from tillwise.schema import RECEIVED_LINE, extend
+from tillwise.schema import RECEIVED_LINE
 from tillwise.sources.storage import Location, escape_glob, existing
 
+# This many folders that each hold equally many batches are merged into one. A row is thus rewritten, and a
+# reader lists, a number of times that grows only with the logarithm of the number of batches.
+MERGED_AT_ONCE = 16
+
+
+@dataclass(frozen=True)
+class Part:
+    """One of the Parquet tables behind an incremental table.
+
+    Rows are kept in ``order`` within folders of ``partition_by``, so that lookups by those columns skip most of
+    them. ``combine`` shrinks the rows of several batches without changing what they add up to.
+    """
+
+    name: str
+    order: Sequence[str]
+    partition_by: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables under ``root`` as the batches in ``batch_ids`` left them."""
+    """The parts under ``root`` after ``version`` batches: each one's folders, with the batches that each holds."""
 
     spark: SparkSession
     root: str
-    batch_ids: Sequence[str]
+    version: int
+    folders: Mapping[str, Mapping[str, int]]
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """All rows of ``table``, each with the ``batch`` that wrote it. Later batches sort later."""
-        path, stored = f"{self.root}/{table}", extend(schema, batch=StringType())
-        if not self.batch_ids or not Location(self.spark, path).exists():
-            return literal_table(self.spark, [], stored.toDDL())
-        finished = ", ".join(f"'{batch_id}'" for batch_id in self.batch_ids)
-        return self.spark.read.schema(stored).parquet(escape_glob(path)).where(f"batch IN ({finished})")
+    def read(self, part: Part, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``part``, or those in some of its folders."""
+        folders = self.folders.get(part.name, ()) if folders is None else folders
+        if not folders:
+            return literal_table(self.spark, [], schema.toDDL())
+        base = f"{self.root}/{part.name}"
+        paths = [escape_glob(f"{base}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).selectExpr(*schema.names)
 
 
-@dataclass(frozen=True)
 class Batch:
     """One attempt at a batch. What it appends is invisible until the whole batch has finished."""
 
-    before: Snapshot
-    id: str
-
-    def append(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Add ``rows`` to ``table`` and return them as stored."""
-        path = f"{self.before.root}/{table}/batch={self.id}"
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return self.before.spark.read.schema(rows.schema).parquet(escape_glob(path))
+    def __init__(self, before: Snapshot):
+        self.before = before
+        self.folders = {name: dict(folders) for name, folders in before.folders.items()}
 
+    def _write(self, part: Part, rows: DataFrame) -> str:
+        folder = f"batch={self.before.version:09d}-{uuid.uuid4().hex[:12]}"
+        ordered = rows.sortWithinPartitions(*part.partition_by, *part.order)
+        ordered.write.partitionBy(*part.partition_by).parquet(f"{self.before.root}/{part.name}/{folder}")
+        return folder
 
-def latest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of a table to which batches append corrected rows, the last row of each key."""
-    values = [name for name in revisions.columns if name not in (*keys, "batch")]
-    latest = revisions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-    return latest.select(*keys, "latest.*")
+    def append(self, part: Part, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``part`` and return them as stored."""
+        written, live, batches = self._write(part, rows), self.folders.setdefault(part.name, {}), 1
+        live[written] = batches
+        while len(alike := [folder for folder, held in live.items() if held == batches]) >= MERGED_AT_ONCE:
+            merged = part.combine(self.before.read(part, rows.schema, alike))
+            batches = sum(map(live.pop, alike))
+            live[self._write(part, merged.repartitionByRange(*part.partition_by, *part.order))] = batches
+        return self.before.read(part, rows.schema, [written])
 
 
 class IncrementalTable(ABC):
     """A table under the folder ``root``, with a single writer at a time.
 
-    A batch writes to folders of its own and then sets one marker, which publishes all of them. After
-    a stop, a batch without a marker is simply done again; nothing is ever overwritten or deleted.
+    A batch writes to folders of its own and then publishes a numbered file that names all folders in use.
+    After a stop, a batch without such a file is simply done again. No rows are ever overwritten or deleted;
+    folders that the last file does not name may be removed by hand once no reader needs them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._markers = Location(spark, f"{root}/_applied")
 
     @abstractmethod
     def update(self, batch: Batch, rows: DataFrame) -> None:
@@ -76,40 +101,57 @@ class IncrementalTable(ABC):
     def current(self) -> DataFrame:
         """The table after all finished batches."""
 
-    def _applied(self) -> dict[str, str]:
-        """The id of each finished batch, by its name."""
-        return {name: batch_id for batch_id, name in (marker.split("_", 1) for marker in self._markers.names())}
+    def _version_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_versions/{version:09d}.json")
+
+    def _claim_file(self, name: str) -> Location:
+        """Holds the version that the last attempt at the batch ``name`` was about to publish."""
+        return Location(self.spark, f"{self.root}/_claims/{quote(name, safe='')}")
+
+    def _is_finished(self, name: str) -> bool:
+        claim = self._claim_file(name)
+        claimed = self._version_file(int(claim.exists() and claim.read_text() or 0))
+        return claimed.exists() and json.loads(claimed.read_text())["batch"] == name
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, list(self._applied().values()))
+        """The last published version. Versions are numbered without gaps, so it is found without a listing."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._version_file(n).exists())
+        folders = json.loads(self._version_file(version).read_text())["folders"] if version else {}
+        return Snapshot(self.spark, self.root, version, folders)
 
     def apply(self, name: str, rows: DataFrame) -> None:
         """Take in ``rows`` as the batch ``name``, unless a batch of that name has finished."""
         self._run_once(name, lambda batch: self.update(batch, rows))
 
     def _run_once(self, name: str, write: Callable[[Batch], None]) -> None:
-        applied = self._applied()
-        if name in applied:
+        if self._is_finished(name):
             return
-        before = Snapshot(self.spark, self.root, list(applied.values()))
-        batch = Batch(before, f"{len(applied):09d}-{uuid.uuid4().hex[:12]}")
+        batch = Batch(self.snapshot())
         write(batch)
-        (self._markers / f"{batch.id}_{name}").touch()
+        version = batch.before.version + 1
+        self._claim_file(name).write_text(str(version))
+        self._version_file(version).publish_text(json.dumps({"batch": name, "folders": batch.folders}))
 
     def apply_deliveries(self, folder: str) -> None:
         """Take in each subfolder of raw lines in Parquet, in name order, skipping finished ones."""
         deliveries, reader = existing(self.spark, folder), self.spark.read.schema(RECEIVED_LINE)
-        finished = self._applied()
         for name in Location(self.spark, folder).names("[!_.]*"):
-            if name not in finished:
+            if not self._is_finished(name):
                 self.apply(name, reader.parquet(f"{deliveries}/{escape_glob(name)}"))
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take in a stream every ``interval``, or without one until it has caught up."""
+    def follow(self, stream: DataFrame, interval: str | None = None, progress: str | None = None) -> StreamingQuery:
+        """Take in a stream every ``interval``, or without one until it has caught up.
+
+        Spark keeps the stream's position in the folder ``progress``. With a new one its batch numbers start again,
+        so a batch is named by the stream's id too.
+        """
+
+        def take_in(rows: DataFrame, number: int) -> None:
+            self.apply(f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}", rows)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.apply(f"stream-{number}", rows))
-            .option("checkpointLocation", f"{self.root}/_stream")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(take_in).trigger(**trigger)
+        return writer.option("checkpointLocation", progress or f"{self.root}/_stream").start()
