@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from tests.comparison import assert_same_table, run_sql
 from tillwise.forecasting import evaluation, features
 from tillwise.forecasting.baseline import seasonal_naive, seasonal_naive_holdout
 from tillwise.forecasting.boosting import fit_boosting
-from tillwise.forecasting.features import EXTENDED_FEATURES, STANDARD_FEATURES
+from tillwise.forecasting.features import DAMPED_FEATURES, EXTENDED_FEATURES, STANDARD_FEATURES
 from tillwise.forecasting.recursion import history_features
 from tillwise.forecasting.trees import TreeGrower, TreeSettings
-from tillwise.operators.daily import BY_PRODUCT, SERIES, TARGETS, daily_series, target_values
+from tillwise.operators.daily import BY_PRODUCT, SERIES, TARGETS, daily_series, observed_days, target_values, with_avg_order_value
 from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import literal_table
 from tillwise.plans import forecast, product_forecast
+from tillwise.plans.rolling_backtest import run_rolling_backtest
 from tillwise.queries import forecasts as queries
 from tillwise.queries import shared_sql
 from tillwise.schema import TooLittleDataError
@@ -61,6 +64,15 @@ def test_training_and_forecasting_see_the_same_features(spark, feature_set):
     np.testing.assert_allclose(in_task, expected[len(feature_set.calendar) :], atol=1e-12)
 
 
+@pytest.mark.parametrize(("feature_set", "expected"), [(STANDARD_FEATURES, 8), (DAMPED_FEATURES, 2)])
+def test_the_order_value_of_a_predicted_quarter_of_an_order(spark, feature_set, expected):
+    history = np.tile([2, 0.25, 1, 1, 1, 1, 1], (1, 28, 1))
+    in_task = dict(zip(feature_set.names[len(feature_set.calendar) :], history_features(history, feature_set)[0]))
+    day = literal_table(spark, [(2.0, 0.25)], "daily_revenue double, daily_order_volume double")
+    in_sql = with_avg_order_value(day, feature_set.min_orders).first().avg_order_value
+    assert in_task["avg_order_value_lag_1"] == in_sql == expected
+
+
 @pytest.mark.parametrize(
     ("history", "expected"), [(range(1, 11), [4, 5, 6, 7, 8, 9, 10, 4, 5]), ([-1, 2], [0, 2, 0])]
 )
@@ -103,9 +115,9 @@ def daily(spark):
     return checkpoint(daily_series(ledger(spark, trading_days(70) + newcomers), BY_PRODUCT))
 
 
-@pytest.mark.parametrize("pool_rows", [20, 400])
-def test_each_day_is_predicted_from_the_days_predicted_before_it(daily, pool_rows):
-    models = fit_boosting(daily, BY_PRODUCT, settings=FEW_TREES, pool_rows=pool_rows)
+@pytest.mark.parametrize("series_per_pool", [1, 6])
+def test_each_day_is_predicted_from_the_days_predicted_before_it(daily, series_per_pool):
+    models = fit_boosting(daily, BY_PRODUCT, settings=FEW_TREES, series_per_pool=series_per_pool)
     future = checkpoint(models.forecast(daily, horizon=9).drop("held_back"))
     codes = {f"P{n}" for n in range(12)} | {"29 DAYS"}
     assert dict(rows_of(future.groupBy("stock_code").count())) == dict.fromkeys(codes, 9)
@@ -113,6 +125,18 @@ def test_each_day_is_predicted_from_the_days_predicted_before_it(daily, pool_row
     assert_same_table(future.toArrow(), replayed.toArrow())
 
 
+def test_new_products_leave_the_forecasts_of_full_pools_unchanged(spark):
+    def forecast_of(rows, build):
+        days = checkpoint(build(ledger(spark, [*rows, line(72, stock_code=None)]), BY_PRODUCT))
+        future = fit_boosting(days, BY_PRODUCT, settings=FEW_TREES, series_per_pool=4).forecast(days)
+        return rows_of(future.where("stock_code LIKE 'P%'"))
+
+    newcomers = [line(day, stock_code=f"NEW {n}", quantity=day) for n in range(50) for day in range(30 + n % 9, 70)]
+    before = forecast_of(trading_days(70), daily_series)
+    assert len(before) == 12 * 30
+    assert forecast_of(trading_days(70) + newcomers, observed_days) == before
+
+
 def test_held_back_days_never_influence_their_own_forecast(daily):
     inflation = F.when(F.col("date") > "2024-02-29", 50.0).otherwise(0.0)
     altered = daily.withColumns({name: F.col(name) + inflation for name in SERIES})
@@ -178,8 +202,46 @@ def test_boosting_fits_its_training_days_and_beats_their_mean_on_the_holdout(spa
         assert rmse(holdout.predicted - holdout.actual) <= 0.75 * rmse(train.actual.mean() - holdout.actual)
 
 
-def test_product_forecasts_add_up_to_a_plausible_week(spark, small_tables):
-    future = queries.product_recursive_forecast(spark, small_tables).toPandas()
+def test_boosting_fits_the_training_days_of_a_small_shop(spark, tables):
+    for _, train in queries.boosting_fit(spark, tables).where("phase = 'train'").toPandas().groupby("series"):
+        assert rmse(train.predicted - train.actual) ** 2 <= train.actual.var(ddof=0) / 2
+
+
+def test_the_extended_job_on_the_open_year(spark, small_tables, tmp_path):
+    sales = f"""SELECT *, quantity * price AS revenue FROM (SELECT DISTINCT {shared_sql.COLUMNS} FROM invoice_lines)
+        WHERE invoice_ts IS NOT NULL AND quantity > 0 AND price > 0 AND coalesce(invoice, '') NOT LIKE 'C%'"""
+    pq.write_table(run_sql(sales, small_tables), tmp_path / "ledger_lines.parquet")
+    details = queries.run_extended_forecast(spark, small_tables).toPandas()
+    assert_forecast_laws(details.assign(k="shop"), true_series(tmp_path))
+
+
+def test_the_rolling_backtest_refits_before_every_fold(spark, tables, tmp_path):
+    lines, daily = ledger_lines(spark, tables), true_series(tables)
+    job = run_rolling_backtest(lines, str(tmp_path), FEW_TREES)
+    details, wins = job["backtest_details"].toPandas().sort_values("date"), Counter()
+    assert set(details.fold) == set(range(1, (len(daily) - 29) // 30 + 1))
+    for (target, fold), rows in details.groupby(["target", "fold"]):
+        values, known = daily[target].to_numpy(), len(daily) - 30 * fold
+        assert set(rows.train_days) == {known}
+        np.testing.assert_allclose(rows.actual, values[known : known + 30])
+        np.testing.assert_allclose(rows.seasonal_naive, np.tile(values[known - 7 : known], 5)[:30])
+        misses = {name: rows[column] - rows.actual for name, column in forecast.MODEL_COLUMNS.items()}
+        winner = min(misses, key=lambda name: (round(rmse(misses[name]), 2), round(misses[name].abs().mean(), 2)))
+        assert set(rows.winner) == {winner}
+        wins[target, winner] += 1
+    assert Counter({row[:2]: row[2] for row in rows_of(job["backtest_wins"])}) == wins
+
+    compared = "target", "date", "gradient_boosting"
+    for fold in (1, 2):
+        known_lines = lines.where(F.to_date("invoice_ts") <= details[details.fold == fold].date.max())
+        holdout = forecast.run_forecast(known_lines, str(tmp_path), settings=FEW_TREES)["forecast_details"]
+        in_fold = job["backtest_details"].where(f"fold = {fold}")
+        assert rows_of(in_fold, *compared) == rows_of(holdout.where("phase = 'holdout'"), *compared)
+
+
+@pytest.mark.parametrize("query", [queries.product_recursive_forecast, queries.damped_product_forecast])
+def test_product_forecasts_add_up_to_a_plausible_week(spark, small_tables, query):
+    future = query(spark, small_tables).toPandas()
     daily = true_series(small_tables, shared_sql.PRODUCT).query("history_days > 28")
     assert dict(future.stock_code.value_counts()) == dict.fromkeys(daily.k, 30)
     assert np.isfinite(future[list(SERIES)]).all(axis=None) and (future[list(SERIES)] >= 0).all(axis=None)
@@ -187,9 +249,10 @@ def test_product_forecasts_add_up_to_a_plausible_week(spark, small_tables):
     assert 1 / 3 < first_week / (daily.query("age < 28").daily_revenue.sum() / 4) < 3
 
 
-def test_slow_sellers_do_not_run_away_and_beat_the_baseline_on_the_holdout(spark, small_tables):
+def test_damped_slow_sellers_do_not_run_away_and_beat_the_baseline_on_the_holdout(spark, small_tables):
     daily = checkpoint(daily_series(ledger_lines(spark, small_tables), BY_PRODUCT))
-    boosted = target_values(fit_boosting(daily, BY_PRODUCT, [30]).forecast(daily), BY_PRODUCT, "boosted")
+    future = fit_boosting(daily, BY_PRODUCT, [30], DAMPED_FEATURES).forecast(daily)
+    boosted = target_values(future, BY_PRODUCT, "boosted")
     days = seasonal_naive_holdout(daily, BY_PRODUCT).join(boosted, [*BY_PRODUCT, "target", "date"]).toPandas()
     for _, rows in days.groupby("target"):
         assert rmse(rows.boosted - rows.actual) < rmse(rows.forecast - rows.actual)

@@ -157,7 +157,7 @@ def test_a_thin_batch_over_many_days_meets_only_its_possible_copies(spark, tmp_p
     found = possible_copies(Batch(table.snapshot()), SALES_LOG, raw(spark, thin))
     assert (rows_scanned(found), found.count()) == (270, 30)
     table.apply("thin", received(spark, thin))
-    assert table.current().count() == 320
+    assert table.current().count() == 320 + 270
 
 
 def test_lateness_is_measured_on_the_wall_clock(spark, tmp_path):

@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import queries
+from tillwise.forecasting.features import DAMPED_FEATURES, STANDARD_FEATURES
 from tillwise.plans import all_stages, etl, exploration, forecast, intake, product_forecast, segmentation
+from tillwise.plans.rolling_backtest import run_rolling_backtest
 from tillwise.schema import LEDGER_COLUMNS
 from tillwise.session import is_local, session_builder
 from tillwise.sources.tables import write_table
@@ -62,7 +64,14 @@ def _forecast(spark: SparkSession, options: Options) -> DataFrame:
 def _forecast_products(spark: SparkSession, options: Options) -> DataFrame:
     """Forecast all seven daily series of every product."""
     lines = _clean_lines(spark, options, forecast.REQUIRED_COLUMNS)
-    return product_forecast.forecast_products(lines, options.output)["product_forecast"]
+    features = DAMPED_FEATURES if options.damped else STANDARD_FEATURES
+    return product_forecast.forecast_products(lines, options.output, features=features)["product_forecast"]
+
+
+def _rolling_backtest(spark: SparkSession, options: Options) -> DataFrame:
+    """Refit both forecasters before every 30-day window and count which wins."""
+    lines = _clean_lines(spark, options, forecast.REQUIRED_COLUMNS)
+    return run_rolling_backtest(lines, options.output)["backtest_wins"]
 
 
 def _backtest(spark: SparkSession, options: Options) -> DataFrame:
@@ -146,8 +155,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("etl", _etl)
     explore, segment, predict = add("explore", _explore), add("segment", _segment), add("forecast", _forecast)
-    by_product = add("forecast-products", _forecast_products), add("backtest", _backtest)
-    for command in (explore, segment, predict, *by_product):
+    by_product = add("forecast-products", _forecast_products)
+    by_product.add_argument("--damped", action="store_true", help="keep the later weeks of slow sellers down")
+    backtests = add("backtest", _backtest), add("rolling-backtest", _rolling_backtest)
+    for command in (explore, segment, predict, by_product, *backtests):
         command.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the input")
     scope = predict.add_mutually_exclusive_group()
     scope.add_argument("--by", choices=["country", "stock_code"], help="forecast each value of this column")

@@ -78,6 +78,11 @@ def sales_lines(raw: DataFrame) -> DataFrame:
     return drop_duplicates(raw.where(is_sale()))
 
 
+def sales_with_guests(raw: DataFrame) -> DataFrame:
+    """Distinct, uncancelled lines with positive amounts, with or without a customer, and their revenue."""
+    return add_revenue(drop_duplicates(keep_positive(drop_cancellations(raw))))
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The clean table: sales lines inside the quantity and price fences, with derived columns.
 

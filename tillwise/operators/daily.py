@@ -40,6 +40,12 @@ def last_sale_date(lines: DataFrame) -> Column:
     return overall(lines, F.to_date(F.max("invoice_ts")))
 
 
+def recent_lines(lines: DataFrame, days: int) -> DataFrame:
+    """The lines of the last ``days`` dates. The first of them is fetched, so that the filter reaches the scan."""
+    first_date = lines.agg(F.date_sub(F.to_date(F.max("invoice_ts")), days - 1)).first()[0]
+    return lines.where(F.col("invoice_ts") >= F.lit(first_date).cast("timestamp_ntz"))
+
+
 def dated_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The lines that have a time and all ``keys``, with their ``date`` and a normalized stock code."""
     code = normalize_id("stock_code")
@@ -83,6 +89,12 @@ def daily_series(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return fill_calendar(daily_totals(lines, keys), keys, last_sale_date(lines) if keys else None)
 
 
+def observed_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``daily_totals``, and a row without keys or measures that marks the last date of all lines."""
+    end = lines.agg(F.to_date(F.max("invoice_ts")).alias("date"))
+    return daily_totals(lines, keys).unionByName(end, allowMissingColumns=True)
+
+
 def series_spans(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the ``first_date``, ``last_date`` and number of days of its series (``history_days``)."""
     first_sales = lines.groupBy(*dict.fromkeys([*keys, "stock_code"])).agg(F.min("invoice_ts").alias("invoice_ts"))
@@ -101,18 +113,15 @@ def recent_series(lines: DataFrame, keys: Sequence[str], days: int) -> DataFrame
         f"explode(sequence(greatest(first_date, date_sub(last_date, {days - 1})), last_date)) AS date",
         "history_days",
     )
-    recent = lines.where(F.datediff(last_sale_date(lines), F.to_date("invoice_ts")) < days)
-    return calendar.join(daily_totals(recent, keys), [*keys, "date"], "left").fillna(0.0, list(SERIES))
-
+    observed = daily_totals(recent_lines(lines, days), keys)
+    return calendar.join(observed, [*keys, "date"], "left").fillna(0.0, list(SERIES))
 
-def with_avg_order_value(daily: DataFrame) -> DataFrame:
-    """Add revenue per order, or 0 without orders.
 
-    A predicted tenth of an order counts as one. It stands for a day that is mostly empty, and giving
-    that a full order's value would let slow sellers pass for daily ones until their forecasts run away.
-    """
-    per_order = F.expr("if(daily_order_volume > 0, daily_revenue / greatest(daily_order_volume, 1), 0D)")
-    return daily.withColumn("avg_order_value", per_order)
+def with_avg_order_value(daily: DataFrame, min_orders: float = 0.0) -> DataFrame:
+    """Add revenue per order, or 0 without orders. Fewer orders than ``min_orders`` count as that many."""
+    orders = F.col("daily_order_volume")
+    per_order = F.col("daily_revenue") / F.greatest(orders, F.lit(min_orders))
+    return daily.withColumn("avg_order_value", F.when(orders > 0, per_order).otherwise(0.0))
 
 
 def target_values(daily: DataFrame, keys: Sequence[str] = (), value: str = "value") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.forecasting import evaluation
@@ -24,6 +24,11 @@ BASELINE = "Seasonal Naive"
 MODEL_COLUMNS = {BASELINE: "seasonal_naive", "Gradient Boosting": "gradient_boosting"}
 
 
+def per_model() -> Column:
+    """Generator of a ``model`` and its ``forecast`` from each of the models' columns."""
+    return rows_from(*({"model": F.lit(name), "forecast": F.col(at)} for name, at in MODEL_COLUMNS.items()))
+
+
 def require_history(daily: DataFrame) -> DataFrame:
     """Store the shop's one daily series, or raise if it is too short for a holdout."""
     stored = checkpoint(daily)
@@ -73,8 +78,7 @@ def _test_and_publish(
     daily: DataFrame, output: str, keys: Sequence[str], features: FeatureSet, settings: TreeSettings
 ) -> Tables:
     predictions = checkpoint(_predictions(daily, keys, features, settings))
-    per_model = rows_from(*({"model": F.lit(name), "forecast": F.col(at)} for name, at in MODEL_COLUMNS.items()))
-    forecasts = predictions.select(*keys, "target", "date", "phase", "actual", per_model)
+    forecasts = predictions.select(*keys, "target", "date", "phase", "actual", per_model())
     series = [*keys, "target"]
 
     metrics = evaluation.forecast_metrics(forecasts.where("phase = 'holdout'"), [*series, "model"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import daily, daily_mix
-from tillwise.operators.cleaning import add_revenue, drop_cancellations, drop_duplicates, keep_positive
+from tillwise.operators.cleaning import sales_with_guests
 from tillwise.operators.daily import BY_COUNTRY, BY_PRODUCT, SERIES, daily_series
 from tillwise.queries import shared_sql as sql
 from tillwise.sources.tables import invoice_lines, ledger_lines
@@ -85,8 +85,7 @@ SMOOTHED_CORRELATION_SQL = f"""
 
 def daily_line_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest share, active hours, line and order sizes and day parts, on raw sales with guests kept."""
-    sales = drop_duplicates(keep_positive(drop_cancellations(invoice_lines(spark, data_dir))))
-    return daily_mix.daily_line_mix(add_revenue(sales))
+    return daily_mix.daily_line_mix(sales_with_guests(invoice_lines(spark, data_dir)))
 
 
 DAILY_LINE_MIX_SQL = f"""
