@@ -119,17 +119,24 @@ def ward(points: np.ndarray, groups: list[list[int]], until: int = 1) -> tuple[l
 
 
 def ward_sum_of_squares(points: np.ndarray, clusters: int) -> float:
-    """Within-cluster sum of squares of the exact Ward cut, by Lance-Williams updates of all distances."""
-    cost, sizes, total = distances(points, points) ** 2 / 2, np.ones(len(points)), 0.0
+    """Within-cluster sum of squares of the exact Ward cut, by Lance-Williams updates of all distances.
+
+    Clusters that are each other's nearest may be merged in any order; the cheapest merges make the cut.
+    """
+    cost, sizes, paid, chain = distances(points, points).T ** 2 / 2, np.ones(len(points)), [], [0]
     np.fill_diagonal(cost, np.inf)
-    for _ in range(len(points) - clusters):
-        a, b = np.unravel_index(cost.argmin(), cost.shape)
-        total += cost[a, b]
+    while len(paid) < len(points) - 1:
+        if len(chain) < 2 or cost[chain[-1]].min() < cost[chain[-1], chain[-2]]:
+            chain.append(cost[chain[-1]].argmin())
+            continue
+        a, b = chain.pop(), chain.pop()
+        paid.append(cost[a, b])
         merged = (sizes + sizes[a]) * cost[a] + (sizes + sizes[b]) * cost[b] - sizes * cost[a, b]
         cost[a] = cost[:, a] = merged / (sizes + sizes[a] + sizes[b])
         cost[b] = cost[:, b] = np.inf
         sizes[a] += sizes[b]
-    return total
+        chain = chain or [a]
+    return sum(sorted(paid)[: len(points) - clusters])
 
 
 def adjusted_rand(a, b) -> float:

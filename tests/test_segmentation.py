@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,24 +9,27 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.builders import data_folder, ledger, line, rows_of
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tillwise.operators.frames import literal_table
 from tillwise.operators.markets import COUNTRY_FEATURES
 from tillwise.operators.products import STOP_WORDS
 from tillwise.plans import segmentation
 from tillwise.queries import segments as queries
 from tillwise.queries import shared_sql
+from tillwise.queries.cleaning import VALIDATE_CLEAN_OUTPUT_SQL
 from tillwise.queries.customers import RAW_TO_CUSTOMER_RFM_SQL
+from tillwise.segmentation import kmeans
 from tillwise.segmentation.kmeans import fit_kmeans
 from tillwise.segmentation.labelings import adjusted_rand
 from tillwise.segmentation.scaling import standardize
 from tillwise.segmentation.silhouette import silhouette_by_label
 from tillwise.segmentation.summary import summarize
-from tillwise.segmentation.ward import WardTree, ward_merges
+from tillwise.segmentation.ward import MAX_HIDDEN_SHARE, WardTree, ward_merges
 from tillwise.sources.tables import ledger_lines
 
 RFM = ["recency", "frequency", "monetary"]
 XYZ = ["x", "y", "z"]
+COARSE = 0.5
 
 
 def entities(data_dir: str, kind: str) -> tuple[pd.DataFrame, np.ndarray]:
@@ -100,11 +104,11 @@ def points(spark, values):
 
 @pytest.fixture(scope="module")
 def summary(points):
-    return summarize(points, XYZ, target_cells=400)
+    return summarize(points, XYZ, width=COARSE)
 
 
 def test_the_summary_is_bounded_and_covers_every_point(summary):
-    assert not summary.is_exact
+    assert summary.hidden_squares > 0
     assert 100 < len(summary) < 450
     assert summary.weights.sum() == 1200
 
@@ -118,9 +122,23 @@ def test_kmeans_is_refined_on_all_points(points, summary, values):
         assert fit.wcss <= 1.03 * brute_force.best_kmeans_sum(values, k)
 
 
+def test_kmeans_that_does_not_converge_says_so(points, summary, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_kmeans(points, summary, [7])
+
+
+def test_the_grid_follows_the_shape_of_the_data_and_not_its_size(points):
+    tree = WardTree.grow(points, XYZ)
+    tenfold = WardTree.grow(points.selectExpr("*", "explode(sequence(1, 10))"), XYZ)
+    squeezed = WardTree.grow(points.selectExpr(*(f"if(id < 3, 20, {name} / 50) AS {name}" for name in XYZ)), XYZ)
+    assert tenfold.summary.width == tree.summary.width > squeezed.summary.width
+    assert max(tree.hidden_share, squeezed.hidden_share) <= MAX_HIDDEN_SHARE
+
+
 def test_kmeans_does_not_depend_on_partitioning(points, summary):
     moved = points.repartition(7)
-    again = fit_kmeans(moved, summarize(moved, XYZ, target_cells=400), [4])[4]
+    again = fit_kmeans(moved, summarize(moved, XYZ, width=COARSE), [4])[4]
     np.testing.assert_allclose(again.centres, fit_kmeans(points, summary, [4])[4].centres, atol=1e-12)
 
 
@@ -134,7 +152,7 @@ def test_silhouette_stays_near_the_exact_score(points, values):
     labeled = points.selectExpr("*", "CASE WHEN id < 2 THEN 9 ELSE int(x > 0) + int(y > 1) END AS label")
     labels = by_key(labeled).label
     exact = pd.Series(brute_force.silhouettes(values, labels))
-    scores = by_key(silhouette_by_label(labeled, XYZ, "label", target_cells=400))
+    scores = by_key(silhouette_by_label(labeled, XYZ, "label", width=COARSE))
     np.testing.assert_allclose(scores.silhouette, exact.groupby(labels).mean(), atol=0.01)
     np.testing.assert_allclose(scores.overall_silhouette, exact.mean(), atol=0.01)
 
@@ -172,6 +190,53 @@ def test_segments_are_named_by_their_profiles(job):
     assert ("Core Market", "United Kingdom") in rows_of(job["country_profiles"], "segment", "countries")
 
 
+def test_the_input_quality_is_that_of_the_ledger(job, tables):
+    assert_same_table(job["input_quality"].toArrow(), run_sql(VALIDATE_CLEAN_OUTPUT_SQL, tables))
+
+
+@pytest.mark.parametrize(("kind", "k"), [("customer", 4), ("country", 3)])
+def test_ward_profiles_and_agreement_describe_the_written_labels(job, tables, kind, k):
+    table, points = entities(tables, kind)
+    labels = by_key(job[f"{kind}_segments"].where("NOT is_outlier"))
+    assert brute_force.sum_of_squares(points, labels.ward_cluster) <= 1.1 * brute_force.ward_sum_of_squares(points, k)
+    expected = brute_force.adjusted_rand(labels.cluster, labels.ward_cluster)
+    assert job[f"{kind}_ward_agreement"].first().adjusted_rand == pytest.approx(expected)
+    profiles, features = by_key(job[f"{kind}_ward_profiles"]), RFM if kind == "customer" else list(COUNTRY_FEATURES)
+    assert list(profiles.members) == list(np.bincount(labels.ward_cluster))
+    np.testing.assert_allclose(profiles.filter(like="mean_"), table[features].groupby(labels.ward_cluster).mean())
+
+
+def test_each_entity_takes_its_chosen_k(spark, tables):
+    members = queries.segment_with_chosen_k(spark, tables).toPandas()
+    assert list(members.cluster.isna()) == list(members.is_outlier)
+    for kind, k in [("customer", 5), ("product", 4), ("country", 2)]:
+        table, points = entities(tables, kind)
+        own = members[(members.entity == kind) & ~members.is_outlier].set_index("member")
+        labels = own.cluster[table.iloc[:, 0].astype(str)]
+        assert (len(own), set(own.k), set(labels)) == (len(table), {k}, set(range(k)))
+        assert brute_force.sum_of_squares(points, labels) <= 1.02 * brute_force.best_kmeans_sum(points, k)
+
+
+def test_segment_sales_follow_the_three_jobs(spark, tables, job):
+    lines, segments = pd.read_parquet(f"{tables}/ledger_lines.parquet"), []
+    for kind, key in [("customer", "customer_id"), ("product", "description"), ("country", "country")]:
+        names = dict(rows_of(job[f"{kind}_segments"].fillna("Outlier", "segment"), key, "segment"))
+        segments.append(lines[key].map(names).fillna("Unknown"))
+    months = lines.invoice_ts.map(lambda time: time.date().replace(day=1))
+    assert rows_of(queries.segment_sales_report(spark, tables)) == [
+        (*key, len(own), own.quantity.sum(), pytest.approx(own.revenue.sum()), *own[["invoice", "customer_id"]].nunique())
+        for key, own in lines.groupby([months, *segments])
+    ]
+
+
+def test_country_cluster_agreement(spark, tables, job):
+    labels = by_key(queries.country_cluster_agreement(spark, tables))
+    assert partition(labels.kmeans_cluster) == partition(by_key(job["country_segments"]).cluster)
+    listed = rows_of(queries.country_ward_members(spark, tables), "cluster", "countries")
+    assert list(labels.groupby("ward_cluster").country.agg(", ".join).items()) == listed
+    np.testing.assert_allclose(labels.adjusted_rand, brute_force.adjusted_rand(labels.kmeans_cluster, labels.ward_cluster))
+
+
 def test_outliers_are_listed_and_have_no_segment(job):
     outliers = job["customer_segments"].where("is_outlier")
     assert set(rows_of(outliers, "cluster", "segment", "pc1")) == {(None, None, None)}
@@ -217,10 +282,8 @@ def test_no_entities_give_no_segments(spark, tmp_path):
     assert tables["country_profiles"].isEmpty()
 
 
-@pytest.mark.parametrize(("kind", "largest_scored"), [("customer", 9), ("product", 9), ("country", 10)])
-def test_k_sweep(spark, tables, kind, largest_scored):
-    _, points = entities(tables, kind)
-    sweep = getattr(queries, f"{kind}_k_sweep")(spark, tables).toPandas().sort_values(["k", "cluster"])
+def assert_is_sweep_of(points: np.ndarray, frame, largest_scored: int, silhouette_error: float) -> None:
+    sweep = frame.toPandas().sort_values(["k", "cluster"])
     assert list(sweep.k.unique()) == list(range(1, 11))
     for k, clusters in sweep.groupby("k"):
         gaps = brute_force.distances(points, clusters.filter(like="centre_").to_numpy())
@@ -229,10 +292,49 @@ def test_k_sweep(spark, tables, kind, largest_scored):
         np.testing.assert_allclose(clusters.wcss, (gaps.min(axis=1) ** 2).sum())
         assert clusters.wcss.max() <= 1.05 * brute_force.best_kmeans_sum(points, k)
         expected = brute_force.silhouettes(points, labels).mean() if 2 <= k <= largest_scored else np.nan
-        np.testing.assert_allclose(clusters.silhouette, expected)
+        np.testing.assert_allclose(clusters.silhouette, expected, atol=silhouette_error)
     assert set(sweep[sweep.is_best].k) == {sweep.k[sweep.silhouette.idxmax()]}
 
 
+@pytest.fixture
+def without_grid(monkeypatch):
+    for name in ("CUSTOMERS", "PRODUCTS"):
+        monkeypatch.setattr(queries, name, replace(getattr(queries, name), max_hidden_share=0.0))
+
+
+SWEEPS = [("customer", 9), ("product", 9), ("country", 10)]
+
+
+@pytest.mark.parametrize(("kind", "largest_scored"), SWEEPS)
+def test_k_sweep_is_exact_without_a_grid(spark, tables, without_grid, kind, largest_scored):
+    sweep = getattr(queries, f"{kind}_k_sweep")(spark, tables)
+    assert_is_sweep_of(entities(tables, kind)[1], sweep, largest_scored, silhouette_error=0)
+
+
+@pytest.mark.parametrize(("kind", "largest_scored"), SWEEPS)
+def test_the_jobs_write_their_sweeps(job, tables, kind, largest_scored):
+    assert_is_sweep_of(entities(tables, kind)[1], job[f"{kind}_k_sweep"], largest_scored, silhouette_error=0.002)
+
+
+@pytest.mark.parametrize("kind", ["customer", "product"])
+def test_k_sweep_of_many_entities(spark, large_tables, kind):
+    sweep = getattr(queries, f"{kind}_k_sweep")(spark, large_tables)
+    assert_is_sweep_of(entities(large_tables, kind)[1], sweep, largest_scored=9, silhouette_error=0.002)
+
+
+@pytest.mark.parametrize("folder", ["small_tables", "tables", "large_tables"])
+def test_ward_clusters_are_near_the_exact_ones_at_every_size(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    _, points = entities(data_dir, "customer")
+    labels = by_key(queries.customer_ward_clusters(spark, data_dir))
+    assert set(labels.leaf) == set(range(40))
+    assert brute_force.sum_of_squares(points, labels.leaf) <= 1.1 * brute_force.ward_sum_of_squares(points, 40)
+    assert partition(labels.cluster) == brute_force.ward(points, partition(labels.leaf), until=4)[1]
+    grids = queries.clustering_grids(spark, data_dir).toPandas().set_index("entity")
+    assert (grids.members["customer"], grids.cell_width["country"]) == (len(points), 0)
+    assert grids.lost_leaf_variance_share.between(grids.lost_variance_share, MAX_HIDDEN_SHARE).all()
+
+
 @pytest.mark.parametrize("kind", ["customer", "product", "country"])
 def test_projection_matches_a_singular_value_decomposition(spark, tables, kind):
     _, points = entities(tables, kind)
@@ -243,7 +345,7 @@ def test_projection_matches_a_singular_value_decomposition(spark, tables, kind):
         np.testing.assert_allclose(projected[f"explained_{rank}"], singular[rank - 1] ** 2 / (singular**2).sum())
 
 
-def test_customer_ward_clusters_and_dendrogram(spark, tables):
+def test_customer_ward_clusters_and_dendrogram_are_exact_without_a_grid(spark, tables, without_grid):
     _, points = entities(tables, "customer")
     labels = by_key(queries.customer_ward_clusters(spark, tables))
     assert brute_force.sum_of_squares(points, labels.leaf) == pytest.approx(brute_force.ward_sum_of_squares(points, 40))

@@ -14,6 +14,7 @@ from tillwise.forecasting.features import DAMPED_FEATURES, STANDARD_FEATURES
 from tillwise.plans import all_stages, etl, exploration, forecast, intake, product_forecast, segmentation
 from tillwise.plans.rolling_backtest import run_rolling_backtest
 from tillwise.schema import LEDGER_COLUMNS
+from tillwise.segmentation.entities import ENTITIES
 from tillwise.session import is_local, session_builder
 from tillwise.sources.tables import write_table
 from tillwise.streaming.customers import CustomerRfm
@@ -48,7 +49,8 @@ def _explore(spark: SparkSession, options: Options) -> DataFrame:
 
 def _segment(spark: SparkSession, options: Options) -> DataFrame:
     """Segment the customers, products and countries of clean lines."""
-    return segmentation.run_segmentation(_clean_lines(spark, options), options.output)["segment_profiles"]
+    chosen = options.customer_k, options.product_k, options.country_k
+    return segmentation.run_segmentation(_clean_lines(spark, options), options.output, *chosen)["segment_profiles"]
 
 
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
@@ -160,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     backtests = add("backtest", _backtest), add("rolling-backtest", _rolling_backtest)
     for command in (explore, segment, predict, by_product, *backtests):
         command.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the input")
+    for entity in ENTITIES:
+        segment.add_argument(f"--{entity.name}-k", type=int, default=entity.k, help="clusters (default: %(default)s)")
     scope = predict.add_mutually_exclusive_group()
     scope.add_argument("--by", choices=["country", "stock_code"], help="forecast each value of this column")
     scope.add_argument("--extended", action="store_true", help="model 23 daily series instead of 7")

@@ -6,19 +6,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.daily import last_sale_date
+from tillwise.functions.calendar import month_start
+from tillwise.functions.numeric import stable_sum
+from tillwise.operators.daily import recent_lines
 from tillwise.operators.products import group_keywords
 from tillwise.operators.quality import validate_output
-from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, PRODUCTS, Entity, FeatureSpace
+from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, ENTITIES, PRODUCTS, Entity, FeatureSpace
 from tillwise.segmentation.kmeans import fit_kmeans
 from tillwise.segmentation.labelings import adjusted_rand, cluster_profile, member_list
 from tillwise.segmentation.model import SegmentModel
 from tillwise.segmentation.pca import principal_components
 from tillwise.segmentation.sweep import k_sweep, swept_ks
-from tillwise.segmentation.ward import WardTree
+from tillwise.segmentation.ward import DENDROGRAM_LEAVES
+from tillwise.session import concurrently
+from tillwise.sources.storage import stored
 from tillwise.sources.tables import Tables, side_by_side, write_table, write_tables
 
-DENDROGRAM_LEAVES = 40
 SEGMENT = ("cluster", "segment")
 
 
@@ -26,80 +29,87 @@ def _write(entity: Entity, tables: Tables, output: str) -> Tables:
     return write_tables({f"{entity.name}_{name}": table for name, table in tables.items()}, output)
 
 
-def _ward_reports(space: FeatureSpace, tree: WardTree, segments: DataFrame) -> Tables:
-    entity, agreement = space.entity, adjusted_rand(segments, "cluster", "ward_cluster")
+def _ward_reports(space: FeatureSpace, segments: DataFrame) -> Tables:
+    entity, tree = space.entity, space.tree
     return {
-        "ward_agreement": agreement.withColumn("is_exact_tree", F.lit(space.summary.is_exact)),
+        "ward_agreement": adjusted_rand(segments, "cluster", "ward_cluster"),
         "ward_profiles": cluster_profile(segments, ["ward_cluster"], entity.features),
         "dendrogram": tree.dendrogram(segments.sparkSession, entity.features, DENDROGRAM_LEAVES, entity.k),
     }
 
 
 def _segment(
-    space: FeatureSpace, output: str, cross_check: bool, further_reports: Callable[[DataFrame], Tables]
+    lines: DataFrame, entity: Entity, output: str, cross_check: bool, further_reports: Callable[[DataFrame], Tables]
 ) -> Tables:
     """Fit, assign and profile one kind of entity. Table names start with the entity's name."""
-    entity, spark, ks = space.entity, space.points.sparkSession, swept_ks(space.summary)
+    spark, space = lines.sparkSession, FeatureSpace(lines, entity)
+    ks = swept_ks(space.summary)
     fits = fit_kmeans(space.points, space.summary, sorted({*ks, entity.k}))
     model = SegmentModel.from_clusters(space, fits[entity.k])
 
     def judge_k() -> Tables:
-        sweep = k_sweep(space.points, {k: fits[k] for k in ks}, entity.features, entity.largest_scored_k)
-        return _write(entity, {"k_sweep": sweep, "model": model.to_frame(spark)}, output)
+        sweep = k_sweep(space.points, space.summary, {k: fits[k] for k in ks}, entity.features, entity.largest_scored_k)
+        tables = {"k_sweep": sweep, "model": model.to_frame(spark), "grid": space.tree.accuracy(spark)}
+        return _write(entity, tables, output)
 
     def assign() -> Tables:
         labeled = model.score(space.points).select(*space.points.columns, *SEGMENT)
         labeled = labeled.withColumns(principal_components(space.points, space.axes))
-        tree = WardTree(space.summary) if cross_check else None
-        if tree:
-            labeled = tree.label(labeled, ward_cluster=entity.k)
+        if cross_check:
+            labeled = space.tree.label(labeled, ward_cluster=entity.k)
         everyone = labeled.unionByName(space.table.where("is_outlier"), allowMissingColumns=True)
         segments = write_table(everyone, output, f"{entity.name}_segments")
 
         reports = {"profiles": cluster_profile(segments, SEGMENT, entity.features)} | further_reports(segments)
-        if tree:
-            reports |= _ward_reports(space, tree, segments)
+        if cross_check:
+            reports |= _ward_reports(space, segments)
         return {f"{entity.name}_segments": segments} | _write(entity, reports, output)
 
     return side_by_side(spark, assign, judge_k)
 
 
-def segment_customers(lines: DataFrame, output: str) -> Tables:
-    """Four segments by recency, frequency and spend, without outliers and checked against Ward's."""
+def segment_customers(lines: DataFrame, output: str, k: int | None = None) -> Tables:
+    """Four or ``k`` segments by recency, frequency and spend, without outliers and checked against Ward's."""
 
     def set_aside(segments: DataFrame) -> Tables:
         return {"outliers": segments.where("is_outlier").select(CUSTOMERS.key, *CUSTOMERS.features)}
 
     return side_by_side(
         lines.sparkSession,
-        lambda: _segment(FeatureSpace(lines, CUSTOMERS), output, cross_check=True, further_reports=set_aside),
+        lambda: _segment(lines, CUSTOMERS.with_k(k), output, cross_check=True, further_reports=set_aside),
         lambda: write_tables({"input_quality": validate_output(lines)}, output),
     )
 
 
-def segment_products(lines: DataFrame, output: str) -> Tables:
-    """Three demand segments of product descriptions, and the words typical of each."""
+def segment_products(lines: DataFrame, output: str, k: int | None = None) -> Tables:
+    """Three or ``k`` demand segments of product descriptions, and the words typical of each."""
 
     def keywords(segments: DataFrame) -> Tables:
         return {"keywords": group_keywords(segments, "segment")}
 
-    return _segment(FeatureSpace(lines, PRODUCTS), output, cross_check=False, further_reports=keywords)
+    return _segment(lines, PRODUCTS.with_k(k), output, cross_check=False, further_reports=keywords)
 
 
-def segment_countries(lines: DataFrame, output: str) -> Tables:
-    """Three market segments by six service features, with member lists and checked against Ward's."""
+def segment_countries(lines: DataFrame, output: str, k: int | None = None) -> Tables:
+    """Three or ``k`` market segments by six service features, with member lists and checked against Ward's."""
 
     def listed_profiles(segments: DataFrame) -> Tables:
         members = member_list("country").alias("countries")
         return {"profiles": cluster_profile(segments, SEGMENT, COUNTRIES.features, members)}
 
-    return _segment(FeatureSpace(lines, COUNTRIES), output, cross_check=True, further_reports=listed_profiles)
+    return _segment(lines, COUNTRIES.with_k(k), output, cross_check=True, further_reports=listed_profiles)
 
 
-def run_segmentation(lines: DataFrame, output: str) -> Tables:
+def run_segmentation(
+    lines: DataFrame,
+    output: str,
+    customer_k: int | None = None,
+    product_k: int | None = None,
+    country_k: int | None = None,
+) -> Tables:
     """All three segmentations side by side, and their profiles together as ``segment_profiles``."""
-    jobs = [partial(job, lines, output) for job in (segment_customers, segment_products, segment_countries)]
-    tables = side_by_side(lines.sparkSession, *jobs)
+    jobs = {segment_customers: customer_k, segment_products: product_k, segment_countries: country_k}
+    tables = side_by_side(lines.sparkSession, *(partial(job, lines, output, k) for job, k in jobs.items()))
     orders_and_revenue = {
         "customer": ("frequency", "monetary"),
         "product": ("frequency", "monetary"),
@@ -115,10 +125,38 @@ def run_segmentation(lines: DataFrame, output: str) -> Tables:
     return tables | write_tables({"segment_profiles": reduce(DataFrame.union, profiles)}, output)
 
 
+def _segment_names(lines: DataFrame, entity: Entity) -> DataFrame:
+    """A stored table of each entity's key and ``<entity>_segment``."""
+    space, column = FeatureSpace(lines, entity), f"{entity.name}_segment"
+    named = SegmentModel.fit(space).score(space.points).select(entity.key, F.col("segment").alias(column))
+    return stored(named.union(space.table.where("is_outlier").select(entity.key, F.lit("Outlier"))), column)
+
+
+def sales_by_segment(lines: DataFrame) -> DataFrame:
+    """Monthly sales per combination of customer, product and country segment; ``Unknown`` stands for a null key.
+
+    Spark broadcasts the names while they are few. Beyond that, adaptive execution splits the busiest keys.
+    """
+    labeled = lines
+    for names in concurrently(lines.sparkSession, *(partial(_segment_names, lines, entity) for entity in ENTITIES)):
+        labeled = labeled.join(names, names.columns[0], "left")
+    segments = [f"{entity.name}_segment" for entity in ENTITIES]
+    return (
+        labeled.fillna("Unknown", segments)
+        .groupBy(month_start("invoice_ts").alias("month_start"), *segments)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            stable_sum("revenue").alias("revenue"),
+            F.count_distinct("invoice").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+
+
 def learn_customer_segments(lines: DataFrame, output: str, days: int = 365) -> DataFrame:
     """Fit the customer segments on the last ``days`` dates of ``lines``; store and return the model."""
-    recent = lines.where(F.datediff(last_sale_date(lines), F.to_date("invoice_ts")) < days)
-    model = SegmentModel.fit(FeatureSpace(recent, CUSTOMERS))
+    model = SegmentModel.fit(FeatureSpace(recent_lines(lines, days), CUSTOMERS))
     return write_table(model.to_frame(lines.sparkSession), output, "customer_model")
 
 

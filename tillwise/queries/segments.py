@@ -1,15 +1,26 @@
 """Segments of customers, products and markets, and checks on them."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.products import group_keywords
 from tillwise.operators.rfm import RFM
 from tillwise.plans import segmentation
-from tillwise.plans.segmentation import DENDROGRAM_LEAVES, SEGMENT
+from tillwise.plans.segmentation import SEGMENT
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.customers import raw_to_customer_rfm
-from tillwise.segmentation.entities import COUNTRIES, CUSTOMERS, PRODUCTS, Entity, FeatureSpace, customer_features
+from tillwise.segmentation.entities import (
+    COUNTRIES,
+    CUSTOMERS,
+    ENTITIES,
+    PRODUCTS,
+    Entity,
+    FeatureSpace,
+    customer_features,
+)
 from tillwise.segmentation.kmeans import fit_kmeans
 from tillwise.segmentation.labelings import adjusted_rand, cluster_profile, member_list
 from tillwise.segmentation.model import SegmentModel
@@ -17,7 +28,7 @@ from tillwise.segmentation.pca import principal_components
 from tillwise.segmentation.silhouette import silhouette_by_label
 from tillwise.segmentation.summary import summarize
 from tillwise.segmentation.sweep import k_sweep, swept_ks
-from tillwise.segmentation.ward import WardTree
+from tillwise.segmentation.ward import DENDROGRAM_LEAVES, WardTree
 from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint, new_folder
 from tillwise.sources.tables import ledger_lines, read_table, write_table
@@ -51,6 +62,36 @@ def run_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["segment_profiles"]
 
 
+def segment_with_chosen_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's cluster when five are chosen for customers, four for products and two for countries."""
+    chosen = 5, 4, 2
+    tables = segmentation.run_segmentation(ledger_lines(spark, data_dir), new_folder(spark, "segments"), *chosen)
+    members = [
+        tables[f"{entity.name}_segments"].selectExpr(
+            f"'{entity.name}' AS entity", f"string({entity.key}) AS member", f"{k} AS k", "is_outlier", "cluster"
+        )
+        for entity, k in zip(ENTITIES, chosen)
+    ]
+    return reduce(DataFrame.union, members)
+
+
+def segment_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by customer segment, product demand segment and market segment."""
+    return segmentation.sales_by_segment(ledger_lines(spark, data_dir))
+
+
+def _per_entity(spark: SparkSession, data_dir: str, report: Callable[[FeatureSpace], DataFrame]) -> DataFrame:
+    def of(entity: Entity) -> DataFrame:
+        return report(_space(spark, data_dir, entity)).select(F.lit(entity.name).alias("entity"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(of, entity) for entity in ENTITIES)))
+
+
+def clustering_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity, the grid on which Ward's tree and the silhouettes rest, and the variance that it loses."""
+    return _per_entity(spark, data_dir, lambda space: space.tree.accuracy(spark))
+
+
 def product_segment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most frequent description words in each demand segment."""
     space = _space(spark, data_dir, PRODUCTS)
@@ -74,9 +115,32 @@ SCALED_CUSTOMER_FEATURES_SQL = f"""
     WINDOW peers AS (PARTITION BY is_outlier)"""
 
 
+def scaled_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every standardized feature of customers, products and countries is distributed."""
+    return _per_entity(spark, data_dir, FeatureSpace.describe_scaled)
+
+
+_CLUSTERED = {
+    CUSTOMERS: f"SELECT * FROM ({SCALED_CUSTOMER_FEATURES_SQL}) WHERE NOT is_outlier",
+    PRODUCTS: sql.rfm("description"),
+    COUNTRIES: sql.country_features("ledger_lines"),
+}
+_SCALED_VALUES = " UNION ALL ".join(
+    f"SELECT '{entity.name}' AS entity, '{name}' AS feature, {_z_score(name)} AS z FROM ({members}) WINDOW peers AS ()"
+    for entity, members in _CLUSTERED.items()
+    for name in entity.features
+)
+SCALED_FEATURE_SUMMARY_SQL = f"""
+    SELECT entity, feature, count(*) AS n, round_even(avg(z), 2) AS mean, round_even(stddev_samp(z), 2) AS sd,
+        round_even(min(z), 2) AS minimum, round_even(quantile_cont(z, 0.25), 2) AS q1,
+        round_even(quantile_cont(z, 0.5), 2) AS median, round_even(quantile_cont(z, 0.75), 2) AS q3,
+        round_even(max(z), 2) AS maximum
+    FROM ({_SCALED_VALUES}) GROUP BY 1, 2"""
+
+
 def _k_sweep(space: FeatureSpace) -> DataFrame:
     fits = fit_kmeans(space.points, space.summary, swept_ks(space.summary))
-    return k_sweep(space.points, fits, space.entity.features, space.entity.largest_scored_k)
+    return k_sweep(space.points, space.summary, fits, space.entity.features, space.entity.largest_scored_k)
 
 
 def customer_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +181,14 @@ def country_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's group when the Ward tree is cut at forty and at four; profiles are stored."""
     space = _space(spark, data_dir, CUSTOMERS)
-    labeled = WardTree(space.summary).label(space.points, leaf=DENDROGRAM_LEAVES, cluster=CUSTOMERS.k)
+    labeled = space.tree.label(space.points, leaf=DENDROGRAM_LEAVES, cluster=CUSTOMERS.k)
     write_table(cluster_profile(labeled, ["cluster"], RFM), new_folder(spark, "ward"), "customer_ward_profiles")
     return labeled.select("customer_id", "leaf", "cluster")
 
 
 def customer_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of the customers' Ward tree: forty groups, their merges and the cut for four clusters."""
-    tree = WardTree(_space(spark, data_dir, CUSTOMERS).summary)
-    return tree.dendrogram(spark, RFM, DENDROGRAM_LEAVES, CUSTOMERS.k)
+    return _space(spark, data_dir, CUSTOMERS).tree.dendrogram(spark, RFM, DENDROGRAM_LEAVES, CUSTOMERS.k)
 
 
 def _tree_of_single_countries(space: FeatureSpace) -> WardTree:
@@ -137,27 +200,44 @@ def country_ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_of_single_countries(_space(spark, data_dir, COUNTRIES)).linkage(spark)
 
 
+def _ward_markets(space: FeatureSpace) -> DataFrame:
+    """The countries with their ``ward_cluster``, numbered from 1 by falling mean revenue."""
+    labeled = _tree_of_single_countries(space).label(space.points, ward=COUNTRIES.k)
+    peers = Window.partitionBy("ward")
+    standing = F.struct(-F.avg("revenue").over(peers), F.min("country").over(peers))
+    ranked = labeled.withColumn("standing", standing)
+    return ranked.withColumn("ward_cluster", F.dense_rank().over(Window.orderBy("standing")))
+
+
 def country_ward_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three Ward clusters of markets by falling revenue, with their members and profiles."""
-    space = _space(spark, data_dir, COUNTRIES)
-    labeled = _tree_of_single_countries(space).label(space.points, ward=COUNTRIES.k)
-    shown = "revenue", "num_orders", "avg_basket_value"
-    profile = cluster_profile(labeled, ["ward"], shown, member_list("country").alias("countries"))
-    return profile.select(
-        F.row_number().over(Window.orderBy(F.desc("mean_revenue"), "countries")).alias("cluster"),
+    labeled, shown = _ward_markets(_space(spark, data_dir, COUNTRIES)), ("revenue", "num_orders", "avg_basket_value")
+    return cluster_profile(labeled, ["ward_cluster"], shown, member_list("country").alias("countries")).select(
+        F.col("ward_cluster").alias("cluster"),
         *("members", "countries", "mean_revenue"),
         F.col("mean_num_orders").alias("mean_orders"),
         F.col("mean_avg_basket_value").alias("mean_basket_value"),
     )
 
 
+def _beside_kmeans(space: FeatureSpace, by_ward: DataFrame) -> DataFrame:
+    """Each point's k-means cluster and ``ward_cluster``, and how far the two labelings agree."""
+    k, labels = space.entity.k, ("kmeans_cluster", "ward_cluster")
+    by_kmeans = fit_kmeans(space.points, space.summary, [k])[k].cluster()
+    labeled = by_ward.withColumn("kmeans_cluster", by_kmeans).select(space.entity.key, *labels)
+    return labeled.withColumn("adjusted_rand", adjusted_rand(labeled, *labels).select("adjusted_rand").scalar())
+
+
+def country_cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's k-means and Ward cluster, and how far the two labelings agree."""
+    space = _space(spark, data_dir, COUNTRIES)
+    return _beside_kmeans(space, _ward_markets(space))
+
+
 def kmeans_ward_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's k-means and Ward cluster, and how far the two labelings agree."""
-    space, k = _space(spark, data_dir, CUSTOMERS), CUSTOMERS.k
-    by_kmeans = space.points.withColumn("kmeans_cluster", fit_kmeans(space.points, space.summary, [k])[k].cluster())
-    labels = "kmeans_cluster", "ward_cluster"
-    labeled = WardTree(space.summary).label(by_kmeans, ward_cluster=k).select("customer_id", *labels)
-    return labeled.withColumn("adjusted_rand", adjusted_rand(labeled, *labels).select("adjusted_rand").scalar())
+    space = _space(spark, data_dir, CUSTOMERS)
+    return _beside_kmeans(space, space.tree.label(space.points, ward_cluster=CUSTOMERS.k))
 
 
 def score_open_year_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +271,7 @@ def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sales tiers separate customers, by the Euclidean silhouette."""
     space = _space(spark, data_dir, CUSTOMERS)
     tiered = checkpoint(_with_tiers(space.points, data_dir).select("sales_tier", *space.axes))
-    return silhouette_by_label(tiered, space.axes, "sales_tier")
+    return silhouette_by_label(tiered, space.axes, "sales_tier", space.summary.width)
 
 
 def tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

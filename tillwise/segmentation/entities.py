@@ -1,7 +1,7 @@
 """What gets segmented: the features, outlier rule and segment names of each kind of entity."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import keep_positive
 from tillwise.operators.markets import COUNTRY_FEATURES, country_features
 from tillwise.operators.rfm import RFM, customer_rfm, product_rfm
+from tillwise.operators.statistics import Distributions
 from tillwise.segmentation.scaling import Scaling, flag_outliers, scaled_names
-from tillwise.segmentation.summary import GridSummary, summarize
+from tillwise.segmentation.summary import GridSummary
 from tillwise.segmentation.sweep import LARGEST_K, LARGEST_SCORED_K
+from tillwise.segmentation.ward import MAX_HIDDEN_SHARE, WardTree
 from tillwise.sources.storage import checkpoint
 
 
 @dataclass(frozen=True)
 class Entity:
-    """``segments`` pairs each name with a feature: it goes to the unnamed cluster highest in that."""
+    """``segments`` pairs each name with a feature: it goes to the unnamed cluster highest in that.
+
+    ``max_hidden_share`` bounds what the grid summary may lose; with 0 the entities are clustered without one.
+    """
 
     name: str
     key: str
@@ -28,11 +33,21 @@ class Entity:
     segments: tuple[tuple[str, str], ...]
     removes_outliers: bool = False
     largest_scored_k: int = LARGEST_SCORED_K
+    max_hidden_share: float = MAX_HIDDEN_SHARE
 
     @property
     def k(self) -> int:
         return len(self.segments)
 
+    def with_k(self, k: int | None) -> "Entity":
+        """The entity in ``k`` clusters. The business names fit only their own number; others are numbered by rank."""
+        if k in (None, self.k):
+            return self
+        if k < 1:
+            raise ValueError(f"The number of {self.name} clusters must be at least 1")
+        _, ranked_by = self.segments[-1]
+        return replace(self, segments=tuple((f"Segment {rank}", ranked_by) for rank in range(1, k + 1)))
+
     def name_clusters(self, means: np.ndarray) -> list[str]:
         """Segment names for clusters with the given feature means; cluster numbers play no part."""
         names: dict[int, str] = {}
@@ -73,7 +88,9 @@ COUNTRIES = Entity(
     features=COUNTRY_FEATURES,
     segments=(("Core Market", "revenue"), ("Growth Markets", "revenue"), ("Developing / Low-Activity", "revenue")),
     largest_scored_k=LARGEST_K,
+    max_hidden_share=0.0,
 )
+ENTITIES = (CUSTOMERS, PRODUCTS, COUNTRIES)
 
 
 class FeatureSpace:
@@ -97,5 +114,16 @@ class FeatureSpace:
         self.table = flagged.withColumns({axis: F.when(kept, z) for axis, z in self.scaling.z_scores().items()})
 
     @cached_property
+    def tree(self) -> WardTree:
+        return WardTree.grow(self.points, self.axes, self.entity.max_hidden_share)
+
+    @property
     def summary(self) -> GridSummary:
-        return summarize(self.points, self.axes)
+        return self.tree.summary
+
+    def describe_scaled(self) -> DataFrame:
+        """Per standardized ``feature``: count, mean, sample deviation, extremes and quartiles, to two decimals."""
+        features = self.entity.features
+        figures = Distributions(self.points.select(*self.axes).toDF(*features), features).describe().where("n > 0")
+        rounded = [F.bround(name, 2).alias(name) for name in figures.columns[2:]]
+        return figures.select(F.col("column_name").alias("feature"), "n", *rounded)

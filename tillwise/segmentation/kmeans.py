@@ -58,6 +58,8 @@ def fit_kmeans(
             break
         fits |= _lloyd_pass(points, summary.features, moving)
         moving = {k: fits[k].means for k in moving if ((fits[k].means - fits[k].centres) ** 2).sum() > TOLERANCE}
+    if moving:
+        raise ArithmeticError(f"K-means did not converge in {MAX_PASSES} passes for k in {sorted(moving)}")
     return fits
 
 

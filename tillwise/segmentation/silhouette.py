@@ -13,20 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import report_total
-from tillwise.segmentation.summary import TARGET_CELLS, squared_distances, summarize
+from tillwise.segmentation.summary import squared_distances, summarize
 
 # Points measured against the cells at a time, which keeps the distance matrix in the CPU's cache.
 _BLOCK_POINTS = 64
 
 
 def silhouette_scores(
-    points: DataFrame, features: Sequence[str], labelings: Sequence[str], target_cells: int = TARGET_CELLS
+    points: DataFrame, features: Sequence[str], labelings: Sequence[str], width: float = 0.0
 ) -> Column:
     """For each of the stored ``points``, a struct with its score under every labeling column.
 
-    Labels must not be null. A label's only member scores 0; a labeling with one label scores null.
+    ``width`` is that of the grid. Labels must not be null. A label's only member scores 0; a labeling
+    with one label scores null.
     """
-    summary = summarize(points, features, labelings, target_cells)
+    summary = summarize(points, features, labelings, width)
     means, weights, cell_index = summary.means, summary.weights, pd.Index(summary.ids)
     # Only a cell's spread across the line of sight adds to the mean distance of its points.
     spread = summary.variances * (1 - 1 / len(features))
@@ -61,11 +62,11 @@ def _scores(distance_sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np
 
 
 def silhouette_by_label(
-    points: DataFrame, features: Sequence[str], label: str, target_cells: int = TARGET_CELLS
+    points: DataFrame, features: Sequence[str], label: str, width: float = 0.0
 ) -> DataFrame:
     """Per non-null label: its ``members``, their mean ``silhouette`` and the mean over all labels."""
     labeled = points.where(F.isnotnull(label))
-    scored = labeled.withColumn("score", silhouette_scores(labeled, features, [label], target_cells)[label])
+    scored = labeled.withColumn("score", silhouette_scores(labeled, features, [label], width)[label])
     totals = scored.groupBy(label).agg(F.count("*").alias("members"), F.sum("score").alias("total"))
     return totals.select(
         label,

@@ -1,8 +1,8 @@
-"""A fixed-size stand-in for a table of points, in the spirit of BIRCH (Zhang et al., 1996).
+"""A small stand-in for a table of points, in the spirit of BIRCH (Zhang et al., 1996).
 
 Spark groups the points into grid cells and keeps each cell's count, mean and variance. The steps
-that are quadratic or need many restarts then work on at most a few thousand cells, whatever the
-size of the table, and Spark applies the outcome to every point.
+that are quadratic or need many restarts then work on the cells, whose number depends on the width
+and the shape of the data but not on its size, and Spark applies the outcome to every point.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.frames import collect_at_most
 
-TARGET_CELLS = 2000
-
-# Cell widths to choose from, in standard deviations. Width 0 gives each distinct point its own cell.
-_WIDTHS = [0.0, *(2 ** (step / 2) for step in range(-22, 9))]
+# More cells are an error, never a coarser grid.
+MAX_CELLS = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +24,7 @@ class GridSummary:
 
     features: tuple[str, ...]
     cell: Column
-    is_exact: bool
+    width: float
     ids: np.ndarray
     labels: list[tuple]
     weights: np.ndarray
@@ -36,39 +34,29 @@ class GridSummary:
     def __len__(self) -> int:
         return len(self.ids)
 
-
-def _cell(features: Sequence[str], labels: Sequence[str], width: str) -> Column:
-    corner = [f"if({width} = 0, `{name}`, floor(`{name}` / {width}))" for name in features]
-    return F.expr(f"xxhash64({', '.join([*corner, *(f'`{name}`' for name in labels)])})")
+    @property
+    def hidden_squares(self) -> float:
+        """The squared distances of all points from the means of their cells."""
+        return float(self.weights @ self.variances)
 
 
-def summarize(
-    points: DataFrame, features: Sequence[str], labels: Sequence[str] = (), target_cells: int = TARGET_CELLS
-) -> GridSummary:
-    """Summarize standardized points on the finest grid with about ``target_cells`` occupied cells.
+def summarize(points: DataFrame, features: Sequence[str], labels: Sequence[str] = (), width: float = 0.0) -> GridSummary:
+    """Summarize points on a grid of cells ``width`` wide; with 0, each distinct point has its own cell.
 
     Points that differ in one of the ``labels`` columns never share a cell.
     """
-    occupied = (
-        points.withColumn("width", F.explode(F.lit(_WIDTHS)))
-        .groupBy("width")
-        .agg(F.approx_count_distinct(_cell(features, labels, "width")).alias("cells"))
-        .collect()
-    )
-    width = min((row.width for row in occupied if row.cells <= target_cells), default=_WIDTHS[-1])
-
-    cell = _cell(features, labels, f"{width!r}D")
+    cell = F.xxhash64(*(F.floor(F.col(name) / width) if width else name for name in features), *labels)
     mean = F.avg if width else F.min
     variance = sum(F.var_pop(name) for name in features) if width else F.lit(0.0)
     cells = points.groupBy(cell.alias("id"), F.struct(*labels).alias("labels")).agg(
         F.count("*").alias("weight"), F.array(*map(mean, features)).alias("mean"), variance.alias("variance")
     )
-    rows = collect_at_most(cells, 2 * target_cells, "grid cells; standardize the features and use fewer labels")
+    rows = collect_at_most(cells, MAX_CELLS, "grid cells; standardize the features or ask for less accuracy")
     rows.sort(key=lambda row: (row.labels, [round(value, 9) for value in row.mean]))
     return GridSummary(
         features=tuple(features),
         cell=cell,
-        is_exact=not width,
+        width=width,
         ids=np.array([row.id for row in rows], dtype=np.int64),
         labels=[tuple(row.labels) for row in rows],
         weights=np.array([row.weight for row in rows], dtype=float),

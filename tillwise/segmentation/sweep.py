@@ -20,19 +20,20 @@ def swept_ks(summary: GridSummary, largest: int = LARGEST_K) -> range:
     return range(1, min(largest, len(summary) - 1) + 1)
 
 
-def mean_silhouettes(points: DataFrame, fits: Mapping[int, KMeansFit]) -> dict[int, float]:
+def mean_silhouettes(points: DataFrame, fits: Mapping[int, KMeansFit], width: float) -> dict[int, float]:
     """The mean silhouette of each fit's partition of ``points``; all share one scoring pass."""
     if not fits:
         return {}
     features = next(iter(fits.values())).features
     labelings = {f"cluster_of_{k}": fit.cluster() for k, fit in fits.items()}
     labeled = checkpoint(points.select(*features).withColumns(labelings))
-    scores = labeled.select(silhouette_scores(labeled, features, list(labelings)).alias("score"))
+    scores = labeled.select(silhouette_scores(labeled, features, list(labelings), width).alias("score"))
     return dict(zip(fits, scores.agg(*(F.avg(f"score.{name}") for name in labelings)).first()))
 
 
 def k_sweep(
     points: DataFrame,
+    summary: GridSummary,
     fits: Mapping[int, KMeansFit],
     feature_names: Sequence[str],
     largest_scored_k: int = LARGEST_SCORED_K,
@@ -41,7 +42,8 @@ def k_sweep(
 
     ``is_best`` marks the smallest k with the highest silhouette.
     """
-    silhouettes = mean_silhouettes(points, {k: fits[k] for k in sorted(fits) if 2 <= k <= largest_scored_k})
+    scored = {k: fits[k] for k in sorted(fits) if 2 <= k <= largest_scored_k}
+    silhouettes = mean_silhouettes(points, scored, summary.width)
     best = max(silhouettes, key=silhouettes.get, default=None)
     rows = [
         (k, cluster, members, *centre, fit.wcss, silhouettes.get(k), k == best)

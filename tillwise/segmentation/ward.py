@@ -5,6 +5,7 @@ as merging their points. The tree is exact when the summary is; otherwise only i
 the ones inside a cell, are taken as given.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import literal_table
-from tillwise.segmentation.summary import GridSummary
+from tillwise.segmentation.summary import GridSummary, summarize
+
+# The finest cut of the tree that any report shows.
+DENDROGRAM_LEAVES = 40
+# At every size of table, the cells hide at most this share of the variance that is left within those leaves.
+MAX_HIDDEN_SHARE = 0.04
+# Cell widths in standard deviations: the first one tried, and the least that is worth a grid.
+_WIDEST, _NARROWEST = 2.0**-3, 2.0**-12
 
 
 class Merge(NamedTuple):
@@ -63,6 +71,28 @@ class WardTree:
         self.summary = summary
         self.merges = ward_merges(summary.means, summary.weights)
 
+    @classmethod
+    def grow(cls, points: DataFrame, features: Sequence[str], max_hidden_share: float = MAX_HIDDEN_SHARE) -> "WardTree":
+        """The tree of standardized points, on a grid made finer until it is accurate enough. With 0 it is exact."""
+        width = _WIDEST if max_hidden_share else 0.0
+        while (tree := cls(summarize(points, features, width=width))).hidden_share > max_hidden_share:
+            width /= 2 ** math.ceil(math.log(tree.hidden_share / max_hidden_share, 4))
+            width = width if width >= _NARROWEST else 0.0
+        return tree
+
+    @property
+    def hidden_share(self) -> float:
+        """The part of the variance within the dendrogram's leaves that lies within cells."""
+        hidden, below_leaves = self.summary.hidden_squares, self.merges[: 1 - DENDROGRAM_LEAVES]
+        return hidden and hidden / (hidden + sum(merge.height**2 / 2 for merge in below_leaves))
+
+    def accuracy(self, spark: SparkSession) -> DataFrame:
+        """One row on the grid: its ``cell_width``, and the variance that it loses in all and per leaf."""
+        grid, total = self.summary, self.summary.hidden_squares + sum(merge.height**2 / 2 for merge in self.merges)
+        row = int(grid.weights.sum()), len(grid), grid.width, total and grid.hidden_squares / total, self.hidden_share
+        shares = "lost_variance_share double, lost_leaf_variance_share double"
+        return literal_table(spark, [row], f"members long, cells long, cell_width double, {shares}")
+
     def _first_cells(self, clusters: int) -> np.ndarray:
         """For each cell, the first cell of its cluster once at most ``clusters`` remain."""
         first = np.arange(len(self.summary))
