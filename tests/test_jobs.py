@@ -73,9 +73,18 @@ def test_commands_hand_over_through_the_clean_files(spark, tmp_path, capsys):
     source = file_tree(tmp_path / "in", {"lines.csv": as_export(trading_days(65))})
     cli.main(["etl", "--input", source, "--output", str(tmp_path / "etl")])
     assert "Remove duplicates" in capsys.readouterr().out
-    for command, shown in [("explore", "top_product"), ("forecast", "daily_order_volume"), ("backtest", "wape")]:
-        cli.main([command, "--input", str(tmp_path / "etl" / "clean_lines"), "--output", str(tmp_path / "new" / "out")])
+    places = "--input", str(tmp_path / "etl" / "clean_lines"), "--output", str(tmp_path / "new" / "out")
+    commands = {
+        "explore": "top_product",
+        "segment --product-k 5": "Segment 5",
+        "forecast": "daily_order_volume",
+        "backtest": "wape",
+        "rolling-backtest": "folds_won",
+    }
+    for command, shown in commands.items():
+        cli.main([*command.split(), *places])
         assert shown in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "new" / "out" / "key_insights")).first().peak_weekday == "Thursday"
 
 
 @pytest.mark.parametrize(("command", "shown"), [("follow alerts", "|90.0"), ("deliveries customers", "|93.0")])

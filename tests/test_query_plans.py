@@ -7,7 +7,7 @@ import pytest
 from tillwise.forecasting.features import training_frame
 from tillwise.operators.cleaning import sales_lines
 from tillwise.operators.daily import BY_PRODUCT, daily_totals, fill_calendar
-from tillwise.queries import cleaning, customers, daily, sales
+from tillwise.queries import cleaning, customers, daily, forecasts, sales
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import invoice_lines, ledger_lines
 
@@ -41,6 +41,12 @@ def test_no_raw_line_is_shuffled(spark, large_tables, query):
     assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Aggregate"}
 
 
+@pytest.mark.parametrize("query", [daily.recent_history, forecasts.next_day_features, forecasts.seasonal_naive_forecast])
+def test_the_filter_on_recent_days_reaches_the_scan(spark, tables, setting, query):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(invoice_ts,", plan_of(query(spark, tables)))
+
+
 def test_the_calendar_and_all_features_share_one_shuffle_of_the_observed_days(spark, tables):
     observed = checkpoint(daily_totals(ledger_lines(spark, tables), BY_PRODUCT))
     plan = plan_of(training_frame(fill_calendar(observed, BY_PRODUCT), BY_PRODUCT))

@@ -33,8 +33,7 @@ _SELF_CONTAINED_TABLES = {"sales": SalesLines, "daily": DailySales, "markets": D
 
 
 def _clean_lines(spark: SparkSession, options: Options, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
-    lines = intake.load_for_analysis(spark, options.input, options.format, columns)
-    return lines.where("invoice_ts IS NOT NULL")
+    return intake.load_timed_lines(spark, options.input, options.format, columns)
 
 
 def _etl(spark: SparkSession, options: Options) -> DataFrame:
@@ -44,7 +43,8 @@ def _etl(spark: SparkSession, options: Options) -> DataFrame:
 
 def _explore(spark: SparkSession, options: Options) -> DataFrame:
     """Write the exploration reports of clean lines."""
-    return exploration.headline_figures(exploration.run_exploration(_clean_lines(spark, options), options.output))
+    run = exploration.run_exploration if options.brief else exploration.run_long_exploration
+    return exploration.headline_figures(run(_clean_lines(spark, options), options.output))
 
 
 def _segment(spark: SparkSession, options: Options) -> DataFrame:
@@ -162,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     backtests = add("backtest", _backtest), add("rolling-backtest", _rolling_backtest)
     for command in (explore, segment, predict, by_product, *backtests):
         command.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the input")
+    explore.add_argument("--brief", action="store_true", help="write only the main reports")
     for entity in ENTITIES:
         segment.add_argument(f"--{entity.name}-k", type=int, default=entity.k, help="clusters (default: %(default)s)")
     scope = predict.add_mutually_exclusive_group()

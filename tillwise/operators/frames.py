@@ -24,6 +24,11 @@ def single_row(frame: DataFrame) -> Column:
     return frame.select(F.struct(*frame.columns)).scalar()
 
 
+def line_count(weight: str | None) -> Column:
+    """Aggregate: the number of lines, where each row stands for ``weight`` lines, or else for one."""
+    return F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count("*")
+
+
 def report_total(name: str) -> Column:
     """Total of a column on every row of a report. Only for frames of few rows: it takes one task."""
     return F.sum(name).over(Window.partitionBy())

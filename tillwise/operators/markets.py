@@ -26,14 +26,14 @@ COUNTRY_FEATURES = (
 )
 
 
-def country_revenue(lines: DataFrame, home: str = HOME_MARKET) -> DataFrame:
+def country_revenue(lines: DataFrame, home: str = HOME_MARKET, weight: str | None = None) -> DataFrame:
     """Revenue, lines and customers per country, ranked with and without the home market."""
     totals = (
         lines.where("country IS NOT NULL")
         .groupBy("country")
         .agg(
             or_zero(stable_sum("revenue")).alias("revenue"),
-            F.count("revenue").alias("lines"),
+            F.expr(f"sum(if(revenue IS NULL, 0, {weight or 1})) AS lines"),
             F.count_distinct("customer_id").alias("customers"),
         )
     )

@@ -156,9 +156,13 @@ def anomalous_lines(lines: DataFrame, summary: DataFrame, column: str = "revenue
     return measured.where(F.col(column) > F.col("threshold"))
 
 
-def top_anomalies(lines: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` anomalous lines of highest revenue."""
+def largest_lines(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` lines of highest revenue."""
     shown = ["invoice_ts", "description", "quantity", "price", "revenue", "country"]
     ties = [F.asc_nulls_last(name) for name in shown if name != "revenue"]
-    anomalies = flag_anomalies(lines).where("is_anomaly").select(*shown)
-    return top_n(anomalies, n, [tie_key("revenue").desc(), *ties])
+    return top_n(lines.select(*shown), n, [tie_key("revenue").desc(), *ties])
+
+
+def top_anomalies(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` anomalous lines of highest revenue."""
+    return largest_lines(flag_anomalies(lines).where("is_anomaly"), n)

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import hour_label, month_label, month_start, weekday_name
 from tillwise.functions.numeric import or_zero, stable_sum
-from tillwise.operators.frames import rows_from
+from tillwise.operators.frames import line_count, rows_from
 from tillwise.operators.ranking import top_n_per_group
 
 
-def dataset_overview(lines: DataFrame) -> DataFrame:
+def dataset_overview(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: counts, date range, revenue and the mean value of an invoice."""
     invoices = F.count_distinct("invoice")
     return lines.withColumn("invoiced", F.when(F.isnotnull("invoice"), F.col("revenue"))).agg(
-        F.count("*").alias("lines"),
+        line_count(weight).alias("lines"),
         invoices.alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("stock_code").alias("stock_codes"),
@@ -49,11 +49,11 @@ def approx_distinct_counts(lines: DataFrame, log2_entries: int = 14) -> DataFram
     )
 
 
-def category_counts(lines: DataFrame, countries: int = 10, hours: int = 5) -> DataFrame:
+def category_counts(lines: DataFrame, countries: int = 10, hours: int = 5, weight: str | None = None) -> DataFrame:
     """Lines of the busiest countries by rank, and of the weekdays and busiest hours in time order."""
     cells = lines.groupBy(
         "country", F.weekday("invoice_ts").alias("weekday"), F.hour("invoice_ts").alias("hour")
-    ).count()
+    ).agg(line_count(weight).alias("count"))
     categories = rows_from(
         {"category": F.lit("country"), "label": F.col("country"), "slot": F.lit(0)},
         {"category": F.lit("weekday"), "label": weekday_name("weekday"), "slot": F.col("weekday")},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import stable_sum
 from tillwise.functions.text import upper_words
 from tillwise.operators.bands import Band, aggregate_by_band
+from tillwise.operators.frames import line_count
 from tillwise.operators.ranking import greatest_first, top_n, top_n_per_group
 
 # Bands of the unit price.
@@ -38,9 +39,9 @@ def best_sellers(lines: DataFrame, n: int = 10) -> DataFrame:
     return top_products(lines, "revenue", n).union(top_products(lines, "units", n))
 
 
-def price_bands(lines: DataFrame, bands: Sequence[Band] = PRICE_BANDS) -> DataFrame:
+def price_bands(lines: DataFrame, bands: Sequence[Band] = PRICE_BANDS, weight: str | None = None) -> DataFrame:
     """Lines and revenue per band of the unit price. An empty band has null revenue."""
-    measures = F.count("*").alias("lines"), stable_sum("revenue").alias("revenue")
+    measures = line_count(weight).alias("lines"), stable_sum("revenue").alias("revenue")
     return aggregate_by_band(lines, "price", bands, *measures).fillna({"lines": 0})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import or_zero, percent, rounded_ratio, stable_sum
 from tillwise.operators import outliers
-from tillwise.operators.cleaning import count_copies, has_customer, is_cancelled, is_positive
+from tillwise.operators.cleaning import has_customer, is_cancelled, is_positive
 from tillwise.operators.frames import named, rows_from
 from tillwise.sources.storage import checkpoint
 
@@ -74,15 +74,14 @@ def validate_output(lines: DataFrame) -> DataFrame:
 class CleaningAudit:
     """What cleaning finds in raw lines and what it does to them.
 
-    The lines are read and shuffled once, into a stored tally of ``copies`` (raw rows) and ``rows``
+    The result of ``count_copies`` is read once, into a stored tally of ``copies`` (raw rows) and ``rows``
     (distinct lines) per outcome of the rules, quantity and price. Every report reads only that.
     """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, distinct_lines: DataFrame):
         outcome = named(cancelled=is_cancelled(), identified=has_customer())
         self._tally = checkpoint(
-            count_copies(raw)
-            .groupBy(*outcome, "quantity", "price")
+            distinct_lines.groupBy(*outcome, "quantity", "price")
             .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
         )
 

@@ -7,8 +7,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import pearson, percent
+from tillwise.functions.numeric import or_zero, pearson, percent
 from tillwise.operators.frames import complete_domain, named, rows_from
+from tillwise.operators.outliers import ANOMALY_DEVIATIONS, box_stats
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.sources.storage import checkpoint
 
@@ -76,6 +77,17 @@ class Distributions:
         """Count, mean, sample deviation, extremes and quartiles per column."""
         return self.descriptive_stats().drop("cv_pct", "skewness", "kurtosis")
 
+    def anomaly_summary(self, column: str = "revenue", deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+        """``outliers.anomaly_summary`` without another pass over the table."""
+        thresholds = self._moments().selectExpr("column_name", f"mean + {deviations!r}D * sd AS threshold")
+        above = or_zero(F.sum(F.when(F.col("value") > F.col("threshold"), F.col("rows"))))
+        figures = named(threshold=F.max("threshold"), anomalies=above, anomaly_pct=percent(above, F.sum("rows")))
+        return self._beside(thresholds).where(F.col("column_name") == column).agg(*figures)
+
+    def box_stats(self) -> DataFrame:
+        """Quartiles, whiskers and the number of outliers per column."""
+        return box_stats(self._counts, ["column_name"])
+
     def histograms(self, bins: int = 50) -> DataFrame:
         """Equal-width bins between each column's extremes, the last one closed, empty ones included."""
         ranges = self._locations().selectExpr(

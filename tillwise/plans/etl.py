@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.cleaning import add_derived_columns, clean_transactions, rejected_lines, sales_lines
+from tillwise.operators.cleaning import add_derived_columns, clean_transactions, count_copies, is_sale, rejected_lines
 from tillwise.operators.outliers import inside
 from tillwise.operators.quality import CleaningAudit, missing_report, validate_output
 from tillwise.sources.clean_files import read_clean_csv, write_clean_csv
 from tillwise.sources.csv_layout import RAW_EXPORT
 from tillwise.sources.csv_lines import read_csv_files
-from tillwise.sources.storage import cached
+from tillwise.sources.storage import cached, stored
 from tillwise.sources.tables import Tables, write_table, write_tables
 
 CLEAN_LINES = "clean_lines"
@@ -26,8 +26,9 @@ def run_etl(spark: SparkSession, source: str, output: str) -> Tables:
     exports = read_csv_files(spark, source, RAW_EXPORT)
     with cached(exports.records):
         raw = exports.lines().drop("file_path")
-        audit = CleaningAudit(raw)
-        clean = export_clean_lines(add_derived_columns(sales_lines(raw).where(inside(audit.fences))), output)
+        distinct_lines = stored(count_copies(raw), "distinct-lines")
+        audit = CleaningAudit(distinct_lines)
+        clean = export_clean_lines(add_derived_columns(distinct_lines.where(is_sale() & inside(audit.fences))), output)
         reports = {
             "validation": validate_output(clean),
             "file_report": exports.file_report(),
@@ -39,12 +40,12 @@ def run_etl(spark: SparkSession, source: str, output: str) -> Tables:
             "fences": audit.fence_report(),
             "outlier_box_stats": audit.box_stats(),
         }
-        stored = write_tables(reports, output)
-    verdict = stored["validation"].first()
+        written = write_tables(reports, output)
+    verdict = written["validation"].first()
     if not verdict.passed:
         message = "The clean lines fail validation: %d null cells, %d rows without positive revenue"
         log.warning(message, verdict.null_cells, verdict.nonpositive_revenue_rows)
-    return {CLEAN_LINES: clean} | stored
+    return {CLEAN_LINES: clean} | written
 
 
 def export_clean_lines(lines: DataFrame, output: str) -> DataFrame:

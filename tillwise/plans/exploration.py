@@ -1,5 +1,7 @@
-"""The exploration job: the report tables of a set of clean lines, and their headline figures."""
+"""The exploration jobs: the report tables of a set of clean lines, and their main figures."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,38 +10,87 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import month_label
 from tillwise.functions.numeric import or_zero, pearson, stable_sum
 from tillwise.operators import customers, markets, outliers, periods, products
-from tillwise.operators.frames import named, single_row
-from tillwise.operators.overview import dataset_overview
+from tillwise.operators.cleaning import add_time_parts
+from tillwise.operators.frames import named, overall, rows_from, single_row
+from tillwise.operators.overview import category_counts, dataset_overview
 from tillwise.operators.quality import missing_report
 from tillwise.operators.rfm import RFM, customer_rfm
-from tillwise.operators.statistics import Distributions
+from tillwise.operators.statistics import LINE_MEASURES, Distributions, correlation_matrix
+from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import Tables, side_by_side, write_table, write_tables
 
+CORRELATED = (*LINE_MEASURES, "month", "hour")
+RFM_BINS = 40
+
+
+@dataclass(frozen=True)
+class Digest:
+    """The lines added up three ways and stored, so that most reports need no pass of their own.
+
+    Rows of ``orders`` and ``articles`` look like lines, but each stands for as many as its column ``lines`` says.
+    """
+
+    orders: DataFrame
+    articles: DataFrame
+    amounts: Distributions
+
+    @classmethod
+    def of(cls, lines: DataFrame, measures: Sequence[str] = LINE_MEASURES) -> "Digest":
+        sums = F.count("*").alias("lines"), stable_sum("revenue").alias("revenue")
+        orders = lines.groupBy("customer_id", "invoice", "country", "invoice_ts", F.isnull("revenue")).agg(*sums)
+        articles = lines.groupBy("stock_code", "description", "price").agg(*sums, F.sum("quantity").alias("quantity"))
+        passes = lambda: checkpoint(orders), lambda: checkpoint(articles), lambda: Distributions(lines, measures)
+        return cls(*concurrently(lines.sparkSession, *passes))
 
-def run_exploration(lines: DataFrame, output: str) -> Tables:
-    """Write every report on ``lines``. Reports on customers and on periods share one pass each."""
 
-    def on_lines() -> Tables:
+def run_exploration(lines: DataFrame, output: str) -> Tables:
+    """Write the main reports on ``lines``, in five passes over them."""
+    return _write_main_reports(lines, Digest.of(lines), output)
+
+
+def run_long_exploration(lines: DataFrame, output: str) -> Tables:
+    """Write the main reports, and those on distributions, customers, markets and correlations with the key insights."""
+    digest = Digest.of(lines)
+    main = _write_main_reports(lines, digest, output)
+    rfm = main["customer_rfm"]
+    countries = write_table(markets.country_revenue(digest.orders, weight="lines"), output, "country_revenue")
+    further = {
+        "key_insights": _insights(lines, digest, rfm, main["pareto_curve"]),
+        "value_histograms": value_histograms(digest.amounts),
+        "box_stats": digest.amounts.box_stats(),
+        "category_counts": category_counts(digest.orders, weight="lines"),
+        "correlation_matrix": line_correlations(lines),
+        "top_anomalies": outliers.largest_lines(main["anomalies"]),
+        "top_customers": customers.top_customers(rfm),
+        "order_frequency_stats": customers.order_frequency_stats(rfm),
+        "frequency_segments": customers.frequency_segments(rfm),
+        "rfm_histograms": rfm_histograms(rfm),
+        "market_share": markets.market_share(countries),
+    }
+    return main | {"country_revenue": countries} | write_tables(further, output)
+
+
+def _write_main_reports(lines: DataFrame, digest: Digest, output: str) -> Tables:
+    def on_sales() -> Tables:
+        with_codes = digest.orders.unionByName(digest.articles.select("stock_code"), allowMissingColumns=True)
         reports = {
-            "overview": dataset_overview(lines),
+            "descriptive_stats": digest.amounts.descriptive_stats(),
+            "overview": dataset_overview(with_codes, weight="lines"),
             "missing_values": missing_report(lines),
-            "monthly_revenue": periods.monthly_trend(lines),
-            "top_products": products.best_sellers(lines),
-            "price_bands": products.price_bands(lines),
+            "monthly_revenue": periods.monthly_trend(digest.orders),
+            "top_products": products.best_sellers(digest.articles),
+            "price_bands": products.price_bands(digest.articles, weight="lines"),
         }
         return write_tables(reports, output)
 
-    def on_amounts() -> Tables:
-        return write_tables({"descriptive_stats": Distributions(lines).descriptive_stats()}, output)
-
     def on_anomalies() -> Tables:
-        summary = write_table(outliers.anomaly_summary(lines), output, "anomaly_summary")
+        summary = write_table(digest.amounts.anomaly_summary(), output, "anomaly_summary")
         anomalies = write_table(outliers.anomalous_lines(lines, summary), output, "anomalies")
         return {"anomaly_summary": summary, "anomalies": anomalies}
 
     def on_periods() -> Tables:
-        totals = checkpoint(periods.period_totals(lines))
+        totals = checkpoint(periods.period_totals(digest.orders))
         reports = {
             "revenue_by_day_and_hour": periods.revenue_by_day_and_hour(totals),
             "peak_periods": periods.peak_periods(totals),
@@ -47,17 +98,32 @@ def run_exploration(lines: DataFrame, output: str) -> Tables:
         return write_tables(reports, output)
 
     def on_customers() -> Tables:
-        rfm = write_table(customer_rfm(lines), output, "customer_rfm")
-        reports = {"rfm_summary": rfm_summary(rfm), "pareto_curve": customers.pareto_curve(rfm)}
-        return {"customer_rfm": rfm} | write_tables(reports, output)
+        rfm = write_table(customer_rfm(digest.orders), output, "customer_rfm")
+        return {"customer_rfm": rfm} | side_by_side(
+            lines.sparkSession,
+            lambda: write_tables({"rfm_summary": rfm_summary(rfm)}, output),
+            lambda: write_tables({"pareto_curve": customers.pareto_curve(rfm)}, output),
+        )
 
-    return side_by_side(lines.sparkSession, on_customers, on_amounts, on_anomalies, on_periods, on_lines)
+    return side_by_side(lines.sparkSession, on_customers, on_anomalies, on_periods, on_sales)
 
 
 def rfm_summary(rfm: DataFrame) -> DataFrame:
     return Distributions(rfm, RFM).describe().withColumnRenamed("column_name", "feature")
 
 
+def rfm_histograms(rfm: DataFrame) -> DataFrame:
+    return Distributions(rfm, RFM).histograms(RFM_BINS).withColumnRenamed("rows", "customers")
+
+
+def value_histograms(amounts: Distributions) -> DataFrame:
+    return amounts.histograms().withColumnRenamed("rows", "lines")
+
+
+def line_correlations(lines: DataFrame) -> DataFrame:
+    return correlation_matrix(add_time_parts(lines, ["month", "hour"]), CORRELATED)
+
+
 def headline_figures(reports: Tables) -> DataFrame:
     """The main figures of the stored reports as rows of ``section``, ``item`` and ``value``."""
 
@@ -78,18 +144,46 @@ def headline_figures(reports: Tables) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
+def long_figures(reports: Tables) -> DataFrame:
+    """The figures of the long exploration's stored reports as rows of ``section``, ``item``, ``label`` and ``value``."""
+    insights = [
+        {"item": F.lit(name), "label": F.lit(None), "value": F.lit(None)}
+        | ({"label": F.col(name).cast("string")} if kind in ("string", "date") else {"value": F.col(name)})
+        for name, kind in reports["key_insights"].dtypes
+    ]
+    reports = reports | {"key_insights": reports["key_insights"].select(rows_from(*insights))}
+    shown = {
+        "value_histograms": ("column_name, bin", "NULL", "lines"),
+        "correlation_matrix": ("column_a, column_b", "NULL", "r"),
+        "frequency_segments": ("segment", "NULL", "customers"),
+        "top_products": ("ranking, position", "description", "if(ranking = 'units', units, revenue)"),
+        "top_customers": ("position", "customer_id", "revenue"),
+        "country_revenue": ("position", "country", "revenue"),
+        "market_share": ("position", "market", "revenue"),
+        "key_insights": ("item", "label", "value"),
+    }
+    sections = [
+        reports[name].selectExpr(f"'{name}'", f"concat_ws(':', {item})", f"string({label})", f"double({value})")
+        for name, (item, label, value) in shown.items()
+    ]
+    return reduce(DataFrame.union, sections).toDF("section", "item", "label", "value")
+
+
 def key_insights(lines: DataFrame) -> DataFrame:
-    """The findings on products, customers, time, markets and statistics in one row."""
-    rfm = checkpoint(customer_rfm(lines).drop("recency"))
-    peaks = periods.peak_periods(periods.period_totals(lines))
+    """The findings on products, customers, time, markets and statistics in one row, from four passes."""
+    digest = Digest.of(lines, ["revenue"])
+    rfm = checkpoint(customer_rfm(digest.orders).drop("recency"))
+    return _insights(lines, digest, rfm, customers.pareto_curve(rfm))
+
+
+def _insights(lines: DataFrame, digest: Digest, rfm: DataFrame, pareto_curve: DataFrame) -> DataFrame:
+    peaks = periods.peak_periods(periods.period_totals(digest.orders))
     peak = peaks.agg(F.map_from_entries(F.collect_list(F.struct("finding", "label")))).scalar()
-    market = single_row(markets.home_market_share(markets.country_revenue(lines)))
+    market = single_row(markets.home_market_share(markets.country_revenue(digest.orders)))
     orders = single_row(customers.order_frequency_stats(rfm).select("customers", "mean_orders"))
-    anomalies = single_row(outliers.anomaly_summary(lines))
-    totals = lines.agg(
-        F.count_distinct("stock_code").alias("products"),
-        or_zero(stable_sum("revenue")).alias("total_revenue"),
-        pearson("quantity", "revenue").alias("r"),
+    anomalies = single_row(digest.amounts.anomaly_summary())
+    totals = digest.articles.agg(
+        F.count_distinct("stock_code").alias("products"), or_zero(stable_sum("revenue")).alias("total_revenue")
     )
     findings = named(
         products=F.col("products"),
@@ -97,16 +191,16 @@ def key_insights(lines: DataFrame) -> DataFrame:
         countries=market["countries"],
         total_revenue=F.col("total_revenue"),
         orders_per_customer=orders["mean_orders"],
-        top_product=products.top_products(lines, n=1).select("description").scalar(),
+        top_product=products.top_products(digest.articles, n=1).select("description").scalar(),
         peak_month=peak["best_month"].cast("date"),
         peak_weekday=peak["best_weekday"],
         peak_hour=peak["best_hour"].cast("int"),
         top_foreign_market=market["top_foreign_market"],
         top_20_share_pct=customers.top_customers(rfm, 20).agg(F.max("joint_share_pct")).scalar(),
-        pareto_customer_pct=customers.pareto_point(customers.pareto_curve(rfm)).scalar(),
+        pareto_customer_pct=customers.pareto_point(pareto_curve).scalar(),
         home_share_pct=market["home_share_pct"],
         anomaly_threshold=anomalies["threshold"],
         anomalies=anomalies["anomalies"],
-        quantity_revenue_r=F.col("r"),
+        quantity_revenue_r=overall(lines, pearson("quantity", "revenue")),
     )
     return totals.select(*findings)

@@ -48,3 +48,10 @@ def load_for_analysis(
     if (bad := files.unreadable().first()) is not None:
         raise ValueError(f"{bad.file_path} has an unreadable record ({bad.reason})")
     return require_schema(files.lines(), columns)
+
+
+def load_timed_lines(
+    spark: SparkSession, source: str, file_format: str = "csv", columns: Sequence[str] = LEDGER_COLUMNS
+) -> DataFrame:
+    """``load_for_analysis`` without the lines that lack a time, which no report, segment or forecast can place."""
+    return load_for_analysis(spark, source, file_format, columns).where("invoice_ts IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.text import normalize_id
 from tillwise.operators import outliers, quality
-from tillwise.operators.cleaning import AMOUNT_COLUMNS, sales_lines
+from tillwise.operators.cleaning import AMOUNT_COLUMNS, count_copies, sales_lines
 from tillwise.operators.quality import CleaningAudit
 from tillwise.operators.statistics import Distributions
 from tillwise.plans import etl
@@ -80,7 +80,7 @@ RAW_AMOUNT_STATS_SQL = f"""
 
 def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of cancellations, bad quantities, bad prices and exact duplicates."""
-    return CleaningAudit(invoice_lines(spark, data_dir)).consistency()
+    return CleaningAudit(count_copies(invoice_lines(spark, data_dir))).consistency()
 
 
 CONSISTENCY_AUDIT_SQL = f"""
@@ -93,7 +93,7 @@ CONSISTENCY_AUDIT_SQL = f"""
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning step removes."""
-    return CleaningAudit(invoice_lines(spark, data_dir)).funnel()
+    return CleaningAudit(count_copies(invoice_lines(spark, data_dir))).funnel()
 
 
 _ROWS_LEFT = f"""
@@ -118,7 +118,7 @@ CLEANING_FUNNEL_SQL = f"""
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four quality dimensions, scored before and after the cleaning rules."""
-    return CleaningAudit(invoice_lines(spark, data_dir)).scorecard()
+    return CleaningAudit(count_copies(invoice_lines(spark, data_dir))).scorecard()
 
 
 QUALITY_SCORECARD_SQL = f"""

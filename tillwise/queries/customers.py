@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customers, rfm
 from tillwise.operators.cleaning import clean_transactions
-from tillwise.operators.statistics import Distributions
 from tillwise.plans import exploration
 from tillwise.queries import shared_sql as sql
 from tillwise.sources.tables import invoice_lines, ledger_lines
 
-RFM_BINS = 40
-
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of every customer, as of the day after the last sale."""
@@ -56,11 +53,10 @@ PRODUCT_RFM_SUMMARY_SQL = f"""
 
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty-bin histograms of the customers' recency, frequency and spend."""
-    histograms = Distributions(customer_rfm(spark, data_dir), rfm.RFM).histograms(RFM_BINS)
-    return histograms.withColumnRenamed("rows", "customers")
+    return exploration.rfm_histograms(customer_rfm(spark, data_dir))
 
 
-RFM_HISTOGRAMS_SQL = sql.histograms(_RFM_VALUES, RFM_BINS, "customers")
+RFM_HISTOGRAMS_SQL = sql.histograms(_RFM_VALUES, exploration.RFM_BINS, "customers")
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

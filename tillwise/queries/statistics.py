@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import outliers, overview, sampling, statistics
-from tillwise.operators.cleaning import add_time_parts
+from tillwise.operators import outliers, overview, sampling
 from tillwise.operators.statistics import LINE_MEASURES, Distributions
+from tillwise.plans import exploration
 from tillwise.queries import shared_sql as sql
 from tillwise.sources.tables import ledger_lines
 
 SAMPLE_SIZE = 5000
 
 _AMOUNTS = sql.stacked("ledger_lines", *LINE_MEASURES)
-_CORRELATED = (*LINE_MEASURES, "month", "hour")
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ DESCRIPTIVE_STATS_SQL = f"""
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of quantity, price and revenue."""
-    return Distributions(ledger_lines(spark, data_dir)).histograms().withColumnRenamed("rows", "lines")
+    return exploration.value_histograms(Distributions(ledger_lines(spark, data_dir)))
 
 
 VALUE_HISTOGRAMS_SQL = sql.histograms(_AMOUNTS, 50, "lines")
@@ -92,14 +91,13 @@ CATEGORY_COUNTS_SQL = """
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations among quantity, price, revenue, month and hour."""
-    lines = add_time_parts(ledger_lines(spark, data_dir), ["month", "hour"])
-    return statistics.correlation_matrix(lines, _CORRELATED)
+    return exploration.line_correlations(ledger_lines(spark, data_dir))
 
 
 CORRELATION_MATRIX_SQL = f"WITH lines AS (SELECT *, {sql.TIME_PARTS} FROM ledger_lines) " + " UNION ALL ".join(
     f"SELECT '{a}' AS column_a, '{b}' AS column_b, nullif(corr({a}, {b}), 'NaN') AS r FROM lines"
-    for a in _CORRELATED
-    for b in _CORRELATED
+    for a in exploration.CORRELATED
+    for b in exploration.CORRELATED
 )
 
 
