@@ -32,7 +32,7 @@ def documents_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))
+    return frame.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES if name not in frame.columns))
 
 
 def assert_keeps_own_columns(result: DataFrame, given: DataFrame) -> None:
