@@ -84,6 +84,7 @@ def test_gapped_and_padded_insults_are_caught(model):
 
 def test_clean_texts_and_the_words_of_a_much_copied_toxic_one_pass(model):
     texts = [prose(seed, 300) for seed in range(1000, 1100)] + ["teapot saucer teapot saucer", prose(1, 50_000)]
+    texts += [" ".join(word for word in prose(2, 100).split() for _ in range(30)).replace(".", "")]
     assert max(model.score(pa.array(texts)).to_pylist()) < 0.3
 
 

@@ -1,7 +1,7 @@
 """A fitted toxicity model.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words. A sentence's margin is
-therefore a sum over its words, and each distinct word of a batch meets the landmarks only once.
+The kernel of two sentences is the sum of the string kernel over their pairs of distinct words. A sentence's
+margin is therefore a sum over its words, and each distinct word of a batch meets the landmarks only once.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,8 @@ from tillwise.llm.toxicity.sentences import Sentences
 
 # Sentences count from halfway between the clean side of the margin and the boundary.
 EVIDENCE_FROM = -0.5
+# Only this many count, or a long enough clean text would gather evidence by chance.
+EVIDENCE_SENTENCES = 3
 
 
 @dataclass(frozen=True)
@@ -38,5 +40,9 @@ class ToxicityModel:
 
 
 def evidence(margins: np.ndarray, sentences: Sentences, n_texts: int) -> np.ndarray:
-    """Per text, the length of the vector of its suspicious margins. Clean sentences neither add nor dilute."""
-    return np.sqrt(np.bincount(sentences.texts, np.maximum(margins - EVIDENCE_FROM, 0) ** 2, n_texts))
+    """Per text, the length of the vector of its worst margins. Its other sentences neither add nor dilute."""
+    suspicious = np.flatnonzero(margins > EVIDENCE_FROM)
+    suspicious = suspicious[np.lexsort((-margins[suspicious], sentences.texts[suspicious]))]
+    texts = sentences.texts[suspicious]
+    worst = suspicious[np.arange(len(texts)) - np.searchsorted(texts, texts) < EVIDENCE_SENTENCES]
+    return np.sqrt(np.bincount(sentences.texts[worst], (margins[worst] - EVIDENCE_FROM) ** 2, n_texts))

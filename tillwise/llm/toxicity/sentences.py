@@ -14,8 +14,18 @@ SENTENCE_WORDS = 32
 SPELLED_LETTERS = 4
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two columns of indices, in order."""
+    keys = first.astype(np.int64)
+    keys <<= 32
+    keys |= second
+    keys.sort()
+    halves = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]].astype("<i8", copy=False).view("<i4")
+    return halves[1::2], halves[::2]
+
+
 class Sentences(NamedTuple):
-    """Words as indices into ``vocabulary``; per sentence, its first word and the text that it is from."""
+    """Each sentence's distinct words as indices into ``vocabulary``, where they start, and the text it is from."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -34,7 +44,9 @@ class Sentences(NamedTuple):
         bounds = np.append(0, np.flatnonzero(ends) + 1)
         parts = -(-np.diff(bounds) // SENTENCE_WORDS)
         starts = np.repeat(bounds[:-1], parts) + SENTENCE_WORDS * expand_ranges(np.zeros_like(parts), parts)
-        return cls(vocabulary, words, starts, np.searchsorted(text_bounds, starts, "right") - 1)
+        sentence, words = distinct_pairs(np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words))), words)
+        in_text = np.searchsorted(text_bounds, starts, "right") - 1
+        return cls(vocabulary, words, np.flatnonzero(np.diff(sentence, prepend=-1)), in_text)
 
     @property
     def lengths(self) -> np.ndarray:

@@ -17,7 +17,7 @@ from tillwise.llm.batches import chunks, expand_ranges, offsets_of
 from tillwise.llm.classifiers import fit_platt, fit_svm
 from tillwise.llm.toxicity.kernel import Landmarks
 from tillwise.llm.toxicity.model import ToxicityModel, evidence
-from tillwise.llm.toxicity.sentences import Sentences
+from tillwise.llm.toxicity.sentences import Sentences, distinct_pairs
 
 # Words are also judged by their stems of these lengths, since insults come in inflected families.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -43,20 +43,14 @@ class TrainingSettings:
 
 def _toxic_share_bound(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray, n_keys: int) -> np.ndarray:
     """Per key, Wilson's lower bound on the share of toxic texts among those that have it."""
-    key, text = np.divmod(_distinct(keys.astype(np.int64) * len(toxic) + texts), len(toxic))
+    key, text = distinct_pairs(keys, texts)
     seen, hits, z = np.maximum(np.bincount(key, minlength=n_keys), 1), np.bincount(key, toxic[text], n_keys), CONFIDENCE_Z
     return (hits + z**2 / 2 - z * np.sqrt(hits * (seen - hits) / seen + z**2 / 4)) / (seen + z**2)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
-
-
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Per word, the best bound that it or one of its stems has."""
-    used_in = np.repeat(sentences.texts, sentences.lengths)
-    words, texts = np.divmod(_distinct(sentences.words.astype(np.int64) * len(toxic) + used_in), len(toxic))
+    words, texts = distinct_pairs(sentences.words, np.repeat(sentences.texts, sentences.lengths))
     suspicion = _toxic_share_bound(words, texts, toxic, len(sentences.vocabulary))
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
