@@ -382,9 +382,11 @@ def test_kmeans_ward_agreement(spark, tables):
     np.testing.assert_allclose(labels.adjusted_rand, expected)
 
 
-@pytest.mark.parametrize(("folder", "tolerance"), [("tables", 1e-9), ("large_tables", 0.005)])
-def test_tier_silhouette(spark, request, folder, tolerance):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize(
+    ("fixtures", "tolerance"), [("tables without_grid", 1e-9), ("tables", 0.005), ("large_tables", 0.005)]
+)
+def test_tier_silhouette(spark, request, fixtures, tolerance):
+    data_dir, *_ = map(request.getfixturevalue, fixtures.split())
     table, points = entities(data_dir, "customer")
     tiers = table.merge(pd.read_parquet(f"{data_dir}/account_tiers.parquet"), how="left").sales_tier.dropna()
     exact = pd.Series(brute_force.silhouettes(points[tiers.index], tiers), tiers.index)
