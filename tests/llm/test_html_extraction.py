@@ -53,6 +53,12 @@ def test_furniture_goes_even_where_it_reads_like_prose(spark):
     assert extracted(spark, page) == [f"Headline\n{FIRST}\nOne\nTwo with a link in it\n{SECOND}"]
 
 
+def test_a_wrapper_around_the_headline_is_not_furniture(spark):
+    body = f'{MENU}<article><h1>Title</h1><p>{FIRST}</p></article><div class="comments"><h1>Replies</h1>{OTHER}</div>'
+    pages = f'<div class="layout-sidebar-left">{body}</div>', f"<form>{body.replace('article', 'div')}</form>"
+    assert extracted(spark, *pages) == [f"Title\n{FIRST}"] * 2
+
+
 def test_a_teaser_is_not_taken_for_the_article(spark):
     page = f'<p>{FIRST}</p><p>{SECOND}</p>{MENU}<article><a href="/x">Elsewhere</a> today</article>'
     assert extracted(spark, page) == [f"{FIRST}\n{SECOND}"]

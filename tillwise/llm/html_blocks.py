@@ -20,14 +20,18 @@ UNSEEN_TAGS = frozenset(
 # Elements that end without an end tag when the next of their kind begins.
 SELF_ENDING_TAGS = frozenset("a dd dt li p td th".split())
 
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# The tags and ARIA roles that say what a part of the page is.
+LANDMARKS = {"main": MAIN, "article": ARTICLE} | dict.fromkeys(
+    "alert alertdialog aside banner complementary contentinfo dialog footer menu nav navigation search".split(),
+    FURNITURE,
+)
 # Words in a class or id that name furniture.
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
+    cookies footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies
     share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+HEADER_NAMES = frozenset({"header", "masthead"})
 # Class names such as has-sidebar or tag-cookies describe the content; they do not name the element.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -42,12 +46,18 @@ class Block(NamedTuple):
     region: int
 
 
+def _nested(outer: int, inner: int) -> int:
+    """The region of one part inside another. An article inside furniture is a comment or a teaser."""
+    return FURNITURE if FURNITURE in (outer, inner) and inner != MAIN else max(outer, inner)
+
+
 class Scope(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
     block_tag: str = "body"
     region: int = UNMARKED
+    region_by_landmarks: int = UNMARKED
     in_header: bool = False
     in_link: bool = False
     unseen: bool = False
@@ -59,18 +69,14 @@ class Scope(NamedTuple):
             names = {part.lower().rstrip("0123456789") for part in NAME_PART.findall(written)}
             role = attributes.get("role")
             hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        region = self.region
-        if tag == "main" or role == "main":
-            region = max(region, MAIN)
-        elif tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not names.isdisjoint(FURNITURE_NAMES):
-            region = FURNITURE
-        elif tag == "article" and region != FURNITURE:
-            region = ARTICLE
+        landmark = LANDMARKS.get(role, LANDMARKS.get(tag, UNMARKED))
+        looks_like_furniture = landmark != MAIN and (tag == "form" or not names.isdisjoint(FURNITURE_NAMES))
         return Scope(
             tag,
             tag if tag in BLOCK_TAGS else self.block_tag,
-            region,
-            tag not in ("article", "main") and (self.in_header or tag == "header" or "header" in names),
+            FURNITURE if looks_like_furniture else _nested(self.region, landmark),
+            _nested(self.region_by_landmarks, landmark),
+            tag not in ("article", "main") and (self.in_header or tag == "header" or bool(names & HEADER_NAMES)),
             self.in_link or (tag == "a" and "href" in attributes),
             self.unseen or hidden or tag in UNSEEN_TAGS,
         )
@@ -89,7 +95,7 @@ class BlockCutter(HTMLParser):
         self.blocks: list[Block] = []
         self._scopes, self._open = [Scope()], Counter()
         self._runs: list[tuple[str, Scope]] = []
-        self._after_break = False
+        self._after_break = self._past_headline = False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -104,6 +110,8 @@ class BlockCutter(HTMLParser):
         if tag not in VOID_TAGS and tag not in ("html", "head", "body"):
             self._scopes.append(self._scopes[-1].enter(tag, dict(attrs)))
             self._open[tag] += 1
+        if tag == "h1" and not self._past_headline:
+            self._excuse_wrappers()
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -124,6 +132,13 @@ class BlockCutter(HTMLParser):
         super().close()
         self._end_block()
 
+    def _excuse_wrappers(self) -> None:
+        """A form or an element named like furniture that holds the headline is only wrapped around the page."""
+        innermost = self._scopes[-1]
+        if innermost._replace(region=innermost.region_by_landmarks).block_region() != FURNITURE:
+            self._scopes = [scope._replace(region=scope.region_by_landmarks) for scope in self._scopes]
+            self._past_headline = True
+
     def _end_block(self) -> None:
         """Furniture inside a line of other text, such as a share link, is left out of the block."""
         runs, self._runs = self._runs, []
