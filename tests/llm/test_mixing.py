@@ -63,7 +63,8 @@ def test_sources_without_a_weight_give_nothing_and_caps_hold(spark):
 def test_odd_rows(spark):
     rows = [(i, prose(i, 5 + i % 40), None, "hot") for i in range(400)] + [(7, "same row", "en", "hot")] * 30
     rows += [(None, None, "en", None), (500, "", "en", "empty"), (501, "a\xa0b\x0bc", "en", None)]
-    rows += [(502, prose(0, 50_000), "en", "é"), (503, "x", "en", "Z"), (504, "y", "en", "😀"), (505, "z", "en", "ﬁ")]
+    rows += [(502, prose(0, 50_000), "en", "é"), (503, "x", "en", "Z")]
+    rows += [(504, "y", "en", "😀"), (505, "z", "en", "ﬁ")]
     documents = with_clashing_columns(documents_of(spark, rows))
     planned = plan_copies(documents, queries.production_mixture()).collect()
     assert len(planned) == len(rows)

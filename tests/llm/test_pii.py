@@ -67,7 +67,8 @@ def test_whole_table_keeps_the_certain_spans_and_adds_only_secrets(spark, tables
 def test_the_fast_patterns_find_what_the_plain_ones_do(spark, model):
     draw = random.Random(0)
     parts = [*"0019..  --+@@_(é😀a\n", "255", "256", "a.b", "1.2.3", "+49 30", "4111 1111", "0000"]
-    texts = ["".join(draw.choices(parts, k=60)) for _ in range(1500)] + ["a@b.c_d@e.f", "+4111111111119 1.2.3.4.5.6.7.8"]
+    texts = ["".join(draw.choices(parts, k=60)) for _ in range(1500)]
+    texts += ["a@b.c_d@e.f", "+4111111111119 1.2.3.4.5.6.7.8"]
     rows = find_personal_data(documents_of(spark, list(enumerate(texts))), model).collect()
     assert {span.kind for row in rows for span in row.spans if span.certain} == set(PLAIN_RULES)
     for row in rows:

@@ -26,7 +26,8 @@ def plain_counts(text):
 
 
 def exact_cdf(k, n, rate):
-    return sum(math.exp(math.log(math.comb(n, i)) + i * math.log(rate) + (n - i) * math.log1p(-rate)) for i in range(k + 1))
+    logs = (math.log(math.comb(n, i)) + i * math.log(rate) + (n - i) * math.log1p(-rate) for i in range(k + 1))
+    return sum(map(math.exp, logs))
 
 
 def labels_of(spark, rows):
@@ -46,7 +47,8 @@ def test_accuracy_on_documents_whose_labels_were_withheld(spark, large_tables):
     documents, labels = (read_corpus_table(spark, large_tables, name) for name in ("documents", "labels"))
     withheld = F.col("doc_id") % 5 == 0
     judged = judge_quality(documents, labels.where(~withheld)).where("NOT base_failed")
-    kept = dict(judged.join(labels.where(withheld), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    unseen = judged.join(labels.where(withheld), "doc_id")
+    kept = dict(unseen.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
@@ -59,10 +61,10 @@ def test_the_binomial_tail_is_exact(spark):
 def test_the_guarantee_outranks_accuracy_and_needs_evidence(spark):
     """In one stratum a tenth of the good texts look like the many bad ones; another has few labels."""
     rows, labels = [], []
-    for lang, size, look_alikes in [("clear", 600, False), (None, 600, False), ("murky", 600, True), ("rare", 40, False)]:
+    for lang, size in [("clear", 600), (None, 600), ("murky", 600), ("rare", 40)]:
         for n in range(size):
             good = n % 2 == 0
-            symbols = not good or (look_alikes and n % 20 == 0)
+            symbols = not good or (lang == "murky" and n % 20 == 0)
             labels.append((len(rows), int(good)))
             rows.append((len(rows), prose(n, 30) + " ### $$$ %%%" * symbols, lang))
     measured = stored(measure(documents_of(spark, rows)), "measured")
@@ -80,7 +82,8 @@ def test_the_guarantee_outranks_accuracy_and_needs_evidence(spark):
 def test_odd_rows(spark):
     texts = [None, "", " \n \n", "a " * 6, "a b c d e x a b c d e", "😀\xa0<é>\x0bz\r\nz\r\nz\n\n", prose(0, 30)]
     texts += [prose(0, 30), prose(1, 60_000), "spam " * 60_000]
-    documents = with_clashing_columns(documents_of(spark, [(None if i < 2 else 1, t, None) for i, t in enumerate(texts)]))
+    rows = [(None if i < 2 else 1, text, None) for i, text in enumerate(texts)]
+    documents = with_clashing_columns(documents_of(spark, rows))
     measured = measure(documents).collect()
     assert [tuple(row[name] for name in COUNTS) for row in measured] == list(map(plain_counts, texts))
     assert {row.record for row in measured} == {"mine"}

@@ -49,7 +49,8 @@ def test_the_kernel_matches_its_definition():
         norm = sum(weight**2 for weight in weights.values()) ** 0.5
         return Counter({key: weight / norm for key, weight in weights.items()})
 
-    words, landmarks = ["banana", "bandana", "", "a", "größe", "nanana" * 5], kernel.Landmarks(["banana", "größer", "a"])
+    words = ["banana", "bandana", "", "a", "größe", "nanana" * 5]
+    landmarks = kernel.Landmarks(["banana", "größer", "a"])
     expected = [[sum(v * features(b)[key] for key, v in features(a).items()) for b in landmarks.words] for a in words]
     np.testing.assert_allclose(landmarks.kernel(pa.array(words)), np.array(expected) ** kernel.DEGREE, atol=1e-6)
     gram = landmarks.kernel(pa.array(landmarks.words))

@@ -46,8 +46,9 @@ def test_random_histories_match_brute_force_with_a_host_spread_over_many_ranges(
     setting("spark.sql.shuffle.partitions", 23)
     draw = random.Random(0)
     hosts, paths = ["a.example", "x.a.example", "y.x.a.example", "xa.example", "b.test"], ["", "p", "p/q", "pq"]
+    patterns = [f"{host}/{path}".rstrip("/") for host in hosts for path in paths]
     entries = [
-        (f"{draw.choice(hosts)}/{draw.choice(paths)}".rstrip("/"), draw.choice(ACTIONS), on, draw.choice([None, on + 9]))
+        (draw.choice(patterns), draw.choice(ACTIONS), on, draw.choice([None, on + 9]))
         for on in draw.choices(range(0, 100, 4), k=70)
     ]
     visits = [(draw.choice(hosts + hosts[:1] * 3), draw.choice(paths), draw.randrange(440) / 4) for _ in range(2000)]
@@ -62,7 +63,8 @@ def test_random_histories_match_brute_force_with_a_host_spread_over_many_ranges(
 def test_entries_become_intervals(spark):
     entries = [("A.example.", "block", 0, None), ("*.a.example/", "remove", 5, None), ("a.example", "block", 9, 12)]
     entries += [("a.example", "allow", 9, None), ("a.example", "block", 20, 15), ("a.example", "allow", 30, None)] * 2
-    entries += [(None, "block", 0, None), ("", "block", 0, None), ("b.test", None, 0, None), ("b.test", "block", None, 1)]
+    entries += [(None, "block", 0, None), ("", "block", 0, None)]
+    entries += [("b.test", None, 0, None), ("b.test", "block", None, 1)]
     intervals = validity_intervals(entries_of(spark, entries)).select("valid_from", "valid_to", "action", "pattern")
     expected = [(0, 5, "block"), (9, 12, "block"), (30, None, "allow")]
     assert sorted(intervals.collect()) == [(day(on), day(off), action, "a.example") for on, off, action in expected]

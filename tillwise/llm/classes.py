@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def duplicate_classes(items: DataFrame, representatives: DataFrame, summaries: DataFrame) -> DataFrame:
-    """``items`` with ``n_links``, the other items linked directly, and ``class_id``, the least id reachable.
+    """``items`` with ``n_links`` to other items, ``class_id``, the least id reachable, and ``kept`` on that id.
 
     Items have ``id`` and a ``fingerprint`` that exact copies share; it is null if the item links with nothing.
     ``representatives`` has each fingerprint with its least ``id`` and its ``copies``. ``summaries`` are the
@@ -84,6 +84,7 @@ def duplicate_classes(items: DataFrame, representatives: DataFrame, summaries: D
         )
         .where(F.col("n_links") > 0)
     )
+    class_id = F.coalesce("class_id", "id")
     return items.join(stored(linked, "linked-classes"), "fingerprint", "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": F.coalesce("class_id", "id")}
+        {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": class_id, "kept": class_id == F.col("id")}
     )

@@ -96,8 +96,8 @@ def _cells_near(rows: pa.RecordBatch, settings: PigeonholeSettings) -> pa.Record
 def close_pairs(rows: pa.RecordBatch, settings: PigeonholeSettings) -> Iterator[Pairs]:
     """The pairs in these tiles whose points are within the radius and have their midpoint in the tile's cell."""
     points, blocks = unpack_rows(rows["point"], np.int16).astype(np.int64), rows["blocks"].to_numpy()
-    budget, width, cell = (settings.radius(blocks) ** 2).astype(np.int64), settings.width(blocks), rows["cell"].to_numpy()
-    axes = np.ascontiguousarray(points.T)
+    budget, width = (settings.radius(blocks) ** 2).astype(np.int64), settings.width(blocks)
+    axes, cell = np.ascontiguousarray(points.T), rows["cell"].to_numpy()
     for left, right in tile_pairs(rows):
         left_over = budget[left]
         for axis in axes:
@@ -200,9 +200,5 @@ def embedding_classes(embeddings: DataFrame, settings: PigeonholeSettings = Pige
         .select("*", *_block_columns(settings))
     )
     summaries = map_tiles(tiled, partial(_verify, settings=settings), LINK_SUMMARY)
-    return duplicate_classes(items, representatives, summaries).select(
-        F.col("id").alias("vec_id"),
-        "n_links",
-        F.col("class_id").alias("component_id"),
-        (F.col("id") == F.col("class_id")).alias("kept"),
-    )
+    classes = duplicate_classes(items, representatives, summaries)
+    return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "kept")

@@ -151,13 +151,12 @@ def jaccard_classes(documents: DataFrame, settings: JaccardSettings = JaccardSet
     words, or a null one, links with nothing. Rows without an id are left out. Rows with the same id are one
     document; if their texts differ, the one of least hash counts.
     """
-    kept = F.col("doc_id") == F.col("class_id")
-    return _classes(documents, settings).select("doc_id", "class_id", "n_links", kept.alias("kept"))
+    return _classes(documents, settings).select("doc_id", "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row, unchanged, of the document that ``jaccard_classes`` keeps of each class. Rows without an id stay."""
-    classes = _classes(documents, settings).select("doc_id", "rows", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    classes = _classes(documents, settings).select("doc_id", "rows", "kept")
     affected = stored(classes.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
     untouched = documents.join(key_filter(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = documents.join(key_filter(affected.where("kept").select("doc_id")), "doc_id", "left_semi")

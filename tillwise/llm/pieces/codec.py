@@ -66,7 +66,8 @@ def _decode_batch(ids: pa.Array, surfaces: pa.Array, model: PieceModel) -> pa.Ar
     """The bytes that each list of ids stands for."""
     flat = ids.flatten().fill_null(model.unknown_id).to_numpy()
     known = np.where((flat >= 0) & (flat < len(surfaces)), flat, model.unknown_id)
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes(ids)).astype(np.int32), surfaces.take(known)), b"")
+    written = pa.ListArray.from_arrays(offsets_of(sizes(ids)).astype(np.int32), surfaces.take(known))
+    joined = pc.binary_join(written, b"")
     if not model.adds_space:
         return joined
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)

@@ -75,5 +75,6 @@ class MergeOrder:
             fused = (across > in_left) & (across >= in_right)
             stands[pair[fused]] = False
             going = ~fused & (np.maximum(in_left, in_right) > NO_MERGE)
-            pair, left, right = pair[going], (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left_first = in_left >= in_right
+            pair, left, right = pair[going], (left + left_first)[going], (right + ~left_first)[going]
         return stands

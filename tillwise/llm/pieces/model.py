@@ -87,7 +87,8 @@ def _require_lossless(proto: ModelProto, pieces: set[str]) -> None:
         "is neither BPE nor unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "has no byte fallback": not trainer.byte_fallback,
         "rewrites characters": normalizer.precompiled_charsmap,
-        "removes or does not mark white space": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
+        "removes white space": normalizer.remove_extra_whitespaces,
+        "does not mark spaces": not normalizer.escape_whitespaces,
         "has user-defined or unused pieces": any(p.type in (kind.USER_DEFINED, kind.UNUSED) for p in proto.pieces),
         "has pieces that span words": any(" " in piece.lstrip(" ") for piece in pieces),
         "has characters that are no piece themselves": not pieces.issuperset(" " + "".join(pieces)),

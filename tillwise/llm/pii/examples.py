@@ -26,6 +26,7 @@ LONG_NUMBERS = "################|#### #### #### ####|####-####-####-####|#######
 DATES = "##/##/19##|19##-##-##|#.#.19##|##.##.20##|20##-##-##"
 HEX_CODES = f"{'%' * 18}|{'%' * 32}|{'%' * 40}|{'%' * 64}"
 PASSWORDS = f"{HEX_CODES}|{'*' * 12}|{'*' * 32}|~~~~~~#|^~~~~~##!|~~~~~~~~"
+SERVICE_KEYS = f"AKIA{'&' * 16}|AKIA{'^' * 16}|ghp_{'*' * 36}|sk_live_{'*' * 24}|AIza{'*' * 35}"
 
 # The kind (None if harmless), the shapes of the value, and the phrases that hold it, each list parted by "|".
 TEMPLATES = (
@@ -40,7 +41,7 @@ TEMPLATES = (
     ("birth_date", DATES, "born {}|born on {}|date of birth: {}|DOB {}|geboren am {}|née le {}"),
     ("secret", PASSWORDS, "password={}|password: {}|token = \"{}\"|api_key='{}'|secret = {}|\"token\": \"{}\""),
     ("secret", f"{HEX_CODES}|{'*' * 32}", "Bearer {}|the key is {}"),
-    ("secret", f"AKIA{'&' * 16}|AKIA{'^' * 16}|ghp_{'*' * 36}|sk_live_{'*' * 24}|AIza{'*' * 35}", "{}|{}|use {}|id: {}"),
+    ("secret", SERVICE_KEYS, "{}|{}|use {}|id: {}"),
     (None, f"{BARE_NUMBERS}|{LONG_NUMBERS}", "{}|order {}|invoice no. {}|tracking number: {}|{} units|{} EUR|/p/{}"),
     (None, f"{PHONES}|###-##-####", "order {}|part number {}|SKU {}|ticket {}|serial: {}"),
     (None, DATES, "{}|on {}|published {}|updated: {}|due {} at noon|call on {}"),
@@ -62,7 +63,8 @@ def _filled(shape: Column, purpose: str) -> Column:
 
     def draw(sign: Column, i: Column) -> Column:
         alphabet = F.coalesce(F.try_element_at(alphabets, sign), sign)
-        return alphabet.substr(1 + F.pmod(F.hash("id", i, F.lit(purpose)), F.greatest(F.length(alphabet), F.lit(1))), F.lit(1))
+        place = F.pmod(F.hash("id", i, F.lit(purpose)), F.greatest(F.length(alphabet), F.lit(1)))
+        return alphabet.substr(place + 1, F.lit(1))
 
     return F.concat_ws("", F.transform(F.split(shape, ""), draw))
 

@@ -11,6 +11,7 @@ from tillwise.llm.expressions import bind, or_empty
 from tillwise.llm.pii.candidates import KINDS, candidates
 from tillwise.llm.pii.trees import boost
 
+# A threshold that no probability reaches.
 NEVER = 2.0
 
 
@@ -76,6 +77,6 @@ def fit_span_model(
     margin_sql, margins = boost(features, positive, ~held_out, trees, depth)
     slope, intercept = fit_platt(margins[held_out], positive[held_out])
     chance = sigmoid(slope * margins + intercept)
-    by_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    thresholds = {kind: _threshold(chance[own], positive[own], precision, min_probability) for kind, own in by_kind.items()}
-    return SpanModel(margin_sql, slope, intercept, thresholds)
+    by_kind = [held_out & (kinds == kind) for kind in KINDS]
+    thresholds = [_threshold(chance[own], positive[own], precision, min_probability) for own in by_kind]
+    return SpanModel(margin_sql, slope, intercept, dict(zip(KINDS, thresholds)))

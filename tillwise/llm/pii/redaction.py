@@ -68,7 +68,8 @@ def _blank_out(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(reach), F.size(characters)))
 
-    rebuilt = bind(F.split(text, ""), lambda c: bind(running(spans["end"], F.greatest), lambda reach: rebuild(c, reach)))
+    furthest_ends = running(spans["end"], F.greatest)
+    rebuilt = bind(F.split(text, ""), lambda characters: bind(furthest_ends, lambda reach: rebuild(characters, reach)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
@@ -77,5 +78,5 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A text without any, null included, and all other columns stay as they are.
     """
-    blanked = _blank_out(F.col("text"), F.col("spans"))
-    return keeping_columns(documents, ["spans"], lambda rows: find_personal_data(rows, model).withColumn("text", blanked))
+    text = _blank_out(F.col("text"), F.col("spans"))
+    return keeping_columns(documents, ["spans"], lambda rows: find_personal_data(rows, model).withColumn("text", text))

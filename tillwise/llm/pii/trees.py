@@ -23,12 +23,13 @@ def _grow(
             np.bincount(cells, np.repeat(values[rows], width), LEVELS * width).reshape(width, LEVELS).cumsum(axis=1)
             for values in (slope, curvature)
         )
-        high = (total_slope - low_slope) ** 2 / (total_curvature - low_curvature + RIDGE)
-        gain = low_slope**2 / (low_curvature + RIDGE) + high - total_slope**2 / (total_curvature + RIDGE)
+        high_gain = (total_slope - low_slope) ** 2 / (total_curvature - low_curvature + RIDGE)
+        gain = low_slope**2 / (low_curvature + RIDGE) + high_gain - total_slope**2 / (total_curvature + RIDGE)
         if gain.max() >= MIN_GAIN:
             feature, level = divmod(int(gain.argmax()), LEVELS)
             is_low = features[rows, feature] <= level
-            low, high = (_grow(features, slope, curvature, rows[side], depth - 1, margins) for side in (is_low, ~is_low))
+            sides = rows[is_low], rows[~is_low]
+            low, high = (_grow(features, slope, curvature, side, depth - 1, margins) for side in sides)
             return f"if({{features}}[{feature}] <= {level}, {low}, {high})"
     step = round(-LEARNING_RATE * total_slope / (total_curvature + RIDGE), 4)
     margins[rows] += step

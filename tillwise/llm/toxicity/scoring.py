@@ -57,8 +57,8 @@ def fit_toxicity(
     """
     verdicts = stored(labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna(), "toxic-labels")
     n_toxic, n_clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    sample = _sample(documents, verdicts, settings)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), (n_toxic + 0.1) / (n_clean + 0.9), settings)
+    sample, prior_odds = _sample(documents, verdicts, settings), (n_toxic + 0.1) / (n_clean + 0.9)
+    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior_odds, settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -56,8 +56,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     # A pattern has one row per day at most, so the calendar bounds this window.
     superseded_on = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
+    valid_to = F.least("entry.expires_on", superseded_on).alias("valid_to")
     return (
-        daily.select("*", "entry.action", "entry.category", F.least("entry.expires_on", superseded_on).alias("valid_to"))
+        daily.select("*", "entry.action", "entry.category", valid_to)
         .where((F.col("action") != "remove") & F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True)))
         .drop("entry")
     )
