@@ -6,6 +6,8 @@ stages but the last return the columns that they were given. Each treats nulls,
 its operator does, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from tillwise.llm.pieces import encode_pieces
 from tillwise.llm.pii import redact
 from tillwise.llm.tables import read_corpus_table
 from tillwise.llm.toxicity import drop_toxic
+from tillwise.session import session_builder
 from tillwise.sources.storage import stored
+from tillwise.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that receives the table training_mix")
+    options = parser.parse_args()
+    mix = write_table(run(session_builder().getOrCreate(), options.input), options.output, "training_mix")
+    mix.groupBy("source").agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens")).sort("source").show()
+
+
+if __name__ == "__main__":
+    main()
