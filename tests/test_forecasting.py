@@ -17,7 +17,15 @@ from tillwise.forecasting.boosting import fit_boosting
 from tillwise.forecasting.features import DAMPED_FEATURES, EXTENDED_FEATURES, STANDARD_FEATURES
 from tillwise.forecasting.recursion import history_features
 from tillwise.forecasting.trees import TreeGrower, TreeSettings
-from tillwise.operators.daily import BY_PRODUCT, SERIES, TARGETS, daily_series, observed_days, target_values, with_avg_order_value
+from tillwise.operators.daily import (
+    BY_PRODUCT,
+    SERIES,
+    TARGETS,
+    daily_series,
+    observed_days,
+    target_values,
+    with_avg_order_value,
+)
 from tillwise.operators.daily_mix import extended_daily_series
 from tillwise.operators.frames import literal_table
 from tillwise.plans import forecast, product_forecast

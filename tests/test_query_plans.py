@@ -41,7 +41,9 @@ def test_no_raw_line_is_shuffled(spark, large_tables, query):
     assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Aggregate"}
 
 
-@pytest.mark.parametrize("query", [daily.recent_history, forecasts.next_day_features, forecasts.seasonal_naive_forecast])
+@pytest.mark.parametrize(
+    "query", [daily.recent_history, forecasts.next_day_features, forecasts.seasonal_naive_forecast]
+)
 def test_the_filter_on_recent_days_reaches_the_scan(spark, tables, setting, query):
     setting("spark.sql.maxMetadataStringLength", 1000)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(invoice_ts,", plan_of(query(spark, tables)))

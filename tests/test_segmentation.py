@@ -222,9 +222,9 @@ def test_segment_sales_follow_the_three_jobs(spark, tables, job):
     for kind, key in [("customer", "customer_id"), ("product", "description"), ("country", "country")]:
         names = dict(rows_of(job[f"{kind}_segments"].fillna("Outlier", "segment"), key, "segment"))
         segments.append(lines[key].map(names).fillna("Unknown"))
-    months = lines.invoice_ts.map(lambda time: time.date().replace(day=1))
+    months, counted = lines.invoice_ts.map(lambda time: time.date().replace(day=1)), ["invoice", "customer_id"]
     assert rows_of(queries.segment_sales_report(spark, tables)) == [
-        (*key, len(own), own.quantity.sum(), pytest.approx(own.revenue.sum()), *own[["invoice", "customer_id"]].nunique())
+        (*key, len(own), own.quantity.sum(), pytest.approx(own.revenue.sum()), *own[counted].nunique())
         for key, own in lines.groupby([months, *segments])
     ]
 
@@ -234,7 +234,8 @@ def test_country_cluster_agreement(spark, tables, job):
     assert partition(labels.kmeans_cluster) == partition(by_key(job["country_segments"]).cluster)
     listed = rows_of(queries.country_ward_members(spark, tables), "cluster", "countries")
     assert list(labels.groupby("ward_cluster").country.agg(", ".join).items()) == listed
-    np.testing.assert_allclose(labels.adjusted_rand, brute_force.adjusted_rand(labels.kmeans_cluster, labels.ward_cluster))
+    expected = brute_force.adjusted_rand(labels.kmeans_cluster, labels.ward_cluster)
+    np.testing.assert_allclose(labels.adjusted_rand, expected)
 
 
 def test_outliers_are_listed_and_have_no_segment(job):

@@ -145,7 +145,7 @@ def headline_figures(reports: Tables) -> DataFrame:
 
 
 def long_figures(reports: Tables) -> DataFrame:
-    """The figures of the long exploration's stored reports as rows of ``section``, ``item``, ``label`` and ``value``."""
+    """The long exploration's stored reports as rows of ``section``, ``item``, ``label`` and ``value``."""
     insights = [
         {"item": F.lit(name), "label": F.lit(None), "value": F.lit(None)}
         | ({"label": F.col(name).cast("string")} if kind in ("string", "date") else {"value": F.col(name)})

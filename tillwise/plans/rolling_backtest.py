@@ -44,6 +44,7 @@ def run_rolling_backtest(lines: DataFrame, output: str, settings: TreeSettings =
     predictions, contest = checkpoint(_fold_predictions(daily, settings)), ["fold", "target"]
     metrics = evaluation.forecast_metrics(predictions.select(*contest, "actual", per_model()), [*contest, "model"])
     winners = checkpoint(evaluation.select_model(metrics, ["fold"], BASELINE).withColumnRenamed("model", "winner"))
-    wins = metrics.join(winners, contest).groupBy("target", "model").agg(F.expr("count_if(model = winner) AS folds_won"))
+    folds_won = F.expr("count_if(model = winner) AS folds_won")
+    wins = metrics.join(winners, contest).groupBy("target", "model").agg(folds_won)
     details = predictions.join(winners, contest).select(*predictions.columns, "winner")
     return write_tables({"backtest_details": details, "backtest_metrics": metrics, "backtest_wins": wins}, output)

@@ -40,7 +40,9 @@ class GridSummary:
         return float(self.weights @ self.variances)
 
 
-def summarize(points: DataFrame, features: Sequence[str], labels: Sequence[str] = (), width: float = 0.0) -> GridSummary:
+def summarize(
+    points: DataFrame, features: Sequence[str], labels: Sequence[str] = (), width: float = 0.0
+) -> GridSummary:
     """Summarize points on a grid of cells ``width`` wide; with 0, each distinct point has its own cell.
 
     Points that differ in one of the ``labels`` columns never share a cell.

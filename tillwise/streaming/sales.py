@@ -72,7 +72,8 @@ class DailySales(IncrementalTable):
 
     def current(self) -> DataFrame:
         measures = dict.fromkeys([*_SUMMED, *self._counted], DoubleType())
-        changes = self.snapshot().read(self._days, extend((LINE[key] for key in self.keys), date=DateType(), **measures))
+        schema = extend((LINE[key] for key in self.keys), date=DateType(), **measures)
+        changes = self.snapshot().read(self._days, schema)
         days = self._add_up(changes).withColumn("avg_unit_price", ratio("price_total", "line_count"))
         return days.select(*self.keys, "date", *self.series)
 
