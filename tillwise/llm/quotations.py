@@ -1,9 +1,10 @@
 """Rebuild conversations from mail or forum messages that show what they answer only by quoting it.
 
 Lines that begin with ``>`` are quotes, and the number of marks is their level. Quotes and the writers' own
-words are cut into passages at sentence ends and blank lines, and hashed without case and white space, so
-that rewrapped and trimmed quotes still match. Each quoted passage votes for the latest earlier message that
-said it. That is an as-of join: a phrase that a million messages use makes a million rows, not their square.
+words are hashed without case and white space, so that rewrapped quotes still match. A quoted paragraph is one
+passage if someone said just that; one that was trimmed is a passage per sentence. Each passage votes for the
+latest earlier message that said it. That is an as-of join: a phrase that a million messages use makes a
+million rows, not their square.
 """
 
 from collections.abc import Sequence
@@ -23,33 +24,38 @@ QUOTE = r"(?md)^((?:[ \t]*+>)++).*+(?:\n\1(?![ \t]*+>).*+)*+"
 QUOTED_STRETCH = r"(?md)(?:^\n)?(?:^[ \t]*+>.*+\n?)++\n*+"
 # A line such as "On Monday, Sam wrote:" that introduces a quote, in English, German, French or Spanish.
 ATTRIBUTION = r"(?md)^(?=.*+(?<=:|: )\n\n?[ \t]*+>).*? (?:wrote|writes|said|schrieb|a écrit|escribió)[ :].*+\n"
-PASSAGE_END = r"(?<=[.!?])\s|\n[ \t]*+\n"
+SENTENCE = r"[^.!?]++"
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 
 def _without_attributions(text: Column | str) -> Column:
-    return F.regexp_replace(F.regexp_replace(or_empty(text), "\r\n?", "\n"), ATTRIBUTION, "")
+    return F.regexp_replace(F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")), ATTRIBUTION, "")
 
 
 def _own_words(body: Column) -> Column:
     return F.btrim(F.regexp_replace(body, QUOTED_STRETCH, "\n"), F.lit(" \t\n"))
 
 
-def _passages(body: Column, scope: Sequence[str]) -> Column:
-    """The hash, length and quote level of each passage of a message; its own words have level 0."""
+def _paragraphs(body: Column, scope: Sequence[str]) -> Column:
+    """Per paragraph of a message, its quote ``level`` (0 for own words) and its sentences' hashes and lengths."""
 
     def hashed(text: Column, level: Column) -> Column:
-        normalised = F.transform(F.split(F.lower(text), PASSAGE_END), lambda p: F.regexp_replace(p, r"\s++", ""))
-        return F.transform(
-            F.array_remove(F.array_distinct(normalised), ""),
-            lambda p: F.struct(*named(passage=F.xxhash64(p, *scope), chars=F.length(p), level=level)),
-        )
+        def describe(sentences: Column) -> Column:
+            hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence, *scope))
+            return F.struct(*named(level=level, hashes=hashes, lengths=F.transform(sentences, F.length)))
+
+        paragraphs = F.split(F.lower(F.replace(F.replace(text, F.lit(" ")), F.lit("\t"))), "\n\n")
+        split = F.transform(paragraphs, lambda paragraph: matches(F.replace(paragraph, F.lit("\n")), SENTENCE))
+        return F.transform(F.filter(split, lambda sentences: F.size(sentences) > 0), describe)
+
+    def quoted(quote: Column, marks: Column) -> Column:
+        unmarked = F.replace(F.concat(F.lit("\n"), quote), F.concat(F.lit("\n"), marks), F.lit("\n"))
+        return hashed(unmarked, count_characters(marks, ">"))
 
-    def quoted(quote: Column) -> Column:
-        level = count_characters(F.regexp_extract(quote, QUOTE_MARKS, 0), ">")
-        return bind(level, lambda known: hashed(F.regexp_replace(quote, QUOTE_MARKS, ""), known))
+    def of_quote(quote: Column) -> Column:
+        return bind(F.regexp_extract(quote, QUOTE_MARKS, 0), lambda marks: quoted(quote, marks))
 
-    return F.concat(hashed(_own_words(body), F.lit(0)), F.flatten(F.transform(matches(body, QUOTE), quoted)))
+    return F.concat(hashed(_own_words(body), F.lit(0)), F.flatten(F.transform(matches(body, QUOTE), of_quote)))
 
 
 def _first_versions(messages: DataFrame, **derived: Column) -> DataFrame:
@@ -60,18 +66,33 @@ def _first_versions(messages: DataFrame, **derived: Column) -> DataFrame:
     return first.select("message_id", *(f"version.{name}" for name in ("sent_at", *derived)))
 
 
+def _quoted_passages(own: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``moment``, ``level``, ``passage`` and ``chars`` of the quoted paragraphs, whole if they were said so."""
+    first_said = own.where(F.size("hashes") > 1).groupBy("paragraph").agg(F.min("moment").alias("first_said"))
+    chars = F.aggregate("lengths", F.lit(0), lambda total, length: total + length)
+    whole = F.array(F.struct(*named(passage=F.col("paragraph"), chars=chars)))
+    in_sentences = F.zip_with("hashes", "lengths", lambda key, length: F.struct(*named(passage=key, chars=length)))
+    passages = F.when(F.col("first_said") < F.col("moment"), whole).otherwise(in_sentences)
+    known = quoted.join(stored(first_said, "paragraphs-said"), "paragraph", "left")
+    return known.select("moment", "level", F.inline(passages))
+
+
 def link_replies(messages: DataFrame, scope: Sequence[str] = (), min_share: float = 0.5) -> DataFrame:
     """``sent_at``, ``message_id``, ``parent_id`` and ``quote_level`` of each message that quotes an earlier one.
 
     The parent said at least ``min_share`` of the characters quoted at one level. The shallowest such level
     counts, so if the message answered is missing, a nested quote leads to the one before it.
     """
-    passages = bind(_without_attributions("text"), lambda body: _passages(body, scope))
-    found = stored(_first_versions(messages, passages=passages).where(F.isnotnull("sent_at")), "passages").select(
-        F.struct("sent_at", "message_id").alias("moment"), F.inline("passages")
+    parsed = bind(_without_attributions("text"), lambda body: _paragraphs(body, scope))
+    paragraphs = (
+        stored(_first_versions(messages, paragraphs=parsed).where(F.isnotnull("sent_at")), "paragraphs")
+        .select(F.struct("sent_at", "message_id").alias("moment"), F.inline("paragraphs"))
+        .withColumn("paragraph", F.xxhash64("hashes"))
     )
-    originals = found.where(F.col("level") == 0).select("passage", "moment")
-    quotes = found.where(F.col("level") > 0)
+    own = paragraphs.where(F.col("level") == 0)
+    quotes = stored(_quoted_passages(own, paragraphs.where(F.col("level") > 0)), "quoted-passages")
+    said = own.select("moment", F.explode(F.array_append("hashes", F.col("paragraph"))).alias("passage"))
+    originals = said.join(stored(quotes.select("passage").distinct(), "passages-wanted"), "passage", "left_semi")
     votes = (
         as_of_join(quotes, originals, "passage", "moment", strictly_before=True)
         .where(F.isnotnull("match"))
