@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import keeping_columns, unused_name, words
+from tillwise.operators.frames import named
 from tillwise.sources.storage import stored
 
 # Expected copies are counted in units of 2**-FRACTION_BITS, so that prefix sums are exact in any order.
@@ -20,6 +21,7 @@ FRACTION_BITS = 24
 # A source's line is cut into stretches by size class and hash slice. No task has to hold more than a stretch.
 SIZE_CLASSES_PER_DOUBLING = 16
 SLICES_PER_SIZE_CLASS = 2048
+STRETCHES_PER_SECTION = 256
 
 
 @dataclass(frozen=True)
@@ -73,20 +75,29 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _stretch_starts(sized: DataFrame, stretch: str, mixture: Mixture) -> DataFrame:
     """Per stretch, its source's figures, the ``step`` of one document and the ``start`` on the source's line."""
-    stretches = stored(
-        sized.groupBy(F.col(stretch).alias("stretch")).agg(F.count("*").alias("rows"), F.sum("size").alias("size")),
-        "mix-stretches",
-    )
+    counted = sized.groupBy(F.col(stretch).alias("stretch")).agg(*named(rows=F.count("*"), size=F.sum("size")))
+    section = F.expr(f"struct(stretch.source, stretch.size_class, stretch.slice div {STRETCHES_PER_SECTION})")
+    stretches = stored(counted, "mix-stretches").withColumn("section", section)
     sources = stretches.groupBy("stretch.source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, mixture), "mix-targets")
     expected_copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     step = F.round(expected_copies * 2**FRACTION_BITS).cast("long")
     offset = F.pmod(F.xxhash64(F.lit(mixture.seed), "source"), F.lit(2**FRACTION_BITS))
-    # A source has a bounded number of stretches, however many documents it holds.
-    rows_before = F.sum("rows").over(Window.partitionBy("source").orderBy("stretch")) - F.col("rows")
-    return stretches.join(targets, F.col("stretch.source").eqNullSafe(F.col("source"))).select(
-        "stretch", F.struct("source_size", "target", step.alias("step"), (offset + rows_before * step).alias("start"))
+
+    def rows_before(unit: str, within: str) -> Column:
+        return F.sum("rows").over(Window.partitionBy(within).orderBy(unit)) - F.col("rows")
+
+    # Stretches add up within sections and sections within their source, so both windows stay small.
+    sections = (
+        stretches.groupBy("section")
+        .agg(F.sum("rows").alias("rows"))
+        .join(targets, F.col("section.source").eqNullSafe(F.col("source")))
+        .withColumns({"step": step, "start": offset + rows_before("section", "source") * step})
+        .drop("rows")
     )
+    start = F.col("start") + rows_before("stretch", "section") * F.col("step")
+    line = F.struct("source_size", "target", "step", start.alias("start"))
+    return stretches.join(sections, "section").select("stretch", line)
 
 
 def plan_copies(documents: DataFrame, mixture: Mixture) -> DataFrame:
