@@ -49,9 +49,12 @@ def batch_udf(
 ) -> Callable[[Column | str], Column]:
     """An Arrow UDF that gives ``function`` whole strings or lists, about ``chunk`` bytes or elements at a time."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        parts = [function(values[part]) for part in chunks(sizes(values), chunk)]
-        return pa.concat_arrays(parts or [pa.array([], result)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in chunks(sizes(values), chunk):
+                yield function(values[part])
+                # Workers outlive their tasks, and Arrow would keep its largest working set for good.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, from_arrow_type(result))
 

@@ -3,6 +3,7 @@
 import numpy as np
 
 NEWTON_STEPS = 100
+ROWS_PER_STEP = 2048
 
 
 def _minimize(loss, newton_step, start: np.ndarray) -> np.ndarray:
@@ -18,21 +19,23 @@ def _minimize(loss, newton_step, start: np.ndarray) -> np.ndarray:
     raise ArithmeticError(f"No convergence in {NEWTON_STEPS} Newton steps")
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
-    """The weights, then the bias, of a linear support vector machine with squared hinge loss."""
-    signed = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signed[~positive] *= -1
+def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias of a linear support vector machine with squared hinge loss."""
+    sign = np.where(positive, 1.0, -1.0)
 
-    def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signed @ weights.astype(signed.dtype), 0).astype(np.float64)
+    def slack(plane: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - sign * (features @ plane[:-1].astype(features.dtype) + plane[-1]), 0)
 
-    def newton_step(weights: np.ndarray) -> np.ndarray:
-        missing = slack(weights)
-        support = signed[missing > 0]
-        gradient = weights - 2 * cost * (missing[missing > 0].astype(signed.dtype) @ support)
-        return np.linalg.solve(np.eye(len(weights)) + 2 * cost * (support.T @ support), gradient)
+    def newton_step(plane: np.ndarray) -> np.ndarray:
+        missing, gradient, curvature = slack(plane), plane.copy(), np.eye(len(plane))
+        for rows in np.array_split(np.flatnonzero(missing), 1 + len(features) // ROWS_PER_STEP):
+            support = np.pad(features[rows], ((0, 0), (0, 1)), constant_values=1)
+            gradient -= 2 * cost * ((sign * missing)[rows].astype(support.dtype) @ support)
+            curvature += 2 * cost * (support.T @ support)
+        return np.linalg.solve(curvature, gradient)
 
-    return _minimize(lambda w: w @ w / 2 + cost * np.sum(slack(w) ** 2), newton_step, np.zeros(signed.shape[1]))
+    plane = _minimize(lambda p: p @ p / 2 + cost * np.sum(slack(p) ** 2), newton_step, np.zeros(features.shape[1] + 1))
+    return plane[:-1], float(plane[-1])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -20,9 +20,9 @@ from tillwise.llm.pieces.model import SPACE_MARK, PieceModel
 IDS = pa.list_(pa.int32())
 ENCODING = pa.struct({"ids": IDS, "n_tokens": pa.int64(), "round_trip": pa.bool_()})
 # The more text a batch has, the more its words repeat; the smaller an index is, the faster it is searched.
-BATCH_BYTES = 2**24
+BATCH_BYTES = 2**23
 INDEX_BYTES = 2**18
-IDS_PER_STEP = 2**20
+IDS_PER_STEP = 2**18
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -13,7 +13,7 @@ from tillwise.sources.storage import stored
 
 THRESHOLD = 0.3
 # The more text is scored together, the more its words repeat.
-BATCH_BYTES = 2**24
+BATCH_BYTES = 2**23
 COPY_BANDS, COPY_SHINGLE_WORDS = 4, 5
 
 

@@ -5,7 +5,9 @@ All those of a clean text are clean. Of a toxic text, those are toxic that have
 toxicity, and always its most suspicious one; the rest are not used. A text of one sentence thus keeps its label.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from math import log
 from string import ascii_lowercase
 
@@ -44,7 +46,8 @@ class TrainingSettings:
 def _toxic_share_bound(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray, n_keys: int) -> np.ndarray:
     """Per key, Wilson's lower bound on the share of toxic texts among those that have it."""
     key, text = distinct_pairs(keys, texts)
-    seen, hits, z = np.maximum(np.bincount(key, minlength=n_keys), 1), np.bincount(key, toxic[text], n_keys), CONFIDENCE_Z
+    seen, hits = np.maximum(np.bincount(key, minlength=n_keys), 1), np.bincount(key, toxic[text], n_keys)
+    z = CONFIDENCE_Z
     return (hits + z**2 / 2 - z * np.sqrt(hits * (seen - hits) / seen + z**2 / 4)) / (seen + z**2)
 
 
@@ -69,14 +72,25 @@ def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarra
     return np.flatnonzero(worst >= bar), np.bincount(blamed, minlength=len(suspicion))
 
 
-def _sentence_kernel(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-    lengths, rows = sentences.lengths[chosen], [np.zeros((0, len(landmarks.words)), np.float32)]
+def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> Iterator[np.ndarray]:
+    """The kernel between the ``chosen`` sentences and the landmarks, a few rows at a time."""
+    lengths = sentences.lengths[chosen]
     for part in chunks(lengths, WORDS_PER_STEP):
         words = sentences.words[expand_ranges(sentences.starts[chosen[part]], lengths[part])]
         distinct, inverse = np.unique(words, return_inverse=True)
         by_word = landmarks.kernel(sentences.vocabulary.take(distinct))
-        rows.append([by_word[some].sum(axis=0) for some in np.split(inverse, offsets_of(lengths[part])[1:-1])])
-    return np.concatenate(rows)
+        yield np.array([by_word[some].sum(axis=0) for some in np.split(inverse, offsets_of(lengths[part])[1:-1])])
+
+
+def _fit_machine(
+    landmarks: Landmarks, sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, disguised: pa.Array, cost: float
+) -> ToxicityModel:
+    """The support vector machine that parts ``toxic`` sentences and ``disguised`` insults from ``clean`` sentences."""
+    to_features = landmarks.nystroem_map().astype(np.float32)
+    kernels = chain([landmarks.kernel(disguised)], _sentence_kernels(sentences, np.append(toxic, clean), landmarks))
+    is_toxic = np.repeat([True, False], [len(disguised) + len(toxic), len(clean)])
+    weights, bias = fit_svm(np.concatenate([rows @ to_features for rows in kernels]), is_toxic, cost)
+    return ToxicityModel(landmarks, to_features @ weights, bias)
 
 
 def _top_words(sentences: Sentences, merit: np.ndarray, n: int) -> list[str]:
@@ -86,10 +100,13 @@ def _top_words(sentences: Sentences, merit: np.ndarray, n: int) -> list[str]:
 
 def _disguised(sentences: Sentences, blame: np.ndarray, n: int, random: np.random.Generator) -> pa.Array:
     """``n`` words drawn by blame, each with one letter doubled or inserted."""
-    words = sentences.vocabulary.take(random.choice(len(blame), n, p=blame / blame.sum())).to_pylist()
-    cuts = [random.integers(len(word) + 1) for word in words]
-    added = [random.choice([word[cut - 1 : cut], random.choice(list(ascii_lowercase))]) for word, cut in zip(words, cuts)]
-    return pa.array([word[:cut] + letter + word[cut:] for word, cut, letter in zip(words, cuts, added)], pa.string())
+
+    def disguise(word: str) -> str:
+        cut = random.integers(len(word) + 1)
+        return word[:cut] + random.choice([word[cut - 1 : cut], random.choice(list(ascii_lowercase))]) + word[cut:]
+
+    drawn = sentences.vocabulary.take(random.choice(len(blame), n, p=blame / blame.sum()))
+    return pa.array(map(disguise, drawn.to_pylist()), pa.string())
 
 
 def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: TrainingSettings) -> ToxicityModel:
@@ -112,13 +129,8 @@ def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: Train
     negatives = random.permutation(np.flatnonzero(is_clean))[:SENTENCES_PER_PASS]
     disguised = _disguised(sentences, blame, round(DISGUISED_SHARE * len(positives)), random)
     for passes_left in reversed(range(MINING_PASSES)):
-        landmarks, chosen = Landmarks(words), np.concatenate([positives, negatives])
-        to_features = landmarks.nystroem_map().astype(np.float32)
-        features = np.concatenate([_sentence_kernel(sentences, chosen, landmarks), landmarks.kernel(disguised)])
-        is_toxic = np.append(~is_clean[chosen], np.ones(len(disguised), bool))
-        fitted = fit_svm(features @ to_features, is_toxic, settings.cost)
-        model = ToxicityModel(landmarks, to_features @ fitted[:-1], float(fitted[-1]))
-        word_scores = landmarks.weighted_kernel(sentences.vocabulary, model.weights)
+        model = _fit_machine(Landmarks(words), sentences, positives, negatives, disguised, settings.cost)
+        word_scores = model.landmarks.weighted_kernel(sentences.vocabulary, model.weights)
         margins = model.bias + sentences.combine(np.add, word_scores)
         if passes_left:
             harm = np.maximum(word_scores, 0) ** 4 * clean_uses
