@@ -4,7 +4,7 @@ Every rule bounds one signal from above. Per stratum, a third of the labelled do
 spread of each signal among good documents; these turn a ladder of tolerances into nested sets of cutoffs.
 The other two thirds test each rung with an exact binomial test of "rejects too many good documents". Going
 down the ladder and stopping at the first failure controls the error within a stratum; Bonferroni's
-correction controls it across strata. All certified rungs hold at once, so the most accurate may be chosen.
+correction controls it across strata. All certified rungs hold at once, so any of them may be chosen.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,7 +139,8 @@ def select_cutoffs(
     With probability ``1 - risk``, in every stratum the cutoffs together reject at most ``max_false_rejection``
     of the good documents that pass the base rules, provided that the labelled documents are a random sample.
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null ids and labels are ignored, and a
-    document labelled both ways is good. Of equally accurate rungs the most lenient wins.
+    document labelled both ways is good. The most lenient rung within one standard error of the most accurate
+    wins, so that a few lucky catches do not tighten the cutoffs.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
     labelled = stored(
@@ -165,14 +166,16 @@ def select_cutoffs(
         .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("good"), max_false_rejection))
     )
     by_stratum = Window.partitionBy("stratum")
-    worst_so_far = F.max("p_value").over(by_stratum.orderBy(F.desc("tolerance")))
-    by_accuracy = by_stratum.orderBy(F.col("good_rejected") + F.col("bad_kept"), F.desc("tolerance"))
+    downwards = by_stratum.orderBy(F.desc("tolerance"))
+    errors, fewest = F.col("good_rejected") + F.col("bad_kept"), F.col("fewest_errors")
     return (
-        trials.withColumn("adjusted_p_value", worst_so_far * overall(ladders, F.count("*")))
+        trials.withColumn("adjusted_p_value", F.max("p_value").over(downwards) * overall(ladders, F.count("*")))
         .where(F.col("adjusted_p_value") <= risk)
-        .withColumn("place", F.row_number().over(by_accuracy))
+        .withColumn("fewest_errors", F.min(errors).over(by_stratum))
+        .where(errors <= fewest + F.sqrt(fewest))
+        .withColumn("place", F.row_number().over(downwards))
         .where(F.col("place") == 1)
-        .drop("place")
+        .drop("place", "fewest_errors")
     )
 
 
