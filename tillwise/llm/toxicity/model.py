@@ -4,7 +4,9 @@ The kernel of two sentences is the sum of the string kernel over their pairs of
 margin is therefore a sum over its words, and each distinct word of a batch meets the landmarks only once.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,11 @@ EVIDENCE_FROM = -0.5
 # Only this many count, or a long enough clean text would gather evidence by chance.
 EVIDENCE_SENTENCES = 3
 
+MODEL_ROW = pa.schema(
+    {"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64())}
+    | dict.fromkeys(["bias", "slope", "intercept"], pa.float64())
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -29,6 +36,19 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    @classmethod
+    def uninformed(cls, prior_odds: float) -> "ToxicityModel":
+        """The model that gives every text the same odds."""
+        return cls(Landmarks([]), np.zeros(0), bias=-1.0, intercept=log(prior_odds))
+
+    @classmethod
+    def from_row(cls, row: Mapping) -> "ToxicityModel":
+        return cls(Landmarks(row["landmarks"]), np.array(row["weights"]), row["bias"], row["slope"], row["intercept"])
+
+    def as_row(self) -> dict:
+        """The model as one record of ``MODEL_ROW``, to be sent or stored."""
+        return vars(self) | {"landmarks": self.landmarks.words, "weights": self.weights.tolist()}
+
     def margins(self, sentences: Sentences) -> np.ndarray:
         return self.bias + sentences.combine(np.add, self.landmarks.weighted_kernel(sentences.vocabulary, self.weights))
 

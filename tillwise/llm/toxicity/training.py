@@ -117,10 +117,9 @@ def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: Train
     adds only those that the last machine placed worst.
     """
     sentences = Sentences.of(texts)
-    model = ToxicityModel(Landmarks([]), np.zeros(0), bias=-1.0, intercept=log(prior_odds))
     is_clean = ~toxic[sentences.texts]
     if is_clean.all() or not is_clean.any():
-        return model
+        return ToxicityModel.uninformed(prior_odds)
     positives, blame = _toxic_sentences(sentences, toxic)
     clean_uses = np.bincount(sentences.words[np.repeat(is_clean, sentences.lengths)], minlength=len(blame))
     words = _top_words(sentences, blame, settings.landmarks // 2)
