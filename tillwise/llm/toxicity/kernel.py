@@ -21,7 +21,6 @@ DEGREE = 3
 
 # An occurrence is one number: the word, then a hash of the subsequence, then the characters skipped.
 SKIP_BITS, HASH_BITS = 2, 44
-SLOT_BITS = 20
 BYTES_PER_STEP = 2**13
 HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -51,31 +50,32 @@ class Landmarks:
     def __init__(self, words: list[str]):
         self.words = words
         word, hashes, weights = subsequences(pa.array(words, pa.string()))
-        order = np.argsort(hashes)
-        self._word, self._hashes, self._weights = word[order], hashes[order], weights[order]
+        order = np.argsort(hashes, kind="stable")
+        distinct, holders = np.unique(hashes, return_counts=True)
+        self._word, self._weights, self._hashes = word[order], weights[order], pa.array(distinct)
+        # The last entry stands for every subsequence that no landmark has.
+        self._starts, self._holders = offsets_of(holders), np.append(holders, 0)
 
     def _rows(self, words: pa.Array) -> Iterator[np.ndarray]:
-        slot_sizes = np.bincount(self._hashes >> (HASH_BITS - SLOT_BITS), minlength=2**SLOT_BITS).astype(np.int16)
-        slot_starts = offsets_of(slot_sizes)
-        yield np.zeros((0, len(self.words)), np.float32)
+        width = len(self.words)
+        yield np.zeros((0, width), np.float32)
         for part in chunks(sizes(words) + 2, BYTES_PER_STEP):
             word, hashes, weights = subsequences(words[part])
-            slots = hashes >> (HASH_BITS - SLOT_BITS)
-            found = np.flatnonzero(slot_sizes[slots])
-            counts = slot_sizes[slots[found]]
-            ours, theirs = np.repeat(found, counts), expand_ranges(slot_starts[slots[found]], counts)
-            products = weights[ours] * self._weights[theirs] * (hashes[ours] == self._hashes[theirs])
-            shape = (part.stop - part.start, len(self.words))
-            sums = np.bincount(word[ours] * shape[1] + self._word[theirs], products, shape[0] * shape[1])
-            yield reduce(np.multiply, [sums.astype(np.float32).reshape(shape)] * DEGREE)
+            entry = pc.index_in(hashes, self._hashes).fill_null(len(self._hashes)).to_numpy()
+            holders, height = self._holders[entry], part.stop - part.start
+            theirs = expand_ranges(self._starts[entry], holders)
+            cells = np.repeat(word * width, holders) + self._word[theirs]
+            sums = np.bincount(cells, np.repeat(weights, holders) * self._weights[theirs], height * width)
+            yield reduce(np.multiply, [sums.astype(np.float32).reshape(height, width)] * DEGREE)
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""
         return np.concatenate(list(self._rows(words)))
 
     def weighted_kernel(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ weights``, without ever holding the matrix."""
-        return np.concatenate([rows @ weights.astype(np.float32) for rows in self._rows(words)], dtype=np.float64)
+        """``kernel(words) @ weights`` without the matrix, and row by row: BLAS rounds by a row's place in the batch."""
+        weights = weights.astype(np.float32)
+        return np.concatenate([np.einsum("ij,j->i", rows, weights) for rows in self._rows(words)], dtype=np.float64)
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernel values against the landmarks into features whose products are the kernel."""
