@@ -17,12 +17,14 @@ from tillwise.sources.storage import stored
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     original = prose(1, 300)
+    # So many random syllables spell an insult by chance.
+    long = prose(3, 20_000).replace("loser", "")
     planted = [
         (-1, f"{prose(0, 200)} you stupid idiot, you worthless moron."),
         (-3, original),
         (-2, f"{original} and one more"),
         (-4, f"{prose(2, 50)} write to kim@example.org"),
-        *[(-5, prose(3, 20_000), None, None)] * 2,
+        *[(-5, long, None, None)] * 2,
         (-6, None),
         (-7, ""),
         (None, prose(4, 30)),

@@ -14,6 +14,7 @@ from tests.llm.samples import assert_keeps_own_columns, documents_of, prose, wit
 from tillwise.llm import queries
 from tillwise.llm.tables import read_corpus_table
 from tillwise.llm.toxicity import drop_toxic, fit_toxicity, kernel, score_toxicity
+from tillwise.llm.toxicity.model import MODEL_ROW, ToxicityModel
 from tillwise.operators.frames import literal_table
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead", "numbskull"]
@@ -89,6 +90,17 @@ def test_clean_texts_and_the_words_of_a_much_copied_toxic_one_pass(model):
     assert max(model.score(pa.array(texts)).to_pylist()) < 0.3
 
 
+def test_one_word_said_again_adds_no_evidence_but_another_insult_does(model):
+    once, often, varied = model.score(pa.array(["Numbskull.", "Numbskull. " * 10, "Numbskull. Blockhead."])).to_pylist()
+    assert once == often < varied
+
+
+def test_a_model_comes_back_from_its_row(model):
+    (row,) = pa.Table.from_pylist([model.as_row()], MODEL_ROW).to_pylist()
+    texts = pa.array([insulting(1), prose(1, 80)])
+    assert ToxicityModel.from_row(row).score(texts) == model.score(texts)
+
+
 def test_odd_rows(spark, model):
     late = prose(2, 100_000) + " you blockhead, you numbskull"
     rows = [(None, None), (1, ""), (2, "?! ."), (3, late), (4, "x" * 300_000), (5, insulting(7)), (5, insulting(7))]

@@ -49,20 +49,27 @@ class ToxicityModel:
         """The model as one record of ``MODEL_ROW``, to be sent or stored."""
         return vars(self) | {"landmarks": self.landmarks.words, "weights": self.weights.tolist()}
 
-    def margins(self, sentences: Sentences) -> np.ndarray:
-        return self.bias + sentences.combine(np.add, self.landmarks.weighted_kernel(sentences.vocabulary, self.weights))
+    def word_scores(self, sentences: Sentences) -> np.ndarray:
+        """What each word of the vocabulary adds to the margin of a sentence."""
+        return self.landmarks.weighted_kernel(sentences.vocabulary, self.weights)
+
+    def evidence(self, sentences: Sentences, word_scores: np.ndarray, n_texts: int) -> np.ndarray:
+        """Per text, the length of the vector of its worst margins. Its other sentences neither add nor dilute.
+
+        Sentences that owe most to the same word count once, so "lose" said ten times is no nearer to "loser".
+        """
+        excess = self.bias + sentences.combine(np.add, word_scores) - EVIDENCE_FROM
+        cues = sentences.combine(np.maximum, word_scores)
+        suspicious = np.flatnonzero(excess > 0)
+        ranked = suspicious[np.lexsort((-excess[suspicious], sentences.texts[suspicious]))]
+        _, firsts = np.unique(np.column_stack([sentences.texts[ranked], cues[ranked]]), axis=0, return_index=True)
+        ranked = ranked[np.sort(firsts)]
+        texts = sentences.texts[ranked]
+        worst = ranked[np.arange(len(texts)) - np.searchsorted(texts, texts) < EVIDENCE_SENTENCES]
+        return np.sqrt(np.bincount(sentences.texts[worst], excess[worst] ** 2, n_texts))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
         sentences = Sentences.of(texts)
-        found = evidence(self.margins(sentences), sentences, len(texts))
+        found = self.evidence(sentences, self.word_scores(sentences), len(texts))
         return pa.array(sigmoid(self.slope * found + self.intercept))
-
-
-def evidence(margins: np.ndarray, sentences: Sentences, n_texts: int) -> np.ndarray:
-    """Per text, the length of the vector of its worst margins. Its other sentences neither add nor dilute."""
-    suspicious = np.flatnonzero(margins > EVIDENCE_FROM)
-    suspicious = suspicious[np.lexsort((-margins[suspicious], sentences.texts[suspicious]))]
-    texts = sentences.texts[suspicious]
-    worst = suspicious[np.arange(len(texts)) - np.searchsorted(texts, texts) < EVIDENCE_SENTENCES]
-    return np.sqrt(np.bincount(sentences.texts[worst], (margins[worst] - EVIDENCE_FROM) ** 2, n_texts))

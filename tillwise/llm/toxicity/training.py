@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tillwise.llm.batches import chunks, expand_ranges, offsets_of
 from tillwise.llm.classifiers import fit_platt, fit_svm
 from tillwise.llm.toxicity.kernel import Landmarks
-from tillwise.llm.toxicity.model import ToxicityModel, evidence
+from tillwise.llm.toxicity.model import ToxicityModel
 from tillwise.llm.toxicity.sentences import Sentences, distinct_pairs
 
 # Words are also judged by their stems of these lengths, since insults come in inflected families.
@@ -129,13 +129,13 @@ def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: Train
     disguised = _disguised(sentences, blame, round(DISGUISED_SHARE * len(positives)), random)
     for passes_left in reversed(range(MINING_PASSES)):
         model = _fit_machine(Landmarks(words), sentences, positives, negatives, disguised, settings.cost)
-        word_scores = model.landmarks.weighted_kernel(sentences.vocabulary, model.weights)
-        margins = model.bias + sentences.combine(np.add, word_scores)
+        word_scores = model.word_scores(sentences)
         if passes_left:
+            margins = model.bias + sentences.combine(np.add, word_scores)
             harm = np.maximum(word_scores, 0) ** 4 * clean_uses
             harm[pc.index_in(pa.array(words, pa.string()), sentences.vocabulary).to_numpy()] = 0
             words = words + _top_words(sentences, harm, (settings.landmarks - len(words)) // passes_left)
             misplaced = np.flatnonzero(is_clean & (margins > -1))
             negatives = np.union1d(negatives, misplaced[np.argsort(-margins[misplaced])[:SENTENCES_PER_PASS]])
-    slope, intercept = fit_platt(evidence(margins, sentences, len(texts)), toxic)
+    slope, intercept = fit_platt(model.evidence(sentences, word_scores, len(texts)), toxic)
     return replace(model, slope=slope, intercept=intercept + log(prior_odds * (~toxic).sum() / toxic.sum()))
