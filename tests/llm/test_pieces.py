@@ -52,11 +52,11 @@ def test_a_unigram_model_gives_the_best_scoring_path():
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece, score in zip(proto.pieces, np.random.default_rng(0).uniform(-12, -3, len(proto.pieces))):
         piece.score = score
-    unigram, reference = piece_model(proto), SentencePieceProcessor(model_proto=proto.SerializeToString())
+    unigram, library = piece_model(proto), SentencePieceProcessor(model_proto=proto.SerializeToString())
     texts = [prose(seed, 40) + "  größer\n𝔘" for seed in range(30)]
     for ids, text in zip(encode_batch(pa.array(texts), unigram).to_pylist(), texts):
-        assert reference.decode(ids) == text
-        assert unigram.scores[ids].sum() == pytest.approx(unigram.scores[reference.encode(text)].sum(), abs=1e-3)
+        assert library.decode(ids) == text
+        assert unigram.scores[ids].sum() == pytest.approx(unigram.scores[library.encode(text)].sum(), abs=1e-3)
 
 
 def test_models_that_rewrite_text_are_refused():
