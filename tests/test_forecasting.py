@@ -247,10 +247,18 @@ def test_the_rolling_backtest_refits_before_every_fold(spark, tables, tmp_path):
         assert rows_of(in_fold, *compared) == rows_of(holdout.where("phase = 'holdout'"), *compared)
 
 
-@pytest.mark.parametrize("query", [queries.product_recursive_forecast, queries.damped_product_forecast])
-def test_product_forecasts_add_up_to_a_plausible_week(spark, small_tables, query):
-    future = query(spark, small_tables).toPandas()
-    daily = true_series(small_tables, shared_sql.PRODUCT).query("history_days > 28")
+@pytest.mark.parametrize(
+    "query, fixture",
+    [
+        (queries.product_recursive_forecast, "small_tables"),
+        (queries.product_recursive_forecast, "tables"),
+        (queries.damped_product_forecast, "small_tables"),
+    ],
+)
+def test_product_forecasts_add_up_to_a_plausible_week(spark, request, query, fixture):
+    folder = request.getfixturevalue(fixture)
+    future = query(spark, folder).toPandas()
+    daily = true_series(folder, shared_sql.PRODUCT).query("history_days > 28")
     assert dict(future.stock_code.value_counts()) == dict.fromkeys(daily.k, 30)
     assert np.isfinite(future[list(SERIES)]).all(axis=None) and (future[list(SERIES)] >= 0).all(axis=None)
     first_week = future[future.date <= daily.date.max() + timedelta(7)].daily_revenue.sum()
