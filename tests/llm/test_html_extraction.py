@@ -20,17 +20,26 @@ def extracted(spark, *pages):
     return [row.text for row in rows]
 
 
-def test_whole_table_gives_exactly_the_articles(spark, tables):
-    def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
+def article(page):
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
+
 
+def test_whole_table_gives_exactly_the_articles(spark, tables):
     expected = {row.page_id: article(row.html) for row in read_corpus_table(spark, tables, "pages").collect()}
     rows = queries.page_texts(spark, tables).collect()
     assert {row.page_id: row.text for row in rows} == expected
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_the_rules_find_the_articles_when_no_tag_or_class_tells_what_a_part_is(spark, tables):
+    pages = [row.html for row in read_corpus_table(spark, tables, "pages").collect()]
+    found = extracted(spark, *(re.sub('(</?)(?:nav|article|footer|div class="ad")>', r"\1div>", p) for p in pages))
+    wanted = list(map(article, pages))
+    assert all(whole in text for whole, text in zip(wanted, found, strict=True))
+    assert sum(map(len, found)) < 1.01 * sum(map(len, wanted))
+
+
 def test_without_markup_hints_short_blocks_follow_their_neighbours(spark):
     keywords = " ".join(f"keyword{n}" for n in range(40))
     blocks = ["Welcome!", MENU, "Sign in", "<h1>Title</h1>", FIRST, "A caption", "12", SECOND, "<p>The end.</p>"]
