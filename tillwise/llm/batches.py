@@ -44,6 +44,12 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), pc.utf8_length(strings).to_numpy()
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy would keep their largest working set."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_udf(
     function: Callable[[pa.Array], pa.Array], result: pa.DataType, chunk: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -53,8 +59,7 @@ def batch_udf(
         for values in batches:
             for part in chunks(sizes(values), chunk):
                 yield function(values[part])
-                # Workers outlive their tasks, and Arrow would keep its largest working set for good.
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     return F.arrow_udf(apply, from_arrow_type(result))
 

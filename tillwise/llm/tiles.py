@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import chunks, expand_ranges
+from tillwise.llm.batches import chunks, expand_ranges, release_memory
 
 PAIRS_PER_STEP = 2**17
 ROWS_PER_STEP = 2**11
@@ -51,6 +51,7 @@ def map_tiles(tiled: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(function, _whole_tiles(batches))
+        release_memory()
 
     return tiled.repartition("tile").sortWithinPartitions("tile", "side").mapInArrow(apply, schema)
 
