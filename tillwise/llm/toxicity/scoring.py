@@ -3,11 +3,12 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.batches import batch_udf
+from tillwise.llm.batches import CHUNK_BYTES, batch_udf, chunks, release_memory, sizes
 from tillwise.llm.expressions import add_fields, keeping_columns, or_empty
-from tillwise.llm.minhash import shingle_sets, signatures
-from tillwise.llm.toxicity.model import ToxicityModel
+from tillwise.llm.minhash import VALUES_PER_BAND, shingle_sets, signatures
+from tillwise.llm.toxicity.model import MODEL_ROW, ToxicityModel
 from tillwise.llm.toxicity.training import TrainingSettings, train
 from tillwise.sources.storage import stored
 
@@ -17,14 +18,8 @@ BATCH_BYTES = 2**23
 COPY_BANDS, COPY_SHINGLE_WORDS = 4, 5
 
 
-def _copy_keys(texts: pa.Array) -> pa.Array:
-    """A few MinHash bands per text; near copies are likely to share one."""
-    values = signatures(*shingle_sets(texts, COPY_SHINGLE_WORDS), 4 * COPY_BANDS)
-    return pa.array(values.copy("C").view("i8").tolist(), pa.list_(pa.int64()))
-
-
-def _sample(documents: DataFrame, verdicts: DataFrame, settings: TrainingSettings) -> pa.Table:
-    """Labelled texts drawn by hash, within the bounds. Copies are thinned out, or their words would look like cues."""
+def _sample(documents: DataFrame, verdicts: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents of least ``draw``, a hash, within the bounds."""
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     toxic = verdicts.where("toxic").orderBy(draw).limit(settings.max_toxic)
     clean = verdicts.where(~F.col("toxic")).orderBy(draw).limit(settings.max_clean)
@@ -37,12 +32,17 @@ def _sample(documents: DataFrame, verdicts: DataFrame, settings: TrainingSetting
     )
     chars_so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(draw))
     bounded = drawn.withColumn("chars_so_far", chars_so_far).where(F.col("chars_so_far") <= settings.max_chars)
-    keys = batch_udf(_copy_keys, pa.list_(pa.int64()))("text")
-    sample = bounded.select("text", "toxic", draw.alias("draw"), keys.alias("keys")).toArrow().sort_by("draw")
-    seen, fresh = set(), []
-    for own in sample["keys"].to_pylist():
-        fresh.append(seen.isdisjoint(own))
-        seen.update(own)
+    return bounded.select("text", "toxic", draw.alias("draw"))
+
+
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Leave out texts that share a MinHash band with an earlier one, or the words of copies would look like cues."""
+    texts, seen, fresh = sample["text"].combine_chunks(), set(), []
+    for part in chunks(sizes(texts), CHUNK_BYTES):
+        values = signatures(*shingle_sets(texts[part], COPY_SHINGLE_WORDS), COPY_BANDS * VALUES_PER_BAND)
+        for bands in values.copy("C").view("i8").tolist():
+            fresh.append(seen.isdisjoint(bands))
+            seen.update(bands)
     return sample.filter(pa.array(fresh, pa.bool_()))
 
 
@@ -51,14 +51,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a sample, bounded by ``settings``, of the ``documents`` that ``labels`` marks ``toxic`` 1 or 0.
 
-    Only texts are learnt from. Null ids and labels are ignored, and a document labelled both ways is toxic.
-    Without words of both kinds, the model gives every text the smoothed share of toxic labels, which is 0.1 if
-    there are no labels at all.
+    One task fits the sample, and only the model comes back. Only texts are learnt from. Null ids and labels are
+    ignored, and a document labelled both ways is toxic. Without words of both kinds, the model gives every text
+    the smoothed share of toxic labels, which is 0.1 if there are no labels at all.
     """
     verdicts = stored(labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna(), "toxic-labels")
     n_toxic, n_clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    sample, prior_odds = _sample(documents, verdicts, settings), (n_toxic + 0.1) / (n_clean + 0.9)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior_odds, settings)
+    prior_odds = (n_toxic + 0.1) / (n_clean + 0.9)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = _without_copies(sample.sort_by("draw"))
+        model = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior_odds, settings)
+        release_memory()
+        return pa.Table.from_pylist([model.as_row()], MODEL_ROW)
+
+    fitted = _sample(documents, verdicts, settings).groupBy().applyInArrow(fit, from_arrow_schema(MODEL_ROW)).first()
+    return ToxicityModel.from_row(fitted.asDict()) if fitted else ToxicityModel.uninformed(prior_odds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
