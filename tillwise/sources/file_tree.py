@@ -1,7 +1,7 @@
 """List and open the files of a folder tree on the executors.
 
 Spark's own readers pass over every file and folder whose name starts with ``_`` or ``.``, even if it is given
-by name, and they keep all paths on the driver. People give exports any name, so these go through PyArrow's file
+by name, and they keep all paths in one process. People give exports any name, so these go through PyArrow's file
 systems instead, which serve local disks, HDFS, S3, GCS and Azure.
 """
 

@@ -24,7 +24,7 @@ def line_feed(
 def export_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """At every trigger, the ``file_path`` and ``size`` of all raw CSV exports under ``inbox``.
 
-    The executors list them, and the table that follows the feed knows which it has, so the driver holds no paths.
+    The executors list them, and the table that follows the feed knows which it has, so no process holds all paths.
     """
     triggers = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     return FileTree.at(spark, inbox).listing(triggers).where(RAW_EXPORT.matches("file_path"))
