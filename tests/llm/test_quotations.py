@@ -4,6 +4,8 @@ import random
 import textwrap
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.samples import prose, with_clashing_columns
 from tillwise.llm.quotations import build_conversations
 from tillwise.operators.frames import literal_table
@@ -61,6 +63,41 @@ def test_trimmed_rewrapped_interleaved_and_nested_quotes(spark):
     assert found[3].text == "Agreed."
 
 
+def test_a_repeated_footer_does_not_take_a_reply_from_its_parent(spark):
+    body, footer = "b" * 100, "f" * 300
+    texts = [f"{body}\n\n{footer}", f"Another matter.\n\n{footer}", f"> {body}\n>\n> {footer}\nNoted."]
+    found = conversations(spark, [(i, i, "user", text) for i, text in enumerate(texts)])
+    assert [(found[i].conversation_id, found[i].parent_id) for i in range(3)] == [(0, None), (1, None), (0, 0)]
+
+
+def test_a_parent_is_found_though_others_repeated_each_of_its_passages(spark):
+    passages = ["The lid is red.", "The cup is big.", "The pot is hot."]
+    texts = ["\n\n".join(passages), *passages * 12, "> " + "\n>\n> ".join(passages)]
+    found = conversations(spark, [(i, i, "user", text) for i, text in enumerate(texts)])
+    assert found[len(texts) - 1].parent_id == 0
+
+
+@pytest.mark.parametrize("min_share", [0.5, 0.9])
+def test_parents_match_a_comparison_of_all_pairs(spark, setting, min_share):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw, said, rows, expected = random.Random(1), [], [], {}
+    phrases = [letter * draw.choice([5, 10, 30]) for letter in "abcdefghijklmnop"]
+    for i in range(200):
+        quotes = {level: draw.choices([*phrases, "unsaid"], k=draw.randint(1, 6)) for level in (1, 2)}
+        merits = [
+            (-level, chars, origin)
+            for level, quote in quotes.items()
+            for origin, own in enumerate(said)
+            if (chars := sum(len(phrase) for phrase in quote if phrase in own)) >= min_share * len("".join(quote))
+        ]
+        expected[i] = (max(merits)[2], -max(merits)[0]) if merits else (None, None)
+        said.append(draw.choices(phrases, k=draw.randint(1, 4)))
+        lines = [f"{'>' * level}{phrase}." for level, some in (quotes | {0: said[i]}).items() for phrase in some]
+        rows.append((i, i // 3, "user", "\n\n".join(lines)))
+    found = conversations(spark, rows, min_share=min_share)
+    assert {i: (row.parent_id, row.quote_level) for i, row in found.items()} == expected
+
+
 def test_odd_rows(spark):
     long = prose(0, 50_000)
     rows = [(None, 1, "user", "No id."), (1, 1, None, None), (2, 1, "user", ""), (3, None, "user", "> Ping.\nUndated")]

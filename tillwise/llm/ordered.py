@@ -34,10 +34,15 @@ def _with_preceding(
     return joined.withColumn("in_range", aggregate(value).over(before))
 
 
+def with_sum_before(frame: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same non-null ``key`` that come earlier along ``order``."""
+    summed = _with_preceding(frame, key, order, value, F.sum).fillna(0, ["in_range", "in_earlier_ranges"])
+    return summed.select(*frame.columns, (F.col("in_earlier_ranges") + F.col("in_range")).alias(name))
+
+
 def with_position(frame: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``key`` from 0 along ``order``."""
-    counted = _with_preceding(frame, key, order, F.lit(1), F.sum).fillna(0, ["in_range", "in_earlier_ranges"])
-    return counted.select(*frame.columns, (F.col("in_earlier_ranges") + F.col("in_range")).alias(name))
+    return with_sum_before(frame, key, order, F.lit(1), name)
 
 
 def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str, strictly_before: bool = False) -> DataFrame:

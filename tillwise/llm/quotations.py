@@ -2,18 +2,18 @@
 
 Lines that begin with ``>`` are quotes, and the number of marks is their level. Quotes and the writers' own
 words are hashed without case and white space, so that rewrapped quotes still match. A quoted paragraph is one
-passage if someone said just that; one that was trimmed is a passage per sentence. Each passage votes for the
-latest earlier message that said it. That is an as-of join: a phrase that a million messages use makes a
-million rows, not their square.
+passage if someone said just that; one that was trimmed is a passage per sentence. The parent is the earlier
+message that said most of a quote. Those who said a passage are tried from the latest backwards, and only while
+an older one could still win, so a footer under a million messages does not pair them all with each other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import bind, count_characters, matches, or_empty
-from tillwise.llm.ordered import as_of_join, with_position
+from tillwise.llm.ordered import with_position, with_sum_before
 from tillwise.operators.frames import named
 from tillwise.sources.storage import stored
 
@@ -26,6 +26,8 @@ QUOTED_STRETCH = r"(?md)(?:^\n)?(?:^[ \t]*+>.*+\n?)++\n*+"
 ATTRIBUTION = r"(?md)^(?=.*+(?<=:|: )\n\n?[ \t]*+>).*? (?:wrote|writes|said|schrieb|a écrit|escribió)[ :].*+\n"
 SENTENCE = r"[^.!?]++"
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+# Each pass of the search for parents looks this many times further back. The parents found do not depend on it.
+SEARCH_GROWTH = 8
 
 
 def _without_attributions(text: Column | str) -> Column:
@@ -77,11 +79,61 @@ def _quoted_passages(own: DataFrame, quoted: DataFrame) -> DataFrame:
     return known.select("moment", "level", F.inline(passages))
 
 
+def _leads(quotes: DataFrame, min_share: float) -> DataFrame:
+    """The passages of each quote through which a message that said the ``needed`` characters can be found.
+
+    A message is sure to be found through the rarest passage that it shares with the quote, and then it said
+    ``at_most`` that one and the commoner ones. ``untried`` counts the earlier messages that said the passage.
+    """
+    quote = Window.partitionBy("moment", "level")
+    at_most = F.sum("chars").over(quote.orderBy(F.desc("said_before"), "passage"))
+    bounds = named(untried=F.col("said_before"), at_most=at_most, needed=min_share * F.sum("chars").over(quote))
+    leads = quotes.select("moment", "level", "passage", *bounds)
+    return leads.where((F.col("untried") > 0) & (F.col("at_most") >= F.col("needed"))).distinct()
+
+
+def _merit(said: str) -> Column:
+    """What makes one origin better than another: a shallower quote, then more characters, then a later time."""
+    return F.struct(*named(nearness=-F.col("level"), said=F.col(said)), "origin")
+
+
+def _best_origins(mentions: DataFrame, min_share: float) -> DataFrame:
+    """Per quoting ``moment``, the ``best`` merit among all earlier messages that said enough of a quote."""
+    quotes = mentions.where(~F.col("own"))
+    originals = mentions.where("own").select("passage", *named(origin=F.col("moment"), position=F.col("said_before")))
+    leads, best, step = _leads(quotes, min_share), None, 1
+    while best is None or not leads.isEmpty():
+        oldest = F.greatest(F.col("untried") - step, F.lit(0))
+        positions = leads.withColumn("position", F.explode(F.sequence(oldest, F.col("untried") - 1)))
+        tried = stored(positions.join(originals, ["passage", "position"]), "origins-tried")
+        credited = (
+            tried.select("moment", "level", "needed", "origin")
+            .distinct()
+            .join(quotes, ["moment", "level"])
+            .join(originals, ["origin", "passage"], "left_semi")
+            .groupBy("moment", "level", "needed", "origin")
+            .agg(F.sum("chars").alias("said"))
+            .where(F.col("said") >= F.col("needed"))
+            .select("moment", _merit("said").alias("best"))
+        )
+        found = credited if best is None else credited.unionByName(best)
+        best = stored(found.groupBy("moment").agg(F.max("best").alias("best")), "best-origins")
+        promising = (
+            tried.where((F.col("position") == oldest) & (F.col("position") > 0))
+            .join(best, "moment", "left")
+            .where(F.isnull("best") | (_merit("at_most") > F.col("best")))
+        )
+        leads = stored(promising.withColumn("untried", F.col("position")).select(leads.columns), "leads")
+        step *= SEARCH_GROWTH
+    return best
+
+
 def link_replies(messages: DataFrame, scope: Sequence[str] = (), min_share: float = 0.5) -> DataFrame:
     """``sent_at``, ``message_id``, ``parent_id`` and ``quote_level`` of each message that quotes an earlier one.
 
     The parent said at least ``min_share`` of the characters quoted at one level. The shallowest such level
-    counts, so if the message answered is missing, a nested quote leads to the one before it.
+    counts, so if the message answered is missing, a nested quote leads to the one before it. Of several
+    such messages, the parent is the one that said most, and then the latest.
     """
     parsed = bind(_without_attributions("text"), lambda body: _paragraphs(body, scope))
     paragraphs = (
@@ -93,19 +145,10 @@ def link_replies(messages: DataFrame, scope: Sequence[str] = (), min_share: floa
     quotes = stored(_quoted_passages(own, paragraphs.where(F.col("level") > 0)), "quoted-passages")
     said = own.select("moment", F.explode(F.array_append("hashes", F.col("paragraph"))).alias("passage"))
     originals = said.join(stored(quotes.select("passage").distinct(), "passages-wanted"), "passage", "left_semi")
-    votes = (
-        as_of_join(quotes, originals, "passage", "moment", strictly_before=True)
-        .where(F.isnotnull("match"))
-        .groupBy("moment", "level", F.col("match.moment").alias("origin"))
-        .agg(F.sum("chars").alias("said"))
-    )
-    totals = quotes.groupBy("moment", "level").agg(F.sum("chars").alias("quoted"))
-    return (
-        votes.join(totals, ["moment", "level"])
-        .where(F.col("said") >= min_share * F.col("quoted"))
-        .groupBy("moment")
-        .agg(F.max(F.struct(-F.col("level"), "said", "origin", "level")).alias("best"))
-        .select("moment.*", *named(parent_id=F.col("best.origin.message_id"), quote_level=F.col("best.level")))
+    mentions = quotes.unionByName(originals.distinct(), allowMissingColumns=True).withColumn("own", F.isnull("level"))
+    counted = with_sum_before(mentions, "passage", ["moment", "own"], F.col("own").cast("int"), "said_before")
+    return _best_origins(stored(counted, "mentions"), min_share).select(
+        "moment.*", *named(parent_id=F.col("best.origin.message_id"), quote_level=-F.col("best.nearness"))
     )
 
 
