@@ -15,6 +15,7 @@ from tillwise.llm import queries
 from tillwise.llm.tables import read_corpus_table
 from tillwise.llm.toxicity import drop_toxic, fit_toxicity, kernel, score_toxicity
 from tillwise.llm.toxicity.model import MODEL_ROW, ToxicityModel
+from tillwise.llm.toxicity.sentences import Sentences
 from tillwise.operators.frames import literal_table
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead", "numbskull"]
@@ -84,6 +85,44 @@ def test_gapped_and_padded_insults_are_caught(model):
     assert min(model.score(pa.array([insulting(1000, *pair) for pair in disguises])).to_pylist()) >= 0.3
 
 
+@pytest.mark.parametrize(
+    "disguise",
+    [
+        lambda word: f"{word[:5]} {word[5:]}",
+        lambda word: f"{word[:2]}x{word[2:4]}x{word[4:7]}x{word[7:]}",
+        "x".join,
+        "zz".join,
+        lambda word: "".join(letter + filler for letter, filler in zip(word, "qwertyuiop")),
+        lambda word: "".join(letter * 3 for letter in word),
+    ],
+    ids=["split", "padded thrice", "padded throughout", "doubly padded", "mixed padding", "stretched"],
+)
+def test_split_and_much_padded_insults_score_like_plain_ones(model, disguise):
+    # The corrupted spellings are made up for the test.
+    plain = model.score(pa.array([f"You {word} of the bace." for word in INSULTS])).to_pylist()
+    disguised = model.score(pa.array([f"You {disguise(word)} of the bace." for word in INSULTS])).to_pylist()
+    assert min(plain) >= 0.3
+    assert disguised == pytest.approx(plain)
+
+
+def test_words_are_not_joined_across_sentences_or_texts(model):
+    sentences = model.read(pa.array(["the ninco", "mpoop of", "ninco. mpoop"]))
+    assert "nincompoop" not in sentences.vocabulary.to_pylist()
+
+
+def test_harmless_words_that_resemble_an_insult_are_read_as_written():
+    text = "more on the lobster we lose a mormon stud"
+    sentences = Sentences.of(pa.array([text]), kernel.Landmarks(["moron", "loser", "stupid"]))
+    assert sentences.vocabulary.take(sentences.words).to_pylist() == text.split()
+
+
+def test_likeness_misses_no_word_that_the_kernel_finds_close():
+    draw, landmarks = random.Random(0), kernel.Landmarks(["banana", "nab", "a"])
+    words = pa.array(["".join(draw.choices("abnö", k=draw.randrange(10))) for _ in range(5000)])
+    closest = landmarks.kernel(words).max(axis=1)
+    np.testing.assert_array_equal(landmarks.likeness(words, 0.3), np.where(closest >= 0.3, closest, 0))
+
+
 def test_clean_texts_and_the_words_of_a_much_copied_toxic_one_pass(model):
     texts = [prose(seed, 300) for seed in range(1000, 1100)] + ["teapot saucer teapot saucer", prose(1, 50_000)]
     texts += [" ".join(word for word in prose(2, 100).split() for _ in range(30)).replace(".", "")]

@@ -22,6 +22,8 @@ DEGREE = 3
 # An occurrence is one number: the word, then a hash of the subsequence, then the characters skipped.
 SKIP_BITS, HASH_BITS = 2, 44
 BYTES_PER_STEP = 2**13
+# The first bits of a hash pick its slot in the table that bounds the kernel from above.
+SLOT_BITS = 16
 HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -55,6 +57,8 @@ class Landmarks:
         self._word, self._weights, self._hashes = word[order], weights[order], pa.array(distinct)
         # The last entry stands for every subsequence that no landmark has.
         self._starts, self._holders = offsets_of(holders), np.append(holders, 0)
+        self._heaviest = np.zeros(2**SLOT_BITS, np.float32)
+        np.maximum.at(self._heaviest, hashes >> (HASH_BITS - SLOT_BITS), weights)
 
     def _rows(self, words: pa.Array) -> Iterator[np.ndarray]:
         width = len(self.words)
@@ -77,6 +81,31 @@ class Landmarks:
         weights = weights.astype(np.float32)
         return np.concatenate([np.einsum("ij,j->i", rows, weights) for rows in self._rows(words)], dtype=np.float64)
 
+    def _ceilings(self, words: pa.Array) -> np.ndarray:
+        """Per word, a value that its kernel with no landmark exceeds, found without sorting its subsequences.
+
+        Each subsequence gets the most that any landmark gives it, and the norm is taken as if none came twice.
+        """
+        characters, lengths = code_points(pc.binary_join_element_wise("^", words, "$", ""))
+        first, second, third = characters * HASH_FACTORS[:, None]
+        shared, squares = np.zeros(len(characters), np.float32), np.zeros(len(words))
+        for skipped in range(MAX_SKIPPED + 1):
+            reach, weight = skipped + 2, DECAY**skipped
+            outer = first[:-reach] + third[reach:]
+            for step in range(1, reach):
+                slots = (outer + second[step : step - reach]) >> (64 - SLOT_BITS)
+                shared[:-reach] += weight * self._heaviest.take(slots.view(np.int64))
+            squares += (skipped + 1) * weight**2 * np.maximum(lengths - reach, 0)
+        return (np.add.reduceat(shared, offsets_of(lengths)[:-1]) / np.sqrt(np.maximum(squares, 1))) ** DEGREE
+
+    def likeness(self, words: pa.Array, least: float) -> np.ndarray:
+        """Each word's kernel with the landmark most like it, or 0 where that is below ``least``."""
+        found, possible = np.zeros(len(words), np.float32), np.zeros(len(words), bool)
+        for part in chunks(sizes(words) + 2, 4 * BYTES_PER_STEP):
+            possible[part] = self._ceilings(words[part]) >= least
+        found[possible] = np.concatenate([rows.max(axis=1, initial=0) for rows in self._rows(words.filter(possible))])
+        return np.where(found >= least, found, 0)
+
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernel values against the landmarks into features whose products are the kernel."""
         values, vectors = np.linalg.eigh(self.kernel(pa.array(self.words, pa.string())).astype(np.float64))

@@ -21,7 +21,7 @@ EVIDENCE_FROM = -0.5
 EVIDENCE_SENTENCES = 3
 
 MODEL_ROW = pa.schema(
-    {"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64())}
+    {"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "insults": pa.list_(pa.string())}
     | dict.fromkeys(["bias", "slope", "intercept"], pa.float64())
 )
 
@@ -35,6 +35,7 @@ class ToxicityModel:
     bias: float
     slope: float = 0.0
     intercept: float = 0.0
+    insults: tuple[str, ...] = ()
 
     @classmethod
     def uninformed(cls, prior_odds: float) -> "ToxicityModel":
@@ -43,12 +44,17 @@ class ToxicityModel:
 
     @classmethod
     def from_row(cls, row: Mapping) -> "ToxicityModel":
-        return cls(Landmarks(row["landmarks"]), np.array(row["weights"]), row["bias"], row["slope"], row["intercept"])
+        numbers = row["bias"], row["slope"], row["intercept"]
+        return cls(Landmarks(row["landmarks"]), np.array(row["weights"]), *numbers, tuple(row.get("insults", ())))
 
     def as_row(self) -> dict:
         """The model as one record of ``MODEL_ROW``, to be sent or stored."""
         return vars(self) | {"landmarks": self.landmarks.words, "weights": self.weights.tolist()}
 
+    def read(self, texts: pa.Array) -> Sentences:
+        """The sentences of the texts, with the ``insults`` made whole where they are split or padded."""
+        return Sentences.of(texts, Landmarks(list(self.insults)) if self.insults else None)
+
     def word_scores(self, sentences: Sentences) -> np.ndarray:
         """What each word of the vocabulary adds to the margin of a sentence."""
         return self.landmarks.weighted_kernel(sentences.vocabulary, self.weights)
@@ -70,6 +76,6 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        sentences = Sentences.of(texts)
+        sentences = self.read(texts)
         found = self.evidence(sentences, self.word_scores(sentences), len(texts))
         return pa.array(sigmoid(self.slope * found + self.intercept))

@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillwise.llm.batches import Words, expand_ranges, offsets_of
+from tillwise.llm.toxicity.kernel import Landmarks
+from tillwise.llm.toxicity.readings import reread
 
 # A longer run of words without a full stop is read as several sentences.
 SENTENCE_WORDS = 32
@@ -33,14 +35,19 @@ class Sentences(NamedTuple):
     texts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        """Words are lower-cased and lose all but letters and digits, so "F.o-o" is "foo"."""
+    def of(cls, texts: pa.Array, insults: Landmarks | None = None) -> "Sentences":
+        """Words are lower-cased and lose all but letters and digits, so "F.o-o" is "foo".
+
+        Words like the ``insults`` are also made whole where they are split or padded.
+        """
         written, tokens, counts = Words.of(pc.replace_substring(texts, "\n", ".\n"))
         normalised = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pN]+", "").dictionary_encode()
         vocabulary, words = _join_spelled(normalised.dictionary, normalised.indices.to_numpy()[tokens])
         ends = pc.match_substring_regex(written, "[.!?]$").to_numpy(zero_copy_only=False)[tokens]
         text_bounds = offsets_of(counts)
         ends[text_bounds[1:][counts > 0] - 1] = True
+        if insults is not None:
+            vocabulary, words = reread(vocabulary, words, ends, insults)
         bounds = np.append(0, np.flatnonzero(ends) + 1)
         parts = -(-np.diff(bounds) // SENTENCE_WORDS)
         starts = np.repeat(bounds[:-1], parts) + SENTENCE_WORDS * expand_ranges(np.zeros_like(parts), parts)

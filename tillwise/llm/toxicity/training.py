@@ -7,7 +7,7 @@ toxicity, and always its most suspicious one; the rest are not used. A text of o
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, compress
 from math import log
 from string import ascii_lowercase
 
@@ -19,6 +19,7 @@ from tillwise.llm.batches import chunks, expand_ranges, offsets_of
 from tillwise.llm.classifiers import fit_platt, fit_svm
 from tillwise.llm.toxicity.kernel import Landmarks
 from tillwise.llm.toxicity.model import ToxicityModel
+from tillwise.llm.toxicity.readings import MIN_LIKENESS
 from tillwise.llm.toxicity.sentences import Sentences, distinct_pairs
 
 # Words are also judged by their stems of these lengths, since insults come in inflected families.
@@ -109,6 +110,19 @@ def _disguised(sentences: Sentences, blame: np.ndarray, n: int, random: np.rando
     return pa.array(map(disguise, drawn.to_pylist()), pa.string())
 
 
+def _insults(model: ToxicityModel, clean: pa.Array) -> tuple[str, ...]:
+    """The landmarks that are toxic alone, but for those that other readings of ``clean`` texts spell by chance."""
+    words = pa.array(model.landmarks.words, pa.string())
+    alone = Landmarks(words.filter(model.bias + model.landmarks.weighted_kernel(words, model.weights) > 0).to_pylist())
+
+    def uses(read: Sentences) -> np.ndarray:
+        close = np.flatnonzero(alone.likeness(read.vocabulary, MIN_LIKENESS))
+        by_word = np.bincount(read.words, minlength=len(read.vocabulary))
+        return by_word[close] @ (alone.kernel(read.vocabulary.take(close)) >= MIN_LIKENESS)
+
+    return tuple(compress(alone.words, uses(Sentences.of(clean, alone)) <= uses(Sentences.of(clean))))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: TrainingSettings) -> ToxicityModel:
     """Fit on a sample; ``prior_odds`` of toxicity in the corpus correct for its sampling by class.
 
@@ -137,5 +151,7 @@ def train(texts: pa.Array, toxic: np.ndarray, prior_odds: float, settings: Train
             words = words + _top_words(sentences, harm, (settings.landmarks - len(words)) // passes_left)
             misplaced = np.flatnonzero(is_clean & (margins > -1))
             negatives = np.union1d(negatives, misplaced[np.argsort(-margins[misplaced])[:SENTENCES_PER_PASS]])
-    slope, intercept = fit_platt(model.evidence(sentences, word_scores, len(texts)), toxic)
+    model = replace(model, insults=_insults(model, texts.filter(~toxic)))
+    as_scored = model.read(texts)
+    slope, intercept = fit_platt(model.evidence(as_scored, model.word_scores(as_scored), len(texts)), toxic)
     return replace(model, slope=slope, intercept=intercept + log(prior_odds * (~toxic).sum() / toxic.sum()))
