@@ -59,6 +59,15 @@ def data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def many_files(folder: Path, rows: list[dict]) -> str:
+    """A data folder whose ``invoice_lines`` has a file for each row."""
+    table = folder / "invoice_lines.parquet"
+    table.mkdir(parents=True)
+    for number, row in enumerate(rows):
+        pq.write_table(_arrow([row], RECEIVED_LINE), table / f"part-{number}.parquet")
+    return str(folder)
+
+
 def file_tree(folder: Path, files: dict[str, bytes]) -> str:
     for path, content in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)

@@ -1,13 +1,18 @@
-"""The Spark session of the command line, and running independent actions side by side."""
+"""The Spark session of the command line, the size of its scan tasks, and running actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+# A line takes about 10 bytes in Parquet and 200 in a task's memory, so a default split of 128 MB fills gigabytes.
+SMALL_SPLIT_BYTES = 16 * 2**20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def session_builder(app_name: str = "tillwise") -> SparkSession.Builder:
@@ -27,6 +32,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Make the actions in a ``with`` block read files in splits of at most ``SMALL_SPLIT_BYTES``.
+
+    This is for steps that hold all lines of a split at once, to group or sort them. More input then means more
+    tasks and not larger ones. A Parquet row group is never divided, and a smaller setting of the session stays.
+    """
+    before = spark.conf.get(_SPLIT_SETTING)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
