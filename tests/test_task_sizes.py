@@ -39,6 +39,7 @@ def test_splits_are_only_ever_made_smaller_and_restored_after_a_failure(spark, s
         cleaning.iqr_fences,
         cleaning.approx_iqr_fences,
         cleaning.cleaning_funnel,
+        cleaning.consistency_audit,
     ],
 )
 def test_copies_are_collapsed_in_small_splits(spark, tmp_path, query):
