@@ -40,6 +40,7 @@ def test_splits_are_only_ever_made_smaller_and_restored_after_a_failure(spark, s
         cleaning.approx_iqr_fences,
         cleaning.cleaning_funnel,
         cleaning.consistency_audit,
+        cleaning.quality_scorecard,
     ],
 )
 def test_copies_are_collapsed_in_small_splits(spark, tmp_path, query):
