@@ -7,7 +7,7 @@ from tests.builders import MONDAY, SKIPPED_TIME, as_export, data_folder, file_tr
 from tillwise.operators.cleaning import add_derived_columns, add_revenue, sales_lines
 from tillwise.operators.daily import daily_totals
 from tillwise.operators.rfm import customer_rfm
-from tillwise.streaming import store
+from tillwise.streaming import line_log, store
 from tillwise.streaming.customers import CustomerRfm, earlier_orders
 from tillwise.streaming.exports import ExportIntake
 from tillwise.streaming.feeds import export_feed, line_feed
@@ -160,6 +160,18 @@ def test_a_thin_batch_over_many_days_meets_only_its_possible_copies(spark, tmp_p
     assert table.current().count() == 320 + 270
 
 
+@pytest.mark.parametrize(("most_hashes", "lines_met"), [(100, 11), (5, 201)])
+def test_only_the_late_lines_of_a_large_batch_need_a_hash(spark, tmp_path, monkeypatch, most_hashes, lines_met):
+    monkeypatch.setattr(line_log, "BROADCAST_LINES", most_hashes)
+    table, timeless = SalesLines(spark, str(tmp_path)), line(invoice_ts=None)
+    days = [line(day, invoice=str(n)) for day in range(20) for n in range(20)]
+    table.apply("first", received(spark, [*days[:200], timeless]))
+    large = [*days[200:], *days[:200:20], timeless, line(3, invoice="late")]
+    assert possible_copies(Batch(table.snapshot()), SALES_LOG, raw(spark, large)).count() == lines_met
+    table.apply("large", received(spark, large))
+    assert table.current().count() == 402
+
+
 def test_lateness_is_measured_on_the_wall_clock(spark, tmp_path):
     sold = SKIPPED_TIME - timedelta(hours=2)
     delays = timedelta(hours=24), timedelta(hours=24, seconds=1)

@@ -16,9 +16,11 @@ from tillwise.streaming.store import Batch, Part
 
 # The most lines whose eight-byte hashes are broadcast.
 BROADCAST_LINES = 2_000_000
-# A batch is thin if it fills less than this share of its hours, taking its fullest hour as the measure.
+# A batch is thin if, in the hours that it shares with a log, it has less than this share of the log's lines.
 _THIN_SHARE = 0.125
 
+_SaleHour = tuple[date | None, int | None]
+
 
 def line_log(name: str) -> Part:
     return Part(name, order=["sale_hour"], partition_by=["sale_month"])
@@ -35,19 +37,28 @@ def _with_sale_hour(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"sale_hour": hour, "sale_month": month_start("invoice_ts")})
 
 
+def _lines_per_hour(timed: DataFrame) -> dict[_SaleHour, int]:
+    return {(month, hour): count for month, hour, count in timed.groupBy("sale_month", "sale_hour").count().collect()}
+
+
+def _in_hours(hours: Collection[_SaleHour]) -> Column:
+    return among("sale_month", {month for month, _ in hours}) & among("sale_hour", [hour for _, hour in hours])
+
+
 def possible_copies(batch: Batch, log: Part, lines: DataFrame) -> DataFrame:
     """A small part of ``log``, which has the columns of ``lines``, that holds all its copies of them."""
     timed = _with_sale_hour(lines)
-    per_hour = timed.groupBy("sale_month", "sale_hour").count().collect() if log.name in batch.before.folders else []
-    months, hours, counts = ([row[field] for row in per_hour] for field in range(3))
-    touched = among("sale_month", set(months)) & among("sale_hour", hours)
-    same_hours = batch.before.read(log, timed.schema).where(touched).selectExpr(*lines.columns)
+    arriving = _lines_per_hour(timed) if log.name in batch.before.folders else {}
+    touched = batch.before.read(log, timed.schema).where(_in_hours(arriving))
+    logged = _lines_per_hour(touched) if arriving else {}
+    same_hours = touched.selectExpr(*lines.columns)
 
     # A few late rows touch many whole hours. Matching hashes in the scan spares shuffling those hours.
-    if sum(counts) >= min(BROADCAST_LINES, _THIN_SHARE * len(counts) * max(counts, default=0)):
+    # Lines of other hours have no copies in the log, so they need no hash however many they are.
+    if sum(arriving[hour] for hour in logged) >= min(BROADCAST_LINES, _THIN_SHARE * sum(logged.values())):
         return same_hours
     line_hash = F.xxhash64(*LINE_COLUMNS)
-    hashes = F.broadcast(lines.select(line_hash.alias("line_hash")))
+    hashes = F.broadcast(timed.where(_in_hours(logged)).select(line_hash.alias("line_hash")))
     return same_hours.join(hashes, line_hash == F.col("line_hash"), "left_semi")
 
 

@@ -68,7 +68,8 @@ class Batch:
     def _write(self, part: Part, rows: DataFrame) -> str:
         folder = f"batch={self.before.version:09d}-{uuid.uuid4().hex[:12]}"
         ordered = rows.sortWithinPartitions(*part.partition_by, *part.order)
-        ordered.write.partitionBy(*part.partition_by).parquet(f"{self.before.root}/{part.name}/{folder}")
+        writer = ordered.write.partitionBy(*part.partition_by)
+        writer.parquet(f"{self.before.root}/{part.name}/{folder}", compression="zstd")
         return folder
 
     def append(self, part: Part, rows: DataFrame) -> DataFrame:
