@@ -1,12 +1,18 @@
 """Steps that hold all lines of a split in memory get more tasks from more input, not larger ones."""
 
+import math
+
 import pytest
 
-from tests.builders import line, many_files
+from tests.builders import data_folder, line, many_files, rows_of
+from tillwise import session
 from tillwise.queries import cleaning
 from tillwise.session import SMALL_SPLIT_BYTES, small_splits
+from tillwise.sources.storage import checkpoint
+from tillwise.sources.tables import invoice_lines
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+PARTITION_SETTING = "spark.sql.shuffle.partitions"
 
 
 def tasks_of_first_stage(spark, group: str, action) -> int:
@@ -47,3 +53,45 @@ def test_copies_are_collapsed_in_small_splits(spark, tmp_path, query):
     """Spark counts each file as 4 MB, so the 64 files stand for 256 MB of lines."""
     folder = many_files(tmp_path, [line(invoice=str(n // 2)) for n in range(64)])
     assert tasks_of_first_stage(spark, folder, lambda: query(spark, folder)) >= 16
+
+
+def most_tasks_of_a_stage(spark, group: str, action) -> int:
+    tasks_of_first_stage(spark, group, action)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.fixture
+def twelve_partitions_worth(tmp_path, setting, monkeypatch) -> str:
+    """One file of 32 lines, each twice, that calls for twelve partitions in a session that has two."""
+    folder = data_folder(tmp_path / "inbox" / "month", invoice_lines=[line(invoice=str(n % 32)) for n in range(64)])
+    size = (tmp_path / "inbox" / "month" / "invoice_lines.parquet").stat().st_size
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", math.ceil(size / 12), raising=False)
+    setting(PARTITION_SETTING, 2)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return folder
+
+
+@pytest.mark.parametrize(("given", "inside"), [("2", "12"), ("50", "50")])
+def test_partitions_are_only_ever_added_and_restored_after_a_failure(
+    spark, setting, twelve_partitions_worth, given, inside
+):
+    setting(PARTITION_SETTING, given)
+    with pytest.raises(InterruptedError), session.small_tasks(invoice_lines(spark, twelve_partitions_worth)):
+        assert spark.conf.get(PARTITION_SETTING) == inside
+        raise InterruptedError
+    assert spark.conf.get(PARTITION_SETTING) == given
+
+
+def test_a_guessed_size_adds_no_partitions(spark, twelve_partitions_worth):
+    lines = invoice_lines(spark, twelve_partitions_worth)
+    with session.small_tasks(checkpoint(lines.join(lines.select("invoice"), "invoice"))):
+        assert spark.conf.get(PARTITION_SETTING) == "2"
+
+
+def test_the_audit_groups_more_input_in_more_tasks(spark, twelve_partitions_worth):
+    def audit():
+        assert rows_of(cleaning.consistency_audit(spark, twelve_partitions_worth)) == [(64, 0, 0, 0, 0, 0, 32)]
+
+    assert most_tasks_of_a_stage(spark, twelve_partitions_worth, audit) == 12

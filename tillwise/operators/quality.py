@@ -9,7 +9,7 @@ from tillwise.functions.numeric import or_zero, percent, rounded_ratio, stable_s
 from tillwise.operators import outliers
 from tillwise.operators.cleaning import has_customer, is_cancelled, is_positive
 from tillwise.operators.frames import named, rows_from
-from tillwise.session import small_splits
+from tillwise.session import small_tasks
 from tillwise.sources.storage import checkpoint
 
 CLEANING_STEPS = (
@@ -81,7 +81,7 @@ class CleaningAudit:
 
     def __init__(self, distinct_lines: DataFrame):
         outcome = named(cancelled=is_cancelled(), identified=has_customer())
-        with small_splits(distinct_lines.sparkSession):
+        with small_tasks(distinct_lines):
             self._tally = checkpoint(
                 distinct_lines.groupBy(*outcome, "quantity", "price")
                 .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))

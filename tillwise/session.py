@@ -1,18 +1,23 @@
-"""The Spark session of the command line, the size of its scan tasks, and running actions side by side."""
+"""The Spark session of the command line, the size of its tasks, and running actions side by side."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 # A line takes about 10 bytes in Parquet and 200 in a task's memory, so a default split of 128 MB fills gigabytes.
 SMALL_SPLIT_BYTES = 16 * 2**20
+# Shuffled, a line takes about 60 bytes, so this much Parquet stays well below the 64 MB that Spark aims for.
+INPUT_BYTES_PER_PARTITION = 4 * 2**20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Where the second is set, it takes the place of the first.
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def session_builder(app_name: str = "tillwise") -> SparkSession.Builder:
@@ -50,6 +55,33 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SPLIT_SETTING, before)
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the stored tables that ``frame`` reads. Of other inputs Spark has only guesses, often vast ones."""
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(size for table in tables if (size := table.stats().sizeInBytes()) < unknown)
+
+
+@contextmanager
+def small_tasks(lines: DataFrame) -> Iterator[None]:
+    """``small_splits``, and as many shuffle partitions as the input of ``lines`` calls for.
+
+    Spark merges the small partitions of a grouping but never divides large ones, so with a fixed number of them
+    each task after the shuffle grows with the input. A larger setting of the session stays.
+    """
+    conf, needed = lines.sparkSession.conf, math.ceil(_input_bytes(lines) / INPUT_BYTES_PER_PARTITION)
+    too_few = {key: given for key in _PARTITION_SETTINGS if (given := conf.get(key)) and int(given) < needed}
+    try:
+        for key in too_few:
+            conf.set(key, needed)
+        with small_splits(lines.sparkSession):
+            yield
+    finally:
+        for key, given in too_few.items():
+            conf.set(key, given)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
