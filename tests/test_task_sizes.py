@@ -95,3 +95,18 @@ def test_the_audit_groups_more_input_in_more_tasks(spark, twelve_partitions_wort
         assert rows_of(cleaning.consistency_audit(spark, twelve_partitions_worth)) == [(64, 0, 0, 0, 0, 0, 32)]
 
     assert most_tasks_of_a_stage(spark, twelve_partitions_worth, audit) == 12
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.quality_scorecard,
+        cleaning.rejected_lines,
+        cleaning.clean_transactions,
+        cleaning.iqr_fences,
+        cleaning.approx_iqr_fences,
+    ],
+)
+def test_scoring_and_cleaning_group_more_input_in_more_tasks(spark, twelve_partitions_worth, query):
+    folder = twelve_partitions_worth
+    assert most_tasks_of_a_stage(spark, folder, lambda: query(spark, folder)) == 12

@@ -9,7 +9,7 @@ from tillwise.functions.calendar import time_parts
 from tillwise.operators.frames import rows_from
 from tillwise.operators.outliers import iqr_fences, iqr_filter, joint_counts
 from tillwise.schema import LINE_COLUMNS
-from tillwise.session import small_splits
+from tillwise.session import small_tasks
 from tillwise.sources.storage import checkpoint
 
 CANCELLATION_PREFIX = "C"
@@ -89,7 +89,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     The sales lines are stored, so that measuring the fences and applying them share one shuffle.
     """
-    with small_splits(raw.sparkSession):
+    with small_tasks(raw):
         sales = checkpoint(sales_lines(raw))
     return add_derived_columns(iqr_filter(sales))
 
@@ -99,7 +99,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     A line has up to two reasons: one for its extra copies and one for the copy that remains.
     """
-    with small_splits(raw.sparkSession):
+    with small_tasks(raw):
         distinct_lines = checkpoint(count_copies(raw))
     reason = (
         F.when(is_cancelled(), "cancelled")

@@ -12,7 +12,7 @@ from tillwise.functions.numeric import or_zero, percent, tie_key, varies
 from tillwise.operators.frames import named, overall, rows_from, single_row
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.ranking import top_n
-from tillwise.session import small_splits
+from tillwise.session import small_tasks
 from tillwise.sources.storage import checkpoint
 
 FENCED_COLUMNS = ("quantity", "price")
@@ -46,7 +46,7 @@ def inside(fences: Sequence[Fence]) -> Column:
 
 def joint_counts(lines: DataFrame, columns: Sequence[str] = FENCED_COLUMNS) -> DataFrame:
     """Stored ``rows`` per combination of values: one pass over the lines serves every fence."""
-    with small_splits(lines.sparkSession):
+    with small_tasks(lines):
         return checkpoint(lines.groupBy(*columns).agg(F.count("*").alias("rows")))
 
 

@@ -12,7 +12,7 @@ from tillwise.operators.statistics import Distributions
 from tillwise.plans import etl
 from tillwise.queries import shared_sql as sql
 from tillwise.schema import LEDGER_LINE, LINE, LINE_COLUMNS
-from tillwise.session import small_splits
+from tillwise.session import small_tasks
 from tillwise.sources.storage import checkpoint, new_folder
 from tillwise.sources.tables import invoice_lines, ledger_lines
 
@@ -149,8 +149,9 @@ IQR_FENCES_SQL = f"""
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences from quartile sketches of bounded rank error, with exact row counts."""
-    with small_splits(spark):
-        amounts = checkpoint(sales_lines(invoice_lines(spark, data_dir)).select(*outliers.FENCED_COLUMNS))
+    raw = invoice_lines(spark, data_dir)
+    with small_tasks(raw):
+        amounts = checkpoint(sales_lines(raw).select(*outliers.FENCED_COLUMNS))
     return outliers.fence_report(amounts.withColumn("rows", F.lit(1)), outliers.approx_iqr_fences(amounts))
 
 
