@@ -10,6 +10,7 @@ from tillwise.queries import cleaning
 from tillwise.session import SMALL_SPLIT_BYTES, small_splits
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import invoice_lines
+from tillwise.streaming.sales import DailyMarketSales
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 PARTITION_SETTING = "spark.sql.shuffle.partitions"
@@ -110,3 +111,10 @@ def test_the_audit_groups_more_input_in_more_tasks(spark, twelve_partitions_wort
 def test_scoring_and_cleaning_group_more_input_in_more_tasks(spark, twelve_partitions_worth, query):
     folder = twelve_partitions_worth
     assert most_tasks_of_a_stage(spark, folder, lambda: query(spark, folder)) == 12
+
+
+def test_a_larger_delivery_is_merged_by_more_tasks(spark, tmp_path, twelve_partitions_worth):
+    table, inbox = DailyMarketSales(spark, str(tmp_path / "markets")), str(tmp_path / "inbox")
+    assert most_tasks_of_a_stage(spark, inbox, lambda: table.apply_deliveries(inbox)) >= 12
+    assert rows_of(table.current(), "line_count", "daily_order_volume", "unique_customers") == [(32, 32, 1)]
+    assert spark.conf.get(PARTITION_SETTING) == "2"

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.operators.frames import literal_table
 from tillwise.schema import RECEIVED_LINE
+from tillwise.session import small_tasks
 from tillwise.sources.storage import Location, escape_glob, existing
 
 # This many folders that each hold equally many batches are merged into one. A row is thus rewritten, and a
@@ -137,11 +138,16 @@ class IncrementalTable(ABC):
         self._version_file(version).publish_text(json.dumps({"batch": name, "folders": batch.folders}))
 
     def apply_deliveries(self, folder: str) -> None:
-        """Take in each subfolder of raw lines in Parquet, in name order, skipping finished ones."""
+        """Take in each subfolder of raw lines in Parquet, in name order, skipping finished ones.
+
+        A larger delivery gets more tasks and not larger ones.
+        """
         deliveries, reader = existing(self.spark, folder), self.spark.read.schema(RECEIVED_LINE)
         for name in Location(self.spark, folder).names("[!_.]*"):
             if not self._is_finished(name):
-                self.apply(name, reader.parquet(f"{deliveries}/{escape_glob(name)}"))
+                rows = reader.parquet(f"{deliveries}/{escape_glob(name)}")
+                with small_tasks(rows):
+                    self.apply(name, rows)
 
     def follow(self, stream: DataFrame, interval: str | None = None, progress: str | None = None) -> StreamingQuery:
         """Take in a stream every ``interval``, or without one until it has caught up.
