@@ -117,6 +117,24 @@ def test_trees_match_trying_every_split(rows):
     np.testing.assert_allclose(ensemble.predict(inputs), brute_force.boosted_fit(inputs, label, 12, 4, 0.05, 10))
 
 
+def test_a_tree_passes_over_its_rows_per_level_and_not_per_node():
+    compared = []
+
+    class WatchedBins(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            compared.append(self.size)
+            return getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+
+    inputs = np.random.default_rng(0).integers(30, size=(1000, 4)).astype(float)
+    label = inputs @ np.sqrt([2, 3, 5, 7])
+    grower = TreeGrower(inputs, TreeSettings(trees=1))
+    grower.by_feature = grower.by_feature.view(WatchedBins)
+    ensemble = grower.fit(label)
+    assert np.isfinite(ensemble.threshold).sum() == 15
+    np.testing.assert_allclose(ensemble.predict(inputs), brute_force.boosted_fit(inputs, label, 1, 4, 0.05, 10))
+    assert 0 < sum(compared) < 2 * grower.settings.depth * len(inputs)
+
+
 @pytest.fixture(scope="module")
 def daily(spark):
     newcomers = [line(70 - days, stock_code=f"{days} DAYS") for days in (1, 28, 29)]
