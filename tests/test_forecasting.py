@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 from datetime import date, timedelta
 
@@ -135,6 +136,20 @@ def test_a_tree_passes_over_its_rows_per_level_and_not_per_node():
     assert 0 < sum(compared) < 2 * grower.settings.depth * len(inputs)
 
 
+def test_predicting_never_holds_a_value_for_every_row_and_tree():
+    inputs = np.random.default_rng(0).integers(30, size=(401, 4)).astype(float)
+    ensemble = TreeGrower(inputs, TreeSettings()).fit(inputs.prod(axis=1))
+    tracemalloc.start()
+    try:
+        predicted = ensemble.predict(np.asfortranarray(inputs))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(predicted) == [ensemble.predict(row[None])[0] for row in inputs]
+    assert ensemble.predict(inputs[:0]).shape == (0,)
+    assert peak_bytes < predicted.nbytes * len(ensemble.feature)
+
+
 @pytest.fixture(scope="module")
 def daily(spark):
     newcomers = [line(70 - days, stock_code=f"{days} DAYS") for days in (1, 28, 29)]
